@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barrelbook.analyses.core import largest_first, name_order
@@ -75,6 +75,29 @@ def headline_figures(
     return side_by_side(figures, ["territory"])
 
 
+def headline_cards(figures: DataFrame) -> DataFrame:
+    """The ``headline_figures`` as text: four cards a territory, each with a ``figure`` and perhaps a ``note``."""
+
+    def kbd(name: str) -> Column:
+        return F.concat(F.format_number(F.round(name), 0), F.lit(" kbd"))
+
+    def signed(name: str, suffix: str) -> Column:
+        rounded = F.round(name, 1)
+        return F.concat(F.when(rounded >= 0, "+").otherwise(""), rounded.cast("string"), F.lit(suffix))
+
+    cards = {
+        "production": (kbd("production_kbd"), signed("yoy_change_pct", "% YoY")),
+        "quota": (kbd("actual_kbd"), signed("compliance_pct", "% vs quota")),
+        "price": (F.expr("'$' || brent_price_usd || '/bbl'"), F.lit(None).cast("string")),
+        "shut_in": (kbd("total_shutin_kbd"), F.expr("national_shutin_pct || '% of capacity offline'")),
+    }
+    texts = [
+        F.struct(F.lit(card).alias("card"), F.coalesce(figure, F.lit("N/A")).alias("figure"), note.alias("note"))
+        for card, (figure, note) in cards.items()
+    ]
+    return figures.select("territory", F.inline(F.array(*texts)))
+
+
 def production_bars(averages: DataFrame, count: int = 10) -> DataFrame:
     """Each territory's largest producers, with ``bar_no`` counting up from the smallest of them."""
     smallest_first = Window.partitionBy("territory").orderBy(F.asc_nulls_last("avg_production_kbd"), *name_order())

@@ -68,20 +68,22 @@ def refuse_misfits(loadable: DataFrame, table: Table) -> None:
     _refuse(table, dict(misfits.groupBy("reject_reason").count().collect()))
 
 
-def key_violations(rows: DataFrame, table: Table) -> DataFrame:
-    """One row that counts the nulls in each column that allows none, and the rows that repeat a key."""
-    required = (*table.key, *table.not_null)
-    per_key = rows.groupBy(*table.key).agg(
-        *[F.expr(f"count_if({name} IS NULL) AS null_{name}") for name in required],
-        F.expr("count(*) - 1 AS repeated_key"),
+def violations(rows: DataFrame, table: Table) -> DataFrame:
+    """For each ``rule`` on the table's nulls, lengths, dates and keys, how many of the rows break it."""
+    broken = {f"null_{name}": f"count_if({name} IS NULL)" for name in (*table.key, *table.not_null)}
+    broken |= {f"{name}_length": f"count_if(length({name}) > {limit})" for name, limit in table.max_lengths.items()}
+    broken |= {"mid_month_date": f"count_if(day({table.month}) > 1)", "repeated_key": "count(*) - 1"}
+    counts = broken | {"row_count": "count(*)"}
+    per_key = rows.groupBy(*table.key).agg(*[F.expr(f"{count} AS {name}") for name, count in counts.items()])
+    totals = per_key.selectExpr(*[f"coalesce(sum({name}), 0) AS {name}" for name in counts])
+    return totals.unpivot("row_count", list(broken), "rule", "violation_count").selectExpr(
+        f"'{table.name}' AS table_name", "rule", "row_count", "violation_count"
     )
-    rules = per_key.columns[len(table.key) :]
-    return per_key.selectExpr(*[f"coalesce(sum({rule}), 0) AS {rule}" for rule in rules])
 
 
-def refuse_key_violations(rows: DataFrame, table: Table) -> None:
-    """Raise ``ConstraintError`` if a key is null or repeated, or another required column is null."""
-    _refuse(table, key_violations(rows, table).first().asDict())
+def refuse_violations(rows: DataFrame, table: Table) -> None:
+    """Raise ``ConstraintError`` if the rows break any of the table's rules."""
+    _refuse(table, dict(violations(rows, table).select("rule", "violation_count").collect()))
 
 
 def _refuse(table: Table, counts: dict[str, int]) -> None:

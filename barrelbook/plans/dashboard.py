@@ -97,6 +97,13 @@ def kpi_snapshot(
     )
 
 
+def kpi_cards(
+    spark: SparkSession, data_dir: str, *, years: Years = DEFAULT_YEARS, benchmark: str = BENCHMARK
+) -> DataFrame:
+    """Every territory's headline figures worded for display, like ``1,411 kbd`` and ``-19.0% vs quota``."""
+    return dashboard.headline_cards(kpi_snapshot(spark, data_dir, years=years, benchmark=benchmark))
+
+
 def top_ten_fields(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
     """Each territory's ten largest recent producers with their shut-in, in the order of a horizontal bar chart."""
     return dashboard.production_bars(core.recent_field_averages(Tables(spark, data_dir).fields, as_of))

@@ -1,4 +1,4 @@
-"""Jobs that audit the feeds. None of them writes any output."""
+"""Jobs that audit the feeds and the stored tables. None of them writes any output."""
 
 from __future__ import annotations
 
@@ -11,7 +11,8 @@ from barrelbook.analyses import feeds, names
 from barrelbook.concurrency import run_together
 from barrelbook.operators.batches import last_reports
 from barrelbook.operators.cleaning import kept, screen_field_lines, screen_quota_lines, screen_series_lines
-from barrelbook.operators.constraints import loadable_field_lines
+from barrelbook.operators.columns import stack
+from barrelbook.operators.constraints import loadable_field_lines, violations
 from barrelbook.sources.catalog import (
     API_RESPONSES,
     FIELD_LINES,
@@ -20,8 +21,9 @@ from barrelbook.sources.catalog import (
     QUOTA_LINES,
     REPORT_FILES,
     SERIES_LINES,
+    STORED_TABLES,
 )
-from barrelbook.sources.inputs import Tables, read_feed
+from barrelbook.sources.inputs import Tables, read_feed, read_table
 from barrelbook.sources.responses import distinct_responses, open_envelopes
 
 # The days for which ``field_totals_as_of`` looks back unless it is given others.
@@ -82,6 +84,11 @@ def check_load_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return of_fields.selectExpr("'field' AS feed", "*").union(of_quotas.selectExpr("'quota' AS feed", "*"))
 
 
+def check_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each stored table's rows, and those that break the rules which Parquet itself cannot enforce."""
+    return stack(violations(read_table(spark, data_dir, table), table) for table in STORED_TABLES)
+
+
 def preview_field_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what a field load would insert or change."""
     winners = last_reports(_accepted_field_lines(spark, data_dir), PRODUCTION_BY_FIELD)

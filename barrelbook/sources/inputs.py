@@ -7,15 +7,26 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barrelbook.errors import InputError
 from barrelbook.sources.catalog import (
+    API_RESPONSES,
     NATIONAL_PRODUCTION,
     PRODUCTION_BY_FIELD,
     PRODUCTION_QUOTAS,
+    REPORT_FILES,
     SPOT_PRICES,
     Dataset,
     Table,
 )
+from barrelbook.sources.filesystem import Folder
+from barrelbook.sources.landing import scan_csv_lines, scan_report_files, scan_responses
 from barrelbook.sources.store import StoredTable
+from barrelbook.sources.workspace import materialize
+
+_PLAIN_FILES = {
+    API_RESPONSES.name: (API_RESPONSES.name, scan_responses),
+    REPORT_FILES.name: (REPORT_FILES.name, scan_report_files),
+}
 
 
 @dataclass
@@ -43,8 +54,18 @@ class Tables:
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: Dataset) -> DataFrame:
-    """The raw feed at ``<data_dir>/<name>.parquet``, with the columns it really has, ready to be parsed."""
-    return use_all_cores(spark.read.parquet(f"{data_dir}/{feed.name}.parquet"))
+    """A raw feed with the columns it really has, ready to be parsed.
+
+    It is the Parquet at ``<data_dir>/<name>.parquet``. Failing that, responses and report files are read from
+    the folder ``<name>``, and lines from ``<name>.csv``.
+    """
+    folder = Folder(spark, str(data_dir))
+    plain_name, scan_plain = _PLAIN_FILES.get(feed.name, (f"{feed.name}.csv", scan_csv_lines))
+    if folder.has(f"{feed.name}.parquet"):
+        return use_all_cores(spark.read.parquet(folder.child(f"{feed.name}.parquet")))
+    if folder.has(plain_name):
+        return materialize(scan_plain(spark, folder.child(plain_name)))
+    raise InputError(f"{data_dir} has neither {feed.name}.parquet nor {plain_name}")
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -60,6 +81,12 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return table.derive(plain)
 
 
+def has_table(spark: SparkSession, data_dir: str, table: Table) -> bool:
+    """Whether ``read_table`` would find the table."""
+    loaded = StoredTable(spark, table_path(data_dir, table), table)
+    return bool(loaded.version().number) or Folder(spark, str(data_dir)).has(f"{table.name}.parquet")
+
+
 def table_path(folder: str, table: Table) -> str:
     """Where loads keep a table within a folder."""
     return f"{folder}/tables/{table.name}"

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from barrelbook.sources.catalog import Table
 from barrelbook.sources.filesystem import Folder
-from barrelbook.sources.inputs import read_table, table_path
+from barrelbook.sources.inputs import has_table, read_table, table_path
 from barrelbook.sources.store import StoredTable
 from barrelbook.sources.workspace import unused_path
 
@@ -65,6 +65,7 @@ class OutputFolder:
         return self.spark.read.parquet(f"{self.path}/quarantine/{name}")
 
     def table(self, table: Table, history_dir: str | None = None) -> StoredTable:
-        """This folder's copy of a table. It starts as the table in ``history_dir``, or else empty."""
-        seed = read_table(self.spark, history_dir, table) if history_dir else None
+        """This folder's copy of a table. It starts as the table in ``history_dir``, or empty if there is none."""
+        has_history = history_dir and has_table(self.spark, history_dir, table)
+        seed = read_table(self.spark, history_dir, table) if has_history else None
         return StoredTable(self.spark, table_path(self.path, table), table, seed)

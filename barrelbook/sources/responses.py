@@ -70,10 +70,13 @@ def open_envelopes(responses: DataFrame) -> DataFrame:
     The status is the first that applies of ``http_error``, ``bad_json``, ``no_envelope`` and ``no_records``,
     else ``ok``. ``records`` is null for the first three.
     """
-    # Spark stops at the end of the first JSON value, and returns what it has when a body breaks off. Only a
-    # body that is exactly one complete value lets it reach the attribute placed after it.
-    wrapped = F.concat(F.lit('{"body": '), "body", F.lit(', "complete": true}'))
-    parsed = F.from_json(wrapped, f"body {_BODY_SCHEMA}, complete boolean", _STRICT_JSON)
+    # Spark's parsers stop after the first value, and return what they have when a body breaks off. Only exactly
+    # one complete value is both the single element of an array around it and lets an attribute after it be read.
+    in_object = F.concat(F.lit('{"body": '), "body", F.lit(', "complete": true}'))
+    parsed = F.when(
+        F.expr("http_status = 200 AND json_array_length('[' || body || ']') = 1"),
+        F.from_json(in_object, f"body {_BODY_SCHEMA}, complete boolean", _STRICT_JSON),
+    )
     status = """
         CASE WHEN http_status IS DISTINCT FROM 200 THEN 'http_error'
              WHEN parsed.complete IS NULL THEN 'bad_json'
@@ -84,7 +87,7 @@ def open_envelopes(responses: DataFrame) -> DataFrame:
         *responses.columns,
         status,
         "parsed.body.response.frequency",
-        "IF(http_status = 200 AND parsed.complete, parsed.body.response.data, NULL) AS records",
+        "IF(parsed.complete, parsed.body.response.data, NULL) AS records",
     )
 
 
