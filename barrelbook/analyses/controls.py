@@ -24,18 +24,24 @@ def table_extent(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def load_balance(before: DataFrame, batch: DataFrame, after: DataFrame, table: Table) -> DataFrame:
+def line_counts(screened: DataFrame, accepted: DataFrame, table: Table) -> DataFrame:
+    """One row with the lines that a load received and rejected, and the rows of the batch that it merges."""
+    lines = screened.selectExpr("count(*) AS lines_received", "count(reject_reason) AS lines_rejected")
+    return side_by_side([lines, _batch_rows(accepted, table)], [])
+
+
+def load_balance(before: DataFrame, accepted: DataFrame, after: DataFrame, table: Table) -> DataFrame:
     """One row with the table's size before and after a load, and the batch's keys split into new and known."""
     counts = [
         before.selectExpr("count(*) AS rows_before"),
-        batch.selectExpr("count(*) AS keys"),
+        _batch_rows(accepted, table),
         after.selectExpr("count(*) AS rows_after", _measure_total(table)),
     ]
     return side_by_side(counts, []).selectExpr(
         f"'{table.name}' AS table_name",
         "rows_before",
         "rows_after - rows_before AS keys_inserted",
-        "keys - (rows_after - rows_before) AS keys_matched",
+        "batch_rows - (rows_after - rows_before) AS keys_matched",
         "rows_after",
         "measure_total",
     )
@@ -65,5 +71,9 @@ def restatements(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def _batch_rows(accepted: DataFrame, table: Table) -> DataFrame:
+    return accepted.selectExpr(f"count(DISTINCT {', '.join(table.key)}) AS batch_rows")
+
+
 def _measure_total(table: Table) -> str:
     return f"CAST(sum({table.measure}) AS decimal(24,3)) AS measure_total"

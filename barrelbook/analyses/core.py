@@ -46,7 +46,8 @@ def rolling_price_correlation(production: DataFrame, prices: DataFrame, benchmar
     """The months with both production and a price, and the correlation of the two over the last twelve of them."""
     priced = with_price(production, prices, benchmark)
     pairs = priced.select("territory", "production_month", "production_kbd", "brent_price_usd")
-    return with_rolling_correlation(pairs, ["territory"], "production_kbd", "brent_price_usd")
+    correlated = with_rolling_correlation(pairs, ["territory"], "production_kbd", "brent_price_usd")
+    return correlated.drop("observation_no", "pair_count")
 
 
 def compliance(quotas: DataFrame, production: DataFrame) -> DataFrame:

@@ -203,32 +203,33 @@ def pending_changes(winners: DataFrame, fields: DataFrame) -> DataFrame:
 def totals_as_of(accepted: DataFrame, fields: DataFrame, days: Sequence[date]) -> DataFrame:
     """Monthly field totals as a load would have left them with only the lines received before each day.
 
-    One shuffle by key serves all the days: it finds each day's winning line, which then overrides the stored row.
+    They are the stored totals plus what each day's winning lines change, so one pass serves all the days.
     """
-    key = PRODUCTION_BY_FIELD.key
-    lines = accepted.select(*key, "line_id", "received_at", "production_kbd")
-    stored = fields.selectExpr(*key, "true AS is_stored", "production_kbd AS stored_kbd")
-    known = [
-        f"DATE '{day}', max_by(production_kbd, IF(to_date(received_at) < DATE '{day}', line_id, NULL))"
-        for day in sorted(set(days))
+    key, days = list(PRODUCTION_BY_FIELD.key), sorted(set(days))
+    winners = [
+        f"DATE '{day}', max_by(production_kbd, line_id) FILTER (WHERE to_date(received_at) < DATE '{day}')"
+        for day in days
     ]
-    per_key = (
-        stack([lines, stored])
-        .groupBy(*key)
-        .agg(
-            F.max("is_stored").alias("is_stored"),
-            F.max("stored_kbd").alias("stored_kbd"),
-            F.expr(f"map({', '.join(known)}) AS reported"),
-        )
+    changes = (
+        accepted.groupBy(*key)
+        .agg(F.expr(f"map({', '.join(winners)}) AS winners"))
+        .join(fields.selectExpr(*key, "production_kbd AS stored_kbd", "true AS is_stored"), key, "left")
+        .selectExpr("*", "explode(winners) AS (as_of, reported_kbd)")
+        .where("reported_kbd IS NOT NULL")
+        .selectExpr("*", "IF(is_stored, 0, 1) AS fields", "1 AS reported", "reported_kbd - coalesce(stored_kbd, 0) kbd")
+    )
+    stored = (
+        fields.groupBy("territory", "production_month")
+        .agg(F.count("*").alias("fields"), F.sum("production_kbd").alias("kbd"))
+        .withColumn("as_of", F.explode(F.lit(days)))
     )
     return (
-        per_key.selectExpr("*", "explode(reported) AS (as_of, reported_kbd)")
-        .where("is_stored OR reported_kbd IS NOT NULL")
+        stack([changes, stored])
         .groupBy("as_of", "territory", "production_month")
         .agg(
-            F.count("*").alias("field_count"),
-            F.count("reported_kbd").alias("reported_count"),
-            F.expr("CAST(sum(coalesce(reported_kbd, stored_kbd)) AS decimal(20,3)) AS total_production_kbd"),
+            F.sum("fields").alias("field_count"),
+            F.expr("coalesce(sum(reported), 0) AS reported_count"),
+            F.expr("CAST(sum(kbd) AS decimal(20,3)) AS total_production_kbd"),
         )
     )
 

@@ -13,7 +13,8 @@ from barrelbook.operators.keyed import attach, first_per_key
 from barrelbook.operators.series import (
     ROLLING_PAIRS,
     in_month_order,
-    trailing_rows,
+    so_far,
+    whole_series,
     with_month_no,
     with_rolling_correlation,
     with_year_on_year,
@@ -32,7 +33,7 @@ def gaps(fields: DataFrame) -> DataFrame:
     # A stretch is one reported month and the unreported rows after it. Stretch 0 precedes the first report.
     rows = fields.withColumns(
         {
-            "stretch": F.count("production_kbd").over(history.rowsBetween(Window.unboundedPreceding, 0)),
+            "stretch": F.count("production_kbd").over(so_far(FIELD)),
             "next_month": F.lead("production_month").over(history),
             "next_kbd": F.lead("production_kbd").over(history),
         }
@@ -72,8 +73,8 @@ def complete_panel(fields: DataFrame) -> DataFrame:
     reported_month = F.expr("IF(production_kbd IS NULL, NULL, production_month)")
     return panel.withColumns(
         {
-            "last_reported_month": F.max(reported_month).over(history.rowsBetween(Window.unboundedPreceding, 0)),
-            "reported_of_12": F.count("production_kbd").over(trailing_rows(FIELD, 12)).cast("int"),
+            "last_reported_month": F.max(reported_month).over(so_far(FIELD)),
+            "reported_of_12": F.count("production_kbd").over(history.rowsBetween(-11, 0)).cast("int"),
         }
     )
 
@@ -100,19 +101,17 @@ def year_on_year(fields: DataFrame) -> DataFrame:
 
 def price_correlation(fields: DataFrame, prices: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
     """Each field's rolling correlation with the benchmark price, and the window that each figure rests on."""
-    pairs = with_price(fields, prices, benchmark).select(*FIELD, "production_month", "production_kbd", "brent_price_usd")
-    numbered = with_rolling_correlation(pairs, FIELD, "production_kbd", "brent_price_usd").withColumns(
-        {
-            "observation_no": F.row_number().over(in_month_order(FIELD)),
-            "window_start": F.first("production_month").over(trailing_rows(FIELD)),
-        }
+    pairs = with_price(fields.select(*FIELD, "production_month", "production_kbd"), prices, benchmark)
+    history = in_month_order(FIELD)
+    window_start = F.coalesce(
+        F.lag("production_month", ROLLING_PAIRS - 1).over(history), F.min("production_month").over(so_far(FIELD))
     )
-    return numbered.selectExpr(
+    return with_rolling_correlation(pairs, FIELD, "production_kbd", "brent_price_usd").select(
         *FIELD,
         "production_month",
         "observation_no",
-        "window_start",
-        f"least(observation_no, {ROLLING_PAIRS}) AS pair_count",
+        window_start.alias("window_start"),
+        "pair_count",
         "rolling_12m_corr",
     )
 
@@ -167,9 +166,8 @@ def tenures(fields: DataFrame) -> DataFrame:
 
 def decline_and_recovery(fields: DataFrame) -> DataFrame:
     """How far each field has fallen from its peak, and how much of its deepest fall since then it has won back."""
-    whole_history = in_month_order(FIELD).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far = in_month_order(FIELD).rowsBetween(Window.unboundedPreceding, 0)
-    peaks = {"peak_kbd": F.max("production_kbd").over(whole_history), "best_yet": F.max("production_kbd").over(so_far)}
+    highest = F.max("production_kbd")
+    peaks = {"peak_kbd": highest.over(whole_series(FIELD)), "best_yet": highest.over(so_far(FIELD))}
     since_peak = fields.where("production_kbd IS NOT NULL").withColumns(peaks).where("best_yet = peak_kbd")
     marks = (
         since_peak.where("peak_kbd > 0")

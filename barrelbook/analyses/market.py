@@ -71,7 +71,9 @@ def elasticity(
     slopes = (
         moments.where(f"observations >= {ELASTICITY_MIN_MONTHS}")
         .selectExpr("*", f"IF({is_unique}, pp * tt - pt * pt, NULL) AS determinant")
-        .selectExpr("*", "(py * tt - ty * pt) / determinant AS elasticity", "(ty * pp - py * pt) / determinant AS trend")
+        .selectExpr(
+            "*", "(py * tt - ty * pt) / determinant AS elasticity", "(ty * pp - py * pt) / determinant AS trend"
+        )
     )
     return slopes.selectExpr(
         "territory",

@@ -46,12 +46,21 @@ def guess_month(text: Column | str) -> Column:
     Two-digit years are taken to be from 2000 on.
     """
     lower = F.lower(text)
-    return F.coalesce(*[_follow(clue, lower) for clue in CLUES])
+    finds = F.array_compact(F.array(*[_find(clue, lower) for clue in CLUES]))
+    return F.get(F.transform(finds, _as_guess), 0)
 
 
-def _follow(clue: Clue, text: Column) -> Column:
-    year = F.lpad(F.regexp_extract(text, clue.shape, clue.year_group), 4, "20").try_cast("int")
-    written = F.substring(F.regexp_extract(text, clue.shape, clue.month_group), 1, 3)
+def _find(clue: Clue, text: Column) -> Column:
+    found = F.struct(
+        F.regexp_extract(text, clue.shape, clue.year_group).alias("year"),
+        F.regexp_extract(text, clue.shape, clue.month_group).alias("month"),
+        F.lit(clue.name).alias("clue"),
+    )
+    return F.when(text.rlike(clue.shape), found)
+
+
+def _as_guess(found: Column) -> Column:
+    year = F.lpad(found["year"], 4, "20").cast("int")
+    written = F.substring(found["month"], 1, 3)
     month = F.coalesce(written.try_cast("int"), F.find_in_set(written, F.lit(",".join(_SHORT_NAMES))))
-    guess = F.struct(F.make_date(year, month, F.lit(1)).alias("month"), F.lit(clue.name).alias("clue"))
-    return F.when(text.rlike(clue.shape), guess)
+    return F.struct(F.make_date(year, month, F.lit(1)).alias("month"), found["clue"].alias("clue"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -19,13 +21,6 @@ class MonthForm(NamedTuple):
     shape: str
     pattern: str | None = None
 
-    def fits(self, text: Column) -> Column:
-        return text.rlike(rf"\A{self.shape}\z")
-
-    def read(self, text: Column) -> Column:
-        day = F.try_to_date(text, self.pattern) if self.pattern else text.try_cast("date")
-        return F.when(self.fits(text), day)
-
 
 YEAR_MONTH = MonthForm("year_month", r"\d{4}-\d\d?")
 ISO_DATE = MonthForm("iso_date", r"\d{4}-\d\d-\d\d")
@@ -47,18 +42,27 @@ REPORT_FORMS = (
 
 def parse_period(text: Column, form: MonthForm = YEAR_MONTH) -> Column:
     """The month of a series period written in exactly one form, padding not allowed; null otherwise."""
-    return F.trunc(form.read(text), "month")
+    return F.when(_fits(text, [form]), F.trunc(text.try_cast("date"), "month"))
 
 
 def read_month(stripped: Column) -> Column:
-    """The month of a stripped cell in any of ``REPORT_FORMS``; null if none fits or the day doesn't exist."""
-    return F.trunc(F.coalesce(*[form.read(stripped) for form in REPORT_FORMS]), "month")
+    """The month of a stripped cell in any of ``REPORT_FORMS``; null if none fits or the day doesn't exist.
+
+    The shapes are checked first because Spark's parsers accept more than these forms and are slow to fail.
+    """
+    castable = [form for form in REPORT_FORMS if not form.pattern]
+    patterned = [form for form in REPORT_FORMS if form.pattern]
+    any_pattern = "".join(f"[{form.pattern}]" for form in patterned)
+    day = F.when(_fits(stripped, castable), stripped.try_cast("date"))
+    return F.trunc(day.when(_fits(stripped, patterned), F.try_to_date(stripped, any_pattern)), "month")
 
 
 def month_form(stripped: Column, month: Column) -> Column:
     """The name of the form in which ``month`` was read from a cell; ``blank`` for a null cell, else ``unreadable``."""
-    name = F.coalesce(*[F.when(form.fits(stripped), form.name) for form in REPORT_FORMS])
-    return F.when(stripped.isNull(), "blank").when(month.isNull(), "unreadable").otherwise(name)
+    name = F.when(stripped.isNull(), "blank").when(month.isNull(), "unreadable")
+    for form_name, forms in groupby(REPORT_FORMS, lambda form: form.name):
+        name = name.when(_fits(stripped, forms), form_name)
+    return name
 
 
 def month_number(month: Column | str) -> Column:
@@ -80,3 +84,7 @@ def shift_month(day: date, months: int) -> date:
     """The first day of the month that lies ``months`` after the day's own."""
     year, month = divmod(day.year * 12 + day.month - 1 + months, 12)
     return date(year, month + 1, 1)
+
+
+def _fits(text: Column, forms: Iterable[MonthForm]) -> Column:
+    return text.rlike(rf"\A(?:{'|'.join(form.shape for form in forms)})\z")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The size of a correlation from which it counts as strong.
@@ -15,19 +15,10 @@ def correlation(x: Column | str, y: Column | str) -> Column:
     Constancy is told from the extremes, since merged partial variances of a constant need not be exactly 0.
     """
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    return F.when(both_vary, _pearson(F.covar_pop(x, y), F.var_pop(x), F.var_pop(y)))
-
-
-def correlation_over(x: Column | str, y: Column | str, frame: WindowSpec) -> Column:
-    """Pearson's r of the complete pairs in a window frame; null for one pair or a constant side."""
-    return _pearson(F.covar_pop(x, y).over(frame), F.var_pop(x).over(frame), F.var_pop(y).over(frame))
+    r = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
+    return F.when(both_vary, F.when(F.abs(r) > 1, F.signum(r)).otherwise(r))
 
 
 def strength(r: Column, threshold: float = STRONG_CORRELATION) -> Column:
     """``Strong positive`` or ``Strong negative`` from the threshold on, else null."""
     return F.when(r >= threshold, "Strong positive").when(r <= -threshold, "Strong negative")
-
-
-def _pearson(covariance: Column, x_variance: Column, y_variance: Column) -> Column:
-    r = F.try_divide(covariance, F.sqrt(x_variance * y_variance))
-    return F.when(F.abs(r) > 1, F.signum(r)).otherwise(r)

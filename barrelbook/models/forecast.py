@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barrelbook.functions.months import shift_month
-from barrelbook.operators.series import in_month_order, with_month_no
+from barrelbook.operators.series import in_month_order, whole_series, with_month_no
 
 FORECAST_START = date(2025, 7, 1)
 HORIZON_MONTHS = 12
@@ -55,8 +55,7 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
 
 def _fit(past: DataFrame) -> DataFrame:
     """Per territory: ``drift``, the size of each wave, ``level`` and the last production, ``baseline_kbd``."""
-    history = in_month_order(["territory"])
-    whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    history, whole = in_month_order(["territory"]), whole_series(["territory"])
     points = with_month_no(past).selectExpr(
         "*", "ln(production_kbd) AS y", *[f"{wave} AS {name}" for name, wave in _WAVES.items()]
     )

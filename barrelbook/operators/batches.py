@@ -25,17 +25,15 @@ def newest_fetches(records: DataFrame) -> DataFrame:
     return first_per_key(records, SERIES_KEY, F.desc("response_id"), "record_no")
 
 
-def last_reports(lines: DataFrame, table: Table, arrival: tuple[str, ...] = ("line_id",)) -> DataFrame:
-    """Per key of the table, the report that came last."""
-    return first_per_key(lines, table.key, *map(F.desc, arrival))
+def last_reports(lines: DataFrame, table: Table) -> DataFrame:
+    """Per key of the table, the line that came last."""
+    return first_per_key(lines, table.key, F.desc("line_id"))
 
 
 def as_table_rows(series: DataFrame, feed: SeriesFeed) -> DataFrame:
     """One feed's series under the column names of its table."""
-    table = feed.table
-    return series.where(F.col("feed") == feed.name).selectExpr(
-        f"series_key AS {table.series}", f"period AS {table.month}", f"value AS {table.measure}"
-    )
+    names = {"series_key": feed.table.series, "period": feed.table.month, "value": feed.table.measure}
+    return series.where(F.col("feed") == feed.name).withColumnsRenamed(names)
 
 
 def stamp(rows: DataFrame, table: Table, loaded_at: datetime) -> DataFrame:

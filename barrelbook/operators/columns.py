@@ -27,8 +27,8 @@ def require_columns(frame: DataFrame, required: Iterable[str], what: str) -> Non
 def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that later filters test as it stands.
 
-    Spark pushes a filter through a projection by copying the projected expressions into it, which would
-    parse every cell a second time. It leaves a filter on a generator's output where it is.
+    Spark pushes a filter through a projection by copying the projected expressions into it, which
+    doubles costly work such as parsing. It leaves a filter on a generator's output where it is.
     """
     return frame.withColumn(name, F.explode(F.array(value)))
 

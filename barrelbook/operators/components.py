@@ -30,10 +30,11 @@ BATCHES_AT_ONCE = 100
 def connected_components(edges: DataFrame, batches_at_once: int = BATCHES_AT_ONCE) -> DataFrame:
     """For each ``node`` of the undirected edges ``(a, b)``, its ``component``, named by one of that one's nodes."""
     node_type = edges.schema["a"].dataType.simpleString()
+    schema = f"node {node_type}, hub {node_type}"
     steps = []
     for step in count():
         collapse = partial(_collapse, salt=step, batches_at_once=batches_at_once)
-        hubs = materialize(edges.select("a", "b").distinct().mapInPandas(collapse, f"node {node_type}, hub {node_type}"))
+        hubs = materialize(edges.select("a", "b").distinct().mapInPandas(collapse, schema))
         chosen = hubs.groupBy("node").agg(F.min("hub").alias("component"), F.max("hub").alias("last_hub"))
         steps.append(chosen.drop("last_hub"))
         split = chosen.where("component <> last_hub")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from barrelbook.functions.months import month_number
 from barrelbook.functions.numbers import percent_change
-from barrelbook.functions.statistics import correlation_over
+from barrelbook.operators.columns import with_column_once
 
 ROLLING_PAIRS = 12
 
@@ -23,6 +23,16 @@ def in_month_order(series: Sequence[str], month: str = "production_month") -> Wi
     return Window.partitionBy(*series).orderBy(month)
 
 
+def so_far(series: Sequence[str]) -> WindowSpec:
+    """A row and all earlier rows of its series."""
+    return in_month_order(series).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def whole_series(series: Sequence[str]) -> WindowSpec:
+    """All rows of a row's series. They are taken in month order, so sums of doubles are reproducible."""
+    return in_month_order(series).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def with_month_no(rows: DataFrame, month: str = "production_month") -> DataFrame:
     """Add ``month_no``. In a window ordered by it, ``rangeBetween`` counts calendar months rather than rows."""
     return rows.withColumn("month_no", month_number(month))
@@ -41,17 +51,35 @@ def with_year_on_year(
     return lagged.withColumn("yoy_change_pct", percent_change(F.col(value), F.col(previous)))
 
 
-def trailing_rows(series: Sequence[str], count: int = ROLLING_PAIRS) -> WindowSpec:
-    """A row and up to ``count - 1`` rows before it, however many months they span."""
-    return in_month_order(series).rowsBetween(1 - count, Window.currentRow)
+def with_rolling_correlation(rows: DataFrame, series: Sequence[str], x: str, y: str) -> DataFrame:
+    """Keep the rows that have both figures, and correlate them over their last twelve.
+
+    Adds ``observation_no``, ``pair_count`` and ``rolling_12m_corr``, which is null where either side is constant.
 
+    Spark aggregates a sliding frame afresh for every row, and summing lagged values is several times faster.
+    They are taken as distances from the current row, which loses no precision and is exactly 0 for a constant.
+    """
+    over = f"OVER (PARTITION BY {', '.join(series)} ORDER BY production_month)"
+    lags = range(1, ROLLING_PAIRS)
+
+    def total(term: str) -> str:
+        return f"({' + '.join(term.format(lag) for lag in lags)})"
+
+    def co_moment(a: str, b: str) -> str:
+        return f"{total(a + '{0} * ' + b + '{0}')} - {total(a + '{0}')} * {total(b + '{0}')} / pair_count AS {a}{b}"
 
-def with_rolling_correlation(rows: DataFrame, series: Sequence[str], x: str, y: str) -> DataFrame:
-    """Keep the rows that have both figures, and add ``rolling_12m_corr`` over their last twelve."""
-    # Cast ahead of the window, which would otherwise convert each decimal once for every frame it is in.
     pairs = rows.where(f"{x} IS NOT NULL AND {y} IS NOT NULL").selectExpr("*", f"double({x}) _x", f"double({y}) _y")
-    r = correlation_over("_x", "_y", trailing_rows(series))
-    return pairs.withColumn("rolling_12m_corr", r.cast("decimal(5,4)")).drop("_x", "_y")
+    distances = pairs.selectExpr(
+        *rows.columns,
+        f"row_number() {over} AS observation_no",
+        f"least(row_number() {over}, {ROLLING_PAIRS}) AS pair_count",
+        *[f"coalesce(lag({side}, {lag}) {over} - {side}, 0) AS {side}{lag}" for side in ("_x", "_y") for lag in lags],
+    )
+    columns = [*rows.columns, "observation_no", "pair_count"]
+    moments = distances.selectExpr(*columns, co_moment("_x", "_y"), co_moment("_x", "_x"), co_moment("_y", "_y"))
+    ten_thousandths = "int(try_divide(_x_y, sqrt(_x_x * _y_y)) * 10000 + signum(_x_y) / 2)"
+    r = F.expr(f"CAST({ten_thousandths} * 0.0001 AS decimal(5,4))")
+    return with_column_once(moments, "rolling_12m_corr", r).select(*columns, "rolling_12m_corr")
 
 
 def consecutive_months(rows: DataFrame, series: Sequence[str], month: str = "production_month") -> GroupedData:

@@ -17,11 +17,21 @@ def nearest_names(unknown: DataFrame, known: DataFrame, group: str, name: str, m
     """For each unknown name that has one, the group's nearest known name within ``max_edits``.
 
     Returns ``group``, ``name``, ``suggested_name`` and ``distance``. The least name wins a tie.
+
+    Known names that leave the same remainder after deletions at the same places are equally far from whatever
+    meets them there, so only the least of them is compared. That keeps even a dense family of names linear.
     """
-    probes = _signatures(unknown, group, name, max_edits)
-    index = _signatures(known, group, name, max_edits).withColumnRenamed(name, "suggested_name")
+    known, unknown = _dealt_out(known.select(group, name)), _dealt_out(unknown.select(group, name))
+    least_known = (
+        _deletions(known, name, max_edits)
+        .repartition(group, "signature")
+        .groupBy(group, "signature", "places")
+        .agg(F.min(name).alias(name))
+    )
+    on_remainders = _candidates(_deletions(unknown, name, max_edits, once_per_run=True), least_known, group, name)
+    on_pieces = _candidates(_pieces(unknown, name, max_edits), _pieces(known, name, max_edits), group, name)
     return (
-        probes.join(index, [group, "signature"])
+        on_remainders.union(on_pieces.distinct())
         .withColumn("distance", F.levenshtein(name, "suggested_name", max_edits))
         .where("distance >= 0")
         .groupBy(group, name)
@@ -43,34 +53,40 @@ def one_edit_links(names: DataFrame, group: str, name: str, node: str) -> DataFr
     return remains.select(F.col(node).alias("a"), F.coalesce(shorter, sibling).alias("b")).where("a <> b")
 
 
-def _signatures(names: DataFrame, group: str, name: str, edits: int) -> DataFrame:
-    """Hashes such that any two names within ``edits`` share one. A chance match only costs a comparison."""
-    names = _dealt_out(names.select(group, name))
-    short = names.where(f"length({name}) <= {_LONGEST_FOR_DELETIONS}")
-    long = names.where(f"length({name}) > {_LONGEST_FOR_DELETIONS - edits}")
-    return _deletions(short, name, edits).unionByName(_pieces(long, name, edits))
+def _candidates(unknown: DataFrame, known: DataFrame, group: str, name: str) -> DataFrame:
+    suggestions = known.selectExpr(group, "signature", f"{name} AS suggested_name")
+    return unknown.join(suggestions, [group, "signature"]).select(group, name, "suggested_name")
 
 
-def _deletions(names: DataFrame, name: str, edits: int) -> DataFrame:
-    """What is left after deleting up to ``edits`` characters, left to right; a place past the end deletes none."""
-    rows = names.selectExpr("*", f"{name} AS rest", "1 AS start")
+def _deletions(names: DataFrame, name: str, edits: int, once_per_run: bool = False) -> DataFrame:
+    """The ``signature`` left by each way to delete up to ``edits`` characters, and the ``places`` of those.
+
+    Deletions go from left to right, and a place past the end deletes nothing. ``once_per_run`` skips the places
+    within a run of one character, which all leave the same.
+    """
+    short = names.where(f"length({name}) <= {_LONGEST_FOR_DELETIONS}")
+    rows = short.selectExpr("*", f"{name} AS signature", "1 AS start", "0L AS places")
     for _ in range(edits):
-        rows = (
-            rows.selectExpr("*", "explode(sequence(start, length(rest) + 1)) AS place")
-            .where("place = start OR substring(rest, place, 1) <> substring(rest, place - 1, 1)")
-            .selectExpr(*names.columns, "overlay(rest, '', place, 1) AS rest", "place AS start")
+        rows = rows.selectExpr("*", "explode(sequence(start, length(signature) + 1)) AS place")
+        if once_per_run:
+            rows = rows.where("place = start OR substring(signature, place, 1) <> substring(signature, place - 1, 1)")
+        rows = rows.selectExpr(
+            *names.columns,
+            "overlay(signature, '', place, 1) AS signature",
+            "place AS start",
+            f"places * {_LONGEST_FOR_DELETIONS + 1} + IF(place > length(signature), 0, place) AS places",
         )
-    return rows.selectExpr(*names.columns, "xxhash64(rest) AS signature")
+    return rows
 
 
 def _pieces(names: DataFrame, name: str, edits: int) -> DataFrame:
-    """Cut a name into one piece more than there are edits, and one piece survives them, moved by at most that many."""
-    pieces = edits + 1
+    """Cut the shorter of two names into one piece more than there are edits, and the other has one of them nearby."""
     return (
-        names.selectExpr("*", f"explode(sequence(length({name}) - {edits}, length({name}))) AS partner_length")
-        .selectExpr("*", f"int(partner_length div {pieces}) AS width", f"explode(sequence(0, {edits})) AS piece")
+        names.where(f"length({name}) > {_LONGEST_FOR_DELETIONS - edits}")
+        .selectExpr("*", f"explode(sequence(length({name}) - {edits}, length({name}))) AS shorter")
+        .selectExpr("*", f"int(shorter div {edits + 1}) AS width", f"explode(sequence(0, {edits})) AS piece")
         .selectExpr("*", f"explode(sequence(greatest(piece * width - {edits}, 0), piece * width + {edits})) AS skip")
-        .selectExpr(*names.columns, f"xxhash64(partner_length, piece, substring({name}, skip + 1, width)) AS signature")
+        .selectExpr(*names.columns, f"xxhash64(shorter, piece, substring({name}, skip + 1, width)) AS signature")
     )
 
 

@@ -47,11 +47,12 @@ def clean_series(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
     output = OutputFolder(spark, output_dir)
     screened = materialize(screen_series_lines(read_feed(spark, data_dir, SERIES_LINES)))
-    cleaned = materialize(first_lines(kept(screened)).select(*SERIES_KEY, "value", "line_id"))
+    winners = materialize(first_lines(screened.where("reject_reason IS NULL")))
+    cleaned = winners.select(*SERIES_KEY, "value", "line_id")
     run_together(
         spark,
         *[partial(save_clean_series, output, cleaned, feed) for feed in SERIES_FEEDS],
-        lambda: output.quarantine("series_lines", _dropped_series_lines(screened, cleaned)),
+        lambda: output.quarantine("series_lines", _dropped_series_lines(screened, winners)),
         lambda: output.report("series_lines", drop_audit(screened)),
     )
     return cleaned
@@ -118,14 +119,8 @@ def save_clean_series(output: OutputFolder, cleaned: DataFrame, feed: SeriesFeed
     output.save_csv(f"processed/{feed.name}", series, ["series_key", "period"])
 
 
-def _dropped_series_lines(screened: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """Each dropped line once, with the number of its ``copies`` dropped. Further copies of a kept line are duplicates."""
-    lines = screened.groupBy(*screened.columns).count()
-    winners = cleaned.selectExpr("line_id", "1 AS copies_kept")
-    dropped = lines.join(winners, "line_id", "left").withColumns(
-        {
-            "copies": F.expr("count - coalesce(copies_kept, 0)"),
-            "reject_reason": F.expr("coalesce(reject_reason, 'duplicate')"),
-        }
-    )
-    return rejected(dropped.where("copies > 0").drop("count", "copies_kept"))
+def _dropped_series_lines(screened: DataFrame, winners: DataFrame) -> DataFrame:
+    """Each dropped line once, with its number of ``copies``. Further copies of a kept line are duplicates too."""
+    balance = screened.withColumn("copies", F.lit(1)).unionByName(winners.withColumn("copies", F.lit(-1)))
+    dropped = balance.groupBy(*screened.columns).agg(F.sum("copies").alias("copies")).where("copies > 0")
+    return rejected(dropped.fillna({"reject_reason": "duplicate"}))

@@ -16,10 +16,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barrelbook.analyses.controls import table_extent, yearly_control_totals
+from barrelbook.analyses.controls import line_counts, table_extent, yearly_control_totals
 from barrelbook.concurrency import run_together
 from barrelbook.errors import LoadStopped
-from barrelbook.operators.batches import LOAD_TIME, as_table_rows, first_lines, last_reports, stamp
+from barrelbook.operators.batches import LOAD_TIME, as_table_rows, stamp
 from barrelbook.operators.cleaning import kept, rejected
 from barrelbook.operators.columns import stack
 from barrelbook.operators.constraints import (
@@ -52,21 +52,18 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LineLoad:
-    """How a feed of lines reaches its table: how they are screened, and which accepted line wins a key."""
+    """How a feed of lines reaches its table: how they are screened, and which of a key's accepted lines wins."""
 
     lines: Dataset
     table: Table
     screen: Callable[[DataFrame], DataFrame]
-    choose: Callable[[DataFrame], DataFrame]
+    accepted: Callable[[DataFrame], DataFrame] = kept
+    first_line_wins: bool = False
 
     @classmethod
     def of_series(cls, feed: SeriesFeed) -> LineLoad:
         screen = partial(loadable_series_lines, feeds=[feed])
-        return cls(SERIES_LINES, feed.table, screen, lambda lines: as_table_rows(first_lines(lines), feed))
-
-    @classmethod
-    def of_reports(cls, lines: Dataset, table: Table, screen: Callable[[DataFrame], DataFrame]) -> LineLoad:
-        return cls(lines, table, screen, partial(last_reports, table=table))
+        return cls(SERIES_LINES, feed.table, screen, lambda lines: as_table_rows(kept(lines), feed), True)
 
     def screened(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The input folder's lines, screened once."""
@@ -74,20 +71,21 @@ class LineLoad:
 
     def stage(self, screened: DataFrame, target: StoredTable, output: OutputFolder, loaded_at: datetime) -> Version:
         """Do all of the load but publish it: write the merged table, quarantine rejected lines, report counts."""
-        batch = self.choose(kept(screened))
+        rows = stamp(self.accepted(screened), self.table, loaded_at)
+        winner_first = F.asc("line_id") if self.first_line_wins else F.desc("line_id")
         staged, _, _ = run_together(
             output.spark,
-            lambda: target.stage_upsert(stamp(batch, self.table, loaded_at)),
+            lambda: target.stage_upsert(rows, prefer=[winner_first]),
             lambda: output.quarantine(self.table.name, rejected(screened)),
-            lambda: output.note(f"{self.table.name}_load", _line_counts(screened, batch)),
+            lambda: output.note(f"{self.table.name}_load", line_counts(screened, rows, self.table)),
         )
         return staged
 
 
 PRICE_LOAD = LineLoad.of_series(PRICE_FEED)
 NATIONAL_LOAD = LineLoad.of_series(PRODUCTION_FEED)
-QUOTA_LOAD = LineLoad.of_reports(QUOTA_LINES, PRODUCTION_QUOTAS, loadable_quota_lines)
-FIELD_LOAD = LineLoad.of_reports(FIELD_LINES, PRODUCTION_BY_FIELD, loadable_field_lines)
+QUOTA_LOAD = LineLoad(QUOTA_LINES, PRODUCTION_QUOTAS, loadable_quota_lines)
+FIELD_LOAD = LineLoad(FIELD_LINES, PRODUCTION_BY_FIELD, loadable_field_lines)
 ALL_LOADS = (PRICE_LOAD, NATIONAL_LOAD, QUOTA_LOAD, FIELD_LOAD)
 
 
@@ -198,8 +196,3 @@ def _load(
     target = output.table(load.table, data_dir)
     target.publish(load.stage(screened, target, output, loaded_at))
     return target.read()
-
-
-def _line_counts(screened: DataFrame, batch: DataFrame) -> dict[str, int]:
-    counts = screened.agg(F.count("*").alias("lines_received"), F.count("reject_reason").alias("lines_rejected"))
-    return {**counts.first().asDict(), "batch_rows": batch.count()}

@@ -27,7 +27,7 @@ def forecast_national_production(
 ) -> DataFrame:
     """Forecast every territory's production twelve months ahead, and set the forecast beside what happened."""
     forecasts = materialize(forecast.forecast(Tables(spark, data_dir).production, start))
-    OutputFolder(spark, output_dir).note("forecast_errors", forecast.forecast_errors(forecasts).first().asDict())
+    OutputFolder(spark, output_dir).note("forecast_errors", forecast.forecast_errors(forecasts))
     return forecasts
 
 
@@ -36,7 +36,7 @@ def predict_high_shut_in(
 ) -> DataFrame:
     """Score each field's risk of having more than a quarter of its capacity offline next month."""
     scored = materialize(risk.shut_in_risk(Tables(spark, data_dir).fields, holdout_start))
-    OutputFolder(spark, output_dir).note("risk_quality", risk.risk_quality(scored).first().asDict())
+    OutputFolder(spark, output_dir).note("risk_quality", risk.risk_quality(scored))
     return scored
 
 
@@ -47,7 +47,7 @@ def classify_shut_in_cause(
     fields = Tables(spark, data_dir).fields
     model = materialize(causes.count_causes(fields, holdout_start))
     predictions = materialize(causes.predict_causes(fields, model, holdout_start))
-    OutputFolder(spark, output_dir).note("cause_accuracy", causes.cause_accuracy(predictions, model).first().asDict())
+    OutputFolder(spark, output_dir).note("cause_accuracy", causes.cause_accuracy(predictions, model))
     return predictions
 
 

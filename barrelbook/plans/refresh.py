@@ -7,11 +7,12 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barrelbook.analyses.controls import load_balance, restatements
 from barrelbook.analyses.core import monthly_shut_in
 from barrelbook.concurrency import run_together
-from barrelbook.operators.batches import LOAD_TIME, as_table_rows, last_reports, newest_fetches, stamp
+from barrelbook.operators.batches import LOAD_TIME, as_table_rows, newest_fetches, stamp
 from barrelbook.operators.cleaning import SERIES_KEY, kept, rejected
 from barrelbook.operators.columns import stack
 from barrelbook.operators.constraints import loadable_field_lines, loadable_quota_lines, loadable_series_lines
@@ -26,7 +27,6 @@ from barrelbook.sources.catalog import (
     REPORT_FILES,
     SERIES_FEEDS,
     SHUT_IN_TOTALS,
-    STORED_TABLES,
     SeriesFeed,
     Table,
 )
@@ -54,13 +54,18 @@ def refresh_database(
         lambda: _prepare_reports(files, "quota", PRODUCTION_QUOTAS, loadable_quota_lines, output),
         lambda: _prepare_reports(files, "field", PRODUCTION_BY_FIELD, loadable_field_lines, output),
     )
-    batches = [*(as_table_rows(series, feed) for feed in SERIES_FEEDS), quotas, fields]
+    last_record_first = [F.desc(name) for name in FILE_RECORD]
+    loads = [
+        *((feed.table, as_table_rows(series, feed), []) for feed in SERIES_FEEDS),
+        (PRODUCTION_QUOTAS, quotas, last_record_first),
+        (PRODUCTION_BY_FIELD, fields, last_record_first),
+    ]
     balances = []
-    for table, batch in zip(STORED_TABLES, batches):
+    for table, rows, prefer in loads:
         target = output.table(table, data_dir)
         before = target.read()
-        target.upsert(stamp(batch, table, loaded_at))
-        balances.append(load_balance(before, batch, target.read(), table))
+        target.upsert(stamp(rows, table, loaded_at), prefer=prefer)
+        balances.append(load_balance(before, rows, target.read(), table))
     return stack(balances)
 
 
@@ -133,4 +138,4 @@ def _prepare_reports(
     screened = screen_files(files, feed, screen, output)
     accepted = kept(screened).select(*FILE_RECORD, *[name for name in table.columns if name in screened.columns])
     save_screened(output, f"{feed}_records", screened, accepted, [*table.key, *FILE_RECORD])
-    return last_reports(accepted, table, FILE_RECORD)
+    return accepted

@@ -5,7 +5,8 @@ WITH eligible AS (
 ), filled AS (
     -- A field is full if the quota covers what all fields would get at the point where it fills up.
     SELECT *, sum(nameplate_kbd) OVER tightest_first
-              + nameplate_kbd / production_kbd * (sum(production_kbd) OVER whole - sum(production_kbd) OVER tightest_first)
+              + nameplate_kbd / production_kbd
+                * (sum(production_kbd) OVER whole - sum(production_kbd) OVER tightest_first)
               <= quota_kbd AS is_full
     FROM eligible
     WINDOW whole AS (PARTITION BY territory, production_month),

@@ -8,7 +8,7 @@ WITH known AS (
           SELECT territory, production_month, field_name, production_kbd, NULL, NULL FROM production_by_field)
 ), standing AS (
     SELECT * FROM known WHERE id IS NULL OR received_at < as_of
-    QUALIFY row_number() OVER (PARTITION BY as_of, territory, production_month, field_name ORDER BY id DESC NULLS LAST) = 1
+    QUALIFY id IS NOT DISTINCT FROM max(id) OVER (PARTITION BY as_of, territory, production_month, field_name)
 )
 SELECT as_of, territory, production_month, count(*) AS field_count, count(id) AS reported_count,
        sum(production_kbd)::DECIMAL(20, 3) AS total_production_kbd

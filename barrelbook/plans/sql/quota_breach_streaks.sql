@@ -1,5 +1,6 @@
 WITH over_quota AS (
-    SELECT *, quota_month - to_months((row_number() OVER (PARTITION BY territory ORDER BY quota_month))::INTEGER) AS spell
+    SELECT *, year(quota_month) * 12 + month(quota_month)
+              - row_number() OVER (PARTITION BY territory ORDER BY quota_month) AS spell
     FROM production_quotas
     WHERE quota_kbd > 0 AND actual_kbd > quota_kbd
 ), spells AS (

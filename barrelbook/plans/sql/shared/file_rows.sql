@@ -8,6 +8,7 @@ WITH lines AS (
 )
 SELECT file_id, (row_number() OVER (PARTITION BY file_id ORDER BY line_no) - 1)::INTEGER AS record_no,
        [CASE WHEN cell LIKE '"%"' THEN replace(cell[2:-2], '""', '"') ELSE cell END
-        FOR cell IN regexp_extract_all(',' || regexp_replace(line, '\r?\n$', ''), ',(("([^"]|"")*")?[^,]*)', 1)] AS cells
+        FOR cell IN regexp_extract_all(',' || regexp_replace(line, '\r?\n$', ''), ',(("([^"]|"")*")?[^,]*)', 1)]
+           AS cells
 FROM lines
 WHERE NOT regexp_full_match(line, '\r?\n')

@@ -17,7 +17,8 @@ SELECT origin, id, record_no, feed, series_key,
             THEN TRY_CAST(period_text || '-1' AS DATE)
             WHEN origin = 'processed' AND period_text SIMILAR TO '\d{4}-\d\d-\d\d'
             THEN date_trunc('month', TRY_CAST(period_text AS DATE))::DATE END AS period,
-       regexp_extract(value_text, '^[\t-\r\x85\pZ]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[\t-\r\x85\pZ]*$', 1) AS numeral,
+       regexp_extract(value_text, '^[\t-\r\x85\pZ]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[\t-\r\x85\pZ]*$', 1)
+           AS numeral,
        TRY_CAST(numeral AS DOUBLE) AS value,
        TRY_CAST(numeral AS DECIMAL(38, 24)) AS exact_value,
        TRY_CAST(round(exact_value, 2) AS DECIMAL(10, 2)) AS rounded_value,

@@ -2,7 +2,8 @@
 WITH causes AS (
     SELECT territory, year,
            coalesce(nullif(lower(regexp_replace(split_part(shut_in_reason, ':', 1),
-                                                '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')), ''), 'unstated') AS cause,
+                                                '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')), ''),
+                    'unstated') AS cause,
            count(*) AS field_months, count(DISTINCT field_name) AS field_count, sum(offline * days) AS lost
     FROM field_barrels
     WHERE nameplate_kbd > production_kbd

@@ -4,7 +4,8 @@ WITH averages AS (
            round((sum(produced) // count(produced))::BIGINT * 0.001, 2)::DECIMAL(12, 2) AS avg_production_kbd,
            round((sum(offline) // count(offline))::BIGINT * 0.001, 2)::DECIMAL(12, 2) AS avg_shut_in_kbd,
            round((sum(capacity) // count(capacity))::BIGINT * 0.001, 2)::DECIMAL(12, 2) AS avg_nameplate_kbd,
-           round((sum(offline) * 10000 // nullif(sum(capacity), 0))::BIGINT * 0.01, 1)::DECIMAL(20, 1) AS avg_shut_in_pct,
+           round((sum(offline) * 10000 // nullif(sum(capacity), 0))::BIGINT * 0.01, 1)::DECIMAL(20, 1)
+               AS avg_shut_in_pct,
            count(*) AS months_reported
     FROM field_barrels
     WHERE production_month >= DATE '2025-05-01'

@@ -7,6 +7,7 @@ quotes. Lines end in LF or CRLF, empty lines are not records, and a byte-order m
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -95,7 +96,15 @@ def read_records(files: DataFrame, template: Template) -> DataFrame:
         *[f"try_element_at(cells, place.{name}) AS {name}" for name in template.columns],
         "IF(array_size(cells) > width, 'too_many_cells', NULL) AS reject_reason",
     )
-    return picked.replace(list(MISSING_VALUE_CELLS), None, subset=list(template.columns))
+    return null_missing_cells(picked, template.columns)
+
+
+def null_missing_cells(records: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Make the cells null that are exactly one of ``MISSING_VALUE_CELLS``."""
+    missing = f"array({', '.join(map(repr, MISSING_VALUE_CELLS))})"
+    return records.withColumns(
+        {name: F.expr(f"IF(array_contains({missing}, `{name}`), NULL, `{name}`)") for name in columns}
+    )
 
 
 def _split_cells(line: Column) -> Column:

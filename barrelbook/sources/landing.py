@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barrelbook.operators.columns import normalize_headers
 from barrelbook.operators.ordered import with_position
-from barrelbook.sources.csv_files import MISSING_VALUE_CELLS
+from barrelbook.sources.csv_files import null_missing_cells
 from barrelbook.sources.workspace import materialize
 
 # Columns that say where a line is from. A territory can well be called NA.
@@ -51,8 +51,7 @@ def scan_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     options = {"header": True, "enforceSchema": False, "multiLine": True, "escape": '"', "mode": "FAILFAST"}
     scan = spark.read.options(**options).csv(path)
     lines = normalize_headers(_with_arrival(scan))
-    cells = [name for name in lines.columns if name not in _NOT_CELLS]
-    lines = lines.replace(list(MISSING_VALUE_CELLS), None, subset=cells)
+    lines = null_missing_cells(lines, [name for name in lines.columns if name not in _NOT_CELLS])
     if "received_at" not in lines.columns:
         lines = lines.withColumn("received_at", F.col("arrival.modified"))
     if "line_id" not in lines.columns:

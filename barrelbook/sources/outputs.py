@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -51,8 +51,9 @@ class OutputFolder:
         """Write a table of figures about a run, for people to read."""
         rows.write.mode("overwrite").options(**_CSV_OPTIONS).csv(f"{self.path}/reports/{name}")
 
-    def note(self, name: str, figures: Mapping[str, object]) -> None:
+    def note(self, name: str, one_row: DataFrame) -> None:
         """Log a run's headline figures, and keep them as JSON among the reports."""
+        figures = one_row.first().asDict()
         log.info("%s: %s", name, figures)
         Folder(self.spark, self.path).write_text(f"reports/{name}.json", json.dumps(figures, indent=1, default=str))
 

@@ -17,13 +17,13 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barrelbook.operators.keyed import merge
+from barrelbook.operators.keyed import first_per_key, merge
 from barrelbook.sources.catalog import Table
 from barrelbook.sources.filesystem import Folder
 
@@ -69,9 +69,9 @@ class StoredTable:
         """Make ``rows`` the whole content of the table, or of the given years."""
         self.publish(self.stage_replace(rows, years), label)
 
-    def upsert(self, batch: DataFrame, years: Collection[int] | None = None, newest_by: str | None = None) -> None:
-        """Merge a batch that has one row per key. See ``stage_upsert``."""
-        self.publish(self.stage_upsert(batch, years, newest_by))
+    def upsert(self, rows: DataFrame, *, prefer: Sequence[Column | str] = (), newest_by: str | None = None) -> None:
+        """Merge rows into the table. See ``stage_upsert``."""
+        self.publish(self.stage_upsert(rows, prefer=prefer, newest_by=newest_by))
 
     def stage_replace(self, rows: DataFrame, years: Collection[int] | None = None) -> Version:
         """Write the files for ``replace``. Readers don't see them until the result is published."""
@@ -81,20 +81,19 @@ class StoredTable:
         return self._write(base, rows, years)
 
     def stage_upsert(
-        self, batch: DataFrame, years: Collection[int] | None = None, newest_by: str | None = None
+        self, rows: DataFrame, *, prefer: Sequence[Column | str] = (), newest_by: str | None = None
     ) -> Version:
         """Write the files for ``upsert``. Readers don't see them until the result is published.
 
+        Of several rows with the same key, the first in the order ``prefer`` counts; without it, keys must be unique.
         Stored keys keep their ``created_at``, and their whole row if it is higher in the column ``newest_by``.
-        Pass the batch's ``years`` if they are known; finding them costs one more pass over it.
+        The rows are read twice, first to find their years.
         """
         base = self.version()
-        if not base.number:
-            years = None
-        elif years is None:
-            years = years_of(batch, self.table.month)
-        stored, batch = self.read(years, base), self.table.conform(batch)
-        return self._write(base, merge(stored, batch, self.table.key, keep=["created_at"], newest_by=newest_by), years)
+        years = years_of(rows, self.table.month) if base.number else None
+        batch = self.table.conform(first_per_key(rows, self.table.key, *prefer) if prefer else rows)
+        merged = merge(self.read(years, base), batch, self.table.key, keep=["created_at"], newest_by=newest_by)
+        return self._write(base, merged, years)
 
     def publish(self, staged: Version, label: str | None = None) -> None:
         """Show a staged write to readers. Fails if another write was published since it began."""
@@ -119,7 +118,6 @@ class StoredTable:
             self.table.conform(rows)
             .withColumn("year", F.year(self.table.month))
             .hint("rebalance", "year")
-            .sortWithinPartitions("year", *self.table.key)
             .write.partitionBy("year")
             .parquet(self._folder.child(write))
         )

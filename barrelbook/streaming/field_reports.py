@@ -14,7 +14,7 @@ from barrelbook.analyses.alerts import alert_changes, last_two_months, severity_
 from barrelbook.analyses.core import monthly_shut_in
 from barrelbook.analyses.feeds import weekly_health
 from barrelbook.concurrency import run_together
-from barrelbook.operators.batches import LOAD_TIME, last_reports, stamp
+from barrelbook.operators.batches import LOAD_TIME, stamp
 from barrelbook.operators.cleaning import forget_kept_text, kept, rejected, screen_field_lines
 from barrelbook.operators.constraints import loadable_field_lines
 from barrelbook.sources.catalog import FIELD_LINES, PRODUCTION_BY_FIELD, SHUT_IN_TOTALS, Table
@@ -117,12 +117,10 @@ def load_field_batch(
 ) -> None:
     """Apply one batch of screened lines. Applying it again rewrites the same rows and the same quarantine."""
     with cached(screened):
-        accepted = kept(screened)
-        years = years_of(accepted, LIVE_FIELDS.month)
-        winners = stamp(last_reports(accepted, LIVE_FIELDS), LIVE_FIELDS, loaded_at)
+        accepted = stamp(kept(screened), LIVE_FIELDS, loaded_at)
         run_together(
             output.spark,
-            lambda: target.upsert(winners, years, newest_by="line_id"),
+            lambda: _keep_last_lines(target, accepted),
             lambda: output.quarantine(f"streamed_field_lines/batch={batch_id}", rejected(screened)),
         )
 
@@ -132,7 +130,7 @@ def update_totals(output: OutputFolder, reports: DataFrame, _batch_id: int) -> N
     current = output.table(CURRENT_REPORTS)
     with cached(reports):
         years = years_of(reports, CURRENT_REPORTS.month)
-        current.upsert(last_reports(reports, CURRENT_REPORTS), years, newest_by="line_id")
+        _keep_last_lines(current, reports)
     output.table(SHUT_IN_TOTALS).replace(monthly_shut_in(PRODUCTION_BY_FIELD.derive(current.read(years))), years)
 
 
@@ -149,3 +147,7 @@ def update_alerts(output: OutputFolder, reports: DataFrame, batch_id: int) -> No
     changes = alert_changes(severity_alerts(before), severity_alerts(latest.read(version=staged)))
     changes.write.mode("overwrite").parquet(f"{output.path}/alerts/batch={batch_id}")
     latest.publish(staged, label)
+
+
+def _keep_last_lines(target: StoredTable, lines: DataFrame) -> None:
+    target.upsert(lines, prefer=[F.desc("line_id")], newest_by="line_id")

@@ -173,7 +173,8 @@ def _file(random: Random) -> dict:
         header = [{"value": "price_usd" if feed == "price" else "production_kbd"}.get(name, name) for name in names]
         lines = [line | {"period": f"{line['period']}{random.choice(['-01', '-17', '-32', ''])}"} for line in lines]
     text = io.StringIO()
-    writer = csv.writer(text, lineterminator=random.choice(["\n", "\r\n"]), quoting=random.choice([0, 0, csv.QUOTE_ALL]))
+    line_end, quoting = random.choice(["\n", "\r\n"]), random.choice([csv.QUOTE_MINIMAL] * 2 + [csv.QUOTE_ALL])
+    writer = csv.writer(text, lineterminator=line_end, quoting=quoting)
     writer.writerow(header)
     for line in lines[1:]:
         cells = [line[name] if random.random() < 0.95 else random.choice(["NA", "None", " NA"]) for name in names]

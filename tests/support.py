@@ -55,7 +55,8 @@ def months(start: str, count: int) -> list[date]:
 
 def field_row(when, name, production, nameplate=None, **more) -> dict:
     """A row of the field table or, with text for its month and figures, a field line."""
-    return {"production_month": when, "field_name": name, "production_kbd": production, "nameplate_kbd": nameplate} | more
+    figures = {"production_kbd": production, "nameplate_kbd": nameplate}
+    return {"production_month": when, "field_name": name} | figures | more
 
 
 def quota_row(when, quota, actual, **more) -> dict:
@@ -142,19 +143,20 @@ def assert_matches_statement(result: DataFrame, name: str, data_dir: str) -> int
             database.read_parquet(f"{data_dir}/{dataset.name}.parquet").create_view(dataset.name)
         actual, expected = database.from_arrow(result.toArrow()), database.sql(statement(name))
         assert list(zip(actual.columns, actual.types)) == list(zip(expected.columns, expected.types))
-        inexact = [str(kind) == "DOUBLE" for kind in expected.types]
-        (exact_rows, doubles), (expected_rows, expected_doubles) = _split(actual, inexact), _split(expected, inexact)
+        (exact_rows, doubles), (expected_rows, expected_doubles) = _split(actual), _split(expected)
     assert exact_rows == expected_rows
     assert doubles == pytest.approx(expected_doubles, rel=1e-9, abs=1e-9)
     return len(exact_rows)
 
 
-def _split(relation, inexact: list[bool]) -> tuple[list[tuple], list[float]]:
-    def part(row: tuple, doubles: bool) -> tuple:
-        return tuple(cell for cell, is_double in zip(row, inexact) if is_double == doubles)
+def _split(relation) -> tuple[list[tuple], list[float]]:
+    """The sorted rows with a placeholder for every non-null double, and those doubles."""
 
-    rows = sorted(relation.fetchall(), key=lambda row: _nulls_first(part(row, False)))
-    return [part(row, False) for row in rows], [cell for row in rows for cell in part(row, True)]
+    def exact_part(row: tuple) -> tuple:
+        return tuple("a double" if isinstance(cell, float) else cell for cell in row)
+
+    rows = sorted(relation.fetchall(), key=lambda row: _nulls_first(exact_part(row)))
+    return [exact_part(row) for row in rows], [cell for row in rows for cell in row if isinstance(cell, float)]
 
 
 def _nulls_first(row: tuple) -> tuple:

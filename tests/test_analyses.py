@@ -30,7 +30,8 @@ def test_rolling_correlation_starts_with_two_pairs_and_skips_incomplete_ones(spa
         spot_prices=[price_row(calendar[place], usd) for place, usd in [(0, 10), (1, 99), (3, 20), (4, 30)]],
     )
     rolling = dashboard.price_production_rolling(spark, data_dir)
-    assert rows_of(rolling.where("territory = 'T'"), "brent_price_usd", "rolling_12m_corr") == [(10, None), (20, 1), (30, 0.5)]
+    varying = rows_of(rolling.where("territory = 'T'"), "brent_price_usd", "rolling_12m_corr")
+    assert varying == [(10, None), (20, 1), (30, 0.5)]
     assert rows_of(rolling.where("territory = 'flat'"), "rolling_12m_corr") == [(None,)] * 4
 
 
@@ -42,7 +43,12 @@ def test_compliance_is_a_signed_deviation(spark, tables):
 
 @pytest.fixture
 def recent_fields(tables) -> str:
-    figures = {"Alder": ([76, 77.5], 100), "Birch": ([90, 90], 120), "Cedar": ([None, None], 50), "Dale": ([95, 95], None)}
+    figures = {
+        "Alder": ([76, 77.5], 100),
+        "Birch": ([90, 90], 120),
+        "Cedar": ([None, None], 50),
+        "Dale": ([95, 95], None),
+    }
     rows = [
         field_row(when, name, kbd, nameplate)
         for name, (outputs, nameplate) in figures.items()
@@ -123,8 +129,8 @@ def test_allocation_equals_repeated_sharing(spark, tables):
         quotas.append(quota_row(when, random.randint(1, 160), None))
         rows += [field_row(when, name, outputs[name], capacities[name]) for name in outputs]
         expected |= {(when, name): kbd for name, kbd in share_out(quotas[-1]["quota_kbd"], outputs, capacities).items()}
-    left_out = [field_row(JANUARY, "Idle", 0, 5), field_row(JANUARY, "Unrated", 5), field_row(month("2030-01"), "F1", 1, 1)]
-    result = territories.allocate_quota_to_fields(spark, tables(production_by_field=rows + left_out, production_quotas=quotas))
+    rows += [field_row(JANUARY, "Idle", 0, 5), field_row(JANUARY, "Unrated", 5), field_row(month("2030-01"), "F", 1, 1)]
+    result = territories.allocate_quota_to_fields(spark, tables(production_by_field=rows, production_quotas=quotas))
     allocated = {(row.production_month, row.field_name): row.allocated_kbd for row in result.collect()}
     assert allocated == pytest.approx(expected)
 
@@ -144,7 +150,8 @@ def test_elasticity_recovers_a_known_response(spark, tables):
         pytest.approx(("T", 60, 12, 0.3, -0.02, 1), abs=1e-6),
         pytest.approx(("flat", 60, math.log(5), 0, 0, None), abs=1e-9),
     ]
-    fixed_price = territories.price_elasticity(spark, tables(spot_prices=[price_row(when, 70) for when in calendar], **rows))
+    one_price = [price_row(when, 70) for when in calendar]
+    fixed_price = territories.price_elasticity(spark, tables(spot_prices=one_price, **rows))
     assert {row[2:] for row in rows_of(fixed_price)} == {(None, None, None, None)}
 
 

@@ -64,7 +64,8 @@ def test_every_field_line_is_either_cleaned_or_quarantined_once(spark, awkward_d
     assert sorted(rows_of(cleaned, "line_id") + rows_of(rejected, "line_id")) == rows_of(lines, "line_id")
     assert set(rows_of(output.quarantined("field_lines"), *lines.columns)) < set(rows_of(lines))
     assert rows_of(output.read_csv("processed/field_lines", cleaned.schema)) == rows_of(cleaned)
-    assert sum(int(count) for (count,) in rows_of(output.read_csv("reports/field_lines"), "row_count")) == cleaned.count()
+    reported = rows_of(output.read_csv("reports/field_lines"), "row_count")
+    assert sum(int(count) for (count,) in reported) == cleaned.count()
 
 
 def test_quota_lines_keep_missing_figures_and_report_the_mean_of_ratios(spark, tables, output):

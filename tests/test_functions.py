@@ -62,7 +62,8 @@ def test_figures_are_rounded_on_their_written_digits(spark):
 
 def test_percentages_round_once_and_away_from_zero(spark):
     random = Random(1)
-    pairs = [(Decimal(random.randrange(-4000, 4000)) / 1000, Decimal(random.choice([-16, 3, 8, 1600]))) for _ in range(500)]
+    wholes = [Decimal(whole) for whole in (-16, 3, 8, 1600)]
+    pairs = [(Decimal(random.randrange(-4000, 4000)) / 1000, random.choice(wholes)) for _ in range(500)]
     pairs.append((Decimal("4999999999999.999"), Decimal("10000000000000000000")))
     rows = frame(spark, [*pairs, (1, 0), (None, 1)], part="decimal(24,3)", whole="decimal(24,3)")
     actual = [row[0] for row in rows.select(percent_of(F.col("part"), F.col("whole"), 4)).collect()]
@@ -107,7 +108,10 @@ def test_months_are_guessed_only_where_month_and_year_show(spark):
         *["2023.09", "2023M09", "2023-09-31", "2023-09-03T10:00:00Z", "23.09.2023", "09-03-2023", "9-2023"],
         *["202309", "20230917", "Sep-23", "Sep '23", "17-Sep-2023"],
     ]
-    hopeless = ["2023-13", "00/2023", "13/2023", "2023", "Q3 2023", "September", "to follow", "Total", "mayor 2023", None]
+    hopeless = [
+        *["2023-13", "00/2023", "13/2023", "2023", "Q3 2023", "September"],
+        *["to follow", "Total", "mayor 2023", None],
+    ]
     expected = dict.fromkeys(september, month("2023-09")) | dict.fromkeys(hopeless)
     assert_maps(spark, lambda text: guess_month(text)["month"], expected)
 
@@ -137,7 +141,8 @@ def test_a_figure_on_a_mark_falls_in_the_lower_band(spark):
 
 
 def test_volumes_count_leap_days(spark):
-    assert_maps(spark, lambda day: monthly_volume(F.lit(2), day), {"2024-02-01": 58, "2023-02-01": 56, "2023-01-01": 62})
+    expected = {"2024-02-01": 58, "2023-02-01": 56, "2023-01-01": 62}
+    assert_maps(spark, lambda day: monthly_volume(F.lit(2), day), expected)
 
 
 def test_stated_cause(spark):

@@ -44,7 +44,8 @@ def test_responses_get_the_first_status_that_applies(spark, tables):
         "": "bad_json",
         None: "bad_json",
     }
-    responses = [response([], body=body) for body in bodies] + [response([{}], http_status=code) for code in (503, None)]
+    responses = [response([], body=body) for body in bodies]
+    responses += [response([{}], http_status=code) for code in (503, None)]
     report = quality.check_response_envelopes(spark, tables(api_responses=responses))
     rows = rows_of(report, "response_id", "status", "record_count", "first_period", "last_period")
     assert [row[1] for row in rows] == [*bodies.values(), "http_error", "http_error"]
@@ -60,7 +61,10 @@ def is_json(text: str) -> bool:
 
 
 def test_a_damaged_body_is_bad_json_exactly_when_pythons_parser_says_so(spark, tables):
-    whole = '{"x":[1],"response":{"total":2,"frequency":"m","data":[{"period":"p","value":1.5,"n":{"a":null}},7]},"y":"z"}'
+    whole = (
+        '{"x":[1],"response":{"total":2,"frequency":"m",'
+        '"data":[{"period":"p","value":1.5,"n":{"a":null}},7]},"y":"z"}'
+    )
     damaged = {whole[:place] for place in range(len(whole))} | {
         whole[:place] + junk + whole[place + skip :]
         for place in range(len(whole) + 1)
@@ -104,9 +108,10 @@ def test_strict_ingest_refuses_an_unusable_response(spark, price_responses, outp
 def test_facets_and_start_choose_the_production_records(spark, tables):
     records = [
         {"period": period, "value": 1, "countryRegionId": "T", "productId": product, "activityId": 1, "unit": unit}
-        for period, product, unit in [("2005-01", 57, "a"), ("2005-01", "57", "b"), ("2004-12", 57, "b"), ("2020-01", 53, "b")]
+        for period, product, unit in zip(["2005-01", "2005-01", "2004-12", "2020-01"], [57, "57", 57, 53], "abbb")
     ]
-    data_dir = tables(api_responses=[response(records, often, endpoint="international") for often in ("monthly", "annual")])
+    responses = [response(records, frequency, endpoint="international") for frequency in ("monthly", "annual")]
+    data_dir = tables(api_responses=responses)
     assert rows_of(ingest.ingest_production_series(spark, data_dir), "response_id", "record_no") == [(1, 4)]
     chosen = ingest.ingest_production_series(spark, data_dir, facets={"productId": "57", "unit": "b"}, start="2005-01")
     assert rows_of(chosen, "response_id", "record_no") == [(1, 2)]
@@ -117,7 +122,9 @@ def test_records_are_split_as_pythons_csv_module_splits_them(spark):
     cells = ["", "a", " b ", 'c"d', '""', '"e,f"', '"g\nh"', '"i\r\n\r\nj"', '"k""l"""', '"m"n', "é\\"]
     contents = [
         "x,y,z\n"
-        + "".join(",".join(random.choices(cells, k=random.randrange(5))) + random.choice(["\n", "\r\n"]) for _ in range(9))
+        + "".join(
+            ",".join(random.choices(cells, k=random.randrange(5))) + random.choice(["\n", "\r\n"]) for _ in range(9)
+        )
         + random.choice(["", "last"])
         for _ in range(60)
     ]
@@ -141,8 +148,10 @@ def test_a_very_long_file_and_cell_are_read_whole(spark):
 @pytest.fixture
 def field_files(tables) -> str:
     contents = [
-        f'{FIELD_HEADER},shut_in_reason\n2023-01,alder,"Ace, Ltd.",N/A,60,100,"Leak: ""B""\r\nline\\"\nsoon,Birch,,,1,2\n',
-        "\N{BYTE ORDER MARK}Nameplate Kbd, FIELD NAME,operator,crude_grade,production_kbd,production_month,field_name\r\n"
+        f"{FIELD_HEADER},shut_in_reason\n"
+        '2023-01,alder,"Ace, Ltd.",N/A,60,100,"Leak: ""B""\r\nline\\"\nsoon,Birch,,,1,2\n',
+        "\N{BYTE ORDER MARK}"
+        "Nameplate Kbd, FIELD NAME,operator,crude_grade,production_kbd,production_month,field_name\r\n"
         "\r\n5,Cedar,,,1,2023-02,ignored,extra\r\n,Cedar,ace,light,7.25,Feb-2023\r\n",
         "production_month;field_name\n2023-01;Alder\n",
     ]

@@ -36,14 +36,18 @@ def shares_offline(rows: list[dict]):
 def test_active_field_estimates_are_within_five_percent(spark, tables, output):
     calendar = months("2020-01", 30)
     rows = [
-        field_row(calendar[(number + step) % 29 + (number % 29 > 20)], f"F{number // 2}", kbd, territory="TU"[number % 2])
+        field_row(
+            calendar[(number + step) % 29 + (number % 29 > 20)], f"F{number // 2}", kbd, territory="TU"[number % 2]
+        )
         for number in range(40_000)
         for step, kbd in [(0, 1), (5, number % 2), (9, None)]
     ]
-    active = grouped((row["production_month"], (row["territory"], row["field_name"])) for row in rows if row["production_kbd"])
+    producing = [row for row in rows if row["production_kbd"]]
+    active = grouped((row["production_month"], (row["territory"], row["field_name"])) for row in producing)
 
     def exact(first: date, last: date):
-        return pytest.approx(len({f for when in active if first <= when <= last for f in active[when]}), rel=0.05, abs=2)
+        distinct = {field for when in active if first <= when <= last for field in active[when]}
+        return pytest.approx(len(distinct), rel=0.05, abs=2)
 
     estimates = fields.approx_active_fields(spark, tables(production_by_field=rows), output.path)
     expected = [(m, exact(m, m), exact(shift_month(m, -11), m), exact(date.min, m)) for m in sorted(active)]
@@ -56,7 +60,9 @@ def test_quantile_estimates_are_within_half_a_percent_of_their_rank(spark, table
     random = Random(1)
     many = [field_row(month("2030-01"), f"F{n}", random.randrange(110_000) / 1000, 100) for n in range(60_000)]
     rows = stored_rows(awkward_dir) + many
-    values = grouped(((row.get("crude_grade"), row["production_month"].year), 100 * s) for row, s in shares_offline(rows))
+    values = grouped(
+        ((row.get("crude_grade"), row["production_month"].year), 100 * share) for row, share in shares_offline(rows)
+    )
     estimates = fields.approx_shut_in_quantiles(spark, tables(production_by_field=rows)).collect()
     assert {(row.crude_grade, row.year): row.row_count for row in estimates} == {k: len(v) for k, v in values.items()}
     for row in estimates:
@@ -119,7 +125,8 @@ def test_eras_are_the_cheapest_of_all_splits(spark, tables):
         for name, values in series.items()
         for when, kbd in zip(months("2015-01", 80)[::2], [0, None, *values])
     ]
-    eras = grouped((row[0], row) for row in rows_of(modelling.production_level_shifts(spark, tables(national_production=rows))))
+    result = modelling.production_level_shifts(spark, tables(national_production=rows))
+    eras = grouped((row[0], row) for row in rows_of(result))
     assert eras.keys() == series.keys()
     for name, values in series.items():
         _, numbers, _, _, sizes, means = zip(*eras[name])
@@ -134,7 +141,8 @@ def test_the_forecast_beats_the_baseline_without_seeing_the_future(spark, larger
     errors = np.abs(judged[:, 1:] - judged[:, :1]).mean(axis=0)
     assert errors[0] < errors[1]
     assert list(read_note(output, "forecast_errors").values()) == pytest.approx([len(judged), *errors])
-    past = [row for row in stored_rows(larger_sample_dir, "national_production") if row["production_month"] < month("2025-07")]
+    history = stored_rows(larger_sample_dir, "national_production")
+    past = [row for row in history if row["production_month"] < month("2025-07")]
     blind = modelling.forecast_national_production(spark, tables(national_production=past[::-1]))
     assert rows_of(blind.drop("actual_kbd")) == rows_of(forecasts.drop("actual_kbd"))
 
@@ -171,7 +179,8 @@ def test_models_without_training_rows_still_answer(spark, tables):
     data_dir = tables(production_by_field=rows)
     scored = rows_of(modelling.predict_high_shut_in(spark, data_dir))
     assert [row[3:] for row in scored] == [(0.5, True), (0.5, False), (0.5, None), (0.5, None)]
-    assert rows_of(modelling.classify_shut_in_cause(spark, data_dir), "stated_cause", "predicted_cause") == [("leak", None)] * 3
+    causes = modelling.classify_shut_in_cause(spark, data_dir)
+    assert rows_of(causes, "stated_cause", "predicted_cause") == [("leak", None)] * 3
 
 
 def test_causes_are_learned_without_the_held_out_reasons(spark, larger_sample_dir, tables, output):

@@ -32,7 +32,8 @@ def test_merge_leaves_newer_stored_rows(spark):
     columns = {"key": "int", "line": "int", "side": "string"}
     stored = frame(spark, [(1, 9, "stored"), (2, 1, "stored"), (3, None, "stored")], **columns)
     batch = frame(spark, [(key, 5, "batch") for key in (1, 2, 3)], **columns)
-    assert rows_of(merge(stored, batch, ["key"], newest_by="line")) == [(1, 9, "stored"), (2, 5, "batch"), (3, 5, "batch")]
+    merged = merge(stored, batch, ["key"], newest_by="line")
+    assert rows_of(merged) == [(1, 9, "stored"), (2, 5, "batch"), (3, 5, "batch")]
 
 
 def test_side_by_side_is_a_full_outer_join(spark):
@@ -46,7 +47,12 @@ def lopsided() -> list[tuple]:
     """Rows of group, score, name and amount. One group has most of them, and most of its scores tie."""
     random = Random(1)
     return [
-        (random.choice(["hot"] * 8 + list("abcd")), random.choice([None, 1, 5, 5, 5, 9]), f"n{n}", random.randrange(-9, 9))
+        (
+            random.choice(["hot"] * 8 + list("abcd")),
+            random.choice([None, 1, 5, 5, 5, 9]),
+            f"n{n}",
+            random.randrange(-9, 9),
+        )
         for n in range(3000)
     ]
 
@@ -76,7 +82,9 @@ def test_running_totals_do_not_depend_on_the_slices(spark, lopsided, slice_rows)
 def test_previous_values_cross_the_cuts(spark, lopsided, slice_rows):
     rows = [(*row[:3], row[3] if row[3] % 3 else None) for row in lopsided]
     expected = {
-        row[2]: before[3] if before else None for members in in_order(rows) for before, row in zip([None, *members], members)
+        row[2]: before[3] if before else None
+        for members in in_order(rows)
+        for before, row in zip([None, *members], members)
     }
     lagged = with_previous(lopsided_frame(spark, rows), ["team"], [F.negative("score"), "name"], "amount", slice_rows)
     assert dict(rows_of(lagged, "name", "previous_amount")) == expected

@@ -13,7 +13,7 @@ from barrelbook.sources.store import StoredTable
 from barrelbook.sources.workspace import CHECKPOINT_SETTING, materialize, shared_folder
 from tests.support import frame, month, rows_of
 
-READINGS = Table("readings", {"meter": "string", "month": "date", "figure": "int"}, key=("meter", "month"), month="month")
+READINGS = Table("readings", {"meter": "string", "month": "date", "figure": "int"}, ("meter", "month"), "month")
 OLD, NEW = month("2020-01"), month("2021-01")
 
 

@@ -91,7 +91,8 @@ def test_late_lines_raise_and_withdraw_alerts(spark, output):
 
 def test_a_revision_without_a_nameplate_withdraws_the_month(output):
     for line_id, (nameplate, expected) in enumerate([("100", [(30,)]), ("", [])]):
-        deliver(output, FIELD_LINES, arrow_table(FIELD_LINES, [field_row("2023-03", "A", "70", nameplate, line_id=line_id)]))
+        line = field_row("2023-03", "Alder", "70", nameplate, line_id=line_id)
+        deliver(output, FIELD_LINES, arrow_table(FIELD_LINES, [line]))
         catch_up(output, field_reports.follow_shut_in_totals, [FIELD_LINES])
         assert rows_of(output.table(SHUT_IN_TOTALS).read(), "total_shutin_kbd") == expected
 
