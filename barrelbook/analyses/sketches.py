@@ -44,7 +44,7 @@ def active_fields_between(sketches: DataFrame, first_month: date, last_month: da
 
 def shut_in_quantiles(fields: DataFrame) -> DataFrame:
     """The median and the 90th and 99th percentile of the percentage offline, by crude grade and year."""
-    percent = F.expr("double(shut_in_kbd * 100) / double(nameplate_kbd)")
+    percent = F.expr("double(shut_in_kbd * 100000) / double(nameplate_kbd * 1000)")
     return (
         rated_months(fields)
         .groupBy("crude_grade", F.year("production_month").alias("year"))

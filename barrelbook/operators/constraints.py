@@ -69,21 +69,30 @@ def refuse_misfits(loadable: DataFrame, table: Table) -> None:
 
 
 def violations(rows: DataFrame, table: Table) -> DataFrame:
-    """For each ``rule`` on the table's nulls, lengths, dates and keys, how many of the rows break it."""
-    broken = {f"null_{name}": f"count_if({name} IS NULL)" for name in (*table.key, *table.not_null)}
-    broken |= {f"{name}_length": f"count_if(length({name}) > {limit})" for name, limit in table.max_lengths.items()}
-    broken |= {"mid_month_date": f"count_if(day({table.month}) > 1)", "repeated_key": "count(*) - 1"}
-    counts = broken | {"row_count": "count(*)"}
-    per_key = rows.groupBy(*table.key).agg(*[F.expr(f"{count} AS {name}") for name, count in counts.items()])
-    totals = per_key.selectExpr(*[f"coalesce(sum({name}), 0) AS {name}" for name in counts])
-    return totals.unpivot("row_count", list(broken), "rule", "violation_count").selectExpr(
-        f"'{table.name}' AS table_name", "rule", "row_count", "violation_count"
+    """For each ``rule`` on the table's nulls, keys, lengths and dates, how many of the rows break it."""
+    rules = _key_rules(table) | {"mid_month_date": f"count_if(day({table.month}) > 1)"}
+    rules |= {f"{name}_length": f"count_if(length({name}) > {limit})" for name, limit in table.max_lengths.items()}
+    return (
+        _sum_over_keys(rows, table, rules | {"row_count": "count(*)"})
+        .unpivot("row_count", list(rules), "rule", "violation_count")
+        .selectExpr(f"'{table.name}' AS table_name", "rule", "row_count", "violation_count")
     )
 
 
-def refuse_violations(rows: DataFrame, table: Table) -> None:
-    """Raise ``ConstraintError`` if the rows break any of the table's rules."""
-    _refuse(table, dict(violations(rows, table).select("rule", "violation_count").collect()))
+def refuse_null_or_repeated(rows: DataFrame, table: Table) -> None:
+    """Raise ``ConstraintError`` if a key is repeated, or a column that allows no nulls has one."""
+    _refuse(table, _sum_over_keys(rows, table, _key_rules(table)).first().asDict())
+
+
+def _key_rules(table: Table) -> dict[str, str]:
+    nulls = {f"null_{name}": f"count_if({name} IS NULL)" for name in (*table.key, *table.not_null)}
+    return nulls | {"repeated_key": "count(*) - 1"}
+
+
+def _sum_over_keys(rows: DataFrame, table: Table, counts: dict[str, str]) -> DataFrame:
+    """One row with the totals of SQL aggregates that are taken per key."""
+    per_key = rows.groupBy(*table.key).agg(*[F.expr(f"{count} AS {name}") for name, count in counts.items()])
+    return per_key.selectExpr(*[f"coalesce(sum({name}), 0) AS {name}" for name in counts])
 
 
 def _refuse(table: Table, counts: dict[str, int]) -> None:

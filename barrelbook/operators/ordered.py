@@ -6,28 +6,35 @@ order. Each slice gets a window of its own, and one summary row per slice carrie
 Where the cuts fall affects only the size of tasks: every row is kept and every result is exact.
 
 ``order`` is always ascending with nulls first, so negate a figure to put the largest first. It must tell the
-rows of a group apart, and the group columns must not be null. The frame is read up to three times.
+rows of a group apart, and the group columns must not be null. ``slice_rows`` follows from the size of the input
+unless it is given, and an input that would fit a single task anyway is not sliced. Otherwise the frame is read
+twice, and a third time if some group is large enough to be cut.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-SLICE_ROWS = 250_000
+from barrelbook.operators.columns import with_column_once
 
-# Cuts are every few rows of a sorted sample, which evens out the slices and leaves small groups whole.
-_SAMPLES_PER_SLICE = 8
-_MAX_SAMPLES = 250_000
-MAX_CUTS = _MAX_SAMPLES // _SAMPLES_PER_SLICE
+# Bounds what is broadcast. Beyond this many, slices grow instead.
+MAX_CUTS = 2**14 - 1
+
+# Cuts are every few of a group's sorted candidates, which evens out the slices and leaves small groups whole.
+_CANDIDATES_PER_CUT = 8
+
+_SMALL_INPUT_BYTES = 8 * 2**20
+_PARQUET_BYTES_PER_ROW = 8
+_MIN_SLICE_ROWS, _MAX_SLICE_ROWS = 50_000, 2_000_000
 
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
 
 def with_position(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], slice_rows: int = SLICE_ROWS
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], slice_rows: int | None = None
 ) -> DataFrame:
     """Add ``position``, which numbers each group's rows from 1."""
     return with_running_totals(rows, group, order, (), slice_rows)
@@ -38,91 +45,120 @@ def with_running_totals(
     group: Sequence[str],
     order: Sequence[Column | str],
     amounts: Sequence[str],
-    slice_rows: int = SLICE_ROWS,
+    slice_rows: int | None = None,
 ) -> DataFrame:
     """Add ``position`` and two sums of each non-null amount column.
 
     ``running_<amount>`` covers the group's rows up to and including this one, ``total_<amount>`` all of them.
     """
+
+    def totals_over(window: WindowSpec) -> dict[str, Column]:
+        totals = {"position": F.row_number().over(window).cast("bigint")}
+        for name in amounts:
+            totals[f"running_{name}"] = F.sum(name).over(window.rowsBetween(_FIRST, Window.currentRow))
+            totals[f"total_{name}"] = F.sum(name).over(window.rowsBetween(_FIRST, _LAST))
+        return totals
+
+    slice_rows = slice_rows or _slice_size(rows)
+    if not slice_rows:
+        return rows.withColumns(totals_over(Window.partitionBy(*group).orderBy(*order)))
+
     slices = _Slices(rows, group, order, slice_rows)
-    within = {"position": F.row_number().over(slices.window).cast("bigint")}
+    earlier_slices, all_slices = slices.across.rowsBetween(_FIRST, -1), slices.across.rowsBetween(_FIRST, _LAST)
+    carried = {"_before": F.sum("_rows").over(earlier_slices)}
+    stitched = {"position": "position + coalesce(_before, 0)"}
     for name in amounts:
-        within[f"running_{name}"] = F.sum(name).over(slices.window.rowsBetween(_FIRST, Window.currentRow))
-        within[f"total_{name}"] = F.sum(name).over(slices.window.rowsBetween(_FIRST, _LAST))
-    result = slices.rows.withColumns(within)
-    if slices.any_cut:
-        sums = slices.summarize(F.count("*").alias("position"), *[F.sum(name).alias(name) for name in amounts])
-        carried = {"_before": F.sum("position").over(slices.across.rowsBetween(_FIRST, -1))}
-        corrected = {"position": F.expr("position + coalesce(_before, 0)")}
-        for name in amounts:
-            carried[f"_before_{name}"] = F.sum(name).over(slices.across.rowsBetween(_FIRST, -1))
-            carried[f"_total_{name}"] = F.sum(name).over(slices.across.rowsBetween(_FIRST, _LAST))
-            corrected[f"running_{name}"] = F.expr(f"running_{name} + coalesce(_before_{name}, 0)")
-            corrected[f"total_{name}"] = F.coalesce(f"_total_{name}", f"total_{name}")
-        result = slices.hand_on(result, sums, carried).withColumns(corrected)
-    return result.select(*rows.columns, *within)
+        carried[f"_before_{name}"] = F.sum(name).over(earlier_slices)
+        carried[f"_all_{name}"] = F.sum(name).over(all_slices)
+        stitched[f"running_{name}"] = f"running_{name} + coalesce(_before_{name}, 0)"
+        stitched[f"total_{name}"] = f"coalesce(_all_{name}, total_{name})"
+    summary = [F.count("*").alias("_rows"), *[F.sum(name).alias(name) for name in amounts]]
+    return slices.evaluate(totals_over(slices.within), summary, carried, stitched)
 
 
 def with_previous(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], column: str, slice_rows: int = SLICE_ROWS
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], column: str, slice_rows: int | None = None
 ) -> DataFrame:
     """Add ``previous_<column>``, its value in the row before; null in a group's first row."""
     name = f"previous_{column}"
+    slice_rows = slice_rows or _slice_size(rows)
+    if not slice_rows:
+        return rows.withColumn(name, F.lag(column).over(Window.partitionBy(*group).orderBy(*order)))
+
     slices = _Slices(rows, group, order, slice_rows)
-    lagged = slices.rows.withColumn(name, F.lag(column).over(slices.window))
-    if slices.any_cut:
-        lagged = lagged.withColumn("_row", F.row_number().over(slices.window))
-        last_values = slices.summarize(F.max_by(column, "_order").alias(column))
-        lagged = slices.hand_on(lagged, last_values, {"_before": F.lag(column).over(slices.across)})
-        lagged = lagged.withColumn(name, F.expr(f"IF(_row = 1, _before, {name})"))
-    return lagged.select(*rows.columns, name)
+    return slices.evaluate(
+        local={"_row": F.row_number().over(slices.within), name: F.lag(column).over(slices.within)},
+        summary=[F.max_by(column, "_order").alias("_last")],
+        carried={"_before": F.lag("_last").over(slices.across)},
+        stitched={name: f"IF(_row = 1, _before, {name})"},
+    )
 
 
 class _Slices:
     """A frame's rows, each with its sort key in ``_order`` and the number of its slice in ``_slice``."""
 
     def __init__(self, rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], slice_rows: int) -> None:
-        self._slice_key = [*group, "_slice"]
-        keyed = rows.withColumns({"_order": _sort_key(order), "_slice": F.lit(0)})
-        cuts = _choose_cuts(keyed, group, slice_rows).toArrow()
-        self.any_cut = cuts.num_rows > 0
-        self._located = keyed
-        if self.any_cut:
-            most_cuts = max(len(of_group) for of_group in cuts["_cuts"])
-            with_cuts = keyed.join(F.broadcast(rows.sparkSession.createDataFrame(cuts)), list(group), "left")
-            self._located = _locate(with_cuts, most_cuts)
-        # Asked for outright, because a window would settle for an earlier shuffle on the group alone.
-        self.rows = self._located.repartition(*self._slice_key) if self.any_cut else keyed
-        self.window = Window.partitionBy(*self._slice_key).orderBy(*order)
+        keyed = rows.withColumn("_order", F.struct(*order))
+        cuts = _choose_cuts(keyed.select(*group, "_order"), group, slice_rows)
+        self._rows = _locate(keyed.join(F.broadcast(cuts), list(group), "left"))
+        self._key = [*group, "_slice"]
+        self.within = Window.partitionBy(*self._key).orderBy(*order)
         self.across = Window.partitionBy(*group).orderBy("_slice")
 
-    def summarize(self, *aggregates: Column) -> DataFrame:
-        """One row per slice of the groups that were cut: at most twice ``MAX_CUTS``."""
-        return self._located.where("_is_cut").groupBy(*self._slice_key).agg(*aggregates)
-
-    def hand_on(self, rows: DataFrame, summaries: DataFrame, carried: Mapping[str, Column]) -> DataFrame:
-        """Give each row what its slice carries over from the summaries of the earlier ones."""
-        per_slice = summaries.withColumns(dict(carried)).select(*self._slice_key, *carried)
-        return rows.join(F.broadcast(per_slice), self._slice_key, "left")
-
-
-def _sort_key(order: Sequence[Column | str]) -> Column:
-    columns = [F.col(part) if isinstance(part, str) else part for part in order]
-    return F.struct(*[column.alias(f"part{number}") for number, column in enumerate(columns)])
-
-
-def _choose_cuts(keyed: DataFrame, group: Sequence[str], slice_rows: int) -> DataFrame:
-    """For each large group, the sorted keys at which a new slice starts; at most ``MAX_CUTS`` in all."""
-    sample = keyed.select(*group, "_order").sample(min(1.0, _SAMPLES_PER_SLICE / slice_rows), seed=1)
-    bounded = sample.orderBy(F.xxhash64(*group, "_order")).limit(_MAX_SAMPLES)
-    numbered = bounded.withColumn("_row", F.row_number().over(Window.partitionBy(*group).orderBy("_order")))
-    cuts = numbered.where(f"_row % {_SAMPLES_PER_SLICE} = 0")
+    def evaluate(
+        self,
+        local: Mapping[str, Column],
+        summary: Sequence[Column],
+        carried: Mapping[str, Column],
+        stitched: Mapping[str, str],
+    ) -> DataFrame:
+        """Add the ``stitched`` SQL expressions, which combine two kinds of column.
+
+        ``local`` ones are windows ``within`` a slice. ``carried`` ones are windows ``across`` the ``summary``
+        aggregates of a group's slices, and null for a group without cuts. So at most twice ``MAX_CUTS`` are broadcast.
+        """
+        summaries = self._rows.where("_cuts IS NOT NULL").groupBy(*self._key).agg(*summary)
+        per_slice = summaries.withColumns(dict(carried)).select(*self._key, *carried)
+        # Asked for outright, because the window would settle for an earlier shuffle on the group alone.
+        spread = self._rows.drop("_cuts", "_order").repartition(*self._key)
+        return (
+            spread.withColumns(dict(local))
+            .join(F.broadcast(per_slice), self._key, "left")
+            .withColumns({name: F.expr(expression) for name, expression in stitched.items()})
+            .drop("_slice", *carried, *(local.keys() - stitched.keys()))
+        )
+
+
+def _slice_size(rows: DataFrame) -> int | None:
+    """The rows to aim for in a slice, from the size of the files that the frame reads; none if those are small."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(sources.apply(index).computeStats().sizeInBytes()) for index in range(sources.size()))
+    if size <= _SMALL_INPUT_BYTES:
+        return None
+    return min(max(size // _PARQUET_BYTES_PER_ROW // MAX_CUTS, _MIN_SLICE_ROWS), _MAX_SLICE_ROWS)
+
+
+def _choose_cuts(keys: DataFrame, group: Sequence[str], slice_rows: int) -> DataFrame:
+    """For each large group, the sorted keys at which a new slice starts; at most ``MAX_CUTS`` in all.
+
+    Candidates are drawn by hash rather than at random, so that every use and every retry finds the same cuts.
+    """
+    candidates = (
+        keys.selectExpr("*", "abs(xxhash64(*) / pow(2, 63)) AS _draw")
+        .where(f"_draw < {_CANDIDATES_PER_CUT} / {slice_rows:d}")
+        .orderBy("_draw", *keys.columns)
+        .limit(MAX_CUTS * _CANDIDATES_PER_CUT)
+    )
+    numbered = candidates.withColumn("_row", F.row_number().over(Window.partitionBy(*group).orderBy("_order")))
+    cuts = numbered.where(f"_row % {_CANDIDATES_PER_CUT} = 0")
     return cuts.groupBy(*group).agg(F.expr("sort_array(collect_list(_order)) AS _cuts"))
 
 
-def _locate(rows: DataFrame, most_cuts: int) -> DataFrame:
-    """Set ``_slice`` to the number of cuts at or before the row, by a binary search with one projection a step."""
-    for bit in reversed(range(most_cuts.bit_length())):
+def _locate(rows: DataFrame) -> DataFrame:
+    """Add ``_slice``, the number of cuts at or before the row, by a binary search with one projection a step."""
+    rows = rows.withColumn("_slice", F.lit(0))
+    for bit in reversed(range(MAX_CUTS.bit_length())):
         ahead = f"_slice + {2**bit}"
-        rows = rows.withColumn("_slice", F.expr(f"IF(try_element_at(_cuts, {ahead}) <= _order, {ahead}, _slice)"))
-    return rows.withColumn("_is_cut", F.isnotnull("_cuts")).drop("_cuts")
+        rows = rows.withColumn("_slice", F.expr(f"IF(get(_cuts, {ahead} - 1) <= _order, {ahead}, _slice)"))
+    # The optimizer would trace this join key back through the steps, tripling the expression at each.
+    return with_column_once(rows, "_slice", F.col("_slice"))

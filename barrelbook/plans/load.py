@@ -27,7 +27,7 @@ from barrelbook.operators.constraints import (
     loadable_quota_lines,
     loadable_series_lines,
     refuse_misfits,
-    refuse_violations,
+    refuse_null_or_repeated,
 )
 from barrelbook.plans.clean import settle
 from barrelbook.sources.catalog import (
@@ -92,11 +92,11 @@ ALL_LOADS = (PRICE_LOAD, NATIONAL_LOAD, QUOTA_LOAD, FIELD_LOAD)
 def create_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Create the four typed tables from the stored history, dropping what they held, and show what each holds.
 
-    Nothing is written if the history breaks a rule of any of them, as a null or repeated key or a null price does.
+    Nothing is written if any of them would get a null or repeated key, or a null price.
     """
     output = OutputFolder(spark, output_dir)
     tables = [(output.table(table), read_table(spark, data_dir, table)) for table in STORED_TABLES]
-    run_together(spark, *[partial(refuse_violations, history, target.table) for target, history in tables])
+    run_together(spark, *[partial(refuse_null_or_repeated, history, target.table) for target, history in tables])
     run_together(spark, *[partial(target.replace, history) for target, history in tables])
     return stack(table_extent(target.read(), target.table) for target, _ in tables)
 

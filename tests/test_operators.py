@@ -11,7 +11,7 @@ from barrelbook.operators.components import connected_components
 from barrelbook.operators.keyed import first_per_key, merge, side_by_side
 from barrelbook.operators.ordered import with_position, with_previous, with_running_totals
 from barrelbook.operators.similarity import nearest_names, one_edit_links
-from tests.support import frame, rows_of, settings
+from tests.support import frame, physical_plan, rows_of, settings
 
 
 def test_first_per_key_ignores_partitioning(spark):
@@ -66,7 +66,7 @@ def lopsided_frame(spark, rows: list[tuple]):
     return frame(spark, rows, team="string", score="int", name="string", amount="int").repartition(5)
 
 
-@pytest.mark.parametrize("slice_rows", [1, 100, 10**9])
+@pytest.mark.parametrize("slice_rows", [None, 1, 100, 10**9])
 def test_running_totals_do_not_depend_on_the_slices(spark, lopsided, slice_rows):
     expected = [
         (row[2], position, running, sum(member[3] for member in members))
@@ -78,7 +78,7 @@ def test_running_totals_do_not_depend_on_the_slices(spark, lopsided, slice_rows)
     assert rows_of(totals, "name", "position", "running_amount", "total_amount") == sorted(expected)
 
 
-@pytest.mark.parametrize("slice_rows", [1, 100, 10**9])
+@pytest.mark.parametrize("slice_rows", [None, 1, 100, 10**9])
 def test_previous_values_cross_the_cuts(spark, lopsided, slice_rows):
     rows = [(*row[:3], row[3] if row[3] % 3 else None) for row in lopsided]
     expected = {
@@ -98,6 +98,13 @@ def test_a_hot_group_is_spread_over_tasks_even_if_it_arrives_in_one(spark, lopsi
         assert max(row.rows for row in tasks.collect()) < len(lopsided) / 3
 
 
+def test_a_large_input_is_sliced_without_being_asked(spark):
+    rows = spark.range(1_500_000).selectExpr("id", "id < 1000 AS team")
+    ranked = with_position(rows, ["team"], ["id"])
+    assert "_slice" in physical_plan(ranked)
+    assert ranked.where("position <> IF(team, id + 1, id - 999)").count() == 0
+
+
 def edit_distance(first: str, second: str) -> int:
     row = list(range(len(second) + 1))
     for i, a in enumerate(first, 1):
