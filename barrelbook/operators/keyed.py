@@ -49,6 +49,17 @@ def merge(
     return old.join(new, list(key), "full").selectExpr(*map(choose, stored.columns))
 
 
+def net_changes(
+    batches: DataFrame, sequence: str, key: Sequence[str], *, keep: Sequence[str] = (), newest_by: str | None = None
+) -> DataFrame:
+    """One batch whose ``merge`` does what merging a few in turn would. ``sequence`` numbers them."""
+    history = Window.partitionBy(*key)
+    best_first = history.orderBy(*[F.desc(name) for name in (newest_by, sequence) if name])
+    first_values = {name: F.min_by(name, sequence).over(history) for name in keep}
+    ranked = batches.withColumns({"position": F.row_number().over(best_first), **first_values})
+    return ranked.where("position = 1").drop("position", sequence)
+
+
 def side_by_side(frames: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
     """The full outer join, in a single shuffle, of frames that have one row per key and no other column in common."""
     stacked = stack(frames)

@@ -32,6 +32,7 @@ class Table(Dataset):
 
     ``month`` is the date column of the key. ``measure`` is the figure that control totals sum, and ``source``
     the tag that a load puts on its rows. ``derived`` columns are computed on every write, never supplied.
+    If ``newest_by`` names a column, an upsert leaves a stored row alone that is higher in it.
     """
 
     key: tuple[str, ...]
@@ -41,6 +42,12 @@ class Table(Dataset):
     not_null: tuple[str, ...] = ()
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     derived: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
+    newest_by: str | None = None
+
+    @property
+    def set_once(self) -> tuple[str, ...]:
+        """The columns that an upsert never changes in a stored row."""
+        return ("created_at",) if "created_at" in self.columns else ()
 
     @property
     def series(self) -> str:

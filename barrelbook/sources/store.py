@@ -4,13 +4,16 @@ Overwriting Parquet in place leaves a broken table if the job dies half way. A w
 partitioned by year, and then publishes a small numbered file that says which folder holds each year::
 
     production_by_field/
-        _versions/00000002.json
+        _versions/00000003.json
         data-5f0c.../year=2025/part-....parquet
         data-9ab1.../year=2026/part-....parquet
+        changes-77d2.../part-....parquet
 
-Readers follow the newest such file, so they see a write wholly or not at all, and a load rewrites only the
-years it touches. Nothing is ever deleted; ``unused_folders`` tells a retention job what may go.
-A table takes one writer at a time.
+Readers follow the newest such file, so they see a write wholly or not at all. A load rewrites only the years it
+touches. A stream's batches are too small to be worth even that: they are written as they are, readers merge them
+in, and every so often they are folded into the years.
+
+Nothing is ever deleted; ``unused_folders`` tells a retention job what may go. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -23,19 +26,23 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barrelbook.operators.keyed import first_per_key, merge
+from barrelbook.operators.keyed import first_per_key, merge, net_changes
 from barrelbook.sources.catalog import Table
 from barrelbook.sources.filesystem import Folder
 
+# The most batches that a reader has to merge in.
+MAX_PENDING = 32
+
 _VERSIONS = "_versions"
 
 
 @dataclass(frozen=True)
 class Version:
-    """A state of a table: the folder of each year, and the label of the load that made it. Number 0 is no table."""
+    """A state of a table: each year's folder, the batches pending on top, and a label. Number 0 is no table."""
 
     number: int = 0
     folders: dict[str, str] = field(default_factory=dict)
+    pending: list[str] = field(default_factory=list)
     label: str | None = None
 
 
@@ -47,80 +54,127 @@ class StoredTable:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._seed = seed
+        self._merge_rules = {"key": table.key, "keep": table.set_once, "newest_by": table.newest_by}
 
     def version(self) -> Version:
         """The newest published state."""
-        names = [name for name in self._folder.names(_VERSIONS) if name.endswith(".json")]
-        return Version(**json.loads(self._folder.read_text(f"{_VERSIONS}/{names[-1]}"))) if names else Version()
+        number = self._newest_number()
+        return Version(**json.loads(self._folder.read_text(_version_file(number)))) if number else Version()
+
+    def read(
+        self, years: Collection[int] | None = None, *, among: DataFrame | None = None, version: Version | None = None
+    ) -> DataFrame:
+        """The rows as they stand now, or in another version. Later writes don't change the frame.
+
+        ``years`` limits the files that are opened. ``among`` has some of the key's columns, and limits the rows to
+        those that match it before any pending batches are merged in.
+        """
+
+        def chosen(rows: DataFrame) -> DataFrame:
+            if years is not None:
+                rows = rows.where(F.year(self.table.month).isin(list(years)))
+            return rows if among is None else rows.join(among, among.columns, "semi").select(*rows.columns)
 
-    def read(self, years: Collection[int] | None = None, version: Version | None = None) -> DataFrame:
-        """The rows of all years or some, by default as they stand now. Later writes don't change the frame."""
         version = version or self.version()
-        if self._is_seed(version):
-            seed = self.table.conform(self._seed)
-            return seed if years is None else seed.where(F.year(self.table.month).isin(list(years)))
-        wanted = [name for year, name in version.folders.items() if years is None or int(year) in years]
-        if not wanted:
-            nulls = [f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in self.table.columns.items()]
-            return self._spark.range(0).selectExpr(*nulls).limit(0)
-        return self._spark.read.schema(self.table.schema).parquet(*map(self._folder.child, wanted))
+        settled = chosen(self._settled_rows(version, years))
+        if not version.pending:
+            return settled
+        changes = net_changes(chosen(self._pending_rows(version)), "written_in", **self._merge_rules)
+        return merge(settled, changes, **self._merge_rules)
 
     def replace(self, rows: DataFrame, years: Collection[int] | None = None, label: str | None = None) -> None:
         """Make ``rows`` the whole content of the table, or of the given years."""
         self.publish(self.stage_replace(rows, years), label)
 
-    def upsert(self, rows: DataFrame, *, prefer: Sequence[Column | str] = (), newest_by: str | None = None) -> None:
-        """Merge rows into the table. See ``stage_upsert``."""
-        self.publish(self.stage_upsert(rows, prefer=prefer, newest_by=newest_by))
+    def upsert(self, rows: DataFrame, prefer: Sequence[Column | str] = ()) -> None:
+        """Merge rows in by the table's rules, rewriting the years that they fall in. The rows are read twice.
+
+        Of several rows with the same key, the first in the order ``prefer`` counts; without it, keys must be unique.
+        """
+        self.publish(self.stage_upsert(rows, prefer))
+
+    def upsert_small(self, rows: DataFrame, prefer: Sequence[Column | str] = (), label: str | None = None) -> None:
+        """The same as ``upsert`` to a reader, but it reads the rows once and usually writes nothing else."""
+        base = self.version()
+        write = f"changes-{uuid.uuid4().hex}"
+        batch = self._batch(rows, prefer).withColumn("written_in", F.lit(base.number + 1))
+        batch.write.parquet(self._folder.child(write))
+        staged = Version(base.number + 1, base.folders, [*base.pending, write])
+        if self._is_seed(base):
+            staged = self._merged(base, self._pending_rows(staged))
+        elif len(staged.pending) > MAX_PENDING:
+            years = years_of(self._pending_rows(staged), self.table.month)
+            staged = self._write(base, self.read(years, version=staged), years)
+        self.publish(staged, label)
 
     def stage_replace(self, rows: DataFrame, years: Collection[int] | None = None) -> Version:
         """Write the files for ``replace``. Readers don't see them until the result is published."""
         base = self.version()
-        if years is not None and self._is_seed(base):
-            raise ValueError(f"Write all of {self.table.name} before replacing some of its years")
+        if years is not None and (base.pending or self._is_seed(base)):
+            other_years = self.read(version=base).where(~F.year(self.table.month).isin(list(years)))
+            return self._write(base, other_years.union(self.table.conform(rows)), None)
         return self._write(base, rows, years)
 
-    def stage_upsert(
-        self, rows: DataFrame, *, prefer: Sequence[Column | str] = (), newest_by: str | None = None
-    ) -> Version:
-        """Write the files for ``upsert``. Readers don't see them until the result is published.
-
-        Of several rows with the same key, the first in the order ``prefer`` counts; without it, keys must be unique.
-        Stored keys keep their ``created_at``, and their whole row if it is higher in the column ``newest_by``.
-        The rows are read twice, first to find their years.
-        """
-        base = self.version()
-        years = years_of(rows, self.table.month) if base.number else None
-        batch = self.table.conform(first_per_key(rows, self.table.key, *prefer) if prefer else rows)
-        merged = merge(self.read(years, base), batch, self.table.key, keep=["created_at"], newest_by=newest_by)
-        return self._write(base, merged, years)
+    def stage_upsert(self, rows: DataFrame, prefer: Sequence[Column | str] = ()) -> Version:
+        """Write the files for ``upsert``. Readers don't see them until the result is published."""
+        return self._merged(self.version(), rows, prefer)
 
     def publish(self, staged: Version, label: str | None = None) -> None:
         """Show a staged write to readers. Fails if another write was published since it began."""
         state = {**asdict(staged), "label": label}
-        self._folder.publish_text(f"{_VERSIONS}/{staged.number:08d}.json", json.dumps(state, indent=1))
+        self._folder.publish_text(_version_file(staged.number), json.dumps(state, indent=1))
 
     def unused_folders(self) -> list[str]:
         """The folders left by replaced years and failed writes. Readers of older versions may still need them."""
-        in_use = set(self.version().folders.values())
+        version = self.version()
+        in_use = set(version.folders.values())
         unused = []
-        for write in (name for name in self._folder.names() if name.startswith("data-")):
+        writes = {name for name in self._folder.names() if name.startswith(("data-", "changes-"))}
+        for write in sorted(writes - set(version.pending)):
             of_write = set(self._year_folders(write).values())
             unused += sorted(of_write - in_use) if of_write & in_use else [write]
         return [self._folder.child(name) for name in unused]
 
+    def _newest_number(self) -> int:
+        """Versions are numbered without gaps, so the last is found without listing a stream's many thousands."""
+        number, step = 0, 1
+        while step:
+            if self._folder.has(_version_file(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        return number
+
     def _is_seed(self, version: Version) -> bool:
         return not version.number and self._seed is not None
 
+    def _settled_rows(self, version: Version, years: Collection[int] | None) -> DataFrame:
+        if self._is_seed(version):
+            return self.table.conform(self._seed)
+        wanted = [name for year, name in version.folders.items() if years is None or int(year) in years]
+        if wanted:
+            return self._spark.read.schema(self.table.schema).parquet(*map(self._folder.child, wanted))
+        nulls = [f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in self.table.columns.items()]
+        return self._spark.range(0).selectExpr(*nulls).limit(0)
+
+    def _pending_rows(self, version: Version) -> DataFrame:
+        reader = self._spark.read.schema(f"{self.table.schema}, written_in int")
+        return reader.parquet(*map(self._folder.child, version.pending))
+
+    def _batch(self, rows: DataFrame, prefer: Sequence[Column | str]) -> DataFrame:
+        return self.table.conform(first_per_key(rows, self.table.key, *prefer) if prefer else rows)
+
+    def _merged(self, base: Version, rows: DataFrame, prefer: Sequence[Column | str] = ()) -> Version:
+        years = years_of(rows, self.table.month) if base.number else None
+        if base.pending:
+            years |= years_of(self._pending_rows(base), self.table.month)
+        merged = merge(self.read(years, version=base), self._batch(rows, prefer), **self._merge_rules)
+        return self._write(base, merged, years)
+
     def _write(self, base: Version, rows: DataFrame, years: Collection[int] | None) -> Version:
         write = f"data-{uuid.uuid4().hex}"
-        (
-            self.table.conform(rows)
-            .withColumn("year", F.year(self.table.month))
-            .hint("rebalance", "year")
-            .write.partitionBy("year")
-            .parquet(self._folder.child(write))
-        )
+        dated = self.table.conform(rows).withColumn("year", F.year(self.table.month))
+        dated.hint("rebalance", "year").write.partitionBy("year").parquet(self._folder.child(write))
         carried = {year: name for year, name in base.folders.items() if years is not None and int(year) not in years}
         return Version(base.number + 1, carried | self._year_folders(write))
 
@@ -132,3 +186,7 @@ class StoredTable:
 def years_of(rows: DataFrame, month: str) -> set[int]:
     """The calendar years that the rows fall in. Years have four digits, which bounds the set."""
     return {row[0] for row in rows.select(F.year(month)).distinct().collect()}
+
+
+def _version_file(number: int) -> str:
+    return f"{_VERSIONS}/{number:08d}.json"

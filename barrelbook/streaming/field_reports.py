@@ -26,13 +26,16 @@ from barrelbook.streaming.runtime import keep_table_current, replay, start_query
 _FIELD_MONTH = {"territory": "string", "production_month": "date", "field_name": "string"}
 
 # Rows remember their line, so that one which arrives late cannot undo a newer one.
-LIVE_FIELDS = replace(PRODUCTION_BY_FIELD, columns={**PRODUCTION_BY_FIELD.columns, "line_id": "bigint"})
+LIVE_FIELDS = replace(
+    PRODUCTION_BY_FIELD, columns={**PRODUCTION_BY_FIELD.columns, "line_id": "bigint"}, newest_by="line_id"
+)
 
 CURRENT_REPORTS = Table(
     "current_field_reports",
     {**_FIELD_MONTH, "production_kbd": "decimal(10,3)", "nameplate_kbd": "decimal(10,3)", "line_id": "bigint"},
     key=PRODUCTION_BY_FIELD.key,
     month="production_month",
+    newest_by="line_id",
 )
 
 LATEST_REPORTS = Table(
@@ -120,18 +123,20 @@ def load_field_batch(
         accepted = stamp(kept(screened), LIVE_FIELDS, loaded_at)
         run_together(
             output.spark,
-            lambda: _keep_last_lines(target, accepted),
+            lambda: target.upsert_small(accepted, [F.desc("line_id")]),
             lambda: output.quarantine(f"streamed_field_lines/batch={batch_id}", rejected(screened)),
         )
 
 
 def update_totals(output: OutputFolder, reports: DataFrame, _batch_id: int) -> None:
-    """Apply one batch of reports. Totals are summed afresh for the years it touches, so it can be applied again."""
-    current = output.table(CURRENT_REPORTS)
+    """Apply one batch of reports. The totals that it touches are summed afresh, so it can be applied again."""
+    current, totals = output.table(CURRENT_REPORTS), output.table(SHUT_IN_TOTALS)
     with cached(reports):
         years = years_of(reports, CURRENT_REPORTS.month)
-        _keep_last_lines(current, reports)
-    output.table(SHUT_IN_TOTALS).replace(monthly_shut_in(PRODUCTION_BY_FIELD.derive(current.read(years))), years)
+        current.upsert_small(reports, [F.desc("line_id")])
+        touched = reports.select(*SHUT_IN_TOTALS.key).distinct()
+        summed = monthly_shut_in(PRODUCTION_BY_FIELD.derive(current.read(years, among=touched)))
+        totals.replace(totals.read(years).join(touched, touched.columns, "anti").unionByName(summed), years)
 
 
 def update_alerts(output: OutputFolder, reports: DataFrame, batch_id: int) -> None:
@@ -147,7 +152,3 @@ def update_alerts(output: OutputFolder, reports: DataFrame, batch_id: int) -> No
     changes = alert_changes(severity_alerts(before), severity_alerts(latest.read(version=staged)))
     changes.write.mode("overwrite").parquet(f"{output.path}/alerts/batch={batch_id}")
     latest.publish(staged, label)
-
-
-def _keep_last_lines(target: StoredTable, lines: DataFrame) -> None:
-    target.upsert(lines, prefer=[F.desc("line_id")], newest_by="line_id")

@@ -16,7 +16,6 @@ from barrelbook.sources.filesystem import Folder
 from barrelbook.sources.inputs import read_feed
 from barrelbook.sources.outputs import OutputFolder
 from barrelbook.sources.store import StoredTable
-from barrelbook.sources.workspace import cached
 
 # A replay lands this many deliveries in each run of the query, and restarts it between the runs.
 DELIVERIES_PER_RUN = (2, 1)
@@ -53,12 +52,7 @@ def start_query(
 
 def keep_table_current(aggregate: DataFrame, output: OutputFolder, target: StoredTable) -> StreamingQuery:
     """Upsert the rows of a streaming aggregate into a table whenever they change."""
-
-    def apply_batch(changed: DataFrame, _batch_id: int) -> None:
-        with cached(changed):
-            target.upsert(changed)
-
-    return start_query(aggregate, output, target.table.name, apply_batch, "update")
+    return start_query(aggregate, output, target.table.name, lambda changed, _: target.upsert_small(changed), "update")
 
 
 def replay(

@@ -135,7 +135,8 @@ def apply_responses(output: OutputFolder, responses: DataFrame, batch_id: int) -
             lambda: output.quarantine(f"streamed_responses/batch={batch_id}", unusable(responses)),
         )
         if fetched.version().label != label:
-            fetched.replace(_newest_values(fetched.read(years).unionByName(fetches)), years, label)
+            known = fetched.read(years, among=fetches.select(*SERIES_KEY).distinct())
+            fetched.upsert_small(_newest_values(known.unionByName(fetches)), label=label)
 
 
 def _newest_values(fetches: DataFrame) -> DataFrame:

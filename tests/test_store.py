@@ -1,6 +1,9 @@
 """Stored tables and working space."""
 
+from dataclasses import replace
+from functools import partial
 from pathlib import Path
+from random import Random
 from types import SimpleNamespace
 
 import pytest
@@ -8,6 +11,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from barrelbook.concurrency import run_together
+from barrelbook.sources import store
 from barrelbook.sources.catalog import Table
 from barrelbook.sources.store import StoredTable
 from barrelbook.sources.workspace import CHECKPOINT_SETTING, materialize, shared_folder
@@ -34,12 +38,13 @@ def test_a_table_without_writes_is_empty_and_typed(spark, tmp_path):
     assert rows.isEmpty()
 
 
-def test_the_first_upsert_carries_all_of_the_seed_over(spark, tmp_path):
+@pytest.mark.parametrize(
+    "write", [StoredTable.upsert, StoredTable.upsert_small, partial(StoredTable.replace, years=[2021])]
+)
+def test_the_first_write_carries_all_of_the_seed_over(spark, tmp_path, write):
     seeded = StoredTable(spark, str(tmp_path), READINGS, readings(spark, ("a", OLD, 1)))
     assert rows_of(seeded.read()) == [("a", OLD, 1)]
-    with pytest.raises(ValueError, match="before replacing some"):
-        seeded.replace(readings(spark, ("a", NEW, 2)), [2021])
-    seeded.upsert(readings(spark, ("a", NEW, 2)))
+    write(seeded, readings(spark, ("a", NEW, 2)))
     assert rows_of(StoredTable(spark, str(tmp_path), READINGS).read()) == [("a", OLD, 1), ("a", NEW, 2)]
 
 
@@ -53,6 +58,28 @@ def test_an_upsert_rewrites_only_the_years_it_touches(spark, stored, tmp_path):
     assert rows_of(earlier_reader, "figure") == [(1,), (2,), (3,)]
 
 
+@pytest.mark.parametrize("newest_by", [None, "figure"])
+def test_small_upserts_read_the_same_before_and_after_they_are_folded_in(spark, tmp_path, monkeypatch, newest_by):
+    monkeypatch.setattr(store, "MAX_PENDING", 2)
+    table = replace(READINGS, columns={**READINGS.columns, "created_at": "int"}, newest_by=newest_by)
+    stored, random, expected = StoredTable(spark, str(tmp_path), table), Random(1), {}
+    keys = [(meter, when) for meter in "abc" for when in (OLD, NEW)]
+    for step, pending in enumerate([1, 2, 0, 1, 2]):
+        batch = [(*key, random.randrange(5), step) for key in random.sample(keys, 3)]
+        for meter, when, figure, _ in batch:
+            known, created_at = expected.get((meter, when), (0, step))
+            expected[meter, when] = (max(known, figure) if newest_by else figure, created_at)
+        stored.upsert_small(frame(spark, batch, **table.columns))
+        assert len(stored.version().pending) == pending
+        assert {row[:2]: row[2:] for row in rows_of(stored.read())} == expected
+    some = stored.read([2021], among=frame(spark, [("a",)], meter="string"))
+    assert rows_of(some) == [("a", NEW, *expected["a", NEW])]
+
+    stored.upsert(frame(spark, [("d", NEW, 1, 9)], **table.columns))
+    assert not stored.version().pending
+    assert {row[:2]: row[2:] for row in rows_of(stored.read())} == expected | {("d", NEW): (1, 9)}
+
+
 def test_replacing_a_year_can_empty_it(spark, stored):
     stored.replace(readings(spark), [2021])
     assert rows_of(stored.read()) == [("a", OLD, 1)]
