@@ -1,4 +1,4 @@
-"""Control totals, by which to verify what a load did to a table."""
+"""Control totals, by which to verify what a table holds and what a load did to it."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barrelbook.operators.keyed import side_by_side
+from barrelbook.operators.series import in_month_order
 from barrelbook.sources.catalog import SHUT_IN_TOTALS, Table
 
 
@@ -24,6 +25,19 @@ def table_extent(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
+def missing_months(rows: DataFrame, table: Table) -> DataFrame:
+    """Each run of months without a row between two rows of a series, in a table with one row per series and month."""
+    before = F.lag(table.month).over(in_month_order([table.series], table.month))
+    spans = rows.withColumn("month_before", before).selectExpr(
+        f"'{table.name}' AS table_name",
+        f"{table.series} AS series_key",
+        "add_months(month_before, 1) AS gap_start",
+        f"add_months({table.month}, -1) AS gap_end",
+        f"int(months_between({table.month}, month_before)) - 1 AS months",
+    )
+    return spans.where("gap_start <= gap_end")
+
+
 def line_counts(screened: DataFrame, accepted: DataFrame, table: Table) -> DataFrame:
     """One row with the lines that a load received and rejected, and the rows of the batch that it merges."""
     lines = screened.selectExpr("count(*) AS lines_received", "count(reject_reason) AS lines_rejected")

@@ -12,14 +12,15 @@ from barrelbook.functions.month_guessing import guess_month
 from barrelbook.functions.months import month_form, month_number, read_month
 from barrelbook.functions.numbers import rounded_mean
 from barrelbook.functions.text import blank_to_null
-from barrelbook.operators.cleaning import SERIES_KEY, kept, rounded_figure
+from barrelbook.operators.batches import first_lines, newest_fetches
+from barrelbook.operators.cleaning import kept, rounded_figure, screen_series_lines
 from barrelbook.operators.columns import stack, with_column_once
 from barrelbook.operators.constraints import limit_rules, with_rounded_figures
-from barrelbook.operators.keyed import first_per_key, side_by_side, top_per_key
+from barrelbook.operators.keyed import side_by_side, top_per_key
 from barrelbook.operators.ordered import with_previous
 from barrelbook.sources.catalog import PRODUCTION_BY_FIELD, Table
 from barrelbook.sources.csv_files import RAW_TEMPLATES, raw_files, with_headers
-from barrelbook.sources.responses import parse_record
+from barrelbook.sources.responses import SeriesSelection, parse_record, series_records
 from barrelbook.sources.workspace import materialize
 
 _SERIES_RULES = ("bad_date", "non_numeric", "below_minimum", "above_maximum")
@@ -39,6 +40,18 @@ def envelope_report(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def mixed_units(envelopes: DataFrame, selection: SeriesSelection) -> DataFrame:
+    """For each series that comes in several units: its records in each, and how many of those a load would use."""
+    records = series_records(envelopes, [selection], ["unit"])
+    valid = materialize(kept(screen_series_lines(records)).drop("value"))
+    received = valid.selectExpr("series_key", "unit", "1 AS received")
+    loaded = newest_fetches(valid).selectExpr("series_key", "unit", "1 AS loaded")
+    units = stack([received, loaded]).groupBy("series_key", "unit")
+    counts = units.agg(F.count("received").alias("valid_records"), F.count("loaded").alias("loaded_months"))
+    mixed = valid.select("series_key", "unit").distinct().groupBy("series_key").count().where("count > 1")
+    return counts.join(mixed, "series_key", "semi")
+
+
 def header_report(files: DataFrame) -> DataFrame:
     """Each raw file's missing and extra columns. It is accepted if none is missing."""
     checked = stack(with_headers(raw_files(files, feed), template) for feed, template in RAW_TEMPLATES.items())
@@ -73,7 +86,7 @@ def series_statistics(screened: DataFrame) -> DataFrame:
     """Size, date range, extremes and mean of each cleaned series. Decimals keep the mean exact."""
     exact = kept(screened.withColumn("value", rounded_figure("value", "decimal(22,18)")))
     return (
-        first_per_key(exact, SERIES_KEY, "line_id")
+        first_lines(exact)
         .groupBy("feed", "series_key")
         .agg(
             *_extent("period", "period"),

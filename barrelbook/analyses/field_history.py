@@ -9,6 +9,7 @@ from barrelbook.analyses.core import BENCHMARK, with_price
 from barrelbook.functions.capacity import severity, shut_in
 from barrelbook.functions.months import month_number
 from barrelbook.functions.numbers import percent_change, percent_of, rounded_mean
+from barrelbook.operators.columns import with_column_once
 from barrelbook.operators.keyed import attach, first_per_key
 from barrelbook.operators.series import (
     ROLLING_PAIRS,
@@ -192,33 +193,37 @@ def decline_and_recovery(fields: DataFrame) -> DataFrame:
 
 def outliers(fields: DataFrame) -> DataFrame:
     """The months far from their field's median that year, by a measure that the outliers themselves don't sway."""
+    # A slot for each month keeps this a hash aggregation, which collecting into lists would turn into a sort.
+    slots = [f"max(IF(month(production_month) = {month}, barrels, NULL))" for month in range(1, 13)]
     years = (
-        fields.where("production_kbd IS NOT NULL")
-        .selectExpr("*", "shut_in_reason IS NOT NULL AS has_reason")
-        .groupBy(*FIELD, F.year("production_month"))
-        .agg(F.expr("collect_list(struct(production_month, production_kbd, has_reason)) AS months"))
-        .where(f"array_size(months) >= {OUTLIER_MIN_MONTHS}")
-        .withColumn("median_kbd", _median(F.col("months.production_kbd")))
-    )
-    distances = F.transform("months.production_kbd", lambda kbd: F.abs(kbd - F.col("median_kbd")))
+        fields.selectExpr("*", "bigint(production_kbd * 1000) AS barrels")
+        .groupBy(*FIELD, F.year("production_month").alias("year"))
+        .agg(
+            F.count("barrels").alias("figures"),
+            F.expr(f"array({', '.join(slots)}) AS by_month"),
+            F.expr("bit_or(IF(shut_in_reason IS NULL, 0, shiftleft(1, month(production_month)))) AS reasons"),
+        )
+        .where(f"figures >= {OUTLIER_MIN_MONTHS}")
+    )
+    centred = with_column_once(years, "median", _median("by_month", "figures"))
+    spread = with_column_once(centred, "mad", _median("transform(by_month, figure -> abs(figure - median))", "figures"))
     return (
-        years.withColumn("mad_kbd", _median(distances))
-        .selectExpr(*FIELD, "median_kbd", "mad_kbd", "inline(months)")
-        .where(f"abs(production_kbd - median_kbd) > {OUTLIER_DEVIATIONS} * nullif(mad_kbd, 0)")
+        spread.where("mad > 0")
+        .selectExpr("*", "posexplode(by_month) AS (index, barrels)")
+        .where(f"abs(barrels - median) > {OUTLIER_DEVIATIONS} * mad")
         .selectExpr(
             *FIELD,
-            "production_month",
-            "production_kbd",
-            "median_kbd",
-            "mad_kbd",
-            "IF(production_kbd > median_kbd, 'spike', 'drop') AS direction",
-            "has_reason",
+            "make_date(year, index + 1, 1) AS production_month",
+            "CAST(barrels / 1000 AS decimal(10,3)) AS production_kbd",
+            "CAST(median / 1000 AS decimal(14,5)) AS median_kbd",
+            "CAST(mad / 1000 AS decimal(14,5)) AS mad_kbd",
+            "IF(barrels > median, 'spike', 'drop') AS direction",
+            "getbit(reasons, index + 1) = 1 AS has_reason",
         )
     )
 
 
-def _median(values: Column) -> Column:
-    """The median of a short array of decimals. Spark's own would pass through doubles."""
-    ordered, count = F.sort_array(values), F.array_size(values)
-    middle_two = ordered[F.shiftright(count - 1, 1)] + ordered[F.shiftright(count, 1)]
-    return (middle_two / 2).cast("decimal(14,5)")
+def _median(values: str, count: str) -> Column:
+    """The median of an array's ``count`` non-null values. Doubles hold halves and quarters of barrels exactly."""
+    largest_first = f"sort_array({values}, false)"
+    return F.expr(f"({largest_first}[int(({count} - 1) div 2)] + {largest_first}[int({count} div 2)]) / 2")

@@ -61,9 +61,8 @@ def venture_groups(fields: DataFrame) -> DataFrame:
     """Group the firms that joint ventures tie together, and count the fields of each firm and each group."""
     operated = fields.where("operator IS NOT NULL").select(*FIELD, "operator").distinct()
     partners = F.array_compact(F.transform(F.split("operator", "/"), blank_to_null))
-    stakes = materialize(
-        operated.withColumn("partners", partners).selectExpr(*FIELD, "explode(partners) node", "get(partners, 0) lead")
-    )
+    ventures = with_column_once(operated, "partners", partners)
+    stakes = materialize(ventures.selectExpr(*FIELD, "explode(partners) AS node", "get(partners, 0) AS lead"))
     components = connected_components(stakes.where("node <> lead").selectExpr("node AS a", "lead AS b"))
     grouped = _with_component(stakes, components)
     field_count = F.count_distinct(*FIELD)

@@ -34,9 +34,10 @@ def field_shares(fields: DataFrame) -> DataFrame:
 
 def change_breakdown(fields: DataFrame) -> DataFrame:
     """Split each territory's change on twelve calendar months before among rising, falling, new and gone fields."""
-    reported = fields.where("production_kbd IS NOT NULL")
-    now = reported.selectExpr(*FIELD, "production_month", "production_kbd AS now")
-    before = reported.selectExpr(*FIELD, "add_months(production_month, 12) production_month", "production_kbd before")
+    # Whole barrels a day are as exact as the decimals, and several times faster to add up.
+    reported = fields.where("production_kbd IS NOT NULL").selectExpr("*", "bigint(production_kbd * 1000) AS barrels")
+    now = reported.selectExpr(*FIELD, "production_month", "barrels AS now")
+    before = reported.selectExpr(*FIELD, "add_months(production_month, 12) AS production_month", "barrels AS before")
     sums = {
         "change_kbd": "coalesce(now, 0) - coalesce(before, 0)",
         "rising_kbd": "greatest(now - before, 0)",
@@ -44,14 +45,11 @@ def change_breakdown(fields: DataFrame) -> DataFrame:
         "entered_kbd": "IF(before IS NULL, now, 0)",
         "left_kbd": "IF(now IS NULL, before, 0)",
     }
-    months = (
-        side_by_side([now, before], [*FIELD, "production_month"])
-        .groupBy("territory", "production_month")
-        .agg(
-            *[F.expr(f"CAST(sum({amount}) AS decimal(20,3)) AS {name}") for name, amount in sums.items()],
-            F.expr("min_by(field_name, struct(now - before, field_name)) FILTER (WHERE now < before) biggest_faller"),
-            F.expr("count(now) > 0 AND count(before) > 0 AS comparable"),
-        )
+    pairs = side_by_side([now, before], [*FIELD, "production_month"])
+    months = pairs.groupBy("territory", "production_month").agg(
+        *[F.expr(f"CAST(sum({amount}) * 0.001 AS decimal(20,3)) AS {name}") for name, amount in sums.items()],
+        F.expr("min_by(field_name, struct(now - before, field_name)) FILTER (WHERE now < before) AS biggest_faller"),
+        F.expr("count(now) > 0 AND count(before) > 0 AS comparable"),
     )
     return months.where("comparable").drop("comparable")
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barrelbook.operators.columns import with_column_once
+from barrelbook.operators.sizing import input_bytes
 
 # Bounds what is broadcast. Beyond this many, slices grow instead.
 MAX_CUTS = 2**14 - 1
@@ -131,8 +132,7 @@ class _Slices:
 
 def _slice_size(rows: DataFrame) -> int | None:
     """The rows to aim for in a slice, from the size of the files that the frame reads; none if those are small."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(sources.apply(index).computeStats().sizeInBytes()) for index in range(sources.size()))
+    size = input_bytes(rows)
     if size <= _SMALL_INPUT_BYTES:
         return None
     return min(max(size // _PARQUET_BYTES_PER_ROW // MAX_CUTS, _MIN_SLICE_ROWS), _MAX_SLICE_ROWS)

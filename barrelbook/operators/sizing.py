@@ -1,0 +1,26 @@
+"""Choices that depend on how much a frame reads, made without running it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+# Spark gives a scan one task for every 4 MB at most. A task's worth of parsing fits in far less.
+_BYTES_PER_SPLIT = 4 * 2**20
+_BYTES_PER_PARSING_TASK = 64 * 2**10
+
+
+def input_bytes(frame: DataFrame) -> int:
+    """The size of all that the frame reads. A source whose size Spark doesn't know counts as huge."""
+    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(index).computeStats().sizeInBytes()) for index in range(sources.size()))
+
+
+def spread_for_parsing(scan: DataFrame) -> DataFrame:
+    """Deal out a scan that would leave most cores idle. A large input has splits enough and is left as it is.
+
+    Parsing text costs far more than reading it, so a few well-compressed megabytes can keep one task busy
+    while the rest of the cluster waits.
+    """
+    size = input_bytes(scan)
+    tasks = min(size // _BYTES_PER_PARSING_TASK, scan.sparkSession.sparkContext.defaultParallelism)
+    return scan.repartition(tasks) if tasks >= 2 * (size // _BYTES_PER_SPLIT + 1) else scan

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barrelbook.analyses import feeds, names
+from barrelbook.analyses import controls, feeds, names
 from barrelbook.concurrency import run_together
 from barrelbook.operators.batches import last_reports
 from barrelbook.operators.cleaning import kept, screen_field_lines, screen_quota_lines, screen_series_lines
@@ -16,15 +16,17 @@ from barrelbook.operators.constraints import loadable_field_lines, violations
 from barrelbook.sources.catalog import (
     API_RESPONSES,
     FIELD_LINES,
+    NATIONAL_PRODUCTION,
     PRODUCTION_BY_FIELD,
     PRODUCTION_QUOTAS,
     QUOTA_LINES,
     REPORT_FILES,
     SERIES_LINES,
+    SPOT_PRICES,
     STORED_TABLES,
 )
 from barrelbook.sources.inputs import Tables, read_feed, read_table
-from barrelbook.sources.responses import distinct_responses, open_envelopes
+from barrelbook.sources.responses import PRODUCTION_SERIES, distinct_responses, open_envelopes
 
 # The days for which ``field_totals_as_of`` looks back unless it is given others.
 SNAPSHOT_DAYS = (date(2026, 8, 1), date(2026, 10, 1), date(2026, 12, 1))
@@ -35,6 +37,15 @@ def check_response_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_responses(feeds.envelope_report(open_envelopes(read_feed(spark, data_dir, API_RESPONSES))))
 
 
+def check_response_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the territories whose valid production records come in several units, which a load would mix.
+
+    Ingest doesn't check units unless ``unit`` is among its facets. This shows where that matters.
+    """
+    envelopes = open_envelopes(distinct_responses(read_feed(spark, data_dir, API_RESPONSES)))
+    return feeds.mixed_units(envelopes, PRODUCTION_SERIES).withColumnRenamed("series_key", "territory")
+
+
 def check_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every raw CSV file's header against its feed's template, naming the missing and extra columns."""
     return feeds.header_report(read_feed(spark, data_dir, REPORT_FILES))
@@ -89,6 +100,15 @@ def check_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(violations(read_table(spark, data_dir, table), table) for table in STORED_TABLES)
 
 
+def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the months missing inside each stored price, national and quota series, so that they can be fetched.
+
+    Every gap in a national series shifts the next twelve year-on-year comparisons.
+    """
+    tables = (SPOT_PRICES, NATIONAL_PRODUCTION, PRODUCTION_QUOTAS)
+    return stack(controls.missing_months(read_table(spark, data_dir, table), table) for table in tables)
+
+
 def preview_field_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what a field load would insert or change."""
     winners = last_reports(_accepted_field_lines(spark, data_dir), PRODUCTION_BY_FIELD)

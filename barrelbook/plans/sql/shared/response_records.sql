@@ -8,7 +8,7 @@ WITH elements AS (
     SELECT response_id, record_no,
            CASE endpoint WHEN 'seriesid' THEN 'price' ELSE 'production' END AS feed,
            CASE endpoint WHEN 'seriesid' THEN series_id ELSE record ->> '$.countryRegionId' END AS series_key,
-           record ->> '$.period' AS period,
+           record ->> '$.period' AS period, record ->> '$.unit' AS unit,
            regexp_replace(record ->> '$.value', '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g') AS value
     FROM elements
     WHERE endpoint = 'seriesid'

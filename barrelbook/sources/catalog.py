@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +54,10 @@ class Table(Dataset):
         """The column that names a price series or a territory."""
         return self.key[0]
 
+    def ranked_by(self, id_column: str) -> Table:
+        """This table with a column for the id of the line behind each row, of which the highest wins."""
+        return replace(self, columns={**self.columns, id_column: "bigint"}, newest_by=id_column)
+
     def derive(self, rows: DataFrame) -> DataFrame:
         """Compute the derived columns anew."""
         return rows.withColumns({name: formula() for name, formula in self.derived.items()}) if self.derived else rows

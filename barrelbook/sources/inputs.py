@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from barrelbook.errors import InputError
+from barrelbook.operators.sizing import spread_for_parsing
 from barrelbook.sources.catalog import (
     API_RESPONSES,
     NATIONAL_PRODUCTION,
@@ -62,7 +63,7 @@ def read_feed(spark: SparkSession, data_dir: str, feed: Dataset) -> DataFrame:
     folder = Folder(spark, str(data_dir))
     plain_name, scan_plain = _PLAIN_FILES.get(feed.name, (f"{feed.name}.csv", scan_csv_lines))
     if folder.has(f"{feed.name}.parquet"):
-        return use_all_cores(spark.read.parquet(folder.child(f"{feed.name}.parquet")))
+        return spread_for_parsing(spark.read.parquet(folder.child(f"{feed.name}.parquet")))
     if folder.has(plain_name):
         return materialize(scan_plain(spark, folder.child(plain_name)))
     raise InputError(f"{data_dir} has neither {feed.name}.parquet nor {plain_name}")
@@ -90,13 +91,3 @@ def has_table(spark: SparkSession, data_dir: str, table: Table) -> bool:
 def table_path(folder: str, table: Table) -> str:
     """Where loads keep a table within a folder."""
     return f"{folder}/tables/{table.name}"
-
-
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that has fewer splits than there are cores. Any larger input is left as it is.
-
-    Parsing text costs far more than reading it, so a few well-compressed megabytes can keep one task busy
-    while the rest of the cluster waits.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

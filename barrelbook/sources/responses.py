@@ -102,23 +102,26 @@ def parse_record(record: Column | str, attributes: Iterable[str]) -> Column:
 
 
 def series_records(
-    envelopes: DataFrame, selections: Sequence[SeriesSelection] = (PRICE_SERIES, PRODUCTION_SERIES)
+    envelopes: DataFrame,
+    selections: Sequence[SeriesSelection] = (PRICE_SERIES, PRODUCTION_SERIES),
+    further: Sequence[str] = (),
 ) -> DataFrame:
     """The selected records that have a numeric value, as raw series lines.
 
-    Returns ``response_id``, ``record_no``, ``feed``, ``series_key``, and ``period`` and ``value`` as written.
-    ``record_no`` is the position in the response's array, from 1.
+    Returns ``response_id``, ``record_no``, ``feed``, ``series_key``, and ``period``, ``value`` and any
+    ``further`` attributes as written. ``record_no`` is the position in the response's array, from 1.
     """
     elements = envelopes.selectExpr(
         "response_id", "endpoint", "series_id", "frequency", "posexplode(records) AS (index, element)"
     )
-    attributes = set().union(*[selection.attributes for selection in selections])
+    attributes = set(further).union(*[selection.attributes for selection in selections])
     parsed = with_column_once(elements, "record", parse_record("element", attributes))
     record = F.col("record")
     series = F.coalesce(*[selection.series_of(record) for selection in selections])
+    written = [f"record.`{name}`" for name in ("period", "value", *further)]
     numeric = parsed.withColumn("stripped", strip("record.value"))
     return (
         with_column_once(numeric, "series", F.when(to_number(F.col("stripped")).isNotNull(), series))
         .where("series IS NOT NULL")
-        .selectExpr("response_id", "index + 1 AS record_no", "series.*", "record.period", "record.value")
+        .selectExpr("response_id", "index + 1 AS record_no", "series.*", *written)
     )

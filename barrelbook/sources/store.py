@@ -38,11 +38,16 @@ _VERSIONS = "_versions"
 
 @dataclass(frozen=True)
 class Version:
-    """A state of a table: each year's folder, the batches pending on top, and a label. Number 0 is no table."""
+    """A state of a table. Number 0 is no table.
+
+    It has each year's folder, the batches ``pending`` on top of those with the ``newest_by`` that they were
+    written under, and any ``label`` that its writer gave it.
+    """
 
     number: int = 0
     folders: dict[str, str] = field(default_factory=dict)
     pending: list[str] = field(default_factory=list)
+    newest_by: str | None = None
     label: str | None = None
 
 
@@ -76,6 +81,9 @@ class StoredTable:
             return rows if among is None else rows.join(among, among.columns, "semi").select(*rows.columns)
 
         version = version or self.version()
+        if version.newest_by not in (None, self.table.newest_by):
+            as_written = StoredTable(self._spark, self._folder.path, self.table.ranked_by(version.newest_by))
+            return as_written.read(years, among=among, version=version).select(*self.table.columns)
         settled = chosen(self._settled_rows(version, years))
         if not version.pending:
             return settled
@@ -99,7 +107,7 @@ class StoredTable:
         write = f"changes-{uuid.uuid4().hex}"
         batch = self._batch(rows, prefer).withColumn("written_in", F.lit(base.number + 1))
         batch.write.parquet(self._folder.child(write))
-        staged = Version(base.number + 1, base.folders, [*base.pending, write])
+        staged = Version(base.number + 1, base.folders, [*base.pending, write], self.table.newest_by)
         if self._is_seed(base):
             staged = self._merged(base, self._pending_rows(staged))
         elif len(staged.pending) > MAX_PENDING:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -26,17 +25,14 @@ from barrelbook.streaming.runtime import keep_table_current, replay, start_query
 _FIELD_MONTH = {"territory": "string", "production_month": "date", "field_name": "string"}
 
 # Rows remember their line, so that one which arrives late cannot undo a newer one.
-LIVE_FIELDS = replace(
-    PRODUCTION_BY_FIELD, columns={**PRODUCTION_BY_FIELD.columns, "line_id": "bigint"}, newest_by="line_id"
-)
+LIVE_FIELDS = PRODUCTION_BY_FIELD.ranked_by("line_id")
 
 CURRENT_REPORTS = Table(
     "current_field_reports",
-    {**_FIELD_MONTH, "production_kbd": "decimal(10,3)", "nameplate_kbd": "decimal(10,3)", "line_id": "bigint"},
+    {**_FIELD_MONTH, "production_kbd": "decimal(10,3)", "nameplate_kbd": "decimal(10,3)"},
     key=PRODUCTION_BY_FIELD.key,
     month="production_month",
-    newest_by="line_id",
-)
+).ranked_by("line_id")
 
 LATEST_REPORTS = Table(
     "latest_field_reports",
@@ -132,8 +128,11 @@ def update_totals(output: OutputFolder, reports: DataFrame, _batch_id: int) -> N
     """Apply one batch of reports. The totals that it touches are summed afresh, so it can be applied again."""
     current, totals = output.table(CURRENT_REPORTS), output.table(SHUT_IN_TOTALS)
     with cached(reports):
-        years = years_of(reports, CURRENT_REPORTS.month)
-        current.upsert_small(reports, [F.desc("line_id")])
+        years, _ = run_together(
+            output.spark,
+            lambda: years_of(reports, CURRENT_REPORTS.month),
+            lambda: current.upsert_small(reports, [F.desc("line_id")]),
+        )
         touched = reports.select(*SHUT_IN_TOTALS.key).distinct()
         summed = monthly_shut_in(PRODUCTION_BY_FIELD.derive(current.read(years, among=touched)))
         totals.replace(totals.read(years).join(touched, touched.columns, "anti").unionByName(summed), years)

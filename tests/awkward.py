@@ -147,11 +147,12 @@ def _response(random: Random) -> dict:
             "countryRegionId": random.choice([*TERRITORIES, None]),
             "productId": random.choice([53, "53", "53", 57, "053"]),
             "activityId": random.choice([1, "1", "1", 2]),
+            "unit": random.choice(["kb/d", "kb/d", "kt", None]),
         }
         return attributes if random.random() < 0.9 else random.choice([None, 7, "text", [1], {}])
 
     row = response(
-        [record() for _ in range(random.randrange(12))],
+        [record() for _ in range(random.choice([0, 3, 40, 40]))],
         random.choice(["monthly", "monthly", "monthly", "annual"]),
         endpoint=random.choice(["seriesid", "international", "international", "other"]),
         series_id=random.choice(["MARKER", "MARKER", "T", None]),

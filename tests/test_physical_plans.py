@@ -9,7 +9,7 @@ from barrelbook.jobs import JOBS
 from barrelbook.operators.cleaning import kept
 from barrelbook.operators.constraints import loadable_field_lines
 from barrelbook.operators.keyed import attach
-from barrelbook.sources.inputs import use_all_cores
+from barrelbook.operators.sizing import spread_for_parsing
 from tests.support import physical_plan, settings
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -71,9 +71,10 @@ def test_cleaning_needs_no_shuffle_and_parses_each_cell_once(spark, sample_dir):
     assert plan.count("MMM-yyyy") == 1 and plan.count("initcap") == 3
 
 
-def test_an_input_with_enough_splits_is_not_dealt_out_again(spark):
-    scan = spark.range(0, 100, numPartitions=spark.sparkContext.defaultParallelism)
-    assert use_all_cores(scan) is scan
+@pytest.mark.parametrize(("rows", "is_spread"), [(100, False), (200_000, True), (10**10, False)])
+def test_only_an_input_of_few_full_splits_is_dealt_out(spark, rows, is_spread):
+    has_idle_cores = spark.sparkContext.defaultParallelism > 1
+    assert ("Exchange" in physical_plan(spread_for_parsing(spark.range(rows)))) == (is_spread and has_idle_cores)
 
 
 def test_joining_totals_back_splits_a_hot_key(spark):

@@ -1,4 +1,6 @@
-"""Every job against the SQL statement of its result."""
+"""Every job against the SQL statement of its result, on the smallest sample and on awkward rows."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,14 +11,27 @@ from tests.support import assert_matches_statement
 STATED = [name for name in JOBS if has_statement(name)]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_statement_on_the_sample(spark, sample_dir, name):
-    assert assert_matches_statement(JOBS[name](spark, sample_dir), name, sample_dir) > 0
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
+def comparisons(spark, request):
+    """The selected jobs' comparisons, running a few at a time since jobs on small tables mostly wait."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [
+        test.callspec.params["name"]
+        for test in request.session.items
+        if "comparisons" in test.fixturenames and test.callspec.params["comparisons"] == request.param
+    ]
+
+    def compare(name: str) -> int:
+        return assert_matches_statement(JOBS[name](spark, data_dir), name, data_dir)
+
+    pool = ThreadPoolExecutor(5)
+    yield {name: pool.submit(compare, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_statement_on_awkward_rows(spark, awkward_dir, name):
-    assert assert_matches_statement(JOBS[name](spark, awkward_dir), name, awkward_dir) > 0
+def test_job_matches_its_statement(comparisons, name):
+    assert comparisons[name].result() > 0
 
 
 def test_only_guesses_estimates_and_models_lack_a_statement():

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from barrelbook.analyses.alerts import severity_alerts
+from barrelbook.plans.dashboard import national_shut_in_monthly
 from barrelbook.sources.catalog import API_RESPONSES, FIELD_LINES, QUOTA_LINES, SERIES_LINES, SHUT_IN_TOTALS
 from barrelbook.streaming import field_reports, runtime, series
 from tests.support import arrow_table, assert_matches_statement, field_row, rows_of
@@ -97,6 +98,14 @@ def test_a_revision_without_a_nameplate_withdraws_the_month(output):
         assert rows_of(output.table(SHUT_IN_TOTALS).read(), "total_shutin_kbd") == expected
 
 
+def test_analyses_of_a_live_table_see_the_highest_line(spark, output):
+    for line_id, production in [(9, "70"), (1, "10")]:
+        line = field_row("2023-03", "Alder", production, "100", line_id=line_id)
+        deliver(output, FIELD_LINES, arrow_table(FIELD_LINES, [line]))
+        catch_up(output, field_reports.follow_field_load, [FIELD_LINES])
+    assert rows_of(national_shut_in_monthly(spark, output.path), "total_shutin_kbd") == [(30,)]
+
+
 def test_a_replay_takes_several_batches_and_is_not_repeated(spark, awkward_dir, output):
     once = rows_of(field_reports.stream_feed_health(spark, awkward_dir, output.path))
     assert output.table(field_reports.FEED_HEALTH).version().number == sum(runtime.DELIVERIES_PER_RUN)
