@@ -1,10 +1,7 @@
-"""How healthy the feeds are: what arrived, what cleaning dropped and why, and what a load would run into."""
+"""How healthy the feeds of lines are: what arrived, how it was written, and what cleaning dropped and why."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,56 +9,11 @@ from barrelbook.functions.month_guessing import guess_month
 from barrelbook.functions.months import month_form, month_number, read_month
 from barrelbook.functions.numbers import rounded_mean
 from barrelbook.functions.text import blank_to_null
-from barrelbook.operators.batches import first_lines, newest_fetches
-from barrelbook.operators.cleaning import kept, rounded_figure, screen_series_lines
-from barrelbook.operators.columns import stack, with_column_once
-from barrelbook.operators.constraints import limit_rules, with_rounded_figures
-from barrelbook.operators.keyed import side_by_side, top_per_key
-from barrelbook.operators.ordered import with_previous
-from barrelbook.sources.catalog import PRODUCTION_BY_FIELD, Table
-from barrelbook.sources.csv_files import RAW_TEMPLATES, raw_files, with_headers
-from barrelbook.sources.responses import SeriesSelection, parse_record, series_records
-from barrelbook.sources.workspace import materialize
+from barrelbook.operators.batches import first_lines
+from barrelbook.operators.cleaning import kept, rounded_figure
+from barrelbook.operators.columns import with_column_once
 
 _SERIES_RULES = ("bad_date", "non_numeric", "below_minimum", "above_maximum")
-_COMPARED_COLUMNS = ("operator", "crude_grade", "production_kbd", "nameplate_kbd", "shut_in_reason")
-
-
-def envelope_report(envelopes: DataFrame) -> DataFrame:
-    """Each response's status, its number of records and the range of their periods, as written."""
-    periods = F.transform("records", lambda record: parse_record(record, ["period"])["period"])
-    return envelopes.withColumn("periods", periods).selectExpr(
-        "response_id",
-        "endpoint",
-        "status",
-        "array_size(records) AS record_count",
-        "array_min(periods) AS first_period",
-        "array_max(periods) AS last_period",
-    )
-
-
-def mixed_units(envelopes: DataFrame, selection: SeriesSelection) -> DataFrame:
-    """For each series that comes in several units: its records in each, and how many of those a load would use."""
-    records = series_records(envelopes, [selection], ["unit"])
-    valid = materialize(kept(screen_series_lines(records)).drop("value"))
-    received = valid.selectExpr("series_key", "unit", "1 AS received")
-    loaded = newest_fetches(valid).selectExpr("series_key", "unit", "1 AS loaded")
-    units = stack([received, loaded]).groupBy("series_key", "unit")
-    counts = units.agg(F.count("received").alias("valid_records"), F.count("loaded").alias("loaded_months"))
-    mixed = valid.select("series_key", "unit").distinct().groupBy("series_key").count().where("count > 1")
-    return counts.join(mixed, "series_key", "semi")
-
-
-def header_report(files: DataFrame) -> DataFrame:
-    """Each raw file's missing and extra columns. It is accepted if none is missing."""
-    checked = stack(with_headers(raw_files(files, feed), template) for feed, template in RAW_TEMPLATES.items())
-    return checked.selectExpr(
-        "file_id",
-        "feed",
-        "array_size(missing_columns) = 0 AS accepted",
-        "array_join(missing_columns, ',') AS missing_columns",
-        "array_join(extra_columns, ',') AS extra_columns",
-    )
 
 
 def period_ranges(rows: DataFrame, series: str) -> DataFrame:
@@ -163,100 +115,6 @@ def month_guesses(cells: DataFrame) -> DataFrame:
     )
 
 
-def broken_constraints(screened: DataFrame, table: Table) -> DataFrame:
-    """For each sender and rule of the table, how many cleaned lines break it and which does so first."""
-    rules = [F.when(broken, rule) for rule, broken in limit_rules(table).items()]
-    checked = kept(with_rounded_figures(screened, table))
-    lines = materialize(checked.select(*table.key, "line_id", F.concat_ws(" ", *rules).alias("rules")))
-    over_limits = (
-        lines.where("rules <> ''")
-        .selectExpr("territory", "line_id", "explode(split(rules, ' ')) AS rule")
-        .groupBy("territory", "rule")
-        .agg(F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id"))
-    )
-    return over_limits.unionByName(_repeated_keys(lines, table))
-
-
-def revisions(accepted: DataFrame) -> DataFrame:
-    """The field months whose production changed from one accepted line to the next: how often, and by how much."""
-    key = PRODUCTION_BY_FIELD.key
-    lines = materialize(accepted.select(*key, "line_id", "production_kbd"))
-    steps = with_previous(lines, key, ["line_id"], "production_kbd").selectExpr(
-        "*", "CAST(production_kbd - previous_production_kbd AS decimal(10,3)) AS step"
-    )
-    per_key = steps.groupBy(*key).agg(
-        F.count("*").alias("line_count"),
-        F.expr("count_if(step <> 0) AS revision_count"),
-        F.expr("min_by(production_kbd, line_id) AS first_kbd"),
-        F.expr("max_by(production_kbd, line_id) AS last_kbd"),
-        F.expr("max_by(step, struct(abs(step), ~line_id)) AS largest_step_kbd"),
-    )
-    return per_key.where("revision_count > 0")
-
-
-def pending_changes(winners: DataFrame, fields: DataFrame) -> DataFrame:
-    """What merging the winning lines into the field table would do to each of their keys."""
-    key = PRODUCTION_BY_FIELD.key
-    differing = ", ".join(f"IF(new.{name} <=> old.{name}, NULL, '{name}')" for name in _COMPARED_COLUMNS)
-    compared = (
-        winners.alias("new")
-        .join(fields.withColumn("is_stored", F.lit(True)).alias("old"), list(key), "left")
-        .withColumn("changed_columns", F.expr(f"IF(is_stored, concat_ws(',', {differing}), '')"))
-    )
-    return compared.selectExpr(
-        *key,
-        "new.line_id",
-        "CASE WHEN is_stored IS NULL THEN 'insert' WHEN changed_columns = '' THEN 'unchanged' ELSE 'update' END action",
-        "changed_columns",
-        "old.production_kbd AS old_production_kbd",
-        "new.production_kbd AS new_production_kbd",
-    )
-
-
-def totals_as_of(accepted: DataFrame, fields: DataFrame, days: Sequence[date]) -> DataFrame:
-    """Monthly field totals as a load would have left them with only the lines received before each day.
-
-    They are the stored totals plus what each day's winning lines change, so one pass serves all the days.
-    """
-    key, days = list(PRODUCTION_BY_FIELD.key), sorted(set(days))
-    winners = [
-        f"DATE '{day}', max_by(production_kbd, line_id) FILTER (WHERE to_date(received_at) < DATE '{day}')"
-        for day in days
-    ]
-    changes = (
-        accepted.groupBy(*key)
-        .agg(F.expr(f"map({', '.join(winners)}) AS winners"))
-        .join(fields.selectExpr(*key, "production_kbd AS stored_kbd", "true AS is_stored"), key, "left")
-        .selectExpr("*", "explode(winners) AS (as_of, reported_kbd)")
-        .where("reported_kbd IS NOT NULL")
-        .selectExpr("*", "IF(is_stored, 0, 1) AS fields", "1 AS reported", "reported_kbd - coalesce(stored_kbd, 0) kbd")
-    )
-    stored = (
-        fields.groupBy("territory", "production_month")
-        .agg(F.count("*").alias("fields"), F.sum("production_kbd").alias("kbd"))
-        .withColumn("as_of", F.explode(F.lit(days)))
-    )
-    return (
-        stack([changes, stored])
-        .groupBy("as_of", "territory", "production_month")
-        .agg(
-            F.sum("fields").alias("field_count"),
-            F.expr("coalesce(sum(reported), 0) AS reported_count"),
-            F.expr("CAST(sum(kbd) AS decimal(20,3)) AS total_production_kbd"),
-        )
-    )
-
-
-def _repeated_keys(lines: DataFrame, table: Table) -> DataFrame:
-    """Repeats are a sender's lines less its keys, and the first repeat is the second line of some key."""
-    earliest = top_per_key(lines, table.key, ["line_id"], 2).groupBy("territory")
-    keys = earliest.agg(
-        F.expr("count_if(position = 1) AS keys"), F.expr("min(IF(position = 2, line_id, NULL)) AS first_line_id")
-    )
-    counts = side_by_side([lines.groupBy("territory").count(), keys], ["territory"]).where("count > keys")
-    return counts.selectExpr("territory", "'repeated_key' AS rule", "count - keys AS line_count", "first_line_id")
-
-
 def _extent(when: str, noun: str) -> list[Column]:
     """Aggregates: ``row_count``, ``first_<noun>`` and ``last_<noun>`` of the rows where ``when`` isn't null."""
     return [

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barrelbook.functions.text import blank_to_null, title_case
 from barrelbook.operators.columns import with_column_once
 from barrelbook.operators.components import connected_components
-from barrelbook.operators.keyed import attach
+from barrelbook.operators.keyed import attach, side_by_side
 from barrelbook.operators.similarity import nearest_names, one_edit_links
 from barrelbook.sources.catalog import FIELD
 from barrelbook.sources.workspace import materialize
@@ -64,14 +64,11 @@ def venture_groups(fields: DataFrame) -> DataFrame:
     ventures = with_column_once(operated, "partners", partners)
     stakes = materialize(ventures.selectExpr(*FIELD, "explode(partners) AS node", "get(partners, 0) AS lead"))
     components = connected_components(stakes.where("node <> lead").selectExpr("node AS a", "lead AS b"))
-    grouped = _with_component(stakes, components)
     field_count = F.count_distinct(*FIELD)
-    firms = grouped.groupBy("component", "node").agg(field_count.alias("field_count"))
-    groups = grouped.groupBy("component").agg(
-        F.min("node").alias("group_name"),
-        F.count_distinct("node").alias("group_size"),
-        field_count.alias("group_field_count"),
-    )
+    firms = _with_component(stakes.groupBy("node").agg(field_count.alias("field_count")), components)
+    members = firms.groupBy("component").agg(F.min("node").alias("group_name"), F.count("*").alias("group_size"))
+    exposure = _with_component(stakes, components).groupBy("component").agg(field_count.alias("group_field_count"))
+    groups = side_by_side([members, exposure], ["component"])
     return attach(firms, groups, ["component"]).selectExpr(
         "node AS firm", "group_name", "group_size", "field_count", "group_field_count"
     )

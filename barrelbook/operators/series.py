@@ -59,27 +59,28 @@ def with_rolling_correlation(rows: DataFrame, series: Sequence[str], x: str, y:
     Spark aggregates a sliding frame afresh for every row, and summing lagged values is several times faster.
     They are taken as distances from the current row, which loses no precision and is exactly 0 for a constant.
     """
-    over = f"OVER (PARTITION BY {', '.join(series)} ORDER BY production_month)"
+    window = f"OVER (PARTITION BY {', '.join(series) or 'NULL'} ORDER BY production_month)"
     lags = range(1, ROLLING_PAIRS)
 
-    def total(term: str) -> str:
-        return f"({' + '.join(term.format(lag) for lag in lags)})"
+    def centred_products(a: str, b: str) -> str:
+        """The sum of products about the means: sum(ab) - sum(a) * sum(b) / n."""
+        products = " + ".join(f"{a}{lag} * {b}{lag}" for lag in lags)
+        sum_a, sum_b = (" + ".join(f"{side}{lag}" for lag in lags) for side in (a, b))
+        return f"({products} - ({sum_a}) * ({sum_b}) / pair_count)"
 
-    def co_moment(a: str, b: str) -> str:
-        return f"{total(a + '{0} * ' + b + '{0}')} - {total(a + '{0}')} * {total(b + '{0}')} / pair_count AS {a}{b}"
-
-    pairs = rows.where(f"{x} IS NOT NULL AND {y} IS NOT NULL").selectExpr("*", f"double({x}) _x", f"double({y}) _y")
+    complete = rows.where(f"{x} IS NOT NULL AND {y} IS NOT NULL")
+    pairs = complete.selectExpr("*", f"double({x}) AS _x", f"double({y}) AS _y")
     distances = pairs.selectExpr(
         *rows.columns,
-        f"row_number() {over} AS observation_no",
-        f"least(row_number() {over}, {ROLLING_PAIRS}) AS pair_count",
-        *[f"coalesce(lag({side}, {lag}) {over} - {side}, 0) AS {side}{lag}" for side in ("_x", "_y") for lag in lags],
+        f"row_number() {window} AS observation_no",
+        f"least(row_number() {window}, {ROLLING_PAIRS}) AS pair_count",
+        *[f"coalesce(lag({side}, {lag}) {window} - {side}, 0) AS {side}{lag}" for side in ("_x", "_y") for lag in lags],
     )
-    columns = [*rows.columns, "observation_no", "pair_count"]
-    moments = distances.selectExpr(*columns, co_moment("_x", "_y"), co_moment("_x", "_x"), co_moment("_y", "_y"))
-    ten_thousandths = "int(try_divide(_x_y, sqrt(_x_x * _y_y)) * 10000 + signum(_x_y) / 2)"
-    r = F.expr(f"CAST({ten_thousandths} * 0.0001 AS decimal(5,4))")
-    return with_column_once(moments, "rolling_12m_corr", r).select(*columns, "rolling_12m_corr")
+    spread = f"sqrt({centred_products('_x', '_x')} * {centred_products('_y', '_y')})"
+    correlated = with_column_once(distances, "_r", F.expr(f"try_divide({centred_products('_x', '_y')}, {spread})"))
+    # Rounding through an integer, because casting a double to a decimal goes by way of its text.
+    rounded = "CAST(int(_r * 10000 + signum(_r) / 2) * 0.0001 AS decimal(5,4))"
+    return correlated.selectExpr(*rows.columns, "observation_no", "pair_count", f"{rounded} AS rolling_12m_corr")
 
 
 def consecutive_months(rows: DataFrame, series: Sequence[str], month: str = "production_month") -> GroupedData:

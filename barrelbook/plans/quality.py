@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barrelbook.analyses import controls, feeds, names
+from barrelbook.analyses import changes, controls, deliveries, feeds, names
 from barrelbook.concurrency import run_together
 from barrelbook.operators.batches import last_reports
 from barrelbook.operators.cleaning import kept, screen_field_lines, screen_quota_lines, screen_series_lines
@@ -34,7 +34,7 @@ SNAPSHOT_DAYS = (date(2026, 8, 1), date(2026, 10, 1), date(2026, 12, 1))
 
 def check_response_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which landed responses are usable and why the others are not, so that they can be fetched again."""
-    return distinct_responses(feeds.envelope_report(open_envelopes(read_feed(spark, data_dir, API_RESPONSES))))
+    return distinct_responses(deliveries.envelope_report(open_envelopes(read_feed(spark, data_dir, API_RESPONSES))))
 
 
 def check_response_units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,12 +43,12 @@ def check_response_units(spark: SparkSession, data_dir: str) -> DataFrame:
     Ingest doesn't check units unless ``unit`` is among its facets. This shows where that matters.
     """
     envelopes = open_envelopes(distinct_responses(read_feed(spark, data_dir, API_RESPONSES)))
-    return feeds.mixed_units(envelopes, PRODUCTION_SERIES).withColumnRenamed("series_key", "territory")
+    return deliveries.mixed_units(envelopes, PRODUCTION_SERIES).withColumnRenamed("series_key", "territory")
 
 
 def check_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every raw CSV file's header against its feed's template, naming the missing and extra columns."""
-    return feeds.header_report(read_feed(spark, data_dir, REPORT_FILES))
+    return deliveries.header_report(read_feed(spark, data_dir, REPORT_FILES))
 
 
 def series_drop_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +89,8 @@ def check_load_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     field_lines, quota_lines = read_feed(spark, data_dir, FIELD_LINES), read_feed(spark, data_dir, QUOTA_LINES)
     of_fields, of_quotas = run_together(
         spark,
-        lambda: feeds.broken_constraints(screen_field_lines(field_lines), PRODUCTION_BY_FIELD),
-        lambda: feeds.broken_constraints(screen_quota_lines(quota_lines), PRODUCTION_QUOTAS),
+        lambda: changes.broken_constraints(screen_field_lines(field_lines), PRODUCTION_BY_FIELD),
+        lambda: changes.broken_constraints(screen_quota_lines(quota_lines), PRODUCTION_QUOTAS),
     )
     return of_fields.selectExpr("'field' AS feed", "*").union(of_quotas.selectExpr("'quota' AS feed", "*"))
 
@@ -112,17 +112,17 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_field_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what a field load would insert or change."""
     winners = last_reports(_accepted_field_lines(spark, data_dir), PRODUCTION_BY_FIELD)
-    return feeds.pending_changes(winners, Tables(spark, data_dir).fields)
+    return changes.pending_changes(winners, Tables(spark, data_dir).fields)
 
 
 def field_report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the field months whose reported production was revised, how often and by how much."""
-    return feeds.revisions(_accepted_field_lines(spark, data_dir))
+    return changes.revisions(_accepted_field_lines(spark, data_dir))
 
 
 def field_totals_as_of(spark: SparkSession, data_dir: str, *, days: Sequence[date] = SNAPSHOT_DAYS) -> DataFrame:
     """Reproduce the monthly field totals as they stood at the start of earlier days, before later revisions."""
-    return feeds.totals_as_of(_accepted_field_lines(spark, data_dir), Tables(spark, data_dir).fields, days)
+    return changes.totals_as_of(_accepted_field_lines(spark, data_dir), Tables(spark, data_dir).fields, days)
 
 
 def field_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,18 @@ class Template:
     def columns(self) -> tuple[str, ...]:
         return self.required + self.optional
 
+    def names_in(self, header_cells: str) -> Column:
+        """A header's column names."""
+        return F.transform(header_cells, header_name) if self.hand_made else F.col(header_cells)
+
+    def missing_from(self, header_cells: str) -> Column:
+        """The required names that a header lacks, joined with commas."""
+        return F.array_join(F.array_except(F.lit(list(self.required)), self.names_in(header_cells)), ",")
+
+    def extra_in(self, header_cells: str) -> Column:
+        """A header's names that aren't the template's, joined with commas."""
+        return F.array_join(F.filter(self.names_in(header_cells), lambda name: ~name.isin(*self.columns)), ",")
+
 
 FIELD_FILE = Template(FIELD_CELLS, OPTIONAL_FIELD_CELLS, hand_made=True)
 QUOTA_FILE = Template(QUOTA_CELLS, hand_made=True)
@@ -51,25 +63,17 @@ def raw_files(files: DataFrame, feed: str) -> DataFrame:
     return files.where((F.col("feed") == feed) & (F.col("layer") == "raw"))
 
 
-def with_headers(files: DataFrame, template: Template) -> DataFrame:
-    """Add three arrays: the ``header``'s names, the template's ``missing_columns`` and the ``extra_columns``."""
-    first_line = files.withColumn("header", F.regexp_extract("content", _RECORD, 1))
-    line = F.col("header")
-    names = F.when(line != "", _split_cells(line)).otherwise(F.array())
-    if template.hand_made:
-        names = F.transform(names, header_name)
-    return with_column_once(first_line, "header", names).withColumns(
-        {
-            "missing_columns": F.array_except(F.lit(list(template.required)), "header"),
-            "extra_columns": F.filter("header", lambda name: ~name.isin(*template.columns)),
-        }
-    )
+def with_header_cells(files: DataFrame) -> DataFrame:
+    """Add ``header_cells``, those of the first non-empty line. An empty file has none."""
+    line = F.col("header_cells")
+    first_line = files.withColumn("header_cells", F.regexp_extract("content", _RECORD, 1))
+    return with_column_once(first_line, "header_cells", F.when(line != "", _split_cells(line)).otherwise(F.array()))
 
 
 def skipped_files(files: DataFrame, template: Template) -> DataFrame:
     """The files that lack required columns, whole, with those named in ``missing_columns``."""
-    lacking = with_headers(files, template).where("array_size(missing_columns) > 0")
-    return lacking.selectExpr(*files.columns, "array_join(missing_columns, ',') AS missing_columns")
+    missing = template.missing_from("header_cells").alias("missing_columns")
+    return with_header_cells(files).select(*files.columns, missing).where("missing_columns <> ''")
 
 
 def read_records(files: DataFrame, template: Template) -> DataFrame:
@@ -82,8 +86,9 @@ def read_records(files: DataFrame, template: Template) -> DataFrame:
     carried = [name for name in files.columns if name != "content"]
     places = ", ".join(f"int(nullif(array_position(header, '{name}'), 0)) AS {name}" for name in template.columns)
     laid_out = (
-        with_headers(files, template)
-        .where("array_size(missing_columns) = 0")
+        with_header_cells(files)
+        .where(template.missing_from("header_cells") == "")
+        .withColumn("header", template.names_in("header_cells"))
         .selectExpr(*files.columns, "array_size(header) AS width", f"struct({places}) AS place")
     )
     lines = F.posexplode_outer(F.regexp_extract_all("content", F.lit(_RECORD), 1)).alias("record_no", "line")

@@ -1,7 +1,9 @@
 """The general operators against brute force."""
 
 import itertools
+import statistics
 from collections import defaultdict
+from decimal import Decimal
 from random import Random
 
 import pytest
@@ -10,8 +12,9 @@ from pyspark.sql import functions as F
 from barrelbook.operators.components import connected_components
 from barrelbook.operators.keyed import first_per_key, merge, side_by_side
 from barrelbook.operators.ordered import with_position, with_previous, with_running_totals
+from barrelbook.operators.series import with_rolling_correlation
 from barrelbook.operators.similarity import nearest_names, one_edit_links
-from tests.support import frame, physical_plan, rows_of, settings
+from tests.support import frame, months, physical_plan, rows_of, settings
 
 
 def test_first_per_key_ignores_partitioning(spark):
@@ -42,6 +45,21 @@ def test_side_by_side_is_a_full_outer_join(spark):
     assert rows_of(side_by_side([left, right], ["key"])) == rows_of(left.join(right, "key", "full"))
 
 
+def test_rolling_correlation_of_a_single_series_keeps_its_precision_on_large_figures(spark):
+    random, calendar = Random(1), months("2020-01", 40)
+    x, y = ([random.randrange(1000) for _ in calendar] for _ in range(2))
+    rows = frame(
+        spark,
+        [(when, Decimal(9_999_000_000 + a) / 1000, b) for when, a, b in zip(calendar, x, y)],
+        production_month="date",
+        x="decimal(10,3)",
+        y="decimal(10,2)",
+    )
+    result = rows_of(with_rolling_correlation(rows, [], "x", "y"), "observation_no", "rolling_12m_corr")
+    expected = [round(statistics.correlation(x[:end][-12:], y[:end][-12:]), 4) for end in range(2, 41)]
+    assert [r for _, r in result] == [None, *expected]
+
+
 @pytest.fixture(scope="module")
 def lopsided() -> list[tuple]:
     """Rows of group, score, name and amount. One group has most of them, and most of its scores tie."""
