@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,12 +13,17 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Run the actions side by side, so that one's last tasks don't leave the cluster idle.
+@contextmanager
+def started_together(spark: SparkSession, *actions: Callable[[], Result]) -> Iterator[list[Future[Result]]]:
+    """Start the actions side by side, so that one's last tasks don't leave the cluster idle.
 
-    All have ended when this returns their results, or raises the error of the first that failed. Their jobs
-    stay in the caller's job group and scheduler pool.
+    All have ended when the block is left. Their jobs stay in the caller's job group and scheduler pool.
     """
     with ThreadPoolExecutor(len(actions) or 1) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in futures]
+        yield [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """The results of actions run side by side. If any fails, the first one's error is raised once all have ended."""
+    with started_together(spark, *actions) as futures:
+        return [future.result() for future in futures]

@@ -15,12 +15,12 @@ def input_bytes(frame: DataFrame) -> int:
     return sum(int(sources.apply(index).computeStats().sizeInBytes()) for index in range(sources.size()))
 
 
-def spread_for_parsing(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that would leave most cores idle. A large input has splits enough and is left as it is.
+def parsing_tasks(frame: DataFrame, parts: int = 1) -> int | None:
+    """How many tasks should parse a small input; none for one that Spark already gives enough.
 
     Parsing text costs far more than reading it, so a few well-compressed megabytes can keep one task busy
-    while the rest of the cluster waits.
+    while the rest of the cluster waits. If the input will be parsed in several ``parts``, each needs the tasks.
     """
-    size = input_bytes(scan)
-    tasks = min(size // _BYTES_PER_PARSING_TASK, scan.sparkSession.sparkContext.defaultParallelism)
-    return scan.repartition(tasks) if tasks >= 2 * (size // _BYTES_PER_SPLIT + 1) else scan
+    size = input_bytes(frame) // parts
+    tasks = min(size // _BYTES_PER_PARSING_TASK, frame.sparkSession.sparkContext.defaultParallelism)
+    return tasks if tasks > size // _BYTES_PER_SPLIT + 1 else None

@@ -32,8 +32,7 @@ from barrelbook.sources.responses import (
     PRICE_SERIES,
     PRODUCTION_SERIES,
     SeriesSelection,
-    distinct_responses,
-    open_envelopes,
+    distinct_envelopes,
     series_records,
     unusable,
 )
@@ -115,7 +114,7 @@ def extract_records(
         raise UnusableDeliveryError(f"Response {first.response_id} is unusable: {first.status}")
     records, _ = run_together(
         output.spark,
-        lambda: materialize(series_records(open_envelopes(distinct_responses(responses)), selections)),
+        lambda: materialize(series_records(distinct_envelopes(responses), selections)),
         lambda: output.quarantine(name, set_aside),
     )
     return records

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barrelbook.analyses.controls import line_counts, table_extent, yearly_control_totals
-from barrelbook.concurrency import run_together
+from barrelbook.concurrency import run_together, started_together
 from barrelbook.errors import LoadStopped
 from barrelbook.operators.batches import LOAD_TIME, as_table_rows, stamp
 from barrelbook.operators.cleaning import kept, rejected
@@ -158,13 +158,16 @@ def load_all_feeds(
     run = f"load at {loaded_at.isoformat()}"
     remaining = [load for load in ALL_LOADS if output.table(load.table).version().label != run]
     log.info("Tables to load: %s", [load.table.name for load in remaining])
-    feeds = run_together(spark, *[partial(load.screened, spark, data_dir) for load in remaining])
-    for load, screened in zip(remaining, feeds):
-        target = output.table(load.table, data_dir)
-        staged = load.stage(screened, target, output, loaded_at)
-        if load.table == stop_in:
-            raise LoadStopped(f"Stopped while loading {load.table.name}")
-        target.publish(staged, run)
+
+    def stage(load: LineLoad) -> Version:
+        return load.stage(load.screened(spark, data_dir), output.table(load.table, data_dir), output, loaded_at)
+
+    with started_together(spark, *[partial(stage, load) for load in remaining]) as writes:
+        for load, write in zip(remaining, writes):
+            staged = write.result()
+            if load.table == stop_in:
+                raise LoadStopped(f"Stopped while loading {load.table.name}")
+            output.table(load.table).publish(staged, run)
 
 
 def resume_stopped_load(

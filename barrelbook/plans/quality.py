@@ -26,7 +26,7 @@ from barrelbook.sources.catalog import (
     STORED_TABLES,
 )
 from barrelbook.sources.inputs import Tables, read_feed, read_table
-from barrelbook.sources.responses import PRODUCTION_SERIES, distinct_responses, open_envelopes
+from barrelbook.sources.responses import PRODUCTION_SERIES, distinct_envelopes, distinct_responses, open_envelopes
 
 # The days for which ``field_totals_as_of`` looks back unless it is given others.
 SNAPSHOT_DAYS = (date(2026, 8, 1), date(2026, 10, 1), date(2026, 12, 1))
@@ -42,7 +42,7 @@ def check_response_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Ingest doesn't check units unless ``unit`` is among its facets. This shows where that matters.
     """
-    envelopes = open_envelopes(distinct_responses(read_feed(spark, data_dir, API_RESPONSES)))
+    envelopes = distinct_envelopes(read_feed(spark, data_dir, API_RESPONSES))
     return deliveries.mixed_units(envelopes, PRODUCTION_SERIES).withColumnRenamed("series_key", "territory")
 
 

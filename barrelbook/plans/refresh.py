@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barrelbook.analyses.controls import load_balance, restatements
@@ -15,15 +16,14 @@ from barrelbook.concurrency import run_together
 from barrelbook.operators.batches import LOAD_TIME, as_table_rows, newest_fetches, stamp
 from barrelbook.operators.cleaning import SERIES_KEY, kept, rejected
 from barrelbook.operators.columns import stack
-from barrelbook.operators.constraints import loadable_field_lines, loadable_quota_lines, loadable_series_lines
+from barrelbook.operators.constraints import loadable_series_lines
 from barrelbook.operators.keyed import first_per_key
 from barrelbook.plans.clean import save_clean_series, save_screened
 from barrelbook.plans.ingest import FILE_RECORD, extract_records, save_raw_series, screen_files
-from barrelbook.plans.load import FIELD_LOAD
+from barrelbook.plans.load import FIELD_LOAD, QUOTA_LOAD, LineLoad
 from barrelbook.sources.catalog import (
     API_RESPONSES,
     PRODUCTION_BY_FIELD,
-    PRODUCTION_QUOTAS,
     REPORT_FILES,
     SERIES_FEEDS,
     SHUT_IN_TOTALS,
@@ -34,39 +34,47 @@ from barrelbook.sources.inputs import read_feed
 from barrelbook.sources.outputs import OutputFolder
 from barrelbook.sources.responses import PRICE_SERIES, PRODUCTION_SERIES
 from barrelbook.sources.series_files import choose_series_files, screen_series_files, skipped_series
-from barrelbook.sources.store import years_of
+from barrelbook.sources.store import StoredTable, Version, years_of
 from barrelbook.sources.workspace import materialize
 
 
+class _StagedLoad(NamedTuple):
+    target: StoredTable
+    version: Version
+    balance: DataFrame
+
+
 def refresh_database(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, loaded_at: datetime = LOAD_TIME
 ) -> DataFrame:
     """Go from landed responses and files to loaded tables, and show how each table changed.
 
     The newest response or file wins a key. Raw and processed CSV are saved on the way, and whatever is unusable
-    is quarantined. Prices, national production, quotas and fields are merged in that order, each all or nothing.
+    is quarantined. Once all four merges are written, they take effect in the order prices, national production,
+    quotas and fields, each all or nothing.
     """
     output = OutputFolder(spark, output_dir)
     files = read_feed(spark, data_dir, REPORT_FILES)
-    series, quotas, fields = run_together(
-        spark,
-        lambda: _prepare_series(read_feed(spark, data_dir, API_RESPONSES), output),
-        lambda: _prepare_reports(files, "quota", PRODUCTION_QUOTAS, loadable_quota_lines, output),
-        lambda: _prepare_reports(files, "field", PRODUCTION_BY_FIELD, loadable_field_lines, output),
-    )
-    last_record_first = [F.desc(name) for name in FILE_RECORD]
-    loads = [
-        *((feed.table, as_table_rows(series, feed), []) for feed in SERIES_FEEDS),
-        (PRODUCTION_QUOTAS, quotas, last_record_first),
-        (PRODUCTION_BY_FIELD, fields, last_record_first),
-    ]
-    balances = []
-    for table, rows, prefer in loads:
+
+    def stage(table: Table, rows: DataFrame, prefer: Sequence[Column] = ()) -> _StagedLoad:
         target = output.table(table, data_dir)
-        before = target.read()
-        target.upsert(stamp(rows, table, loaded_at), prefer=prefer)
-        balances.append(load_balance(before, rows, target.read(), table))
-    return stack(balances)
+        staged = target.stage_upsert(stamp(rows, table, loaded_at), prefer)
+        return _StagedLoad(target, staged, load_balance(target.read(), rows, target.read(version=staged), table))
+
+    def stage_series() -> list[_StagedLoad]:
+        series = _prepare_series(read_feed(spark, data_dir, API_RESPONSES), output)
+        return run_together(spark, *[partial(stage, feed.table, as_table_rows(series, feed)) for feed in SERIES_FEEDS])
+
+    def stage_reports(feed: str, load: LineLoad) -> _StagedLoad:
+        return stage(load.table, _prepare_reports(files, feed, load, output), [F.desc(name) for name in FILE_RECORD])
+
+    (prices, production), quotas, fields = run_together(
+        spark, stage_series, partial(stage_reports, "quota", QUOTA_LOAD), partial(stage_reports, "field", FIELD_LOAD)
+    )
+    loads = (prices, production, quotas, fields)
+    for load in loads:
+        load.target.publish(load.version)
+    return stack(load.balance for load in loads)
 
 
 def load_series_with_fallback(
@@ -132,10 +140,8 @@ def _prepare_series(responses: DataFrame, output: OutputFolder) -> DataFrame:
     return series
 
 
-def _prepare_reports(
-    files: DataFrame, feed: str, table: Table, screen: Callable[[DataFrame], DataFrame], output: OutputFolder
-) -> DataFrame:
-    screened = screen_files(files, feed, screen, output)
+def _prepare_reports(files: DataFrame, feed: str, load: LineLoad, output: OutputFolder) -> DataFrame:
+    screened, table = screen_files(files, feed, load.screen, output), load.table
     accepted = kept(screened).select(*FILE_RECORD, *[name for name in table.columns if name in screened.columns])
     save_screened(output, f"{feed}_records", screened, accepted, [*table.key, *FILE_RECORD])
     return accepted

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from barrelbook.functions.text import header_name
 from barrelbook.operators.cleaning import FIELD_CELLS, OPTIONAL_FIELD_CELLS, QUOTA_CELLS, SERIES_CELLS
 from barrelbook.operators.columns import with_column_once
+from barrelbook.operators.sizing import parsing_tasks
 
 # Cells that spreadsheets and data frames write for a missing value.
 MISSING_VALUE_CELLS = ("NA", "N/A", "n/a", "#N/A", "NULL", "null", "None", "NaN", "nan")
@@ -94,7 +95,8 @@ def read_records(files: DataFrame, template: Template) -> DataFrame:
     lines = F.posexplode_outer(F.regexp_extract_all("content", F.lit(_RECORD), 1)).alias("record_no", "line")
     records = laid_out.select(*carried, "width", "place", lines).where("record_no > 0")
     # The records of one very long file are dealt out before the costly work on their cells.
-    split = records.hint("rebalance").withColumn("cells", _split_cells(F.col("line")))
+    dealt_out = records.repartition(tasks) if (tasks := parsing_tasks(files)) else records.hint("rebalance")
+    split = dealt_out.withColumn("cells", _split_cells(F.col("line")))
     picked = split.selectExpr(
         *carried,
         "record_no",

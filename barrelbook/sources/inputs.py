@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from barrelbook.errors import InputError
-from barrelbook.operators.sizing import spread_for_parsing
+from barrelbook.operators.sizing import parsing_tasks
 from barrelbook.sources.catalog import (
     API_RESPONSES,
     NATIONAL_PRODUCTION,
@@ -54,8 +54,8 @@ class Tables:
         return read_table(self.spark, self.data_dir, PRODUCTION_BY_FIELD)
 
 
-def read_feed(spark: SparkSession, data_dir: str, feed: Dataset) -> DataFrame:
-    """A raw feed with the columns it really has, ready to be parsed.
+def read_feed(spark: SparkSession, data_dir: str, feed: Dataset, parts: int = 1) -> DataFrame:
+    """A raw feed with the columns it really has, ready to be parsed at once or in several ``parts``.
 
     It is the Parquet at ``<data_dir>/<name>.parquet``. Failing that, responses and report files are read from
     the folder ``<name>``, and lines from ``<name>.csv``.
@@ -63,7 +63,8 @@ def read_feed(spark: SparkSession, data_dir: str, feed: Dataset) -> DataFrame:
     folder = Folder(spark, str(data_dir))
     plain_name, scan_plain = _PLAIN_FILES.get(feed.name, (f"{feed.name}.csv", scan_csv_lines))
     if folder.has(f"{feed.name}.parquet"):
-        return spread_for_parsing(spark.read.parquet(folder.child(f"{feed.name}.parquet")))
+        scan = spark.read.parquet(folder.child(f"{feed.name}.parquet"))
+        return scan.repartition(tasks) if (tasks := parsing_tasks(scan, parts)) else scan
     if folder.has(plain_name):
         return materialize(scan_plain(spark, folder.child(plain_name)))
     raise InputError(f"{data_dir} has neither {feed.name}.parquet nor {plain_name}")

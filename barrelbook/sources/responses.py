@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from barrelbook.functions.numbers import to_number
 from barrelbook.functions.text import strip
 from barrelbook.operators.columns import with_column_once
+from barrelbook.operators.sizing import parsing_tasks
 from barrelbook.sources.catalog import PRICE_FEED, PRODUCTION_FEED
 
 FIRST_PERIOD = "2010-01"
@@ -91,6 +92,12 @@ def open_envelopes(responses: DataFrame) -> DataFrame:
     )
 
 
+def distinct_envelopes(responses: DataFrame) -> DataFrame:
+    """``open_envelopes`` of each response once."""
+    tasks = parsing_tasks(responses)
+    return open_envelopes(distinct_responses(responses.repartition(tasks, "response_id") if tasks else responses))
+
+
 def unusable(responses: DataFrame) -> DataFrame:
     """The responses that must be fetched again: each once, whole and with its ``status``."""
     return distinct_responses(open_envelopes(responses).where("status <> 'ok'").drop("frequency", "records"))

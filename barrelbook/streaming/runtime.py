@@ -88,7 +88,7 @@ def replay(
 def _divide(spark: SparkSession, data_dir: str, feed: Dataset, folder: Folder, deliveries: int) -> None:
     if folder.has(f"inbox/{feed.name}"):
         return
-    rows = read_feed(spark, data_dir, feed)
+    rows = read_feed(spark, data_dir, feed, deliveries)
     second = F.unix_seconds(F.col("received_at").cast("timestamp"))
     first, end = rows.select(F.min(second), F.max(second) + 1).first()
     delivery = F.coalesce(F.width_bucket(second, F.lit(first), F.lit(end), deliveries) - 1, F.lit(0))

@@ -9,7 +9,7 @@ from barrelbook.jobs import JOBS
 from barrelbook.operators.cleaning import kept
 from barrelbook.operators.constraints import loadable_field_lines
 from barrelbook.operators.keyed import attach
-from barrelbook.operators.sizing import spread_for_parsing
+from barrelbook.operators.sizing import parsing_tasks
 from tests.support import physical_plan, settings
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -71,10 +71,10 @@ def test_cleaning_needs_no_shuffle_and_parses_each_cell_once(spark, sample_dir):
     assert plan.count("MMM-yyyy") == 1 and plan.count("initcap") == 3
 
 
-@pytest.mark.parametrize(("rows", "is_spread"), [(100, False), (200_000, True), (10**10, False)])
-def test_only_an_input_of_few_full_splits_is_dealt_out(spark, rows, is_spread):
-    has_idle_cores = spark.sparkContext.defaultParallelism > 1
-    assert ("Exchange" in physical_plan(spread_for_parsing(spark.range(rows)))) == (is_spread and has_idle_cores)
+def test_only_an_input_of_few_full_splits_is_dealt_out(spark):
+    cores = spark.sparkContext.defaultParallelism
+    tiny, small, large = (parsing_tasks(spark.range(rows)) for rows in (100, 200_000, 10**10))
+    assert (tiny, small or 1, large) == (None, min(cores, 24), None)
 
 
 def test_joining_totals_back_splits_a_hot_key(spark):
