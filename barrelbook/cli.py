@@ -13,6 +13,23 @@ from barrelbook.errors import InputError
 from barrelbook.jobs import JOBS, Job
 from barrelbook.session import build_session
 
+_OPTION_HELP = {
+    "output_dir": "where to write; a new folder under spark.checkpoint.dir if not given",
+    "strict": "fail on input that would otherwise be quarantined as unusable or too large",
+    "loaded_at": "the load time, which new rows get as created_at",
+    "as_of": "the day that recent months are counted from",
+    "years": "the first and the last year to show",
+    "benchmark": "the price series to compare with",
+    "start": "the first month",
+    "facets": "the attributes that a record must have",
+    "days": "the days to look back to",
+    "max_edits": "the most edits that count as a typo",
+    "max_lag": "the longest lag to try, in months",
+    "lag": "the months by which price leads production",
+    "holdout_start": "the first month that the model doesn't learn from",
+    "groups": "the number of peer groups",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job, and show or save its result. Returns 1 if the job refuses its input."""
@@ -39,7 +56,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         about = inspect.getdoc(job)
-        _add_options(commands.add_parser(name, help=about.splitlines()[0], description=about), job)
+        summary = about.splitlines()[0].replace("%", "%%")
+        _add_options(commands.add_parser(name, help=summary, description=about), job)
     return parser
 
 
@@ -47,7 +65,8 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("data_dir", help="the folder with the input feeds and tables")
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         flag = "--" + parameter.name.replace("_", "-")
-        command.add_argument(flag, default=parameter.default, help="default: %(default)s", **_reader(parameter.default))
+        about = _OPTION_HELP[parameter.name] + (" (default: %(default)s)" if parameter.default else "")
+        command.add_argument(flag, default=parameter.default, help=about, **_reader(parameter.default))
     command.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
     command.add_argument("--show", metavar="ROWS", type=int, default=20, help="otherwise print this many rows")
 

@@ -1,7 +1,8 @@
 """Feeds that lie in folders as plain CSV and JSON files rather than as Parquet.
 
 Ids give the order of arrival, which decides between repeated reports. Files arrive in the order of their
-modification times and then their paths, and the lines of a file from top to bottom.
+modification times and then their paths, and the lines of a file from top to bottom. Spark doesn't see files of
+zero bytes.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ _NOT_CELLS = ("territory", "series_key", "feed", "arrival")
 
 def scan_report_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files at ``<folder>/<layer>/<feed>/<series_key>/*.csv``, whole, as the feed ``report_files``."""
-    return _whole_files(spark, f"{folder}/*/*/*/*.csv").selectExpr(
+    return _whole_files(spark, folder, "*.csv").selectExpr(
         "position AS file_id",
         "element_at(path_parts, -3) AS feed",
         "element_at(path_parts, -4) AS layer",
@@ -32,7 +33,7 @@ def scan_report_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_responses(spark: SparkSession, folder: str) -> DataFrame:
     """The bodies saved at ``<folder>/<endpoint>/<series_id>/*.json``, as the feed ``api_responses``."""
-    return _whole_files(spark, f"{folder}/*/*/*.json").selectExpr(
+    return _whole_files(spark, folder, "*.json").selectExpr(
         "position AS response_id",
         "element_at(path_parts, -3) AS endpoint",
         "element_at(path_parts, -2) AS series_id",
@@ -60,9 +61,9 @@ def scan_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.withColumns(typed).drop("arrival")
 
 
-def _whole_files(spark: SparkSession, pattern: str) -> DataFrame:
-    files = _in_arrival_order(_with_arrival(spark.read.text(pattern, wholetext=True)))
-    return files.selectExpr(
+def _whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    scan = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern)
+    return _in_arrival_order(_with_arrival(scan)).selectExpr(
         "*",
         "split(url_decode(replace(arrival.path, '+', '%2B')), '/') AS path_parts",
         "CAST(arrival.modified AS timestamp_ntz) AS received_at",

@@ -26,6 +26,14 @@ def test_parameters_become_typed_options(arguments, option, expected):
     assert getattr(build_parser().parse_args(arguments), option) == expected
 
 
+def test_there_is_help_for_the_program_and_every_job(capsys):
+    parser = build_parser()
+    for command in [[], *([name] for name in JOBS)]:
+        with pytest.raises(SystemExit, match="0"):
+            parser.parse_args([*command, "--help"])
+        assert capsys.readouterr().out.startswith(" ".join(["usage: barrelbook", *command]))
+
+
 def test_a_job_prints_or_saves_its_result(spark, tables, tmp_path, capsys):
     data_dir = tables(quota_lines=[quota_row("2023-01", "200", "150")])
     assert main(["quota_feed_summary", data_dir]) == 0
