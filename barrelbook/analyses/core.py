@@ -55,19 +55,17 @@ def compliance(quotas: DataFrame, production: DataFrame) -> DataFrame:
     independent = production.selectExpr(
         "territory", "production_month AS quota_month", "production_kbd AS eia_production_kbd"
     )
-    return against_quota(quotas.join(independent, ["territory", "quota_month"], "left"))
+    reported = quotas.select("territory", "quota_month", "quota_kbd", "actual_kbd")
+    return against_quota(reported.join(independent, ["territory", "quota_month"], "left"))
 
 
-def against_quota(matched: DataFrame) -> DataFrame:
-    """The columns of ``compliance``, from quota rows that already have their ``eia_production_kbd``."""
-    return matched.select(
-        "territory",
-        "quota_month",
-        "quota_kbd",
-        "actual_kbd",
-        "eia_production_kbd",
-        F.expr("CAST(actual_kbd - quota_kbd AS decimal(12,2)) AS vs_quota_kbd"),
-        percent_change(F.col("actual_kbd"), F.col("quota_kbd")).alias("compliance_pct"),
+def against_quota(quotas: DataFrame) -> DataFrame:
+    """Add how far output lay above the quota, as ``vs_quota_kbd`` and ``compliance_pct``."""
+    return quotas.withColumns(
+        {
+            "vs_quota_kbd": F.expr("CAST(actual_kbd - quota_kbd AS decimal(12,2))"),
+            "compliance_pct": percent_change(F.col("actual_kbd"), F.col("quota_kbd")),
+        }
     )
 
 

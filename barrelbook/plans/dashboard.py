@@ -91,7 +91,7 @@ def kpi_snapshot(
     return dashboard.headline_figures(
         stack(rows.select("territory") for rows in (tables.production, tables.quotas, tables.fields)),
         core.production_trend(tables.production, tables.prices, benchmark),
-        core.compliance(tables.quotas, tables.production),
+        core.against_quota(tables.quotas),
         core.monthly_shut_in(tables.fields),
         years,
     )

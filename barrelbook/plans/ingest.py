@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from barrelbook.analyses.feeds import period_ranges
 from barrelbook.concurrency import run_together
 from barrelbook.errors import UnusableDeliveryError
+from barrelbook.functions.numbers import to_number
 from barrelbook.functions.text import strip
 from barrelbook.operators.cleaning import kept, screen_field_lines, screen_quota_lines
+from barrelbook.operators.columns import with_column_once
 from barrelbook.plans.clean import CLEAN_FIELD_COLUMNS, CLEAN_QUOTA_COLUMNS, save_screened, settle
 from barrelbook.sources.catalog import (
     API_RESPONSES,
@@ -121,14 +123,10 @@ def extract_records(
 
 
 def raw_series(records: DataFrame, feed: SeriesFeed) -> DataFrame:
-    """One feed's records, with the series under its table's name for it and the value as a number."""
-    return records.where(F.col("feed") == feed.name).select(
-        "response_id",
-        "record_no",
-        F.col("series_key").alias(feed.table.series),
-        "period",
-        strip("value").cast("double").alias("value"),
-    )
+    """One feed's records whose value is a number, with the series under its table's name for it."""
+    stripped = records.where(F.col("feed") == feed.name).withColumn("value", strip("value"))
+    numeric = with_column_once(stripped, "value", to_number(F.col("value"))).where("value IS NOT NULL")
+    return numeric.selectExpr("response_id", "record_no", f"series_key AS {feed.table.series}", "period", "value")
 
 
 def save_raw_series(output: OutputFolder, records: DataFrame, feed: SeriesFeed) -> None:

@@ -8,8 +8,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barrelbook.functions.numbers import to_number
-from barrelbook.functions.text import strip
 from barrelbook.operators.columns import with_column_once
 from barrelbook.operators.sizing import parsing_tasks
 from barrelbook.sources.catalog import PRICE_FEED, PRODUCTION_FEED
@@ -113,7 +111,7 @@ def series_records(
     selections: Sequence[SeriesSelection] = (PRICE_SERIES, PRODUCTION_SERIES),
     further: Sequence[str] = (),
 ) -> DataFrame:
-    """The selected records that have a numeric value, as raw series lines.
+    """The selected records, as raw series lines.
 
     Returns ``response_id``, ``record_no``, ``feed``, ``series_key``, and ``period``, ``value`` and any
     ``further`` attributes as written. ``record_no`` is the position in the response's array, from 1.
@@ -126,9 +124,8 @@ def series_records(
     record = F.col("record")
     series = F.coalesce(*[selection.series_of(record) for selection in selections])
     written = [f"record.`{name}`" for name in ("period", "value", *further)]
-    numeric = parsed.withColumn("stripped", strip("record.value"))
     return (
-        with_column_once(numeric, "series", F.when(to_number(F.col("stripped")).isNotNull(), series))
+        with_column_once(parsed, "series", series)
         .where("series IS NOT NULL")
         .selectExpr("response_id", "index + 1 AS record_no", "series.*", *written)
     )
