@@ -21,11 +21,12 @@ def nearest_names(unknown: DataFrame, known: DataFrame, group: str, name: str, m
     Known names that leave the same remainder after deletions at the same places are equally far from whatever
     meets them there, so only the least of them is compared. That keeps even a dense family of names linear.
     """
-    known, unknown = _dealt_out(known.select(group, name)), _dealt_out(unknown.select(group, name))
+    within_reach = unknown.where(F.length(name) - max_edits <= known.select(F.max(F.length(name))).scalar())
+    known, unknown = _dealt_out(known.select(group, name)), _dealt_out(within_reach.select(group, name))
     least_known = (
         _deletions(known, name, max_edits)
-        .repartition(group, "signature")
-        .groupBy(group, "signature", "places")
+        .repartition("signature", group)
+        .groupBy("signature", group, "places")
         .agg(F.min(name).alias(name))
     )
     on_remainders = _candidates(_deletions(unknown, name, max_edits, once_per_run=True), least_known, group, name)
@@ -55,7 +56,8 @@ def one_edit_links(names: DataFrame, group: str, name: str, node: str) -> DataFr
 
 def _candidates(unknown: DataFrame, known: DataFrame, group: str, name: str) -> DataFrame:
     suggestions = known.selectExpr(group, "signature", f"{name} AS suggested_name")
-    return unknown.join(suggestions, [group, "signature"]).select(group, name, "suggested_name")
+    # Spark's size estimates don't grow with an explode, so unprompted it would broadcast one side.
+    return unknown.join(suggestions.hint("merge"), ["signature", group]).select(group, name, "suggested_name")
 
 
 def _deletions(names: DataFrame, name: str, edits: int, once_per_run: bool = False) -> DataFrame:

@@ -9,8 +9,9 @@ from barrelbook.jobs import JOBS
 from barrelbook.operators.cleaning import kept
 from barrelbook.operators.constraints import loadable_field_lines
 from barrelbook.operators.keyed import attach
+from barrelbook.operators.similarity import nearest_names
 from barrelbook.operators.sizing import parsing_tasks
-from tests.support import physical_plan, settings
+from tests.support import frame, physical_plan, settings
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -65,6 +66,11 @@ def test_winners_are_narrowed_down_before_the_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(name))
 
 
+def test_expanded_names_are_never_broadcast(spark):
+    names = frame(spark, [("T", "Alder")], territory="string", name="string")
+    assert "Broadcast" not in physical_plan(nearest_names(names, names, "territory", "name", 2))
+
+
 def test_cleaning_needs_no_shuffle_and_parses_each_cell_once(spark, sample_dir):
     plan = physical_plan(kept(loadable_field_lines(spark.read.parquet(f"{sample_dir}/field_lines.parquet"))))
     assert "Exchange" not in plan
