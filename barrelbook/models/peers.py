@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -45,7 +47,7 @@ def peer_groups(profiles: DataFrame, groups: int = PEER_GROUPS) -> DataFrame:
     return assigned.withColumn("cluster", (F.array_position(F.lit(order), F.col("cluster")) - 1).cast("int"))
 
 
-def _nearest(centres: list) -> Column:
+def _nearest(centres: Sequence[Sequence[float]]) -> Column:
     distances = [
         F.expr(" + ".join(f"pow({name} - {float(value)!r}D, 2)" for name, value in zip(_FIGURES, centre)))
         for centre in centres

@@ -62,8 +62,13 @@ class LineLoad:
 
     @classmethod
     def of_series(cls, feed: SeriesFeed) -> LineLoad:
-        screen = partial(loadable_series_lines, feeds=[feed])
-        return cls(SERIES_LINES, feed.table, screen, lambda lines: as_table_rows(kept(lines), feed), True)
+        return cls(
+            SERIES_LINES,
+            feed.table,
+            screen=partial(loadable_series_lines, feeds=[feed]),
+            accepted=lambda screened: as_table_rows(kept(screened), feed),
+            first_line_wins=True,
+        )
 
     def screened(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The input folder's lines, screened once."""

@@ -20,7 +20,7 @@ from barrelbook.sources.catalog import FIELD_LINES, PRODUCTION_BY_FIELD, SHUT_IN
 from barrelbook.sources.outputs import OutputFolder
 from barrelbook.sources.store import StoredTable, years_of
 from barrelbook.sources.workspace import cached
-from barrelbook.streaming.runtime import keep_table_current, replay, start_query
+from barrelbook.streaming.runtime import Trigger, keep_table_current, replay, start_query
 
 _FIELD_MONTH = {"territory": "string", "production_month": "date", "field_name": "string"}
 
@@ -87,28 +87,33 @@ def stream_feed_health(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def follow_field_load(
-    lines: DataFrame, output: OutputFolder, history_dir: str | None = None, loaded_at: datetime = LOAD_TIME
+    lines: DataFrame,
+    output: OutputFolder,
+    trigger: Trigger = None,
+    *,
+    history_dir: str | None = None,
+    loaded_at: datetime = LOAD_TIME,
 ) -> StreamingQuery:
     """Keep the field table current, starting from the one in ``history_dir``, and quarantine rejected lines."""
     apply_batch = partial(load_field_batch, output, output.table(LIVE_FIELDS, history_dir), loaded_at)
-    return start_query(forget_kept_text(loadable_field_lines(lines)), output, LIVE_FIELDS.name, apply_batch)
+    return start_query(forget_kept_text(loadable_field_lines(lines)), output, LIVE_FIELDS.name, apply_batch, trigger)
 
 
-def follow_shut_in_totals(lines: DataFrame, output: OutputFolder) -> StreamingQuery:
+def follow_shut_in_totals(lines: DataFrame, output: OutputFolder, trigger: Trigger = None) -> StreamingQuery:
     """Keep each field's current report for every month, and the monthly totals of those."""
     reports = CURRENT_REPORTS.conform(kept(loadable_field_lines(lines)))
-    return start_query(reports, output, SHUT_IN_TOTALS.name, partial(update_totals, output))
+    return start_query(reports, output, SHUT_IN_TOTALS.name, partial(update_totals, output), trigger)
 
 
-def follow_severity_alerts(lines: DataFrame, output: OutputFolder) -> StreamingQuery:
+def follow_severity_alerts(lines: DataFrame, output: OutputFolder, trigger: Trigger = None) -> StreamingQuery:
     """Keep each field's two newest months, and write the alerts that each batch raises or withdraws."""
     reports = LATEST_REPORTS.conform(with_shut_in_pct(kept(loadable_field_lines(lines))))
-    return start_query(reports, output, LATEST_REPORTS.name, partial(update_alerts, output))
+    return start_query(reports, output, LATEST_REPORTS.name, partial(update_alerts, output), trigger)
 
 
-def follow_feed_health(lines: DataFrame, output: OutputFolder) -> StreamingQuery:
+def follow_feed_health(lines: DataFrame, output: OutputFolder, trigger: Trigger = None) -> StreamingQuery:
     """Keep the weekly counts of each sender. A line counts in the week it was received, however late it is read."""
-    return keep_table_current(weekly_health(screen_field_lines(lines)), output, output.table(FEED_HEALTH))
+    return keep_table_current(weekly_health(screen_field_lines(lines)), output, FEED_HEALTH, trigger)
 
 
 def load_field_batch(

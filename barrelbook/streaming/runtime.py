@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barrelbook.concurrency import run_together
-from barrelbook.sources.catalog import Dataset
+from barrelbook.sources.catalog import Dataset, Table
 from barrelbook.sources.filesystem import Folder
 from barrelbook.sources.inputs import read_feed
 from barrelbook.sources.outputs import OutputFolder
-from barrelbook.sources.store import StoredTable
+
+# The arguments of Spark's ``trigger``, like ``{"processingTime": "1 minute"}`` or ``{"availableNow": True}``.
+# With none, each batch starts as soon as there is input.
+Trigger = Mapping[str, str | bool] | None
 
 # A replay lands this many deliveries in each run of the query, and restarts it between the runs.
 DELIVERIES_PER_RUN = (2, 1)
@@ -42,17 +45,21 @@ def start_query(
     output: OutputFolder,
     name: str,
     apply_batch: Callable[[DataFrame, int], None],
+    trigger: Trigger = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a query, going on from the progress saved in the output folder. A batch may be applied twice."""
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_batch)
+    if trigger:
+        writer = writer.trigger(**trigger)
     with _defaults(output.spark, _STATE_DEFAULTS):
         return writer.option("checkpointLocation", f"{output.path}/progress/{name}").start()
 
 
-def keep_table_current(aggregate: DataFrame, output: OutputFolder, target: StoredTable) -> StreamingQuery:
+def keep_table_current(aggregate: DataFrame, output: OutputFolder, table: Table, trigger: Trigger) -> StreamingQuery:
     """Upsert the rows of a streaming aggregate into a table whenever they change."""
-    return start_query(aggregate, output, target.table.name, lambda changed, _: target.upsert_small(changed), "update")
+    target = output.table(table)
+    return start_query(aggregate, output, table.name, lambda rows, _: target.upsert_small(rows), trigger, "update")
 
 
 def replay(

@@ -18,7 +18,7 @@ from barrelbook.sources.outputs import OutputFolder
 from barrelbook.sources.responses import distinct_responses, open_envelopes, series_records, unusable
 from barrelbook.sources.store import years_of
 from barrelbook.sources.workspace import cached
-from barrelbook.streaming.runtime import keep_table_current, replay, start_query
+from barrelbook.streaming.runtime import Trigger, keep_table_current, replay, start_query
 
 _SERIES_MONTH = {"feed": "string", "series_key": "string", "period": "date"}
 
@@ -80,12 +80,13 @@ def stream_quota_compliance(spark: SparkSession, data_dir: str, output_dir: str
     return output.table(LIVE_COMPLIANCE).read()
 
 
-def follow_responses(responses: DataFrame, output: OutputFolder) -> StreamingQuery:
+def follow_responses(responses: DataFrame, output: OutputFolder, trigger: Trigger = None) -> StreamingQuery:
     """Keep each month's value from its newest response, and quarantine unusable responses. State is their ids."""
-    return start_query(distinct_responses(responses), output, FETCHED_SERIES.name, partial(apply_responses, output))
+    unseen = distinct_responses(responses)
+    return start_query(unseen, output, FETCHED_SERIES.name, partial(apply_responses, output), trigger)
 
 
-def follow_series_lines(lines: DataFrame, output: OutputFolder) -> StreamingQuery:
+def follow_series_lines(lines: DataFrame, output: OutputFolder, trigger: Trigger = None) -> StreamingQuery:
     """Keep each month's first valid line, with the number and the range of all its distinct valid lines."""
     valid = kept(screen_series_lines(lines)).select(*SERIES_KEY, "line_id", "value").dropDuplicates(["line_id"])
     months = valid.groupBy(*SERIES_KEY).agg(
@@ -95,10 +96,12 @@ def follow_series_lines(lines: DataFrame, output: OutputFolder) -> StreamingQuer
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
     )
-    return keep_table_current(months, output, output.table(CLEANED_SERIES))
+    return keep_table_current(months, output, CLEANED_SERIES, trigger)
 
 
-def follow_quota_compliance(quota_lines: DataFrame, series_lines: DataFrame, output: OutputFolder) -> StreamingQuery:
+def follow_quota_compliance(
+    quota_lines: DataFrame, series_lines: DataFrame, output: OutputFolder, trigger: Trigger = None
+) -> StreamingQuery:
     """Keep each month's last quota report beside its first valid production figure.
 
     A join of the streams would hold on to every line and emit every pair. Aggregating their union holds one
@@ -118,7 +121,7 @@ def follow_quota_compliance(quota_lines: DataFrame, series_lines: DataFrame, out
             F.min_by("value", "production_line").alias("eia_production_kbd"),
         )
     )
-    return keep_table_current(against_quota(matched.where("quota_reports > 0")), output, output.table(LIVE_COMPLIANCE))
+    return keep_table_current(against_quota(matched.where("quota_reports > 0")), output, LIVE_COMPLIANCE, trigger)
 
 
 def apply_responses(output: OutputFolder, responses: DataFrame, batch_id: int) -> None:

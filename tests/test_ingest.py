@@ -4,18 +4,21 @@ import csv
 import io
 import json
 import os
+import shutil
 from pathlib import Path
 from random import Random
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from barrelbook.errors import InputError, UnusableDeliveryError
-from barrelbook.plans import ingest, load, quality, refresh
+from barrelbook.plans import clean, ingest, load, quality, refresh
 from barrelbook.sources.catalog import PRODUCTION_BY_FIELD, SPOT_PRICES
 from barrelbook.sources.csv_files import Template, read_records
-from tests.support import frame, month, response, rows_of
+from tests.support import assert_matches_statement, frame, month, response, rows_of
 
 FIELD_HEADER = "production_month,field_name,operator,crude_grade,production_kbd,nameplate_kbd"
+QUOTA_HEADER = "territory,quota_month,quota_kbd,actual_kbd"
 
 
 def saved_lines(output, name: str) -> list[list[str]]:
@@ -219,6 +222,23 @@ def test_csv_lines_are_numbered_in_order_of_arrival(spark, tmp_path):
     assert rows_of(loaded, "territory", "quota_month", "quota_kbd", "actual_kbd") == expected
 
 
+@pytest.mark.parametrize(
+    "second_file",
+    ["territory,quota_month,actual_kbd,quota_kbd\nT,2023-02,1,2\n", f"{QUOTA_HEADER}\nT,2023-02,1,234,2\n"],
+)
+def test_csv_lines_that_would_be_misread_fail_the_scan(spark, tmp_path, second_file):
+    files = {"quota_lines.csv/a.csv": f"{QUOTA_HEADER}\nT,2023-01,1,2\n", "quota_lines.csv/b.csv": second_file}
+    with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
+        quality.quota_feed_summary(spark, land(tmp_path, files))
+
+
+def test_processed_lines_can_be_loaded_as_a_feed(spark, sample_dir, tmp_path, output):
+    clean.clean_quota_reports(spark, sample_dir, output.path)
+    shutil.copytree(f"{output.path}/processed/quota_lines", tmp_path / "landing" / "quota_lines.csv")
+    shutil.copy(f"{sample_dir}/production_quotas.parquet", tmp_path / "landing")
+    assert_matches_statement(load.load_quotas(spark, str(tmp_path / "landing")), "load_quotas", sample_dir)
+
+
 def test_an_absent_feed_is_named(spark, tmp_path):
     with pytest.raises(InputError, match="quota_lines"):
         load.load_quotas(spark, str(tmp_path))

@@ -32,11 +32,7 @@ def deliver(output, feed, rows) -> None:
 
 def catch_up(output, follow, feeds) -> None:
     streams = [runtime.read_inbox(output.spark, f"{output.path}/inbox/{feed.name}", feed) for feed in feeds]
-    query = follow(*streams, output)
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
+    follow(*streams, output, {"availableNow": True}).awaitTermination()
 
 
 def crash_after_each_batch(patch) -> None:
@@ -106,6 +102,15 @@ def test_analyses_of_a_live_table_see_the_highest_line(spark, output):
     assert rows_of(national_shut_in_monthly(spark, output.path), "total_shutin_kbd") == [(30,)]
 
 
+def test_a_backlog_can_be_taken_in_batches_of_limited_size(spark, output):
+    for line_id in range(3):
+        deliver(output, FIELD_LINES, arrow_table(FIELD_LINES, [field_row("2023-03", "Alder", "1", line_id=line_id)]))
+    lines = runtime.read_inbox(spark, f"{output.path}/inbox", FIELD_LINES, max_bytes_per_batch=1)
+    field_reports.follow_feed_health(lines, output, {"availableNow": True}).awaitTermination()
+    health = output.table(field_reports.FEED_HEALTH)
+    assert (health.version().number, rows_of(health.read(), "line_count")) == (3, [(3,)])
+
+
 def test_a_replay_takes_several_batches_and_is_not_repeated(spark, awkward_dir, output):
     once = rows_of(field_reports.stream_feed_health(spark, awkward_dir, output.path))
     assert output.table(field_reports.FEED_HEALTH).version().number == sum(runtime.DELIVERIES_PER_RUN)
