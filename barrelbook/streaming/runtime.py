@@ -15,6 +15,7 @@ from barrelbook.sources.catalog import Dataset, Table
 from barrelbook.sources.filesystem import Folder
 from barrelbook.sources.inputs import read_feed
 from barrelbook.sources.outputs import OutputFolder
+from barrelbook.sources.workspace import is_local
 
 # The arguments of Spark's ``trigger``, like ``{"processingTime": "1 minute"}`` or ``{"availableNow": True}``.
 # With none, each batch starts as soon as there is input.
@@ -52,7 +53,11 @@ def start_query(
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_batch)
     if trigger:
         writer = writer.trigger(**trigger)
-    with _defaults(output.spark, _STATE_DEFAULTS):
+    defaults = dict(_STATE_DEFAULTS)
+    if is_local(output.spark):
+        # Every state partition commits in every batch, and Spark's default of 200 is meant for a cluster.
+        defaults["spark.sql.shuffle.partitions"] = str(output.spark.sparkContext.defaultParallelism)
+    with _defaults(output.spark, defaults):
         return writer.option("checkpointLocation", f"{output.path}/progress/{name}").start()
 
 
