@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,10 +14,15 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._jvm = spark.sparkContext._jvm
-        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
+        self._spark = spark
+        self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, which means the same on every machine."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def child(self, name: str) -> str:
         """The full path of an entry."""
         return f"{self.path}/{name}"
@@ -39,6 +46,15 @@ class Folder:
         self._fs.deleteOnExit(self._entry(name))
         return self.child(name)
 
+    @contextmanager
+    def temporary_folder(self) -> Iterator[Folder]:
+        """A new folder inside this one, which is removed when the block is left."""
+        folder = Folder(self._spark, self.make_scratch_folder())
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._hadoop_path(folder.path), True)
+
     def rename(self, name: str, new_name: str) -> None:
         """Rename an entry; never replaces another."""
         if self.has(new_name):

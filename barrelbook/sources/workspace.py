@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +16,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -36,14 +36,25 @@ def unused_path(spark: SparkSession, prefix: str) -> str:
     return shared_folder(spark).child(f"{prefix}-{uuid.uuid4().hex}")
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def scratch_space(spark: SparkSession) -> AbstractContextManager[Folder]:
+    """A new folder for intermediate results that nothing reads once the block is left."""
+    return shared_folder(spark).temporary_folder()
+
+
+def materialize(frame: DataFrame, space: Folder | None = None, compression: str | None = None) -> DataFrame:
     """Compute the frame once into scratch Parquet and read it back.
 
     This cuts the lineage, lets several outputs share expensive work, and survives the loss of executors.
+    The files last as long as the given ``scratch_space``, or else as long as the application.
     """
     spark = frame.sparkSession
-    path = shared_folder(spark).make_scratch_folder()
-    frame.write.mode("append").parquet(path)
+    path = (space or shared_folder(spark)).make_scratch_folder()
+    frame.write.mode("append").parquet(path, compression=compression)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -15,6 +15,7 @@ from barrelbook.sources import store
 from barrelbook.sources.catalog import Table
 from barrelbook.sources.store import StoredTable
 from barrelbook.sources.workspace import CHECKPOINT_SETTING, materialize, shared_folder
+from barrelbook.sources.workspace import materialize, scratch_space
 from tests.support import frame, month, rows_of
 
 READINGS = Table("readings", {"meter": "string", "month": "date", "figure": "int"}, ("meter", "month"), "month")
@@ -119,3 +120,11 @@ def test_actions_run_together_all_end_before_an_error_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: ended.append(spark.range(5).count()))
     assert ended == [5]
+
+
+def test_scratch_space_is_released_even_after_an_error(spark):
+    with pytest.raises(ZeroDivisionError), scratch_space(spark) as space:
+        assert materialize(spark.range(3), space).count() == 3
+        assert len(space.names()) == 1
+        raise ZeroDivisionError
+    assert not space.has("")
