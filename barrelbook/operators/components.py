@@ -55,10 +55,10 @@ def _collapse(batches: Iterator[pd.DataFrame], salt: int, batches_at_once: int)
         codes, nodes = pd.factorize(np.concatenate([edges["a"], edges["b"]]))
         draw = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(salt)))
         a, b = np.split(np.argsort(draw)[codes], 2)
-        yield pd.DataFrame({"node": nodes[draw], "hub": nodes[draw][_lowest_connected(a, b, len(nodes))]})
+        yield pd.DataFrame({"node": nodes[draw], "hub": nodes[draw][lowest_connected(a, b, len(nodes))]})
 
 
-def _lowest_connected(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarray:
+def lowest_connected(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarray:
     """For nodes numbered from 0, the lowest number that each can reach."""
     lowest = np.arange(node_count)
     while (lowest[a] != lowest[b]).any():

@@ -5,40 +5,38 @@ the fields of a territory or the repeats of a report. Here a large group is cut
 order. Each slice gets a window of its own, and one summary row per slice carries the result across the cuts.
 Where the cuts fall affects only the size of tasks: every row is kept and every result is exact.
 
+The plan is the same at every size. The frame is computed once, into scratch space, and shuffled once. Groups get
+cuts in proportion to their counted rows, so that a slice is a fraction of what one shuffle task has to take anyway.
+
 ``order`` is always ascending with nulls first, so negate a figure to put the largest first. It must tell the
-rows of a group apart, and the group columns must not be null. ``slice_rows`` follows from the size of the input
-unless it is given, and an input that would fit a single task anyway is not sliced. Otherwise the frame is read
-twice, and a third time if some group is large enough to be cut.
+rows of a group apart, and the group columns must not be null. Without group columns, all rows are one group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barrelbook.operators.columns import with_column_once
-from barrelbook.operators.sizing import input_bytes
-
-# Bounds what is broadcast. Beyond this many, slices grow instead.
-MAX_CUTS = 2**14 - 1
+from barrelbook.sources.filesystem import Folder
+from barrelbook.sources.workspace import materialize, shuffle_partitions
 
-# Cuts are every few of a group's sorted candidates, which evens out the slices and leaves small groups whole.
-_CANDIDATES_PER_CUT = 8
+# Slices are hashed to tasks, so each task needs several for their sizes to even out.
+SLICES_PER_TASK = 4
 
-_SMALL_INPUT_BYTES = 8 * 2**20
-_PARQUET_BYTES_PER_ROW = 8
-_MIN_SLICE_ROWS, _MAX_SLICE_ROWS = 50_000, 2_000_000
+# A cut is picked from this many sampled rows, which keeps slices within about a quarter of their intended size.
+_CANDIDATES_PER_SLICE = 16
 
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
 
 def with_position(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], slice_rows: int | None = None
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], space: Folder | None = None
 ) -> DataFrame:
     """Add ``position``, which numbers each group's rows from 1."""
-    return with_running_totals(rows, group, order, (), slice_rows)
+    return with_running_totals(rows, group, order, (), space)
 
 
 def with_running_totals(
@@ -46,47 +44,32 @@ def with_running_totals(
     group: Sequence[str],
     order: Sequence[Column | str],
     amounts: Sequence[str],
-    slice_rows: int | None = None,
+    space: Folder | None = None,
 ) -> DataFrame:
     """Add ``position`` and two sums of each non-null amount column.
 
     ``running_<amount>`` covers the group's rows up to and including this one, ``total_<amount>`` all of them.
     """
-
-    def totals_over(window: WindowSpec) -> dict[str, Column]:
-        totals = {"position": F.row_number().over(window).cast("bigint")}
-        for name in amounts:
-            totals[f"running_{name}"] = F.sum(name).over(window.rowsBetween(_FIRST, Window.currentRow))
-            totals[f"total_{name}"] = F.sum(name).over(window.rowsBetween(_FIRST, _LAST))
-        return totals
-
-    slice_rows = slice_rows or _slice_size(rows)
-    if not slice_rows:
-        return rows.withColumns(totals_over(Window.partitionBy(*group).orderBy(*order)))
-
-    slices = _Slices(rows, group, order, slice_rows)
+    slices = Slices(rows, group, order, space)
     earlier_slices, all_slices = slices.across.rowsBetween(_FIRST, -1), slices.across.rowsBetween(_FIRST, _LAST)
+    local = {"position": F.row_number().over(slices.within).cast("bigint")}
     carried = {"_before": F.sum("_rows").over(earlier_slices)}
     stitched = {"position": "position + coalesce(_before, 0)"}
     for name in amounts:
+        local[f"running_{name}"] = F.sum(name).over(slices.within.rowsBetween(_FIRST, Window.currentRow))
+        local[f"total_{name}"] = F.sum(name).over(slices.within.rowsBetween(_FIRST, _LAST))
         carried[f"_before_{name}"] = F.sum(name).over(earlier_slices)
         carried[f"_all_{name}"] = F.sum(name).over(all_slices)
         stitched[f"running_{name}"] = f"running_{name} + coalesce(_before_{name}, 0)"
         stitched[f"total_{name}"] = f"coalesce(_all_{name}, total_{name})"
     summary = [F.count("*").alias("_rows"), *[F.sum(name).alias(name) for name in amounts]]
-    return slices.evaluate(totals_over(slices.within), summary, carried, stitched)
+    return slices.evaluate(local, summary, carried, stitched)
 
 
-def with_previous(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], column: str, slice_rows: int | None = None
-) -> DataFrame:
+def with_previous(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], column: str) -> DataFrame:
     """Add ``previous_<column>``, its value in the row before; null in a group's first row."""
     name = f"previous_{column}"
-    slice_rows = slice_rows or _slice_size(rows)
-    if not slice_rows:
-        return rows.withColumn(name, F.lag(column).over(Window.partitionBy(*group).orderBy(*order)))
-
-    slices = _Slices(rows, group, order, slice_rows)
+    slices = Slices(rows, group, order)
     return slices.evaluate(
         local={"_row": F.row_number().over(slices.within), name: F.lag(column).over(slices.within)},
         summary=[F.max_by(column, "_order").alias("_last")],
@@ -95,13 +78,18 @@ def with_previous(
     )
 
 
-class _Slices:
-    """A frame's rows, each with its sort key in ``_order`` and the number of its slice in ``_slice``."""
+class Slices:
+    """A frame's ``rows``, each with its sort key in ``_order`` and the number of its slice in ``_slice``."""
 
-    def __init__(self, rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], slice_rows: int) -> None:
-        keyed = rows.withColumn("_order", F.struct(*order))
-        cuts = _choose_cuts(keyed.select(*group, "_order"), group, slice_rows)
-        self._rows = _locate(keyed.join(F.broadcast(cuts), list(group), "left"))
+    def __init__(
+        self, rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], space: Folder | None = None
+    ) -> None:
+        stored = materialize(rows if group else rows.withColumn("_whole", F.lit(0)), space)
+        group = list(group) or ["_whole"]
+        keyed = stored.withColumn("_order", F.struct(*order))
+        most_cuts = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+        cuts = materialize(_choose_cuts(keyed.select(*group, "_order"), group, stored.count() // most_cuts + 1), space)
+        self.rows = with_slice_number(keyed.join(F.broadcast(cuts), group, "left"), most_cuts)
         self._key = [*group, "_slice"]
         self.within = Window.partitionBy(*self._key).orderBy(*order)
         self.across = Window.partitionBy(*group).orderBy("_slice")
@@ -116,49 +104,37 @@ class _Slices:
         """Add the ``stitched`` SQL expressions, which combine two kinds of column.
 
         ``local`` ones are windows ``within`` a slice. ``carried`` ones are windows ``across`` the ``summary``
-        aggregates of a group's slices, and null for a group without cuts. So at most twice ``MAX_CUTS`` are broadcast.
+        aggregates of a group's slices, and null for a group without cuts. So at most two rows a cut are broadcast.
         """
-        summaries = self._rows.where("_cuts IS NOT NULL").groupBy(*self._key).agg(*summary)
+        summaries = self.rows.where("_cuts IS NOT NULL").groupBy(*self._key).agg(*summary)
         per_slice = summaries.withColumns(dict(carried)).select(*self._key, *carried)
-        # Asked for outright, because the window would settle for an earlier shuffle on the group alone.
-        spread = self._rows.drop("_cuts", "_order").repartition(*self._key)
         return (
-            spread.withColumns(dict(local))
+            self.rows.drop("_cuts", "_order")
+            .withColumns(dict(local))
             .join(F.broadcast(per_slice), self._key, "left")
             .withColumns({name: F.expr(expression) for name, expression in stitched.items()})
-            .drop("_slice", *carried, *(local.keys() - stitched.keys()))
+            .drop("_whole", "_slice", *carried, *(local.keys() - stitched.keys()))
         )
 
 
-def _slice_size(rows: DataFrame) -> int | None:
-    """The rows to aim for in a slice, from the size of the files that the frame reads; none if those are small."""
-    size = input_bytes(rows)
-    if size <= _SMALL_INPUT_BYTES:
-        return None
-    return min(max(size // _PARQUET_BYTES_PER_ROW // MAX_CUTS, _MIN_SLICE_ROWS), _MAX_SLICE_ROWS)
+def with_slice_number(rows: DataFrame, most_cuts: int) -> DataFrame:
+    """Add ``_slice``, the number of the sorted ``_cuts`` at or before ``_order``, by a binary search."""
+    rows = rows.withColumn("_slice", F.lit(0))
+    for bit in reversed(range(most_cuts.bit_length())):
+        ahead = f"_slice + {2**bit}"
+        rows = rows.withColumn("_slice", F.expr(f"IF(get(_cuts, {ahead} - 1) <= _order, {ahead}, _slice)"))
+    # The optimizer would trace this join key back through the steps, tripling the expression at each.
+    return with_column_once(rows, "_slice", F.col("_slice"))
 
 
 def _choose_cuts(keys: DataFrame, group: Sequence[str], slice_rows: int) -> DataFrame:
-    """For each large group, the sorted keys at which a new slice starts; at most ``MAX_CUTS`` in all.
+    """For each large group, the sorted keys at which a new slice starts: one for every ``slice_rows`` of its rows.
 
-    Candidates are drawn by hash rather than at random, so that every use and every retry finds the same cuts.
+    Candidates are drawn by hash rather than at random, so that a retry finds the same cuts.
     """
-    candidates = (
-        keys.selectExpr("*", "abs(xxhash64(*) / pow(2, 63)) AS _draw")
-        .where(f"_draw < {_CANDIDATES_PER_CUT} / {slice_rows:d}")
-        .orderBy("_draw", *keys.columns)
-        .limit(MAX_CUTS * _CANDIDATES_PER_CUT)
+    large = keys.groupBy(*group).agg(F.expr(f"(count(*) - 1) div {slice_rows:d} AS _wanted")).where("_wanted > 0")
+    drawn = keys.where(f"pmod(xxhash64({', '.join(keys.columns)}), {slice_rows:d}) < {_CANDIDATES_PER_SLICE}")
+    candidates = drawn.join(F.broadcast(large), list(group)).groupBy(*group, "_wanted")
+    return candidates.agg(F.expr("sort_array(collect_list(_order)) AS _drawn")).selectExpr(
+        *group, "transform(sequence(1L, _wanted), cut -> _drawn[int(cut * size(_drawn) div (_wanted + 1))]) AS _cuts"
     )
-    numbered = candidates.withColumn("_row", F.row_number().over(Window.partitionBy(*group).orderBy("_order")))
-    cuts = numbered.where(f"_row % {_CANDIDATES_PER_CUT} = 0")
-    return cuts.groupBy(*group).agg(F.expr("sort_array(collect_list(_order)) AS _cuts"))
-
-
-def _locate(rows: DataFrame) -> DataFrame:
-    """Add ``_slice``, the number of cuts at or before the row, by a binary search with one projection a step."""
-    rows = rows.withColumn("_slice", F.lit(0))
-    for bit in reversed(range(MAX_CUTS.bit_length())):
-        ahead = f"_slice + {2**bit}"
-        rows = rows.withColumn("_slice", F.expr(f"IF(get(_cuts, {ahead} - 1) <= _order, {ahead}, _slice)"))
-    # The optimizer would trace this join key back through the steps, tripling the expression at each.
-    return with_column_once(rows, "_slice", F.col("_slice"))

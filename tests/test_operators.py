@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from barrelbook.operators.components import connected_components
 from barrelbook.operators.keyed import first_per_key, merge, side_by_side
-from barrelbook.operators.ordered import with_position, with_previous, with_running_totals
+from barrelbook.operators.ordered import Slices, with_position, with_previous, with_running_totals
 from barrelbook.operators.series import with_rolling_correlation
 from barrelbook.operators.similarity import nearest_names, one_edit_links
-from tests.support import frame, months, physical_plan, rows_of, settings
+from tests.support import frame, months, rows_of, settings
 
 
 def test_first_per_key_ignores_partitioning(spark):
@@ -84,43 +84,52 @@ def lopsided_frame(spark, rows: list[tuple]):
     return frame(spark, rows, team="string", score="int", name="string", amount="int").repartition(5)
 
 
-@pytest.mark.parametrize("slice_rows", [None, 1, 100, 10**9])
-def test_running_totals_do_not_depend_on_the_slices(spark, lopsided, slice_rows):
+@pytest.fixture(params=[1, 8, 100])
+def any_number_of_tasks(spark, request):
+    with settings(spark, {"spark.sql.shuffle.partitions": str(request.param)}):
+        yield
+
+
+def test_running_totals_do_not_depend_on_the_slices(spark, lopsided, any_number_of_tasks):
     expected = [
         (row[2], position, running, sum(member[3] for member in members))
         for members in in_order(lopsided)
         for position, (row, running) in enumerate(zip(members, itertools.accumulate(m[3] for m in members)), 1)
     ]
     order = [F.negative("score"), "name"]
-    totals = with_running_totals(lopsided_frame(spark, lopsided), ["team"], order, ["amount"], slice_rows)
+    totals = with_running_totals(lopsided_frame(spark, lopsided), ["team"], order, ["amount"])
     assert rows_of(totals, "name", "position", "running_amount", "total_amount") == sorted(expected)
 
 
-@pytest.mark.parametrize("slice_rows", [None, 1, 100, 10**9])
-def test_previous_values_cross_the_cuts(spark, lopsided, slice_rows):
+def test_previous_values_cross_the_cuts(spark, lopsided, any_number_of_tasks):
     rows = [(*row[:3], row[3] if row[3] % 3 else None) for row in lopsided]
     expected = {
         row[2]: before[3] if before else None
         for members in in_order(rows)
         for before, row in zip([None, *members], members)
     }
-    lagged = with_previous(lopsided_frame(spark, rows), ["team"], [F.negative("score"), "name"], "amount", slice_rows)
+    lagged = with_previous(lopsided_frame(spark, rows), ["team"], [F.negative("score"), "name"], "amount")
     assert dict(rows_of(lagged, "name", "previous_amount")) == expected
 
 
 def test_a_hot_group_is_spread_over_tasks_even_if_it_arrives_in_one(spark, lopsided):
     by_team = lopsided_frame(spark, lopsided).repartition("team")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        ranked = with_position(by_team, ["team"], ["score", "name"], slice_rows=50)
-        tasks = ranked.groupBy(F.spark_partition_id()).agg(F.count("position").alias("rows"))
+        ranked = with_position(by_team, ["team"], ["score", "name"])
+        tasks = ranked.groupBy(F.spark_partition_id()).agg(F.expr("count_if(position > 0) AS rows"))
         assert max(row.rows for row in tasks.collect()) < len(lopsided) / 3
 
 
-def test_a_large_input_is_sliced_without_being_asked(spark):
-    rows = spark.range(1_500_000).selectExpr("id", "id < 1000 AS team")
-    ranked = with_position(rows, ["team"], ["id"])
-    assert "_slice" in physical_plan(ranked)
-    assert ranked.where("position <> IF(team, id + 1, id - 999)").count() == 0
+def test_groups_are_cut_in_proportion_to_their_rows(spark):
+    rows = spark.range(32_000).selectExpr("id", "CASE WHEN id < 16000 THEN 0 WHEN id < 20000 THEN 1 ELSE id END AS team")
+    slices = Slices(rows, ["team"], ["id"]).rows.groupBy("team", "_slice").count()
+    per_team = slices.groupBy("team").agg(F.count("*").alias("slices"), F.max("count") < 2_000)
+    assert rows_of(per_team.where("slices > 1")) == [(0, 16, True), (1, 4, True)]
+
+
+def test_without_group_columns_all_rows_are_numbered(spark):
+    ranked = with_position(spark.range(50_000), [], ["id"])
+    assert ranked.columns == ["id", "position"] and ranked.where("position = id + 1").count() == 50_000
 
 
 def edit_distance(first: str, second: str) -> int:
