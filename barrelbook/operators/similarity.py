@@ -9,30 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# The number of deletions grows with the k-th power of the length. Longer names meet on pieces instead.
-_LONGEST_FOR_DELETIONS = 128
+from barrelbook.operators.keyed import attach
+from barrelbook.sources.workspace import materialize, shuffle_partitions
 
 
 def nearest_names(unknown: DataFrame, known: DataFrame, group: str, name: str, max_edits: int) -> DataFrame:
     """For each unknown name that has one, the group's nearest known name within ``max_edits``.
 
     Returns ``group``, ``name``, ``suggested_name`` and ``distance``. The least name wins a tie.
-
-    Known names that leave the same remainder after deletions at the same places are equally far from whatever
-    meets them there, so only the least of them is compared. That keeps even a dense family of names linear.
     """
-    within_reach = unknown.where(F.length(name) - max_edits <= known.select(F.max(F.length(name))).scalar())
-    known, unknown = _dealt_out(known.select(group, name)), _dealt_out(within_reach.select(group, name))
-    least_known = (
-        _deletions(known, name, max_edits)
-        .repartition("signature", group)
-        .groupBy("signature", group, "places")
-        .agg(F.min(name).alias(name))
-    )
-    on_remainders = _candidates(_deletions(unknown, name, max_edits, once_per_run=True), least_known, group, name)
-    on_pieces = _candidates(_pieces(unknown, name, max_edits), _pieces(known, name, max_edits), group, name)
     return (
-        on_remainders.union(on_pieces.distinct())
+        candidate_names(unknown, known, group, name, max_edits)
         .withColumn("distance", F.levenshtein(name, "suggested_name", max_edits))
         .where("distance >= 0")
         .groupBy(group, name)
@@ -41,6 +28,24 @@ def nearest_names(unknown: DataFrame, known: DataFrame, group: str, name: str, m
     )
 
 
+def candidate_names(unknown: DataFrame, known: DataFrame, group: str, name: str, max_edits: int) -> DataFrame:
+    """Pairs of an unknown ``name`` and a known ``suggested_name``, among which is each one's nearest.
+
+    The first edit between two names can be taken to follow their common prefix, and the last to precede their common
+    suffix. So those are tried only at the *forks* where a name parts from others, which are few however long it is.
+
+    Known names that leave the same remainder after deletions at the same places are equally far from whatever
+    meets them there, so only the least of them is paired. That keeps even a dense family of names linear.
+    """
+    within_reach = unknown.where(F.length(name) - max_edits <= known.select(F.max(F.length(name))).scalar())
+    both = within_reach.selectExpr(group, name, "false AS known").union(known.selectExpr(group, name, "true"))
+    signed = _deletions(_dealt_out(materialize(_with_forks(both, group, name))), name, max_edits)
+    least_known = signed.where("known").groupBy("signature", group, "places").agg(F.min(name).alias("suggested_name"))
+    sought = signed.where("NOT known").select("signature", group, name)
+    # Spark's size estimates don't grow with an explode, so unprompted it would broadcast one side.
+    return sought.join(least_known.hint("merge"), ["signature", group]).select(group, name, "suggested_name")
+
+
 def one_edit_links(names: DataFrame, group: str, name: str, node: str) -> DataFrame:
     """Edges ``(a, b)`` between ``node`` ids that connect every two names of a group that are one edit apart.
 
@@ -54,44 +59,52 @@ def one_edit_links(names: DataFrame, group: str, name: str, node: str) -> DataFr
     return remains.select(F.col(node).alias("a"), F.coalesce(shorter, sibling).alias("b")).where("a <> b")
 
 
-def _candidates(unknown: DataFrame, known: DataFrame, group: str, name: str) -> DataFrame:
-    suggestions = known.selectExpr(group, "signature", f"{name} AS suggested_name")
-    # Spark's size estimates don't grow with an explode, so unprompted it would broadcast one side.
-    return unknown.join(suggestions.hint("merge"), ["signature", group]).select(group, name, "suggested_name")
+def _with_forks(names: DataFrame, group: str, name: str) -> DataFrame:
+    """Add the places, counted ``from_start`` and ``from_end``, at which known and unknown names part after agreeing."""
+    numbered = names.withColumn("id", F.xxhash64(group, name))
+    steps = (
+        _dealt_out(numbered)
+        .selectExpr("*", f"stack(2, true, {name}, false, reverse({name})) AS (forward, text)")
+        .selectExpr("*", "explode(sequence(1, length(text) + 1)) AS place")
+        .selectExpr(
+            "id",
+            "known",
+            "forward",
+            "place",
+            f"xxhash64({group}, forward, left(text, place - 1)) AS stem",
+            "xxhash64(substring(text, place, 1)) AS next",
+        )
+    )
+    parting = F.expr("min(next) <> max(next) AND min(known) <> max(known) AS parting")
+    forks = attach(steps.hint("merge"), steps.groupBy("stem").agg(parting).where("parting"), ["stem"])
+    per_name = forks.groupBy("id").agg(
+        F.expr("collect_set(IF(forward, place, NULL)) AS from_start"),
+        F.expr("collect_set(IF(forward, NULL, place)) AS from_end"),
+    )
+    places = [f"coalesce({side}, array()) AS {side}" for side in ("from_start", "from_end")]
+    return numbered.join(per_name.hint("merge"), "id", "left").selectExpr(*names.columns, *places)
 
 
-def _deletions(names: DataFrame, name: str, edits: int, once_per_run: bool = False) -> DataFrame:
+def _deletions(names: DataFrame, name: str, edits: int) -> DataFrame:
     """The ``signature`` left by each way to delete up to ``edits`` characters, and the ``places`` of those.
 
-    Deletions go from left to right, and a place past the end deletes nothing. ``once_per_run`` skips the places
-    within a run of one character, which all leave the same.
+    Edits go from left to right, and each may delete nothing. The first is at a fork from the start, and any in the
+    middle can be anywhere. The last is at a fork from the end, or else ends a block of neighbouring deletions.
     """
-    short = names.where(f"length({name}) <= {_LONGEST_FOR_DELETIONS}")
-    rows = short.selectExpr("*", f"{name} AS signature", "1 AS start", "0L AS places")
-    for _ in range(edits):
-        rows = rows.selectExpr("*", "explode(sequence(start, length(signature) + 1)) AS place")
-        if once_per_run:
-            rows = rows.where("place = start OR substring(signature, place, 1) <> substring(signature, place - 1, 1)")
-        rows = rows.selectExpr(
+    last = f"""array_union(transform(from_end, fork -> length({name}) + 1 - fork),
+                           transform(from_start, fork -> fork + {edits - 1}))"""
+    choices = ["from_start", *[f"sequence(0, length({name}))"] * (edits - 2), last][:edits]
+    rows = names.selectExpr("*", f"{name} AS signature", "array(0) AS places")
+    for choice in choices:
+        further = f"filter({choice}, place -> place > array_max(places) AND place <= length({name}))"
+        rows = rows.selectExpr("*", f"explode(array_append({further}, 0)) AS place").selectExpr(
             *names.columns,
-            "overlay(signature, '', place, 1) AS signature",
-            "place AS start",
-            f"places * {_LONGEST_FOR_DELETIONS + 1} + IF(place > length(signature), 0, place) AS places",
+            "IF(place = 0, signature, overlay(signature, '', place + 1 - size(places), 1)) AS signature",
+            "array_union(places, array(place)) AS places",
         )
     return rows
 
 
-def _pieces(names: DataFrame, name: str, edits: int) -> DataFrame:
-    """Cut the shorter of two names into one piece more than there are edits, and the other has one of them nearby."""
-    return (
-        names.where(f"length({name}) > {_LONGEST_FOR_DELETIONS - edits}")
-        .selectExpr("*", f"explode(sequence(length({name}) - {edits}, length({name}))) AS shorter")
-        .selectExpr("*", f"int(shorter div {edits + 1}) AS width", f"explode(sequence(0, {edits})) AS piece")
-        .selectExpr("*", f"explode(sequence(greatest(piece * width - {edits}, 0), piece * width + {edits})) AS skip")
-        .selectExpr(*names.columns, f"xxhash64(shorter, piece, substring({name}, skip + 1, width)) AS signature")
-    )
-
-
 def _dealt_out(names: DataFrame) -> DataFrame:
     """Spark sizes tasks by their input, and a list of names is tiny beside what it is about to expand to."""
-    return names.repartition(int(names.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return names.repartition(shuffle_partitions(names.sparkSession))

@@ -13,7 +13,7 @@ from barrelbook.operators.components import connected_components
 from barrelbook.operators.keyed import first_per_key, merge, side_by_side
 from barrelbook.operators.ordered import Slices, with_position, with_previous, with_running_totals
 from barrelbook.operators.series import with_rolling_correlation
-from barrelbook.operators.similarity import nearest_names, one_edit_links
+from barrelbook.operators.similarity import candidate_names, nearest_names, one_edit_links
 from tests.support import frame, months, rows_of, settings
 
 
@@ -121,7 +121,7 @@ def test_a_hot_group_is_spread_over_tasks_even_if_it_arrives_in_one(spark, lopsi
 
 
 def test_groups_are_cut_in_proportion_to_their_rows(spark):
-    rows = spark.range(32_000).selectExpr("id", "CASE WHEN id < 16000 THEN 0 WHEN id < 20000 THEN 1 ELSE id END AS team")
+    rows = spark.range(32_000).selectExpr("id", "IF(id < 20000, id div 16000, id) AS team")
     slices = Slices(rows, ["team"], ["id"]).rows.groupBy("team", "_slice").count()
     per_team = slices.groupBy("team").agg(F.count("*").alias("slices"), F.max("count") < 2_000)
     assert rows_of(per_team.where("slices > 1")) == [(0, 16, True), (1, 4, True)]
@@ -154,7 +154,7 @@ def mistyped_names(seed: int) -> list[tuple[str, str]]:
     return sorted(names)
 
 
-@pytest.mark.parametrize("edits", [1, 2])
+@pytest.mark.parametrize("edits", [1, 2, 3])
 def test_nearest_names_miss_no_match(spark, edits):
     unknown, known = mistyped_names(1), mistyped_names(2)
     expected = []
@@ -168,6 +168,29 @@ def test_nearest_names_miss_no_match(spark, edits):
     assert rows_of(nearest_names(*frames, "team", "name", edits)) == expected
 
 
+def test_nearest_names_miss_no_match_between_two_names_alone(spark):
+    words = ["".join(letters) for length in range(1, 6) for letters in itertools.product("ab", repeat=length)]
+    pairs = {f"{first} {second}": (first, second) for first, second in itertools.permutations(words, 2)}
+    frames = [
+        frame(spark, [(team, pair[side]) for team, pair in pairs.items()], team="string", name="string")
+        for side in (0, 1)
+    ]
+    distances = [(team, *pair, edit_distance(*pair)) for team, pair in pairs.items()]
+    assert rows_of(nearest_names(*frames, "team", "name", 2)) == sorted(row for row in distances if row[3] <= 2)
+
+
+def test_candidates_grow_in_proportion_to_a_family_of_long_names(spark):
+    def candidates(count: int) -> int:
+        endings = ["".join(Random(number).choices("abcdefghijklmnop", k=12)) for number in range(count)]
+        known = [("T", "Common prefix " * 12 + ending) for ending in endings]
+        unknown = [(team, f"{name[:-5]}X{name[-4:]}") for team, name in known]
+        frames = [frame(spark, names, team="string", name="string") for names in (unknown, known)]
+        return candidate_names(*frames, "team", "name", 2).count()
+
+    few, twice = candidates(200), candidates(400)
+    assert 200 <= few < 200 * 10 and twice < 2.5 * few
+
+
 def components_of(edges) -> set[frozenset]:
     members = {}
     for a, b in edges:
