@@ -16,6 +16,10 @@ _MONTH = r"(0?[1-9]|1[0-2])"
 _DAY = r"(?:0?[1-9]|[12]\d|3[01])"
 _GAP = r"[-/._ ]"
 
+# Words that make a number a quarter, week, half or fiscal year, and two month names, which make a span.
+_OTHER_PERIODS = "quarter|qtr|q|week|wk|w|half|h|semester|fiscal|financial|fy"
+_NOT_A_MONTH = rf"(?<![\p{{L}}\d])\d?(?:{_OTHER_PERIODS})(?!\p{{L}})|(?s:{_NAME}.*{_NAME})"
+
 
 class Clue(NamedTuple):
     """A regular expression over lower-case text, and which of its groups hold the year and the month."""
@@ -36,18 +40,19 @@ CLUES = (
     Clue("month_first", rf"(?<![\d\p{{L}}]){_MONTH}{_GAP}{_YEAR}(?!\d)", 2, 1),
     Clue("digits_only", rf"(?<!\d){_YEAR}(0[1-9]|1[0-2])(?:[0-3]\d)?(?!\d)", 1, 2),
     Clue("short_year", rf"{_NAME}(?:-| ?')(\d\d)(?![\d-])", 2, 1),
+    Clue("short_year", rf"\A{_MONTH}/{_DAY}/(\d\d)\z", 2, 1),
 )
 
 
 def guess_month(text: Column | str) -> Column:
     """A struct of the likeliest ``month`` and the ``clue`` that gave it; null unless a month and a year both show.
 
-    The day is ignored, so ``2026-02-30`` is February. A year alone, or a month 13, is never turned into a guess.
-    Two-digit years are taken to be from 2000 on.
+    The day is ignored, so ``2026-02-30`` is February. A year alone, a month 13, a span of months, a quarter, a week
+    or a fiscal year is never turned into a guess. Two-digit years are taken to be from 2000 on.
     """
     lower = F.lower(text)
     finds = F.array_compact(F.array(*[_find(clue, lower) for clue in CLUES]))
-    return F.get(F.transform(finds, _as_guess), 0)
+    return F.when(~lower.rlike(_NOT_A_MONTH), F.get(F.transform(finds, _as_guess), 0))
 
 
 def _find(clue: Clue, text: Column) -> Column:

@@ -106,11 +106,12 @@ def test_months_are_guessed_only_where_month_and_year_show(spark):
     september = [
         *["Sept. 2023", "September 3rd, 2023", "3rd September 2023", "2023 Sep", "report for SEPTEMBER of 2023"],
         *["2023.09", "2023M09", "2023-09-31", "2023-09-03T10:00:00Z", "23.09.2023", "09-03-2023", "9-2023"],
-        *["202309", "20230917", "Sep-23", "Sep '23", "17-Sep-2023"],
+        *["202309", "20230917", "Sep-23", "Sep '23", "17-Sep-2023", "9/17/23", "17 Sep 2023 08h30"],
     ]
     hopeless = [
         *["2023-13", "00/2023", "13/2023", "2023", "Q3 2023", "September"],
         *["to follow", "Total", "mayor 2023", None],
+        *["Quarter 3 2023", "week 5 2023", "FY 2011/12", "fy2011-12", "H 1 2023", "Nov-Dec 2025", "May to June 2023"],
     ]
     expected = dict.fromkeys(september, month("2023-09")) | dict.fromkeys(hopeless)
     assert_maps(spark, lambda text: guess_month(text)["month"], expected)
