@@ -78,6 +78,6 @@ def field_allocations(quotas: DataFrame, fields: DataFrame) -> DataFrame:
     factors = candidates.groupBy(*_MONTH).agg(
         F.expr(f"max(double({quota_left}) / double(running_production_kbd)) AS factor")
     )
-    return attach(producing, factors, _MONTH).selectExpr(
+    return attach(candidates.select(*producing.columns), factors, _MONTH).selectExpr(
         *producing.columns, "least(double(nameplate_kbd), factor * double(production_kbd)) AS allocated_kbd"
     )

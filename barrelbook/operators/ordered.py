@@ -7,6 +7,7 @@ Where the cuts fall affects only the size of tasks: every row is kept and every
 
 The plan is the same at every size. The frame is computed once, into scratch space, and shuffled once. Groups get
 cuts in proportion to their counted rows, so that a slice is a fraction of what one shuffle task has to take anyway.
+A view must not run anything when it is defined, so it asks for a ``lazy`` plan, which reads the frame at each step.
 
 ``order`` is always ascending with nulls first, so negate a figure to put the largest first. It must tell the
 rows of a group apart, and the group columns must not be null. Without group columns, all rows are one group.
@@ -33,10 +34,14 @@ _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
 
 def with_position(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], space: Folder | None = None
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    space: Folder | None = None,
+    lazy: bool = False,
 ) -> DataFrame:
     """Add ``position``, which numbers each group's rows from 1."""
-    return with_running_totals(rows, group, order, (), space)
+    return with_running_totals(rows, group, order, (), space, lazy)
 
 
 def with_running_totals(
@@ -45,12 +50,13 @@ def with_running_totals(
     order: Sequence[Column | str],
     amounts: Sequence[str],
     space: Folder | None = None,
+    lazy: bool = False,
 ) -> DataFrame:
     """Add ``position`` and two sums of each non-null amount column.
 
     ``running_<amount>`` covers the group's rows up to and including this one, ``total_<amount>`` all of them.
     """
-    slices = Slices(rows, group, order, space)
+    slices = Slices(rows, group, order, space, lazy)
     earlier_slices, all_slices = slices.across.rowsBetween(_FIRST, -1), slices.across.rowsBetween(_FIRST, _LAST)
     local = {"position": F.row_number().over(slices.within).cast("bigint")}
     carried = {"_before": F.sum("_rows").over(earlier_slices)}
@@ -82,13 +88,20 @@ class Slices:
     """A frame's ``rows``, each with its sort key in ``_order`` and the number of its slice in ``_slice``."""
 
     def __init__(
-        self, rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], space: Folder | None = None
+        self,
+        rows: DataFrame,
+        group: Sequence[str],
+        order: Sequence[Column | str],
+        space: Folder | None = None,
+        lazy: bool = False,
     ) -> None:
-        stored = materialize(rows if group else rows.withColumn("_whole", F.lit(0)), space)
+        def once(frame: DataFrame) -> DataFrame:
+            return frame if lazy else materialize(frame, space)
+
+        keyed = once(rows if group else rows.withColumn("_whole", F.lit(0))).withColumn("_order", F.struct(*order))
         group = list(group) or ["_whole"]
-        keyed = stored.withColumn("_order", F.struct(*order))
         most_cuts = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
-        cuts = materialize(_choose_cuts(keyed.select(*group, "_order"), group, stored.count() // most_cuts + 1), space)
+        cuts = once(_choose_cuts(keyed.select(*group, "_order"), group, most_cuts))
         self.rows = with_slice_number(keyed.join(F.broadcast(cuts), group, "left"), most_cuts)
         self._key = [*group, "_slice"]
         self.within = Window.partitionBy(*self._key).orderBy(*order)
@@ -127,13 +140,15 @@ def with_slice_number(rows: DataFrame, most_cuts: int) -> DataFrame:
     return with_column_once(rows, "_slice", F.col("_slice"))
 
 
-def _choose_cuts(keys: DataFrame, group: Sequence[str], slice_rows: int) -> DataFrame:
-    """For each large group, the sorted keys at which a new slice starts: one for every ``slice_rows`` of its rows.
+def _choose_cuts(keys: DataFrame, group: Sequence[str], most_cuts: int) -> DataFrame:
+    """For each large group, the sorted keys at which a new slice starts: its share of ``most_cuts``, rounded down.
 
     Candidates are drawn by hash rather than at random, so that a retry finds the same cuts.
     """
-    large = keys.groupBy(*group).agg(F.expr(f"(count(*) - 1) div {slice_rows:d} AS _wanted")).where("_wanted > 0")
-    drawn = keys.where(f"pmod(xxhash64({', '.join(keys.columns)}), {slice_rows:d}) < {_CANDIDATES_PER_SLICE}")
+    slice_rows = keys.selectExpr(f"count(*) div {most_cuts:d} + 1").scalar()
+    sizes = keys.groupBy(*group).agg(F.count("*").alias("_rows"))
+    large = sizes.withColumn("_wanted", F.call_function("div", F.col("_rows") - 1, slice_rows)).where("_wanted > 0")
+    drawn = keys.where(F.pmod(F.xxhash64(*keys.columns), slice_rows) < _CANDIDATES_PER_SLICE)
     candidates = drawn.join(F.broadcast(large), list(group)).groupBy(*group, "_wanted")
     return candidates.agg(F.expr("sort_array(collect_list(_order)) AS _drawn")).selectExpr(
         *group, "transform(sequence(1L, _wanted), cut -> _drawn[int(cut * size(_drawn) div (_wanted + 1))]) AS _cuts"
