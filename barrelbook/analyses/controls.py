@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barrelbook.operators.columns import row_hash
 from barrelbook.operators.keyed import side_by_side
 from barrelbook.operators.series import in_month_order
 from barrelbook.sources.catalog import SHUT_IN_TOTALS, Table
@@ -44,21 +45,25 @@ def line_counts(screened: DataFrame, accepted: DataFrame, table: Table) -> DataF
     return side_by_side([lines, _batch_rows(accepted, table)], [])
 
 
+def content_signature(rows: DataFrame) -> str:
+    """The number of rows and a checksum of all their cells, whatever their order."""
+    count, checksum = rows.select(F.count("*"), F.sum(row_hash(rows).cast("decimal(28,0)"))).first()
+    return f"{count} rows, checksum {checksum or 0}"
+
+
 def load_balance(before: DataFrame, accepted: DataFrame, after: DataFrame, table: Table) -> DataFrame:
-    """One row with the table's size before and after a load, and the batch's keys split into new and known."""
+    """One row with the table's size before and after a load, and the batch's keys split into new and known.
+
+    The keys are looked up in the earlier table, apart from the merge, so the figures add up only if that was right.
+    """
+    key = list(table.key)
+    looked_up = accepted.select(*key).distinct().join(before.selectExpr(*key, "true AS known"), key, "left")
     counts = [
         before.selectExpr("count(*) AS rows_before"),
-        _batch_rows(accepted, table),
+        looked_up.selectExpr("count(*) - count(known) AS keys_inserted", "count(known) AS keys_matched"),
         after.selectExpr("count(*) AS rows_after", _measure_total(table)),
     ]
-    return side_by_side(counts, []).selectExpr(
-        f"'{table.name}' AS table_name",
-        "rows_before",
-        "rows_after - rows_before AS keys_inserted",
-        "batch_rows - (rows_after - rows_before) AS keys_matched",
-        "rows_after",
-        "measure_total",
-    )
+    return side_by_side(counts, []).selectExpr(f"'{table.name}' AS table_name", "*")
 
 
 def yearly_control_totals(rows: DataFrame, table: Table, loaded_at: datetime) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barrelbook import clock
 from barrelbook.functions.months import shift_month
 from barrelbook.functions.numbers import percent_change, percent_of, rounded_mean
 from barrelbook.operators.ordered import with_position
@@ -69,12 +70,12 @@ def against_quota(quotas: DataFrame) -> DataFrame:
     )
 
 
-def recent_field_averages(fields: DataFrame, as_of: date) -> DataFrame:
-    """Mean figures from twelve months before the month of ``as_of`` onwards.
+def recent_field_averages(fields: DataFrame, as_of: date | None = None) -> DataFrame:
+    """Mean figures from twelve months before the month of ``as_of``, which is today unless it is given, onwards.
 
     A change of operator or grade splits a field. Each mean skips its own nulls.
     """
-    recent = fields.where(F.col("production_month") >= shift_month(as_of, -12))
+    recent = fields.where(F.col("production_month") >= shift_month(as_of or clock.now(), -12))
     return recent.groupBy("territory", "field_name", "operator", "crude_grade").agg(
         *[rounded_mean(name).alias(f"avg_{name}") for name in ("production_kbd", "shut_in_kbd", "nameplate_kbd")],
         # Both columns are null on the same rows, so the ratio of their sums is that of their means.
@@ -93,14 +94,14 @@ def largest_first() -> list[Column | str]:
     return [F.negative("avg_production_kbd"), *name_order()]
 
 
-def ranked_fields(fields: DataFrame, as_of: date) -> DataFrame:
+def ranked_fields(fields: DataFrame, as_of: date | None = None, lazy: bool = False) -> DataFrame:
     """All ``recent_field_averages``, with each one's ``position`` in its territory."""
     averages = recent_field_averages(fields, as_of)
-    ranked = with_position(averages, ["territory"], largest_first())
+    ranked = with_position(averages, ["territory"], largest_first(), lazy=lazy)
     return ranked.selectExpr("territory", "int(position) AS position", *averages.columns[1:])
 
 
-def offline_capacity(fields: DataFrame) -> DataFrame:
+def offline_capacity(fields: DataFrame, lazy: bool = False) -> DataFrame:
     """Every field and month with capacity offline, numbered within its territory: newest first, then largest."""
     offline = fields.where("shut_in_kbd > 0").selectExpr(
         "territory",
@@ -115,20 +116,27 @@ def offline_capacity(fields: DataFrame) -> DataFrame:
     )
     order = [F.negative(F.unix_date("production_month")), F.negative("shut_in_kbd"), "field_name"]
     share = percent_of(F.col("shut_in_kbd"), F.col("nameplate_kbd"), 1)
-    return with_position(offline, ["territory"], order).select(*offline.columns, share.alias("shut_in_pct"), "position")
+    ranked = with_position(offline, ["territory"], order, lazy=lazy)
+    return ranked.select(*offline.columns, share.alias("shut_in_pct"), "position")
 
 
-def monthly_shut_in(fields: DataFrame) -> DataFrame:
-    """Totals per territory and month. Fields without a nameplate count in no column, not even production."""
+def monthly_shut_in(fields: DataFrame, sign: str = "1") -> DataFrame:
+    """Totals per territory and month. Fields without a nameplate count in no column, not even production.
+
+    A row for which the SQL expression ``sign`` is -1 takes back an earlier one.
+    """
+    production, nameplate, shut_in = [
+        F.expr(f"sum(IF({sign} > 0, {name}, -{name}))") for name in ("production_kbd", "nameplate_kbd", "shut_in_kbd")
+    ]
     return (
         fields.where("nameplate_kbd IS NOT NULL")
         .groupBy("territory", "production_month")
         .agg(
-            F.expr("CAST(sum(production_kbd) AS decimal(20,2)) AS total_production_kbd"),
-            F.expr("CAST(sum(nameplate_kbd) AS decimal(20,2)) AS total_nameplate_kbd"),
-            F.expr("CAST(sum(shut_in_kbd) AS decimal(20,2)) AS total_shutin_kbd"),
-            percent_of(F.sum("shut_in_kbd"), F.sum("nameplate_kbd"), 1).alias("national_shutin_pct"),
+            production.cast("decimal(20,2)").alias("total_production_kbd"),
+            nameplate.cast("decimal(20,2)").alias("total_nameplate_kbd"),
+            shut_in.cast("decimal(20,2)").alias("total_shutin_kbd"),
+            percent_of(shut_in, nameplate, 1).alias("national_shutin_pct"),
             # The table's key makes every row a distinct field.
-            F.count("*").alias("fields_reporting"),
+            F.expr(f"sum({sign}) AS fields_reporting"),
         )
     )

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from barrelbook.functions.month_guessing import guess_month
 from barrelbook.functions.months import month_form, month_number, read_month
-from barrelbook.functions.numbers import rounded_mean
-from barrelbook.functions.text import blank_to_null
+from barrelbook.functions.numbers import cut_as_written, quotient
+from barrelbook.functions.text import blank_to_null, strip
 from barrelbook.operators.batches import first_lines
 from barrelbook.operators.cleaning import kept, rounded_figure
-from barrelbook.operators.columns import with_column_once
+from barrelbook.operators.columns import stack, with_column_once
 
 _SERIES_RULES = ("bad_date", "non_numeric", "below_minimum", "above_maximum")
 
@@ -35,16 +35,19 @@ def drop_audit(screened: DataFrame) -> DataFrame:
 
 
 def series_statistics(screened: DataFrame) -> DataFrame:
-    """Size, date range, extremes and mean of each cleaned series. Decimals keep the mean exact."""
-    exact = kept(screened.withColumn("value", rounded_figure("value", "decimal(22,18)")))
+    """Size, date range, extremes and mean of each cleaned series, each rounded once from the written digits."""
+    figures = {
+        "rounded": rounded_figure("value", "decimal(10,2)"),
+        "value": cut_as_written(strip("written.value"), "value"),
+    }
     return (
-        first_lines(exact)
+        first_lines(kept(screened.withColumns(figures)))
         .groupBy("feed", "series_key")
         .agg(
             *_extent("period", "period"),
-            F.expr("CAST(min(value) AS decimal(10,2)) AS min_value"),
-            F.expr("CAST(max(value) AS decimal(10,2)) AS max_value"),
-            rounded_mean("value", precision=10).alias("mean_value"),
+            F.min("rounded").alias("min_value"),
+            F.max("rounded").alias("max_value"),
+            quotient(F.floor(F.sum("value"), F.lit(3)), F.count("value"), 2, precision=10).alias("mean_value"),
         )
     )
 
@@ -90,11 +93,14 @@ def offending_cells(rejects: DataFrame) -> DataFrame:
     return rejects.selectExpr("line_id", "territory", "reject_reason", cell)
 
 
-def month_cells(field_lines: DataFrame, quota_lines: DataFrame) -> DataFrame:
-    """The month cell of every report line: as received, ``stripped``, and as the ``month`` read from it."""
-    cells = field_lines.selectExpr("'field' AS feed", "line_id", "territory", "production_month AS month_text").union(
-        quota_lines.selectExpr("'quota'", "line_id", "territory", "quota_month")
-    )
+def month_cells(**feeds: DataFrame) -> DataFrame:
+    """The month cell of every line of the named feeds: as received, ``stripped``, and as the ``month`` read from it."""
+
+    def cells_of(feed: str, lines: DataFrame) -> DataFrame:
+        cell = "quota_month" if "quota_month" in lines.columns else "production_month"
+        return lines.selectExpr(f"'{feed}' AS feed", "line_id", "territory", f"{cell} AS month_text")
+
+    cells = stack(cells_of(feed, lines) for feed, lines in feeds.items())
     stripped = cells.withColumn("stripped", blank_to_null("month_text"))
     return with_column_once(stripped, "month", read_month(F.col("stripped")))
 

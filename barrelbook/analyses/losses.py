@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barrelbook.analyses.core import BENCHMARK, with_price
 from barrelbook.functions.capacity import is_high, monthly_volume, stated_cause
 from barrelbook.functions.numbers import percent_of
 from barrelbook.operators.keyed import attach
-from barrelbook.operators.series import consecutive_months, run_extent
+from barrelbook.operators.series import consecutive_months, in_month_order, run_extent, with_month_no
 from barrelbook.sources.catalog import FIELD
 
+_FIRST_REASON = "min_by(shut_in_reason, production_month) FILTER (WHERE shut_in_reason IS NOT NULL) AS first_reason"
+
 
 def rated_months(fields: DataFrame) -> DataFrame:
     """The rows with a positive nameplate and a production figure, with the ``share`` offline and if it ``is_high``."""
@@ -50,10 +52,52 @@ def episodes(fields: DataFrame) -> DataFrame:
         *run_extent(),
         F.expr("CAST(max(shut_in_kbd) AS decimal(12,3)) AS peak_shut_in_kbd"),
         F.expr("CAST(sum(lost_kbbl) AS decimal(24,3)) AS lost_kbbl"),
-        F.expr("min_by(shut_in_reason, production_month) FILTER (WHERE shut_in_reason IS NOT NULL) AS first_reason"),
+        F.expr(_FIRST_REASON),
     ).drop("run")
 
 
+def recovery_curves(fields: DataFrame) -> DataFrame:
+    """The Kaplan-Meier chance that a spell of high shut-in outlasts each length, by the first cause that it states.
+
+    A spell has recovered if the field is rated in the month after it. Otherwise its end isn't known, and it is at risk
+    only for the months before its last.
+    """
+    next_rated = F.lead("production_month").over(in_month_order(FIELD))
+    rated = rated_months(fields).withColumn("followed", next_rated.eqNullSafe(F.add_months("production_month", 1)))
+    spells = consecutive_months(rated.where("is_high"), FIELD).agg(
+        *run_extent(), F.bool_and("followed").alias("recovered"), F.expr(_FIRST_REASON)
+    )
+    cause = F.coalesce(stated_cause("first_reason"), F.lit("unstated")).alias("cause")
+    lengths = spells.groupBy(cause, "months").agg(
+        F.expr("count_if(recovered) AS recovered"), F.expr("count_if(NOT recovered) AS unresolved")
+    )
+    # A cause has one row for each length, so the calendar bounds these windows.
+    by_length = Window.partitionBy("cause").orderBy("months")
+    longer = F.expr("sum(recovered + unresolved)").over(by_length.rowsBetween(1, Window.unboundedFollowing))
+    exposed = lengths.withColumn("at_risk", F.col("recovered") + F.coalesce(longer, F.lit(0)))
+    staying = F.expr("1 - coalesce(try_divide(recovered, at_risk), 0)")
+    return exposed.withColumn("still_offline", F.product(staying).over(by_length))
+
+
+def unrated_output(fields: DataFrame) -> DataFrame:
+    """The output that has no nameplate in each territory and month, and the offline capacity that this may hide.
+
+    An unrated field's capacity is taken to be its greatest production in the twelve calendar months up to then.
+    """
+    past_year = in_month_order(FIELD, "month_no").rangeBetween(-11, Window.currentRow)
+    producing = with_month_no(fields.where("production_kbd IS NOT NULL"))
+    shown = producing.withColumn("shown_kbd", F.max("production_kbd").over(past_year))
+    unrated = "FILTER (WHERE nameplate_kbd IS NULL)"
+    rated_kbd = F.expr("sum(IF(nameplate_kbd IS NULL, 0, production_kbd))")
+    months = shown.groupBy("territory", "production_month").agg(
+        F.expr(f"count(*) {unrated} AS unrated_fields"),
+        F.expr(f"CAST(sum(production_kbd) {unrated} AS decimal(20,3)) AS unrated_kbd"),
+        F.expr(f"CAST(sum(shown_kbd - production_kbd) {unrated} AS decimal(20,3)) AS implied_shut_in_kbd"),
+        percent_of(rated_kbd, F.sum("production_kbd"), 1).alias("coverage_pct"),
+    )
+    return months.where("unrated_fields > 0")
+
+
 def revenue_deferred(fields: DataFrame, prices: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
     """Each operator's yearly lost barrels, valued at their own month's price. Unpriced barrels are shown apart."""
     offline = fields.where("shut_in_kbd > 0").groupBy("operator", "production_month")

@@ -7,7 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Mapping, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from barrelbook.errors import InputError
 from barrelbook.jobs import JOBS, Job
@@ -16,8 +16,8 @@ from barrelbook.session import build_session
 _OPTION_HELP = {
     "output_dir": "where to write; a new folder under spark.checkpoint.dir if not given",
     "strict": "fail on input that would otherwise be quarantined as unusable or too large",
-    "loaded_at": "the load time, which new rows get as created_at",
-    "as_of": "the day that recent months are counted from",
+    "loaded_at": "the load time, which new rows get as created_at; now, in UTC, if not given",
+    "as_of": "the day that recent months are counted from; today if not given",
     "years": "the first and the last year to show",
     "benchmark": "the price series to compare with",
     "start": "the first month",
@@ -30,6 +30,9 @@ _OPTION_HELP = {
     "groups": "the number of peer groups",
 }
 
+# Examples of the options whose default, the clock, doesn't show their type.
+_EXAMPLES = {"loaded_at": datetime.min, "as_of": date.min}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job, and show or save its result. Returns 1 if the job refuses its input."""
@@ -66,7 +69,8 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         flag = "--" + parameter.name.replace("_", "-")
         about = _OPTION_HELP[parameter.name] + (" (default: %(default)s)" if parameter.default else "")
-        command.add_argument(flag, default=parameter.default, help=about, **_reader(parameter.default))
+        reader = _reader(_EXAMPLES.get(parameter.name, parameter.default))
+        command.add_argument(flag, default=parameter.default, help=about, **reader)
     command.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
     command.add_argument("--show", metavar="ROWS", type=int, default=20, help="otherwise print this many rows")
 

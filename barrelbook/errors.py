@@ -27,3 +27,7 @@ class ConstraintError(InputError):
 
 class LoadStopped(RuntimeError):
     """A load was stopped on purpose before its last table was published."""
+
+
+class UnbalancedLoadError(RuntimeError):
+    """A merged table has not grown by exactly its new keys. It was not published."""

@@ -30,6 +30,12 @@ def round_as_written(stripped: Column, number: Column | str, decimal_type: str)
     return F.when(size >= _NEGLIGIBLE, stripped).when(size < _NEGLIGIBLE, "0").try_cast(decimal_type)
 
 
+def cut_as_written(stripped: Column, number: Column | str) -> Column:
+    """A figure from 0 to below 10,000 with its written digits cut off after 24 places, so it never crosses a tie."""
+    shortened = F.regexp_replace(stripped, r"(?<=\.[0-9]{30})[0-9]++\z", "")
+    return F.floor(round_as_written(shortened, number, "decimal(38,34)"), F.lit(24)).cast("decimal(28,24)")
+
+
 def quotient(numerator: Column, denominator: Column, places: int, precision: int = 20) -> Column:
     """Divide decimals or integers and round half away from zero; null if the denominator is 0.
 

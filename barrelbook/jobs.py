@@ -8,12 +8,25 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from barrelbook.plans import clean, dashboard, fields, ingest, load, modelling, quality, refresh, territories
+from barrelbook.plans import (
+    clean,
+    dashboard,
+    dated,
+    fields,
+    ingest,
+    load,
+    modelling,
+    quality,
+    refresh,
+    serve,
+    territories,
+)
 from barrelbook.streaming import field_reports, series
 
 Job = Callable[..., DataFrame]
 
-_MODULES = (ingest, clean, load, refresh, dashboard, quality, fields, territories, modelling, field_reports, series)
+_BATCH_MODULES = (ingest, clean, load, refresh, serve, dashboard, quality, fields, territories, modelling)
+_MODULES = (*_BATCH_MODULES, field_reports, series)
 
 
 def _jobs_of(module: ModuleType) -> dict[str, Job]:
@@ -29,3 +42,6 @@ def _jobs_of(module: ModuleType) -> dict[str, Job]:
 
 
 JOBS: dict[str, Job] = {name: job for module in _MODULES for name, job in _jobs_of(module).items()}
+
+# The same, but on fixed dates where a job would read the clock.
+DATED_JOBS: dict[str, Job] = JOBS | _jobs_of(dated)

@@ -7,13 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barrelbook import clock
 from barrelbook.operators.cleaning import SERIES_KEY
 from barrelbook.operators.keyed import first_per_key
 from barrelbook.sources.catalog import SeriesFeed, Table
 
-# The ``created_at`` of new rows unless a job is given another. No job reads the clock, so runs can be reproduced.
-LOAD_TIME = datetime(2027, 1, 1)
-
 
 def first_lines(series_lines: DataFrame) -> DataFrame:
     """Per series and month, the line that came first."""
@@ -36,7 +34,7 @@ def as_table_rows(series: DataFrame, feed: SeriesFeed) -> DataFrame:
     return series.where(F.col("feed") == feed.name).withColumnsRenamed(names)
 
 
-def stamp(rows: DataFrame, table: Table, loaded_at: datetime) -> DataFrame:
-    """Tag the rows with the table's ``source`` and the load time."""
-    created_at = F.lit(loaded_at.isoformat()).cast("timestamp_ntz")
+def stamp(rows: DataFrame, table: Table, loaded_at: datetime | None = None) -> DataFrame:
+    """Tag the rows with the table's ``source`` and the load time, which is now unless it is given."""
+    created_at = F.lit((loaded_at or clock.now()).isoformat()).cast("timestamp_ntz")
     return rows.withColumns({"source": F.lit(table.source), "created_at": created_at})

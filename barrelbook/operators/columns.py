@@ -33,6 +33,11 @@ def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.withColumn(name, F.explode(F.array(value)))
 
 
+def row_hash(frame: DataFrame) -> Column:
+    """A hash of all of a row's cells. Spark's hash skips nulls, so it is also told where they are."""
+    return F.xxhash64(*[part for name in frame.columns for part in (F.col(f"`{name}`"), F.isnull(f"`{name}`"))])
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -32,21 +32,21 @@ def merge(
 
     Both frames have the same columns and one row per key. A stored row holds on to its ``keep`` columns.
     If ``newest_by`` names a column, a stored row with a higher value there beats the batch.
+
+    The stored rows meet only the batch's keys, so they aren't shuffled where those are small enough to broadcast.
     """
-    batch_wins = "batch.present"
-    if newest_by:
-        batch_wins += f" AND (stored.{newest_by} > batch.{newest_by}) IS NOT TRUE"
+    stored_wins = f"stored.{newest_by} > batch.{newest_by}" if newest_by else "false"
 
     def choose(name: str) -> str:
         if name in key:
             return name
-        if name in keep:
-            return f"IF(stored.present, stored.{name}, batch.{name}) AS {name}"
-        return f"IF({batch_wins}, batch.{name}, stored.{name}) AS {name}"
+        return f"IF({'stored.present' if name in keep else stored_wins}, stored.{name}, batch.{name}) AS {name}"
 
-    old = stored.withColumn("present", F.lit(True)).alias("stored")
-    new = batch.withColumn("present", F.lit(True)).alias("batch")
-    return old.join(new, list(key), "full").selectExpr(*map(choose, stored.columns))
+    keys, changed = batch.select(*key), batch
+    if keep or newest_by:
+        matched = stored.join(keys, list(key), "semi").withColumn("present", F.lit(True)).alias("stored")
+        changed = batch.alias("batch").join(matched, list(key), "left").selectExpr(*map(choose, stored.columns))
+    return stored.join(keys, list(key), "anti").select(*stored.columns).unionByName(changed)
 
 
 def net_changes(

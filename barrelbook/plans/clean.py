@@ -32,6 +32,7 @@ from barrelbook.sources.catalog import (
     SERIES_LINES,
     SeriesFeed,
 )
+from barrelbook.sources.filesystem import Folder
 from barrelbook.sources.inputs import read_feed
 from barrelbook.sources.outputs import OutputFolder
 from barrelbook.sources.workspace import materialize
@@ -97,9 +98,9 @@ def rejected_field_lines(spark: SparkSession, data_dir: str, output_dir: str | N
     return offending_cells(output.quarantined("field_lines"))
 
 
-def settle(screened: DataFrame) -> DataFrame:
+def settle(screened: DataFrame, space: Folder | None = None) -> DataFrame:
     """Compute screened lines once, for the several outputs that follow from them."""
-    return materialize(forget_kept_text(screened))
+    return materialize(forget_kept_text(screened), space)
 
 
 def save_screened(

@@ -13,9 +13,6 @@ from barrelbook.concurrency import run_together
 from barrelbook.operators.columns import stack
 from barrelbook.sources.inputs import Tables
 
-# The day that "recent" is counted from unless a job is given another. No job reads the clock.
-REPORT_DATE = date(2026, 5, 15)
-
 
 def monthly_production_price(spark: SparkSession, data_dir: str, *, benchmark: str = BENCHMARK) -> DataFrame:
     """Each territory's monthly production beside the benchmark price, with the year-on-year change."""
@@ -29,7 +26,7 @@ def quota_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     return core.compliance(tables.quotas, tables.production)
 
 
-def top_fields_recent(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
+def top_fields_recent(spark: SparkSession, data_dir: str, *, as_of: date | None = None) -> DataFrame:
     """Rank all of each territory's fields by recent mean production, with their mean capacity and shut-in."""
     return core.ranked_fields(Tables(spark, data_dir).fields, as_of)
 
@@ -50,18 +47,24 @@ def price_production_rolling(spark: SparkSession, data_dir: str, *, benchmark: s
     return core.rolling_price_correlation(tables.production, tables.prices, benchmark)
 
 
-def publish_views(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE, benchmark: str = BENCHMARK) -> None:
+def publish_views(spark: SparkSession, data_dir: str, *, as_of: date | None = None, benchmark: str = BENCHMARK) -> None:
     """Make the six analyses available to ``spark.sql`` under the names of their jobs, replacing earlier views."""
+    publish_analyses(Tables(spark, data_dir), as_of, benchmark)
+
+
+def publish_analyses(tables: Tables, as_of: date | None = None, benchmark: str = BENCHMARK) -> list[str]:
+    """Define the six views over these tables, without running any of them, and return their names."""
     views = {
-        "monthly_production_price": lambda: monthly_production_price(spark, data_dir, benchmark=benchmark),
-        "quota_compliance": lambda: quota_compliance(spark, data_dir),
-        "top_fields_recent": lambda: top_fields_recent(spark, data_dir, as_of=as_of),
-        "shut_in_detail": lambda: shut_in_detail(spark, data_dir),
-        "national_shut_in_monthly": lambda: national_shut_in_monthly(spark, data_dir),
-        "price_production_rolling": lambda: price_production_rolling(spark, data_dir, benchmark=benchmark),
+        "monthly_production_price": lambda: core.production_trend(tables.production, tables.prices, benchmark),
+        "quota_compliance": lambda: core.compliance(tables.quotas, tables.production),
+        "top_fields_recent": lambda: core.ranked_fields(tables.fields, as_of, lazy=True),
+        "shut_in_detail": lambda: core.offline_capacity(tables.fields, lazy=True),
+        "national_shut_in_monthly": lambda: core.monthly_shut_in(tables.fields),
+        "price_production_rolling": lambda: core.rolling_price_correlation(tables.production, tables.prices, benchmark),
     }
-    for name, analysis in zip(views, run_together(spark, *views.values())):
+    for name, analysis in zip(views, run_together(tables.spark, *views.values())):
         analysis.createOrReplaceTempView(name)
+    return list(views)
 
 
 def publish_dashboard(
@@ -69,7 +72,7 @@ def publish_dashboard(
     data_dir: str,
     *,
     years: Years = DEFAULT_YEARS,
-    as_of: date = REPORT_DATE,
+    as_of: date | None = None,
     benchmark: str = BENCHMARK,
 ) -> DataFrame:
     """Publish the six analyses as views, and read the monthly chart series for a range of years from them."""
@@ -104,12 +107,12 @@ def kpi_cards(
     return dashboard.headline_cards(kpi_snapshot(spark, data_dir, years=years, benchmark=benchmark))
 
 
-def top_ten_fields(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
+def top_ten_fields(spark: SparkSession, data_dir: str, *, as_of: date | None = None) -> DataFrame:
     """Each territory's ten largest recent producers with their shut-in, in the order of a horizontal bar chart."""
     return dashboard.production_bars(core.recent_field_averages(Tables(spark, data_dir).fields, as_of))
 
 
-def shut_in_leaderboard(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
+def shut_in_leaderboard(spark: SparkSession, data_dir: str, *, as_of: date | None = None) -> DataFrame:
     """Each territory's seven largest recent producers, with the share of capacity offline and its severity."""
     return dashboard.leaderboard(core.recent_field_averages(Tables(spark, data_dir).fields, as_of))
 

@@ -61,6 +61,16 @@ def shut_in_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return losses.episodes(Tables(spark, data_dir).fields)
 
 
+def outage_recovery_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that an outage outlasts each length, by cause, allowing for outages whose end isn't known."""
+    return losses.recovery_curves(Tables(spark, data_dir).fields)
+
+
+def estimate_unrated_shut_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much output the shut-in totals leave out for want of a nameplate, and what offline capacity that may hide."""
+    return losses.unrated_output(Tables(spark, data_dir).fields)
+
+
 def deferred_revenue(spark: SparkSession, data_dir: str, *, benchmark: str = BENCHMARK) -> DataFrame:
     """Value each operator's yearly shut-in barrels at the benchmark price."""
     tables = Tables(spark, data_dir)

@@ -26,6 +26,7 @@ from barrelbook.sources.catalog import (
     SeriesFeed,
 )
 from barrelbook.sources.csv_files import RAW_TEMPLATES, raw_files, read_records, skipped_files
+from barrelbook.sources.filesystem import Folder
 from barrelbook.sources.inputs import read_feed
 from barrelbook.sources.outputs import OutputFolder
 from barrelbook.sources.responses import (
@@ -38,7 +39,7 @@ from barrelbook.sources.responses import (
     series_records,
     unusable,
 )
-from barrelbook.sources.workspace import materialize
+from barrelbook.sources.workspace import materialize, scratch_space
 
 FILE_RECORD = ("file_id", "record_no")
 
@@ -107,17 +108,27 @@ def ingest_quota_files(
     return cleaned
 
 
+def open_responses(responses: DataFrame, space: Folder, strict: bool = False) -> DataFrame:
+    """Open each response once, keeping the body only if it is unusable. If ``strict``, the first such one fails."""
+    opened = distinct_envelopes(responses).withColumn("body", F.expr("IF(status = 'ok', NULL, body)"))
+    envelopes = materialize(opened, space)
+    if strict and (first := unusable(envelopes).orderBy("response_id").select("response_id", "status").first()):
+        raise UnusableDeliveryError(f"Response {first.response_id} is unusable: {first.status}")
+    return envelopes
+
+
 def extract_records(
-    responses: DataFrame, selections: list[SeriesSelection], output: OutputFolder, name: str, strict: bool = False
+    envelopes: DataFrame,
+    selections: list[SeriesSelection],
+    output: OutputFolder,
+    name: str,
+    space: Folder | None = None,
 ) -> DataFrame:
     """The selected records of the usable responses. The other responses are quarantined under ``name``."""
-    set_aside = unusable(responses)
-    if strict and (first := set_aside.orderBy("response_id").select("response_id", "status").first()):
-        raise UnusableDeliveryError(f"Response {first.response_id} is unusable: {first.status}")
     records, _ = run_together(
         output.spark,
-        lambda: materialize(series_records(distinct_envelopes(responses), selections)),
-        lambda: output.quarantine(name, set_aside),
+        lambda: materialize(series_records(envelopes, selections), space),
+        lambda: output.quarantine(name, unusable(envelopes)),
     )
     return records
 
@@ -135,17 +146,38 @@ def save_raw_series(output: OutputFolder, records: DataFrame, feed: SeriesFeed)
     output.save_csv(f"raw/{feed.name}", raw_series(records, feed), order)
 
 
+def refuse_unusable_files(files: DataFrame, feed: str) -> None:
+    """Fail on the first of a feed's raw files that lacks required columns."""
+    skipped = skipped_files(raw_files(files, feed), RAW_TEMPLATES[feed])
+    if first := skipped.orderBy("file_id").select("file_id", "missing_columns").first():
+        raise UnusableDeliveryError(f"File {first.file_id} lacks the columns {first.missing_columns}")
+
+
+def refuse_unusable_deliveries(spark: SparkSession, data_dir: str) -> None:
+    """Fail on the first response, quota file or field file that a refresh couldn't use."""
+    with scratch_space(spark) as space:
+        open_responses(read_feed(spark, data_dir, API_RESPONSES), space, strict=True)
+    for feed in ("quota", "field"):
+        refuse_unusable_files(read_feed(spark, data_dir, REPORT_FILES), feed)
+
+
 def screen_files(
-    files: DataFrame, feed: str, screen: Callable[[DataFrame], DataFrame], output: OutputFolder, strict: bool = False
+    files: DataFrame,
+    feed: str,
+    screen: Callable[[DataFrame], DataFrame],
+    output: OutputFolder,
+    strict: bool = False,
+    space: Folder | None = None,
 ) -> DataFrame:
     """The screened records of a feed's raw files. Files that lack required columns are quarantined."""
+    if strict:
+        refuse_unusable_files(files, feed)
     delivered, template = raw_files(files, feed), RAW_TEMPLATES[feed]
-    skipped = skipped_files(delivered, template)
-    if strict and (first := skipped.orderBy("file_id").select("file_id", "missing_columns").first()):
-        raise UnusableDeliveryError(f"File {first.file_id} lacks the columns {first.missing_columns}")
     records = read_records(delivered.selectExpr("file_id", "series_key AS territory", "content"), template)
     screened, _ = run_together(
-        output.spark, lambda: settle(screen(records)), lambda: output.quarantine(f"{feed}_files", skipped)
+        output.spark,
+        lambda: settle(screen(records), space),
+        lambda: output.quarantine(f"{feed}_files", skipped_files(delivered, template)),
     )
     return screened
 
@@ -154,7 +186,9 @@ def _ingest_series(
     spark: SparkSession, data_dir: str, output: OutputFolder, feed: SeriesFeed, selection: SeriesSelection, strict: bool
 ) -> DataFrame:
     responses = read_feed(spark, data_dir, API_RESPONSES).where(F.col("endpoint") == selection.endpoint)
-    records = extract_records(responses, [selection], output, f"{feed.name}_responses", strict)
+    with scratch_space(spark) as space:
+        envelopes = open_responses(responses, space, strict)
+        records = extract_records(envelopes, [selection], output, f"{feed.name}_responses")
     series = raw_series(records, feed)
     run_together(
         spark,

@@ -2,6 +2,7 @@
 
 A load adds new keys, overwrites known ones, nulls included, and deletes nothing, so it can be run again. It works
 on the output folder's copy of a table, which starts as the table in the input folder, and it is all or nothing.
+New rows are stamped with ``loaded_at``, which is the current time in UTC unless it is given.
 """
 
 from __future__ import annotations
@@ -16,10 +17,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barrelbook.analyses.controls import line_counts, table_extent, yearly_control_totals
+from barrelbook import clock
+from barrelbook.analyses.controls import content_signature, line_counts, table_extent, yearly_control_totals
 from barrelbook.concurrency import run_together, started_together
 from barrelbook.errors import LoadStopped
-from barrelbook.operators.batches import LOAD_TIME, as_table_rows, stamp
+from barrelbook.operators.batches import as_table_rows, stamp
 from barrelbook.operators.cleaning import kept, rejected
 from barrelbook.operators.columns import stack
 from barrelbook.operators.constraints import (
@@ -43,9 +45,11 @@ from barrelbook.sources.catalog import (
     SeriesFeed,
     Table,
 )
-from barrelbook.sources.inputs import read_feed, read_table
+from barrelbook.sources.filesystem import Folder
+from barrelbook.sources.inputs import Tables, read_feed, read_table
 from barrelbook.sources.outputs import OutputFolder
 from barrelbook.sources.store import StoredTable, Version
+from barrelbook.sources.workspace import scratch_space
 
 log = logging.getLogger(__name__)
 
@@ -70,11 +74,13 @@ class LineLoad:
             first_line_wins=True,
         )
 
-    def screened(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The input folder's lines, screened once."""
-        return settle(self.screen(read_feed(spark, data_dir, self.lines)))
+    def screened(self, spark: SparkSession, data_dir: str, space: Folder) -> DataFrame:
+        """The input folder's lines, screened once into scratch space."""
+        return settle(self.screen(read_feed(spark, data_dir, self.lines)), space)
 
-    def stage(self, screened: DataFrame, target: StoredTable, output: OutputFolder, loaded_at: datetime) -> Version:
+    def stage(
+        self, screened: DataFrame, target: StoredTable, output: OutputFolder, loaded_at: datetime | None
+    ) -> Version:
         """Do all of the load but publish it: write the merged table, quarantine rejected lines, report counts."""
         rows = stamp(self.accepted(screened), self.table, loaded_at)
         winner_first = F.asc("line_id") if self.first_line_wins else F.desc("line_id")
@@ -97,24 +103,26 @@ ALL_LOADS = (PRICE_LOAD, NATIONAL_LOAD, QUOTA_LOAD, FIELD_LOAD)
 def create_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Create the four typed tables from the stored history, dropping what they held, and show what each holds.
 
-    Nothing is written if any of them would get a null or repeated key, or a null price.
+    Nothing is written if any of them would get a null or repeated key, or a null price. Afterwards ``spark.sql``
+    reads them by name; ``plans.serve.Database`` keeps those names current through loads.
     """
     output = OutputFolder(spark, output_dir)
     tables = [(output.table(table), read_table(spark, data_dir, table)) for table in STORED_TABLES]
     run_together(spark, *[partial(refuse_null_or_repeated, history, target.table) for target, history in tables])
     run_together(spark, *[partial(target.replace, history) for target, history in tables])
+    Tables(spark, output.path).publish()
     return stack(table_extent(target.read(), target.table) for target, _ in tables)
 
 
 def load_prices(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, loaded_at: datetime = LOAD_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, loaded_at: datetime | None = None
 ) -> DataFrame:
     """Merge each month's first valid price line into the price table, and return the table."""
     return _load(spark, data_dir, output_dir, PRICE_LOAD, loaded_at)
 
 
 def load_national_production(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, loaded_at: datetime = LOAD_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, loaded_at: datetime | None = None
 ) -> DataFrame:
     """Merge each month's first valid production line into the national table, and return the table."""
     return _load(spark, data_dir, output_dir, NATIONAL_LOAD, loaded_at)
@@ -125,7 +133,7 @@ def load_quotas(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    loaded_at: datetime = LOAD_TIME,
+    loaded_at: datetime | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Merge each month's last quota report into the quota table, and return the table.
@@ -140,7 +148,7 @@ def load_field_production(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    loaded_at: datetime = LOAD_TIME,
+    loaded_at: datetime | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Merge the last report of each field and month into the field table, derive shut-in, and return the table.
@@ -151,38 +159,46 @@ def load_field_production(
 
 
 def load_all_feeds(
-    spark: SparkSession, data_dir: str, output_dir: str, *, loaded_at: datetime, stop_in: Table | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    *,
+    loaded_at: datetime | None = None,
+    stop_in: Table | None = None,
 ) -> None:
     """Load prices, national production, quotas and fields, in that order, going on from where a run stopped.
 
-    The load time identifies the run, and each table records the last run that it completed. To rehearse a
-    failure, ``stop_in`` raises ``LoadStopped`` at the worst moment: with that table's files written, but not
-    yet published.
+    Each table records a signature of the lines that it last took in, and is skipped only if they are still the same.
+    To rehearse a failure, ``stop_in`` raises ``LoadStopped`` at the worst moment: with that table's files written,
+    but not yet published.
     """
-    output = OutputFolder(spark, output_dir)
-    run = f"load at {loaded_at.isoformat()}"
-    remaining = [load for load in ALL_LOADS if output.table(load.table).version().label != run]
-    log.info("Tables to load: %s", [load.table.name for load in remaining])
+    output, loaded_at = OutputFolder(spark, output_dir), loaded_at or clock.now()
 
-    def stage(load: LineLoad) -> Version:
-        return load.stage(load.screened(spark, data_dir), output.table(load.table, data_dir), output, loaded_at)
+    def stage(load: LineLoad) -> tuple[Version, str] | None:
+        signature = content_signature(read_feed(spark, data_dir, load.lines))
+        target = output.table(load.table, data_dir)
+        if target.version().label == signature:
+            log.info("%s already has these lines", load.table.name)
+            return None
+        with scratch_space(spark) as space:
+            return load.stage(load.screened(spark, data_dir, space), target, output, loaded_at), signature
 
-    with started_together(spark, *[partial(stage, load) for load in remaining]) as writes:
-        for load, write in zip(remaining, writes):
-            staged = write.result()
-            if load.table == stop_in:
-                raise LoadStopped(f"Stopped while loading {load.table.name}")
-            output.table(load.table).publish(staged, run)
+    with started_together(spark, *[partial(stage, load) for load in ALL_LOADS]) as writes:
+        for load, write in zip(ALL_LOADS, writes):
+            if staged := write.result():
+                if load.table == stop_in:
+                    raise LoadStopped(f"Stopped while loading {load.table.name}")
+                output.table(load.table).publish(*staged)
 
 
 def resume_stopped_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, loaded_at: datetime = LOAD_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, loaded_at: datetime | None = None
 ) -> DataFrame:
     """A recovery drill: stop a load of all feeds in the field table, resume it, and show yearly control totals.
 
     The second run knows only what is on storage, and the totals equal those of an unbroken run.
     """
-    output = OutputFolder(spark, output_dir)
+    output, loaded_at = OutputFolder(spark, output_dir), loaded_at or clock.now()
     with suppress(LoadStopped):
         load_all_feeds(spark, data_dir, output.path, loaded_at=loaded_at, stop_in=PRODUCTION_BY_FIELD)
     load_all_feeds(spark, data_dir, output.path, loaded_at=loaded_at)
@@ -194,13 +210,14 @@ def _load(
     data_dir: str,
     output_dir: str | None,
     load: LineLoad,
-    loaded_at: datetime,
+    loaded_at: datetime | None,
     strict: bool = False,
 ) -> DataFrame:
     output = OutputFolder(spark, output_dir)
-    screened = load.screened(spark, data_dir)
-    if strict:
-        refuse_misfits(screened, load.table)
     target = output.table(load.table, data_dir)
-    target.publish(load.stage(screened, target, output, loaded_at))
+    with scratch_space(spark) as space:
+        screened = load.screened(spark, data_dir, space)
+        if strict:
+            refuse_misfits(screened, load.table)
+        target.publish(load.stage(screened, target, output, loaded_at))
     return target.read()

@@ -16,6 +16,7 @@ from barrelbook.operators.constraints import loadable_field_lines, violations
 from barrelbook.sources.catalog import (
     API_RESPONSES,
     FIELD_LINES,
+    MEMO_LINES,
     NATIONAL_PRODUCTION,
     PRODUCTION_BY_FIELD,
     PRODUCTION_QUOTAS,
@@ -84,6 +85,14 @@ def guess_free_form_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.month_guesses(_month_cells(spark, data_dir))
 
 
+def guess_memo_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest a month for each line typed up from a memo whose date is written freely, like ``Mar 3rd, 2023``.
+
+    Quarters, weeks, fiscal years, spans of months and months without a year get no guess.
+    """
+    return feeds.month_guesses(feeds.month_cells(memo=read_feed(spark, data_dir, MEMO_LINES)))
+
+
 def check_load_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the cleaned lines that would break a table's length, precision or uniqueness rules."""
     field_lines, quota_lines = read_feed(spark, data_dir, FIELD_LINES), read_feed(spark, data_dir, QUOTA_LINES)
@@ -141,7 +150,8 @@ def merge_field_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _month_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feeds.month_cells(read_feed(spark, data_dir, FIELD_LINES), read_feed(spark, data_dir, QUOTA_LINES))
+    field_lines, quota_lines = read_feed(spark, data_dir, FIELD_LINES), read_feed(spark, data_dir, QUOTA_LINES)
+    return feeds.month_cells(field=field_lines, quota=quota_lines)
 
 
 def _accepted_field_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,16 +10,18 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barrelbook import clock
 from barrelbook.analyses.controls import load_balance, restatements
 from barrelbook.analyses.core import monthly_shut_in
 from barrelbook.concurrency import run_together
-from barrelbook.operators.batches import LOAD_TIME, as_table_rows, newest_fetches, stamp
+from barrelbook.errors import UnbalancedLoadError
+from barrelbook.operators.batches import as_table_rows, newest_fetches, stamp
 from barrelbook.operators.cleaning import SERIES_KEY, kept, rejected
 from barrelbook.operators.columns import stack
 from barrelbook.operators.constraints import loadable_series_lines
 from barrelbook.operators.keyed import first_per_key
 from barrelbook.plans.clean import save_clean_series, save_screened
-from barrelbook.plans.ingest import FILE_RECORD, extract_records, save_raw_series, screen_files
+from barrelbook.plans.ingest import FILE_RECORD, extract_records, open_responses, save_raw_series, screen_files
 from barrelbook.plans.load import FIELD_LOAD, QUOTA_LOAD, LineLoad
 from barrelbook.sources.catalog import (
     API_RESPONSES,
@@ -30,12 +32,13 @@ from barrelbook.sources.catalog import (
     SeriesFeed,
     Table,
 )
+from barrelbook.sources.filesystem import Folder
 from barrelbook.sources.inputs import read_feed
 from barrelbook.sources.outputs import OutputFolder
 from barrelbook.sources.responses import PRICE_SERIES, PRODUCTION_SERIES
 from barrelbook.sources.series_files import choose_series_files, screen_series_files, skipped_series
-from barrelbook.sources.store import StoredTable, Version, years_of
-from barrelbook.sources.workspace import materialize
+from barrelbook.sources.store import StoredTable, Version, months_of
+from barrelbook.sources.workspace import materialize, scratch_space
 
 
 class _StagedLoad(NamedTuple):
@@ -45,32 +48,44 @@ class _StagedLoad(NamedTuple):
 
 
 def refresh_database(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, loaded_at: datetime = LOAD_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    loaded_at: datetime | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Go from landed responses and files to loaded tables, and show how each table changed.
 
     The newest response or file wins a key. Raw and processed CSV are saved on the way, and whatever is unusable
-    is quarantined. Once all four merges are written, they take effect in the order prices, national production,
-    quotas and fields, each all or nothing.
+    is quarantined; an unusable response or file instead fails a ``strict`` run before any table changes. Once all
+    four merges are written and their rows add up, they take effect in the order prices, national production, quotas
+    and fields, each all or nothing.
     """
-    output = OutputFolder(spark, output_dir)
+    output, loaded_at = OutputFolder(spark, output_dir), loaded_at or clock.now()
     files = read_feed(spark, data_dir, REPORT_FILES)
 
     def stage(table: Table, rows: DataFrame, prefer: Sequence[Column] = ()) -> _StagedLoad:
         target = output.table(table, data_dir)
         staged = target.stage_upsert(stamp(rows, table, loaded_at), prefer)
-        return _StagedLoad(target, staged, load_balance(target.read(), rows, target.read(version=staged), table))
+        balance = materialize(load_balance(target.read(), rows, target.read(version=staged), table))
+        if wrong := balance.where("rows_after <> rows_before + keys_inserted").first():
+            raise UnbalancedLoadError(f"The merge doesn't add up: {wrong.asDict()}")
+        return _StagedLoad(target, staged, balance)
 
     def stage_series() -> list[_StagedLoad]:
-        series = _prepare_series(read_feed(spark, data_dir, API_RESPONSES), output)
+        envelopes = open_responses(read_feed(spark, data_dir, API_RESPONSES), space, strict)
+        series = _prepare_series(envelopes, output, space)
         return run_together(spark, *[partial(stage, feed.table, as_table_rows(series, feed)) for feed in SERIES_FEEDS])
 
     def stage_reports(feed: str, load: LineLoad) -> _StagedLoad:
-        return stage(load.table, _prepare_reports(files, feed, load, output), [F.desc(name) for name in FILE_RECORD])
+        screened = screen_files(files, feed, load.screen, output, strict, space)
+        accepted = _save_reports(screened, feed, load.table, output)
+        return stage(load.table, accepted, [F.desc(name) for name in FILE_RECORD])
 
-    (prices, production), quotas, fields = run_together(
-        spark, stage_series, partial(stage_reports, "quota", QUOTA_LOAD), partial(stage_reports, "field", FIELD_LOAD)
-    )
+    with scratch_space(spark) as space:
+        reports = [partial(stage_reports, "quota", QUOTA_LOAD), partial(stage_reports, "field", FIELD_LOAD)]
+        (prices, production), quotas, fields = run_together(spark, stage_series, *reports)
     loads = (prices, production, quotas, fields)
     for load in loads:
         load.target.publish(load.version)
@@ -78,7 +93,7 @@ def refresh_database(
 
 
 def load_series_with_fallback(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, loaded_at: datetime = LOAD_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, loaded_at: datetime | None = None
 ) -> DataFrame:
     """Load each price and production series from its newest processed file, else from its newest raw one.
 
@@ -102,12 +117,12 @@ def load_series_with_fallback(
 
 
 def refresh_shut_in_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, loaded_at: datetime = LOAD_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, loaded_at: datetime | None = None
 ) -> DataFrame:
     """Load the field reports, bring the saved monthly shut-in totals up to date, and show the months that changed.
 
     The totals record which version of the field table they describe. They are saved in full only if that isn't
-    the version before this load; otherwise just the years that it touches are summed again.
+    the version before this load; otherwise just the months that it touches are summed again.
     """
     output = OutputFolder(spark, output_dir)
     fields, totals = output.table(PRODUCTION_BY_FIELD, data_dir), output.table(SHUT_IN_TOTALS)
@@ -119,20 +134,21 @@ def refresh_shut_in_totals(
         if totals.version().label != field_version():
             totals.replace(monthly_shut_in(fields.read()), label=field_version())
 
-    screened, _ = run_together(spark, lambda: FIELD_LOAD.screened(spark, data_dir), catch_up)
-    fields.publish(FIELD_LOAD.stage(screened, fields, output, loaded_at))
-    years = years_of(kept(screened), PRODUCTION_BY_FIELD.month)
-    before = totals.read(years)
-    totals.replace(monthly_shut_in(fields.read(years)), years, field_version())
-    return restatements(before, totals.read(years))
+    with scratch_space(spark) as space:
+        screened, _ = run_together(spark, lambda: FIELD_LOAD.screened(spark, data_dir, space), catch_up)
+        fields.publish(FIELD_LOAD.stage(screened, fields, output, loaded_at))
+        months = months_of(kept(screened), PRODUCTION_BY_FIELD.month)
+    before = totals.read(months)
+    totals.replace(monthly_shut_in(fields.read(months)), months, field_version())
+    return restatements(before, totals.read(months))
 
 
-def _prepare_series(responses: DataFrame, output: OutputFolder) -> DataFrame:
-    records = extract_records(responses, [PRICE_SERIES, PRODUCTION_SERIES], output, "responses")
+def _prepare_series(envelopes: DataFrame, output: OutputFolder, space: Folder) -> DataFrame:
+    records = extract_records(envelopes, [PRICE_SERIES, PRODUCTION_SERIES], output, "responses", space)
     screened = loadable_series_lines(records)
     series, *_ = run_together(
         output.spark,
-        lambda: materialize(newest_fetches(kept(screened))),
+        lambda: materialize(newest_fetches(kept(screened)), space),
         lambda: output.quarantine("series_records", rejected(screened)),
         *[partial(save_raw_series, output, records, feed) for feed in SERIES_FEEDS],
     )
@@ -140,8 +156,7 @@ def _prepare_series(responses: DataFrame, output: OutputFolder) -> DataFrame:
     return series
 
 
-def _prepare_reports(files: DataFrame, feed: str, load: LineLoad, output: OutputFolder) -> DataFrame:
-    screened, table = screen_files(files, feed, load.screen, output), load.table
+def _save_reports(screened: DataFrame, feed: str, table: Table, output: OutputFolder) -> DataFrame:
     accepted = kept(screened).select(*FILE_RECORD, *[name for name in table.columns if name in screened.columns])
     save_screened(output, f"{feed}_records", screened, accepted, [*table.key, *FILE_RECORD])
     return accepted

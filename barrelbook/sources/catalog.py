@@ -1,4 +1,4 @@
-"""The declared shape of the five raw feeds, the four stored tables and the totals kept beside them."""
+"""The declared shape of the raw feeds, the four stored tables and the totals kept beside them."""
 
 from __future__ import annotations
 
@@ -13,6 +13,8 @@ from barrelbook.functions.capacity import shut_in
 # A field is identified by its territory and its name; names recur across territories.
 FIELD = ("territory", "field_name")
 
+_AUDIT_COLUMNS = {"source": "string", "created_at": "timestamp_ntz"}
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -32,7 +34,9 @@ class Table(Dataset):
 
     ``month`` is the date column of the key. ``measure`` is the figure that control totals sum, and ``source``
     the tag that a load puts on its rows. ``derived`` columns are computed on every write, never supplied.
-    If ``newest_by`` names a column, an upsert leaves a stored row alone that is higher in it.
+    If ``newest_by`` names a column, an upsert leaves a stored row alone that is higher in it. Readers don't see
+    the rows for which the SQL condition ``withdrawn`` holds, so an upsert can take a row back. The files are
+    partitioned by ``period``, a year or a month.
     """
 
     key: tuple[str, ...]
@@ -43,6 +47,13 @@ class Table(Dataset):
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     derived: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
     newest_by: str | None = None
+    withdrawn: str | None = None
+    period: str = "year"
+
+    @property
+    def required(self) -> list[str]:
+        """The columns that a supplied copy of the table must have."""
+        return [name for name in self.columns if name not in {*self.derived, *_AUDIT_COLUMNS, self.newest_by}]
 
     @property
     def set_once(self) -> tuple[str, ...]:
@@ -132,7 +143,7 @@ QUOTA_LINES = Dataset(
     },
 )
 
-_AUDIT_COLUMNS = {"source": "string", "created_at": "timestamp_ntz"}
+MEMO_LINES = replace(FIELD_LINES, name="memo_lines")
 
 SPOT_PRICES = Table(
     "spot_prices",
@@ -188,6 +199,7 @@ PRODUCTION_BY_FIELD = Table(
     source="NUPRC",
     max_lengths={"field_name": 100, "operator": 100, "crude_grade": 50, "shut_in_reason": 200},
     derived={"shut_in_kbd": lambda: shut_in(F.col("nameplate_kbd"), F.col("production_kbd"))},
+    period="month",
 )
 
 # In the order in which they are loaded.
@@ -206,6 +218,7 @@ SHUT_IN_TOTALS = Table(
     },
     key=("territory", "production_month"),
     month="production_month",
+    withdrawn="fields_reporting = 0",
 )
 
 

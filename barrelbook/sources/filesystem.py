@@ -14,6 +14,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
+        self.name = self.path.rpartition("/")[2]
         self._spark = spark
         self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

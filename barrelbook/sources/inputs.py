@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from barrelbook.errors import InputError
-from barrelbook.operators.sizing import parsing_tasks
+from barrelbook.operators.columns import require_columns
 from barrelbook.sources.catalog import (
     API_RESPONSES,
     NATIONAL_PRODUCTION,
@@ -16,6 +16,7 @@ from barrelbook.sources.catalog import (
     PRODUCTION_QUOTAS,
     REPORT_FILES,
     SPOT_PRICES,
+    STORED_TABLES,
     Dataset,
     Table,
 )
@@ -53,9 +54,15 @@ class Tables:
     def fields(self) -> DataFrame:
         return read_table(self.spark, self.data_dir, PRODUCTION_BY_FIELD)
 
+    def publish(self) -> list[str]:
+        """Make all four available to ``spark.sql`` under their names, replacing earlier views, and return those."""
+        for table, rows in zip(STORED_TABLES, (self.prices, self.production, self.quotas, self.fields)):
+            rows.createOrReplaceTempView(table.name)
+        return [table.name for table in STORED_TABLES]
 
-def read_feed(spark: SparkSession, data_dir: str, feed: Dataset, parts: int = 1) -> DataFrame:
-    """A raw feed with the columns it really has, ready to be parsed at once or in several ``parts``.
+
+def read_feed(spark: SparkSession, data_dir: str, feed: Dataset) -> DataFrame:
+    """A raw feed with the columns it really has.
 
     It is the Parquet at ``<data_dir>/<name>.parquet``. Failing that, responses and report files are read from
     the folder ``<name>``, and lines from ``<name>.csv``.
@@ -63,8 +70,7 @@ def read_feed(spark: SparkSession, data_dir: str, feed: Dataset, parts: int = 1)
     folder = Folder(spark, str(data_dir))
     plain_name, scan_plain = _PLAIN_FILES.get(feed.name, (f"{feed.name}.csv", scan_csv_lines))
     if folder.has(f"{feed.name}.parquet"):
-        scan = spark.read.parquet(folder.child(f"{feed.name}.parquet"))
-        return scan.repartition(tasks) if (tasks := parsing_tasks(scan, parts)) else scan
+        return spark.read.parquet(folder.child(f"{feed.name}.parquet"))
     if folder.has(plain_name):
         return materialize(scan_plain(spark, folder.child(plain_name)))
     raise InputError(f"{data_dir} has neither {feed.name}.parquet nor {plain_name}")
@@ -74,13 +80,15 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """A stored table, with its derived columns.
 
     It is the table that loads keep under ``<data_dir>/tables`` if there is one, so a load's output folder can be
-    an analysis's input. Otherwise it is the plain Parquet at ``<data_dir>/<name>.parquet``.
+    an analysis's input. Otherwise it is the plain Parquet at ``<data_dir>/<name>.parquet``, which may lack only
+    the audit columns.
     """
     loaded = StoredTable(spark, table_path(data_dir, table), table)
     if loaded.version().number:
         return loaded.read()
-    plain = spark.read.schema(table.schema).parquet(f"{data_dir}/{table.name}.parquet")
-    return table.derive(plain)
+    path = f"{data_dir}/{table.name}.parquet"
+    require_columns(spark.read.parquet(path), table.required, path)
+    return table.derive(spark.read.schema(table.schema).parquet(path))
 
 
 def has_table(spark: SparkSession, data_dir: str, table: Table) -> bool:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from barrelbook.operators.columns import normalize_headers
 from barrelbook.operators.ordered import with_position
 from barrelbook.sources.csv_files import null_missing_cells
-from barrelbook.sources.workspace import materialize
 
 # Columns that say where a line is from. A territory can well be called NA.
 _NOT_CELLS = ("territory", "series_key", "feed", "arrival")
@@ -46,8 +45,9 @@ def scan_responses(spark: SparkSession, folder: str) -> DataFrame:
 def scan_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a CSV file, or of a folder of files with the same header, as text.
 
-    ``line_id`` and ``received_at`` are added unless the files have them. Unlike a file in ``report_files``, one
-    here can be of any size. A file with another header or a malformed line fails the scan.
+    ``line_id`` and ``received_at`` are added unless the files have them. A file is streamed rather than held whole,
+    but by one task, since a quoted cell may have line breaks; deliver a large feed as many files. A file with
+    another header or a malformed line fails the scan.
     """
     options = {"header": True, "enforceSchema": False, "multiLine": True, "escape": '"', "mode": "FAILFAST"}
     scan = spark.read.options(**options).csv(path)
@@ -56,17 +56,19 @@ def scan_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     if "received_at" not in lines.columns:
         lines = lines.withColumn("received_at", F.col("arrival.modified"))
     if "line_id" not in lines.columns:
-        lines = _in_arrival_order(lines).withColumnRenamed("position", "line_id")
+        lines = with_position(lines, [], ["arrival"]).withColumnRenamed("position", "line_id")
     typed = {"line_id": F.col("line_id").cast("bigint"), "received_at": F.col("received_at").cast("timestamp_ntz")}
     return lines.withColumns(typed).drop("arrival")
 
 
 def _whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     scan = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern)
-    return _in_arrival_order(_with_arrival(scan)).selectExpr(
+    files = scan.selectExpr("value", "_metadata.file_path AS path", "_metadata.file_modification_time AS modified")
+    numbers = with_position(files.select("path", "modified"), [], ["modified", "path"]).drop("modified")
+    return files.join(numbers, "path").selectExpr(
         "*",
-        "split(url_decode(replace(arrival.path, '+', '%2B')), '/') AS path_parts",
-        "CAST(arrival.modified AS timestamp_ntz) AS received_at",
+        "split(url_decode(replace(path, '+', '%2B')), '/') AS path_parts",
+        "CAST(modified AS timestamp_ntz) AS received_at",
     )
 
 
@@ -74,8 +76,3 @@ def _with_arrival(scan: DataFrame) -> DataFrame:
     # One task reads a whole file from top to bottom, so within a file the increasing id is the line order.
     arrival = "_metadata.file_modification_time AS modified, _metadata.file_path AS path, monotonically_increasing_id()"
     return scan.selectExpr("*", f"struct({arrival}) AS arrival")
-
-
-def _in_arrival_order(rows: DataFrame) -> DataFrame:
-    settled = materialize(rows.withColumn("everything", F.lit(True)))
-    return with_position(settled, ["everything"], ["arrival"]).drop("everything")

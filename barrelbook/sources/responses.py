@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barrelbook.operators.columns import with_column_once
-from barrelbook.operators.sizing import parsing_tasks
 from barrelbook.sources.catalog import PRICE_FEED, PRODUCTION_FEED
 
 FIRST_PERIOD = "2010-01"
@@ -21,6 +20,12 @@ CRUDE_PRODUCTION_FACETS = {"productId": "53", "activityId": "1"}
 _BODY_SCHEMA = "struct<response: struct<frequency: string, data: array<string>>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Read as text, a number with a fraction would pass through a double, and an array element that is a string would look
+# like the object it may spell. This finds the next of either, so that the number can be quoted and the string emptied.
+_STRING = r'"(?:[^"\\\x00-\x1F]++|\\.)*+"'
+_HARMLESS = rf'(?:[^"\d:-]++|{_STRING}(?=\s*+:)|:\s*+(?:{_STRING})?+|-?\d++(?![.eE]))*+'
+_MISREAD = rf"\G({_HARMLESS})(?:(-?\d[\d.eE+-]*+)|{_STRING})"
+
 
 @dataclass(frozen=True)
 class SeriesSelection:
@@ -71,7 +76,8 @@ def open_envelopes(responses: DataFrame) -> DataFrame:
     """
     # Spark's parsers stop after the first value, and return what they have when a body breaks off. Only exactly
     # one complete value is both the single element of an array around it and lets an attribute after it be read.
-    in_object = F.concat(F.lit('{"body": '), "body", F.lit(', "complete": true}'))
+    exact = F.regexp_replace("body", _MISREAD, '$1"$2"')
+    in_object = F.concat(F.lit('{"body": '), exact, F.lit(', "complete": true}'))
     parsed = F.when(
         F.expr("http_status = 200 AND json_array_length('[' || body || ']') = 1"),
         F.from_json(in_object, f"body {_BODY_SCHEMA}, complete boolean", _STRICT_JSON),
@@ -92,13 +98,12 @@ def open_envelopes(responses: DataFrame) -> DataFrame:
 
 def distinct_envelopes(responses: DataFrame) -> DataFrame:
     """``open_envelopes`` of each response once."""
-    tasks = parsing_tasks(responses)
-    return open_envelopes(distinct_responses(responses.repartition(tasks, "response_id") if tasks else responses))
+    return open_envelopes(distinct_responses(responses))
 
 
-def unusable(responses: DataFrame) -> DataFrame:
-    """The responses that must be fetched again: each once, whole and with its ``status``."""
-    return distinct_responses(open_envelopes(responses).where("status <> 'ok'").drop("frequency", "records"))
+def unusable(envelopes: DataFrame) -> DataFrame:
+    """The opened responses that must be fetched again, whole and with their ``status``."""
+    return envelopes.where("status <> 'ok'").drop("frequency", "records")
 
 
 def parse_record(record: Column | str, attributes: Iterable[str]) -> Column:

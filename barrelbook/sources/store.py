@@ -1,17 +1,18 @@
 """Keyed Parquet tables whose writes are all or nothing.
 
 Overwriting Parquet in place leaves a broken table if the job dies half way. A write here goes to a new folder,
-partitioned by year, and then publishes a small numbered file that says which folder holds each year::
+partitioned by the table's period and sorted by key, and then publishes a small numbered file that says which
+folder holds each period::
 
     production_by_field/
         _versions/00000003.json
-        data-5f0c.../year=2025/part-....parquet
-        data-9ab1.../year=2026/part-....parquet
+        data-5f0c.../starting=2026-05-01/part-....parquet
+        data-9ab1.../starting=2026-06-01/part-....parquet
         changes-77d2.../part-....parquet
 
-Readers follow the newest such file, so they see a write wholly or not at all. A load rewrites only the years it
+Readers follow the newest such file, so they see a write wholly or not at all. A load rewrites only the periods it
 touches. A stream's batches are too small to be worth even that: they are written as they are, readers merge them
-in, and every so often they are folded into the years.
+in, and every so often they are folded into the periods.
 
 Nothing is ever deleted; ``unused_folders`` tells a retention job what may go. A table takes one writer at a time.
 """
@@ -20,8 +21,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,8 +42,8 @@ _VERSIONS = "_versions"
 class Version:
     """A state of a table. Number 0 is no table.
 
-    It has each year's folder, the batches ``pending`` on top of those with the ``newest_by`` that they were
-    written under, and any ``label`` that its writer gave it.
+    It has the folder of each period by its first day, the batches ``pending`` on top of those with the ``newest_by``
+    that they were written under, and any ``label`` that its writer gave it.
     """
 
     number: int = 0
@@ -66,66 +68,45 @@ class StoredTable:
         number = self._newest_number()
         return Version(**json.loads(self._folder.read_text(_version_file(number)))) if number else Version()
 
-    def read(
-        self, years: Collection[int] | None = None, *, among: DataFrame | None = None, version: Version | None = None
-    ) -> DataFrame:
-        """The rows as they stand now, or in another version. Later writes don't change the frame.
-
-        ``years`` limits the files that are opened. ``among`` has some of the key's columns, and limits the rows to
-        those that match it before any pending batches are merged in.
-        """
-
-        def chosen(rows: DataFrame) -> DataFrame:
-            if years is not None:
-                rows = rows.where(F.year(self.table.month).isin(list(years)))
-            return rows if among is None else rows.join(among, among.columns, "semi").select(*rows.columns)
-
+    def read(self, months: Collection[date] | None = None, *, version: Version | None = None) -> DataFrame:
+        """The rows, of all or some ``months``, as they stand now or in another version. Later writes don't show."""
         version = version or self.version()
-        if version.newest_by not in (None, self.table.newest_by):
-            as_written = StoredTable(self._spark, self._folder.path, self.table.ranked_by(version.newest_by))
-            return as_written.read(years, among=among, version=version).select(*self.table.columns)
-        settled = chosen(self._settled_rows(version, years))
-        if not version.pending:
-            return settled
-        changes = net_changes(chosen(self._pending_rows(version)), "written_in", **self._merge_rules)
-        return merge(settled, changes, **self._merge_rules)
-
-    def replace(self, rows: DataFrame, years: Collection[int] | None = None, label: str | None = None) -> None:
-        """Make ``rows`` the whole content of the table, or of the given years."""
-        self.publish(self.stage_replace(rows, years), label)
+        rows = self._read_periods(version, self._periods_of(months, version))
+        return rows if months is None else rows.where(self._falls_in(months))
+
+    def replace(self, rows: DataFrame, months: Collection[date] | None = None, label: str | None = None) -> None:
+        """Make ``rows`` the whole content of the table, or of the given months."""
+        base, new = self.version(), self.table.conform(rows)
+        if months is None:
+            staged = self._write(base, new, None)
+        else:
+            staged = self._rewrite(base, months, lambda old: old.where(~self._falls_in(months)).union(new))
+        self.publish(staged, label)
 
     def upsert(self, rows: DataFrame, prefer: Sequence[Column | str] = ()) -> None:
-        """Merge rows in by the table's rules, rewriting the years that they fall in. The rows are read twice.
+        """Merge rows in by the table's rules, rewriting the periods that they fall in. They are read several times.
 
         Of several rows with the same key, the first in the order ``prefer`` counts; without it, keys must be unique.
         """
         self.publish(self.stage_upsert(rows, prefer))
 
-    def upsert_small(self, rows: DataFrame, prefer: Sequence[Column | str] = (), label: str | None = None) -> None:
-        """The same as ``upsert`` to a reader, but it reads the rows once and usually writes nothing else."""
+    def upsert_small(self, rows: DataFrame, prefer: Sequence[Column | str] = ()) -> None:
+        """The same as ``upsert`` to a reader, but it reads the rows once and usually touches nothing else."""
         base = self.version()
         write = f"changes-{uuid.uuid4().hex}"
         batch = self._batch(rows, prefer).withColumn("written_in", F.lit(base.number + 1))
         batch.write.parquet(self._folder.child(write))
-        staged = Version(base.number + 1, base.folders, [*base.pending, write], self.table.newest_by)
-        if self._is_seed(base):
-            staged = self._merged(base, self._pending_rows(staged))
-        elif len(staged.pending) > MAX_PENDING:
-            years = years_of(self._pending_rows(staged), self.table.month)
-            staged = self._write(base, self.read(years, version=staged), years)
-        self.publish(staged, label)
-
-    def stage_replace(self, rows: DataFrame, years: Collection[int] | None = None) -> Version:
-        """Write the files for ``replace``. Readers don't see them until the result is published."""
-        base = self.version()
-        if years is not None and (base.pending or self._is_seed(base)):
-            other_years = self.read(version=base).where(~F.year(self.table.month).isin(list(years)))
-            return self._write(base, other_years.union(self.table.conform(rows)), None)
-        return self._write(base, rows, years)
+        pending = {"folders": base.folders, "pending": [*base.pending, write], "newest_by": self.table.newest_by}
+        if self._is_seed(base) or len(base.pending) >= MAX_PENDING:
+            self.publish(self._rewrite(Version(base.number, **pending), (), lambda folded: folded))
+        else:
+            self.publish(Version(base.number + 1, **pending))
 
     def stage_upsert(self, rows: DataFrame, prefer: Sequence[Column | str] = ()) -> Version:
         """Write the files for ``upsert``. Readers don't see them until the result is published."""
-        return self._merged(self.version(), rows, prefer)
+        base = self.version()
+        months = months_of(rows, self.table.month) if base.number else None
+        return self._rewrite(base, months, lambda old: merge(old, self._batch(rows, prefer), **self._merge_rules))
 
     def publish(self, staged: Version, label: str | None = None) -> None:
         """Show a staged write to readers. Fails if another write was published since it began."""
@@ -133,13 +114,13 @@ class StoredTable:
         self._folder.publish_text(_version_file(staged.number), json.dumps(state, indent=1))
 
     def unused_folders(self) -> list[str]:
-        """The folders left by replaced years and failed writes. Readers of older versions may still need them."""
+        """The folders left by replaced periods and failed writes. Readers of older versions may still need them."""
         version = self.version()
         in_use = set(version.folders.values())
         unused = []
         writes = {name for name in self._folder.names() if name.startswith(("data-", "changes-"))}
         for write in sorted(writes - set(version.pending)):
-            of_write = set(self._year_folders(write).values())
+            of_write = set(self._period_folders(write).values())
             unused += sorted(of_write - in_use) if of_write & in_use else [write]
         return [self._folder.child(name) for name in unused]
 
@@ -156,11 +137,30 @@ class StoredTable:
     def _is_seed(self, version: Version) -> bool:
         return not version.number and self._seed is not None
 
-    def _settled_rows(self, version: Version, years: Collection[int] | None) -> DataFrame:
+    def _falls_in(self, firsts: Collection[date], period: str = "month") -> Column:
+        return F.trunc(self.table.month, period).isin(list(firsts))
+
+    def _periods_of(self, months: Collection[date] | None, version: Version) -> set[date] | None:
+        """The periods that hold the months, or none for all. Folders that are named by a bare year are taken whole."""
+        if months is None or self._is_seed(version) or any(name.isdigit() for name in version.folders):
+            return None
+        return {month.replace(month=1) if self.table.period == "year" else month for month in months}
+
+    def _read_periods(self, version: Version, periods: Collection[date] | None) -> DataFrame:
+        if version.newest_by not in (None, self.table.newest_by):
+            as_written = StoredTable(self._spark, self._folder.path, self.table.ranked_by(version.newest_by))
+            return as_written._read_periods(version, periods).select(*self.table.columns)
+        rows = self._settled_rows(version, periods)
+        if version.pending:
+            pending = self._pending_rows(version)
+            pending = pending if periods is None else pending.where(self._falls_in(periods, self.table.period))
+            rows = merge(rows, net_changes(pending, "written_in", **self._merge_rules), **self._merge_rules)
+        return rows.where(f"({self.table.withdrawn}) IS NOT TRUE") if self.table.withdrawn else rows
+
+    def _settled_rows(self, version: Version, periods: Collection[date] | None) -> DataFrame:
         if self._is_seed(version):
             return self.table.conform(self._seed)
-        wanted = [name for year, name in version.folders.items() if years is None or int(year) in years]
-        if wanted:
+        if wanted := _folders_of(version, periods).values():
             return self._spark.read.schema(self.table.schema).parquet(*map(self._folder.child, wanted))
         nulls = [f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in self.table.columns.items()]
         return self._spark.range(0).selectExpr(*nulls).limit(0)
@@ -172,28 +172,36 @@ class StoredTable:
     def _batch(self, rows: DataFrame, prefer: Sequence[Column | str]) -> DataFrame:
         return self.table.conform(first_per_key(rows, self.table.key, *prefer) if prefer else rows)
 
-    def _merged(self, base: Version, rows: DataFrame, prefer: Sequence[Column | str] = ()) -> Version:
-        years = years_of(rows, self.table.month) if base.number else None
-        if base.pending:
-            years |= years_of(self._pending_rows(base), self.table.month)
-        merged = merge(self.read(years, version=base), self._batch(rows, prefer), **self._merge_rules)
-        return self._write(base, merged, years)
+    def _rewrite(
+        self, base: Version, months: Collection[date] | None, change: Callable[[DataFrame], DataFrame]
+    ) -> Version:
+        """Write a change to the periods of these months, and fold the pending batches in on the way."""
+        if months is not None and base.pending:
+            months = {*months, *months_of(self._pending_rows(base), self.table.month)}
+        periods = self._periods_of(months, base)
+        return self._write(base, change(self._read_periods(base, periods)), periods)
 
-    def _write(self, base: Version, rows: DataFrame, years: Collection[int] | None) -> Version:
+    def _write(self, base: Version, rows: DataFrame, periods: Collection[date] | None) -> Version:
         write = f"data-{uuid.uuid4().hex}"
-        dated = self.table.conform(rows).withColumn("year", F.year(self.table.month))
-        dated.hint("rebalance", "year").write.partitionBy("year").parquet(self._folder.child(write))
-        carried = {year: name for year, name in base.folders.items() if years is not None and int(year) not in years}
-        return Version(base.number + 1, carried | self._year_folders(write))
+        dated = self.table.conform(rows).withColumn("starting", F.trunc(self.table.month, self.table.period))
+        in_order = dated.hint("rebalance", "starting").sortWithinPartitions("starting", *self.table.key)
+        in_order.write.partitionBy("starting").parquet(self._folder.child(write))
+        replaced = _folders_of(base, periods)
+        carried = {period: name for period, name in base.folders.items() if period not in replaced}
+        return Version(base.number + 1, carried | self._period_folders(write))
+
+    def _period_folders(self, write: str) -> dict[str, str]:
+        return {name.partition("=")[2]: f"{write}/{name}" for name in self._folder.names(write) if "=" in name}
+
 
-    def _year_folders(self, write: str) -> dict[str, str]:
-        names = [name for name in self._folder.names(write) if name.startswith("year=")]
-        return {name.removeprefix("year="): f"{write}/{name}" for name in names}
+def months_of(rows: DataFrame, month: str) -> set[date]:
+    """The months that the rows fall in. Years have four digits, which bounds the set."""
+    return {row[0] for row in rows.select(F.trunc(month, "month")).distinct().collect()}
 
 
-def years_of(rows: DataFrame, month: str) -> set[int]:
-    """The calendar years that the rows fall in. Years have four digits, which bounds the set."""
-    return {row[0] for row in rows.select(F.year(month)).distinct().collect()}
+def _folders_of(version: Version, periods: Collection[date] | None) -> dict[str, str]:
+    wanted = version.folders.keys() if periods is None else set(map(date.isoformat, periods))
+    return {period: name for period, name in version.folders.items() if period in wanted}
 
 
 def _version_file(number: int) -> str:

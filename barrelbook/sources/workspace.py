@@ -20,13 +20,16 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> Folder:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset.
+
+    It then gets a folder that is removed when the application ends.
+    """
     context = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not path:
         if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="barrelbook-"))
+        context.setCheckpointDir(Folder(spark, tempfile.gettempdir()).make_scratch_folder())
         path = context.getCheckpointDir()
     return Folder(spark, path)
 

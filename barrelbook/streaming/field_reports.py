@@ -9,36 +9,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barrelbook.analyses.alerts import alert_changes, last_two_months, severity_alerts, with_shut_in_pct
+from barrelbook.analyses.alerts import alert_changes, severity_alerts, with_shut_in_pct
 from barrelbook.analyses.core import monthly_shut_in
 from barrelbook.analyses.feeds import weekly_health
 from barrelbook.concurrency import run_together
-from barrelbook.operators.batches import LOAD_TIME, stamp
+from barrelbook.operators.batches import stamp
 from barrelbook.operators.cleaning import forget_kept_text, kept, rejected, screen_field_lines
 from barrelbook.operators.constraints import loadable_field_lines
 from barrelbook.sources.catalog import FIELD_LINES, PRODUCTION_BY_FIELD, SHUT_IN_TOTALS, Table
 from barrelbook.sources.outputs import OutputFolder
-from barrelbook.sources.store import StoredTable, years_of
+from barrelbook.sources.store import StoredTable
 from barrelbook.sources.workspace import cached
+from barrelbook.streaming.revisions import report_changes
 from barrelbook.streaming.runtime import Trigger, keep_table_current, replay, start_query
 
-_FIELD_MONTH = {"territory": "string", "production_month": "date", "field_name": "string"}
-
 # Rows remember their line, so that one which arrives late cannot undo a newer one.
 LIVE_FIELDS = PRODUCTION_BY_FIELD.ranked_by("line_id")
 
-CURRENT_REPORTS = Table(
-    "current_field_reports",
-    {**_FIELD_MONTH, "production_kbd": "decimal(10,3)", "nameplate_kbd": "decimal(10,3)"},
-    key=PRODUCTION_BY_FIELD.key,
-    month="production_month",
-).ranked_by("line_id")
-
-LATEST_REPORTS = Table(
-    "latest_field_reports",
-    {**_FIELD_MONTH, "shut_in_pct": "decimal(20,1)", "line_id": "bigint"},
+LIVE_ALERTS = Table(
+    "severity_alerts",
+    {
+        "territory": "string",
+        "field_name": "string",
+        "production_month": "date",
+        "shut_in_pct": "decimal(20,1)",
+        "severity": "string",
+        "previous_month": "date",
+        "previous_severity": "string",
+    },
     key=PRODUCTION_BY_FIELD.key,
     month="production_month",
+    withdrawn="severity IS NULL",
 )
 
 FEED_HEALTH = Table(
@@ -57,7 +58,7 @@ FEED_HEALTH = Table(
 
 
 def stream_field_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, loaded_at: datetime = LOAD_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, loaded_at: datetime | None = None
 ) -> DataFrame:
     """Clean field reports as they arrive and upsert them into the field table, which ends as a batch load's would."""
     output = OutputFolder(spark, output_dir)
@@ -76,7 +77,7 @@ def stream_severity_alerts(spark: SparkSession, data_dir: str, output_dir: str |
     """Keep a live list of the fields whose shut-in severity worsened in their newest reported month."""
     output = OutputFolder(spark, output_dir)
     replay(data_dir, [FIELD_LINES], output, follow_severity_alerts)
-    return severity_alerts(output.table(LATEST_REPORTS).read())
+    return output.table(LIVE_ALERTS).read()
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -92,23 +93,28 @@ def follow_field_load(
     trigger: Trigger = None,
     *,
     history_dir: str | None = None,
-    loaded_at: datetime = LOAD_TIME,
+    loaded_at: datetime | None = None,
 ) -> StreamingQuery:
-    """Keep the field table current, starting from the one in ``history_dir``, and quarantine rejected lines."""
+    """Keep the field table current, starting from the one in ``history_dir``, and quarantine rejected lines.
+
+    New rows are stamped with the time of their batch, unless ``loaded_at`` is given.
+    """
     apply_batch = partial(load_field_batch, output, output.table(LIVE_FIELDS, history_dir), loaded_at)
     return start_query(forget_kept_text(loadable_field_lines(lines)), output, LIVE_FIELDS.name, apply_batch, trigger)
 
 
 def follow_shut_in_totals(lines: DataFrame, output: OutputFolder, trigger: Trigger = None) -> StreamingQuery:
-    """Keep each field's current report for every month, and the monthly totals of those."""
-    reports = CURRENT_REPORTS.conform(kept(loadable_field_lines(lines)))
-    return start_query(reports, output, SHUT_IN_TOTALS.name, partial(update_totals, output), trigger)
+    """Keep the monthly totals of each field's current report, by taking a revised report out and its revision in."""
+    reports = kept(loadable_field_lines(lines)).select(*LIVE_FIELDS.key, "line_id", "production_kbd", "nameplate_kbd")
+    totals = monthly_shut_in(LIVE_FIELDS.derive(report_changes(reports)), sign="sign")
+    return keep_table_current(totals, output, SHUT_IN_TOTALS, trigger)
 
 
 def follow_severity_alerts(lines: DataFrame, output: OutputFolder, trigger: Trigger = None) -> StreamingQuery:
-    """Keep each field's two newest months, and write the alerts that each batch raises or withdraws."""
-    reports = LATEST_REPORTS.conform(with_shut_in_pct(kept(loadable_field_lines(lines))))
-    return start_query(reports, output, LATEST_REPORTS.name, partial(update_alerts, output), trigger)
+    """Keep the list of alerts, and write those that each batch raises or withdraws. State is two months a field."""
+    reports = with_shut_in_pct(kept(loadable_field_lines(lines))).select(*LIVE_ALERTS.key, "line_id", "shut_in_pct")
+    changes = report_changes(reports, newest_months=2)
+    return start_query(changes, output, LIVE_ALERTS.name, partial(update_alerts, output), trigger)
 
 
 def follow_feed_health(lines: DataFrame, output: OutputFolder, trigger: Trigger = None) -> StreamingQuery:
@@ -117,7 +123,7 @@ def follow_feed_health(lines: DataFrame, output: OutputFolder, trigger: Trigger
 
 
 def load_field_batch(
-    output: OutputFolder, target: StoredTable, loaded_at: datetime, screened: DataFrame, batch_id: int
+    output: OutputFolder, target: StoredTable, loaded_at: datetime | None, screened: DataFrame, batch_id: int
 ) -> None:
     """Apply one batch of screened lines. Applying it again rewrites the same rows and the same quarantine."""
     with cached(screened):
@@ -129,30 +135,15 @@ def load_field_batch(
         )
 
 
-def update_totals(output: OutputFolder, reports: DataFrame, _batch_id: int) -> None:
-    """Apply one batch of reports. The totals that it touches are summed afresh, so it can be applied again."""
-    current, totals = output.table(CURRENT_REPORTS), output.table(SHUT_IN_TOTALS)
-    with cached(reports):
-        years, _ = run_together(
-            output.spark,
-            lambda: years_of(reports, CURRENT_REPORTS.month),
-            lambda: current.upsert_small(reports, [F.desc("line_id")]),
-        )
-        touched = reports.select(*SHUT_IN_TOTALS.key).distinct()
-        summed = monthly_shut_in(PRODUCTION_BY_FIELD.derive(current.read(years, among=touched)))
-        totals.replace(totals.read(years).join(touched, touched.columns, "anti").unionByName(summed), years)
-
-
 def update_alerts(output: OutputFolder, reports: DataFrame, batch_id: int) -> None:
-    """Apply one batch of reports, and write the changes to the list of alerts under ``alerts/batch=<id>``.
+    """Write what a batch of ``report_changes`` raises and withdraws under ``alerts/batch=<id>``, and to the list.
 
-    The changes are written before the new state is published, so none is lost or doubled whenever a run stops.
+    Applying it again writes the same.
     """
-    latest, label = output.table(LATEST_REPORTS), f"batch {batch_id}"
-    if latest.version().label == label:
-        return
-    before = latest.read()
-    staged = latest.stage_replace(last_two_months(before.unionByName(reports)))
-    changes = alert_changes(severity_alerts(before), severity_alerts(latest.read(version=staged)))
-    changes.write.mode("overwrite").parquet(f"{output.path}/alerts/batch={batch_id}")
-    latest.publish(staged, label)
+    path = f"{output.path}/alerts/batch={batch_id}"
+    with cached(reports):
+        changes = alert_changes(severity_alerts(reports.where("sign < 0")), severity_alerts(reports.where("sign > 0")))
+        changes.write.mode("overwrite").parquet(path)
+    written = output.spark.read.schema(changes.schema).parquet(path)
+    marked = written.withColumn("severity", F.expr("IF(change = 'raised', severity, NULL)"))
+    output.table(LIVE_ALERTS).upsert_small(marked, prefer=[F.isnull("severity")])

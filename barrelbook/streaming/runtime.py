@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -11,11 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barrelbook.concurrency import run_together
+from barrelbook.operators.columns import row_hash
 from barrelbook.sources.catalog import Dataset, Table
 from barrelbook.sources.filesystem import Folder
 from barrelbook.sources.inputs import read_feed
 from barrelbook.sources.outputs import OutputFolder
-from barrelbook.sources.workspace import is_local
 
 # The arguments of Spark's ``trigger``, like ``{"processingTime": "1 minute"}`` or ``{"availableNow": True}``.
 # With none, each batch starts as soon as there is input.
@@ -30,6 +31,8 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # This check guards chained state against watermarks that drop late rows, and there are no watermarks here.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
 
@@ -53,11 +56,7 @@ def start_query(
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_batch)
     if trigger:
         writer = writer.trigger(**trigger)
-    defaults = dict(_STATE_DEFAULTS)
-    if is_local(output.spark):
-        # Every state partition commits in every batch, and Spark's default of 200 is meant for a cluster.
-        defaults["spark.sql.shuffle.partitions"] = str(output.spark.sparkContext.defaultParallelism)
-    with _defaults(output.spark, defaults):
+    with _defaults(output.spark, _STATE_DEFAULTS):
         return writer.option("checkpointLocation", f"{output.path}/progress/{name}").start()
 
 
@@ -74,46 +73,49 @@ def replay(
     follow: Callable[..., StreamingQuery],
     deliveries_per_run: Sequence[int] = DELIVERIES_PER_RUN,
 ) -> None:
-    """Send all of the archived feeds through ``follow``, which gets a stream for each and the output folder.
+    """Send what is new in the archived feeds through ``follow``, which gets a stream for each and the output folder.
 
-    The time over which a feed was received is divided into equal deliveries. They land in ``inbox`` one batch at
-    a time, and between runs the query is stopped and resumed from its saved progress. A replay that is itself
-    interrupted goes on with the deliveries that are still ``pending``.
+    A row is new unless ``inbox`` has an equal one, so a replay can be interrupted, repeated, or run again after
+    the archive has grown. The time over which the new rows were received is divided into equal deliveries. They land
+    in ``inbox`` one batch at a time, and between runs the query is stopped and resumed from its saved progress.
     """
     spark, folder = output.spark, Folder(output.spark, output.path)
-    deliveries = sum(deliveries_per_run)
-    run_together(spark, *[partial(_divide, spark, data_dir, feed, folder, deliveries) for feed in feeds])
-    landed = 0
-    for count in deliveries_per_run:
-        _land(folder, feeds, landed)
-        query = follow(*[read_inbox(spark, folder.child(f"inbox/{feed.name}"), feed) for feed in feeds], output)
-        try:
-            query.processAllAvailable()
-            for delivery in range(landed + 1, landed + count):
-                _land(folder, feeds, delivery)
+    deliveries = iter(range(sum(deliveries_per_run)))
+
+    def land_next() -> None:
+        delivery = next(deliveries)
+        for feed in feeds:
+            name = f"{pending.name}/{feed.name}/delivery={delivery}"
+            if folder.has(name):
+                folder.rename(name, f"inbox/{feed.name}/{uuid.uuid4().hex}")
+
+    with folder.temporary_folder() as pending:
+        divide = partial(_divide, spark, data_dir, folder, pending, sum(deliveries_per_run))
+        run_together(spark, *[partial(divide, feed) for feed in feeds])
+        for count in deliveries_per_run:
+            land_next()
+            query = follow(*[read_inbox(spark, folder.child(f"inbox/{feed.name}"), feed) for feed in feeds], output)
+            try:
                 query.processAllAvailable()
-        finally:
-            query.stop()
-        landed += count
-
-
-def _divide(spark: SparkSession, data_dir: str, feed: Dataset, folder: Folder, deliveries: int) -> None:
-    if folder.has(f"inbox/{feed.name}"):
-        return
-    rows = read_feed(spark, data_dir, feed, deliveries)
+                for _ in range(count - 1):
+                    land_next()
+                    query.processAllAvailable()
+            finally:
+                query.stop()
+
+
+def _divide(spark: SparkSession, data_dir: str, folder: Folder, pending: Folder, parts: int, feed: Dataset) -> None:
+    """Write the rows that the inbox lacks as so many pending deliveries."""
+    rows, inbox = read_feed(spark, data_dir, feed), f"inbox/{feed.name}"
+    if folder.names(inbox):
+        identity = F.struct(next(iter(feed.columns)), row_hash(rows).alias("content")).alias("identity")
+        landed = spark.read.schema(rows.schema).parquet(folder.child(inbox), recursiveFileLookup=True)
+        rows = rows.select("*", identity).join(landed.select(identity).distinct(), "identity", "anti").drop("identity")
     second = F.unix_seconds(F.col("received_at").cast("timestamp"))
     first, end = rows.select(F.min(second), F.max(second) + 1).first()
-    delivery = F.coalesce(F.width_bucket(second, F.lit(first), F.lit(end), deliveries) - 1, F.lit(0))
-    writer = rows.withColumn("delivery", delivery).write.mode("overwrite").partitionBy("delivery")
-    writer.parquet(folder.child(f"pending/{feed.name}"))
-    folder.make_folder(f"inbox/{feed.name}")
-
-
-def _land(folder: Folder, feeds: Sequence[Dataset], delivery: int) -> None:
-    for feed in feeds:
-        pending = f"pending/{feed.name}/delivery={delivery}"
-        if folder.has(pending):
-            folder.rename(pending, f"inbox/{feed.name}/{delivery}")
+    delivery = F.coalesce(F.width_bucket(second, F.lit(first), F.lit(end), parts) - 1, F.lit(0))
+    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(pending.child(feed.name))
+    folder.make_folder(inbox)
 
 
 @contextmanager

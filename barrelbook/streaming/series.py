@@ -15,9 +15,15 @@ from barrelbook.operators.columns import stack
 from barrelbook.operators.constraints import loadable_quota_lines, loadable_series_lines
 from barrelbook.sources.catalog import API_RESPONSES, PRODUCTION_FEED, QUOTA_LINES, SERIES_LINES, Table
 from barrelbook.sources.outputs import OutputFolder
-from barrelbook.sources.responses import distinct_responses, open_envelopes, series_records, unusable
-from barrelbook.sources.store import years_of
+from barrelbook.sources.responses import (
+    distinct_envelopes,
+    distinct_responses,
+    open_envelopes,
+    series_records,
+    unusable,
+)
 from barrelbook.sources.workspace import cached
+from barrelbook.streaming.revisions import first_of_each_response
 from barrelbook.streaming.runtime import Trigger, keep_table_current, replay, start_query
 
 _SERIES_MONTH = {"feed": "string", "series_key": "string", "period": "date"}
@@ -81,9 +87,20 @@ def stream_quota_compliance(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def follow_responses(responses: DataFrame, output: OutputFolder, trigger: Trigger = None) -> StreamingQuery:
-    """Keep each month's value from its newest response, and quarantine unusable responses. State is their ids."""
-    unseen = distinct_responses(responses)
-    return start_query(unseen, output, FETCHED_SERIES.name, partial(apply_responses, output), trigger)
+    """Keep each month's value from its newest response, and quarantine unusable responses.
+
+    State is the responses' ids and one row for each series and month.
+    """
+    valid = kept(loadable_series_lines(series_records(distinct_envelopes(responses))))
+    fetches = first_of_each_response(valid.select("response_id", *SERIES_KEY, "value"), SERIES_KEY)
+    months = fetches.groupBy(*SERIES_KEY).agg(
+        F.max_by("value", "response_id").alias("value"),
+        F.max("response_id").alias("response_id"),
+        F.count("*").alias("fetch_count"),
+    )
+    set_aside = distinct_responses(unusable(open_envelopes(responses))).select(F.struct("*").alias("unusable"))
+    apply_batch = partial(apply_responses, output)
+    return start_query(stack([months, set_aside]), output, FETCHED_SERIES.name, apply_batch, trigger, "update")
 
 
 def follow_series_lines(lines: DataFrame, output: OutputFolder, trigger: Trigger = None) -> StreamingQuery:
@@ -124,27 +141,12 @@ def follow_quota_compliance(
     return keep_table_current(against_quota(matched.where("quota_reports > 0")), output, LIVE_COMPLIANCE, trigger)
 
 
-def apply_responses(output: OutputFolder, responses: DataFrame, batch_id: int) -> None:
-    """Apply one batch of responses not seen before. Counts add up, so the table records the last batch applied."""
-    fetched, label = output.table(FETCHED_SERIES), f"batch {batch_id}"
-    valid = kept(loadable_series_lines(series_records(open_envelopes(responses))))
-    fetches = valid.groupBy(*SERIES_KEY, "response_id").agg(
-        F.min_by("value", "record_no").alias("value"), F.lit(1).alias("fetch_count")
-    )
-    with cached(responses), cached(fetches):
-        years, _ = run_together(
+def apply_responses(output: OutputFolder, batch: DataFrame, batch_id: int) -> None:
+    """Apply one batch of changed months and ``unusable`` responses. Applying it again writes the same."""
+    with cached(batch):
+        set_aside = batch.where("unusable IS NOT NULL").select("unusable.*")
+        run_together(
             output.spark,
-            lambda: years_of(fetches, FETCHED_SERIES.month),
-            lambda: output.quarantine(f"streamed_responses/batch={batch_id}", unusable(responses)),
+            lambda: output.table(FETCHED_SERIES).upsert_small(batch.where("unusable IS NULL")),
+            lambda: output.quarantine(f"streamed_responses/batch={batch_id}", set_aside),
         )
-        if fetched.version().label != label:
-            known = fetched.read(years, among=fetches.select(*SERIES_KEY).distinct())
-            fetched.upsert_small(_newest_values(known.unionByName(fetches)), label=label)
-
-
-def _newest_values(fetches: DataFrame) -> DataFrame:
-    return fetches.groupBy(*SERIES_KEY).agg(
-        F.max_by("value", "response_id").alias("value"),
-        F.max("response_id").alias("response_id"),
-        F.sum("fetch_count").alias("fetch_count"),
-    )

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import os
 from itertools import count
-from pathlib import Path
 
 import pytest
 
 from barrelbook.session import build_session
 from barrelbook.sources.outputs import OutputFolder
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import sample_folder, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -30,12 +28,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

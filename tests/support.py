@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -26,6 +27,7 @@ DATASETS = (
     catalog.SERIES_LINES,
     catalog.FIELD_LINES,
     catalog.QUOTA_LINES,
+    catalog.MEMO_LINES,
     *catalog.STORED_TABLES,
 )
 
@@ -45,6 +47,12 @@ _ARROW_TYPES = {
 _DEFAULTS = {"territory": "T", "series_key": "T", "layer": "raw", "received_at": datetime(2026, 7, 1)}
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 def month(text: str) -> date:
     return date.fromisoformat(f"{text}-01")
 
@@ -82,7 +90,7 @@ def response(records, frequency="monthly", **more) -> dict:
 
 
 def write_tables(folder: Path, **rows: list[dict]) -> str:
-    """Write all nine tables. Ids count up from 1 unless given, and other columns that a row omits are null."""
+    """Write all tables. Ids count up from 1 unless given, and other columns that a row omits are null."""
     folder.mkdir(parents=True, exist_ok=True)
     for dataset in DATASETS:
         pq.write_table(arrow_table(dataset, rows.pop(dataset.name, [])), folder / f"{dataset.name}.parquet")

@@ -12,9 +12,10 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from barrelbook.errors import InputError, UnusableDeliveryError
-from barrelbook.plans import clean, ingest, load, quality, refresh
-from barrelbook.sources.catalog import PRODUCTION_BY_FIELD, SPOT_PRICES
+from barrelbook.plans import clean, dated, ingest, load, quality, refresh
+from barrelbook.sources.catalog import NATIONAL_PRODUCTION, PRODUCTION_BY_FIELD, SPOT_PRICES
 from barrelbook.sources.csv_files import Template, read_records
+from barrelbook.streaming.series import stream_response_ingest
 from tests.support import assert_matches_statement, frame, month, response, rows_of
 
 FIELD_HEADER = "production_month,field_name,operator,crude_grade,production_kbd,nameplate_kbd"
@@ -81,6 +82,23 @@ def test_a_damaged_body_is_bad_json_exactly_when_pythons_parser_says_so(spark, t
     assert [body for body, verdict in zip(bodies, verdicts) if verdict != is_json(body)] == []
 
 
+def test_a_string_is_never_a_record_and_a_number_is_rounded_on_its_written_digits(spark, tables, output):
+    facets = {"countryRegionId": "T", "productId": 53, "activityId": 1}
+    spelled = json.dumps({"period": "2021-01", "value": 160, **facets})
+    records = [spelled, [spelled], {"note": 'a": 1.5, "b', "period": "2021-02", "value": 0.5, **facets}, spelled]
+    body = response(records)["body"].replace("0.5", "100.004999999999999999")
+    data_dir = tables(api_responses=[response([], body=body, endpoint=name) for name in ("seriesid", "international")])
+
+    for job in (ingest.ingest_price_series, ingest.ingest_production_series):
+        assert rows_of(job(spark, data_dir), "record_no", "period") == [(3, "2021-02")]
+    report = quality.check_response_envelopes(spark, data_dir)
+    assert rows_of(report, "record_count", "first_period", "last_period") == [(4, "2021-02", "2021-02")] * 2
+    assert rows_of(stream_response_ingest(spark, data_dir), "period", "value") == [(month("2021-02"), 100)] * 2
+    refresh.refresh_database(spark, data_dir, output.path)
+    for table in (SPOT_PRICES, NATIONAL_PRODUCTION):
+        assert rows_of(output.table(table).read(), table.month, table.measure) == [(month("2021-02"), 100)]
+
+
 @pytest.fixture
 def price_responses(tables) -> str:
     records = [
@@ -236,7 +254,7 @@ def test_processed_lines_can_be_loaded_as_a_feed(spark, sample_dir, tmp_path, ou
     clean.clean_quota_reports(spark, sample_dir, output.path)
     shutil.copytree(f"{output.path}/processed/quota_lines", tmp_path / "landing" / "quota_lines.csv")
     shutil.copy(f"{sample_dir}/production_quotas.parquet", tmp_path / "landing")
-    assert_matches_statement(load.load_quotas(spark, str(tmp_path / "landing")), "load_quotas", sample_dir)
+    assert_matches_statement(dated.load_quotas(spark, str(tmp_path / "landing")), "load_quotas", sample_dir)
 
 
 def test_an_absent_feed_is_named(spark, tmp_path):

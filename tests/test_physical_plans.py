@@ -5,12 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from barrelbook.jobs import JOBS
+from barrelbook.jobs import DATED_JOBS
 from barrelbook.operators.cleaning import kept
 from barrelbook.operators.constraints import loadable_field_lines
-from barrelbook.operators.keyed import attach
+from barrelbook.operators.keyed import attach, merge
 from barrelbook.operators.similarity import nearest_names
-from barrelbook.operators.sizing import parsing_tasks
 from tests.support import frame, physical_plan, settings
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -20,7 +19,7 @@ NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 def plan_of(spark, sample_dir):
     """A job's plan as it would be if no table were small."""
     with settings(spark, NO_AUTOMATIC_BROADCAST):
-        yield lambda name: physical_plan(JOBS[name](spark, sample_dir))
+        yield lambda name: physical_plan(DATED_JOBS[name](spark, sample_dir))
 
 
 @pytest.mark.parametrize(
@@ -77,10 +76,24 @@ def test_cleaning_needs_no_shuffle_and_parses_each_cell_once(spark, sample_dir):
     assert plan.count("MMM-yyyy") == 1 and plan.count("initcap") == 3
 
 
-def test_only_an_input_of_few_full_splits_is_dealt_out(spark):
-    cores = spark.sparkContext.defaultParallelism
-    tiny, small, large = (parsing_tasks(spark.range(rows)) for rows in (100, 200_000, 10**10))
-    assert (tiny, small or 1, large) == (None, min(cores, 24), None)
+@pytest.mark.parametrize(
+    "name",
+    [
+        "top_fields_recent",
+        "shut_in_detail",
+        "field_output_shares",
+        "allocate_quota_to_fields",
+        "field_report_revisions",
+    ],
+)
+def test_ranked_jobs_have_one_plan_at_every_size_and_never_go_back_to_their_input(
+    spark, sample_dir, larger_sample_dir, name
+):
+    with settings(spark, NO_AUTOMATIC_BROADCAST):
+        results = [DATED_JOBS[name](spark, data_dir) for data_dir in (sample_dir, larger_sample_dir)]
+        small, large = [re.findall(r"^[ :+-]*(\w+)", physical_plan(result), re.MULTILINE) for result in results]
+    assert small == large and "_slice" in physical_plan(results[0])
+    assert all("/scratch-" in path for path in results[1].inputFiles())
 
 
 def test_joining_totals_back_splits_a_hot_key(spark):
@@ -93,3 +106,10 @@ def test_joining_totals_back_splits_a_hot_key(spark):
         joined = attach(rows, rows.groupBy("key").agg(F.max("id").alias("last")), ["key"])
         assert joined.toArrow().num_rows == 100_000
         assert "skew=true" in physical_plan(joined)
+
+
+def test_merging_a_small_batch_does_not_shuffle_the_stored_rows(spark):
+    stored = spark.range(10**10).selectExpr("id", "string(id) AS stored_figure", "id AS created")
+    batch = frame(spark, [(1, "new", 2)], id="bigint", stored_figure="string", created="bigint")
+    carried, _ = physical_plan(merge(stored, batch, ["id"], keep=["created"])).split("Range", 1)
+    assert "LeftAnti" in carried and "Exchange" not in carried

@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from barrelbook.jobs import JOBS
+from barrelbook.jobs import DATED_JOBS, JOBS
 from barrelbook.statements import has_statement
 from tests.support import assert_matches_statement
 
@@ -22,7 +22,7 @@ def comparisons(spark, request):
     ]
 
     def compare(name: str) -> int:
-        return assert_matches_statement(JOBS[name](spark, data_dir), name, data_dir)
+        return assert_matches_statement(DATED_JOBS[name](spark, data_dir), name, data_dir)
 
     pool = ThreadPoolExecutor(5)
     yield {name: pool.submit(compare, name) for name in selected}
@@ -34,9 +34,11 @@ def test_job_matches_its_statement(comparisons, name):
     assert comparisons[name].result() > 0
 
 
-def test_only_guesses_estimates_and_models_lack_a_statement():
+def test_only_serving_guesses_estimates_and_models_lack_a_statement():
     assert set(JOBS) - set(STATED) == {
+        "serve_live_database",
         "guess_free_form_months",
+        "guess_memo_months",
         "approx_active_fields",
         "approx_shut_in_quantiles",
         "fit_decline_curves",

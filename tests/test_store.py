@@ -14,8 +14,7 @@ from barrelbook.concurrency import run_together
 from barrelbook.sources import store
 from barrelbook.sources.catalog import Table
 from barrelbook.sources.store import StoredTable
-from barrelbook.sources.workspace import CHECKPOINT_SETTING, materialize, shared_folder
-from barrelbook.sources.workspace import materialize, scratch_space
+from barrelbook.sources.workspace import CHECKPOINT_SETTING, materialize, scratch_space, shared_folder
 from tests.support import frame, month, rows_of
 
 READINGS = Table("readings", {"meter": "string", "month": "date", "figure": "int"}, ("meter", "month"), "month")
@@ -40,7 +39,7 @@ def test_a_table_without_writes_is_empty_and_typed(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "write", [StoredTable.upsert, StoredTable.upsert_small, partial(StoredTable.replace, years=[2021])]
+    "write", [StoredTable.upsert, StoredTable.upsert_small, partial(StoredTable.replace, months=[NEW])]
 )
 def test_the_first_write_carries_all_of_the_seed_over(spark, tmp_path, write):
     seeded = StoredTable(spark, str(tmp_path), READINGS, readings(spark, ("a", OLD, 1)))
@@ -54,8 +53,8 @@ def test_an_upsert_rewrites_only_the_years_it_touches(spark, stored, tmp_path):
     stored.upsert(readings(spark, ("a", NEW, None)))
     after = stored.version().folders
     assert rows_of(stored.read()) == [("a", OLD, 1), ("a", NEW, None), ("b", NEW, 3)]
-    assert after["2020"] == before["2020"] and after["2021"] != before["2021"]
-    assert stored.unused_folders() == [f"{tmp_path}/{before['2021']}"]
+    assert after[str(OLD)] == before[str(OLD)] and after[str(NEW)] != before[str(NEW)]
+    assert stored.unused_folders() == [f"{tmp_path}/{before[str(NEW)]}"]
     assert rows_of(earlier_reader, "figure") == [(1,), (2,), (3,)]
 
 
@@ -73,7 +72,7 @@ def test_small_upserts_read_the_same_before_and_after_they_are_folded_in(spark,
         stored.upsert_small(frame(spark, batch, **table.columns))
         assert len(stored.version().pending) == pending
         assert {row[:2]: row[2:] for row in rows_of(stored.read())} == expected
-    some = stored.read([2021], among=frame(spark, [("a",)], meter="string"))
+    some = stored.read([NEW]).where("meter = 'a'")
     assert rows_of(some) == [("a", NEW, *expected["a", NEW])]
 
     stored.upsert(frame(spark, [("d", NEW, 1, 9)], **table.columns))
@@ -82,10 +81,34 @@ def test_small_upserts_read_the_same_before_and_after_they_are_folded_in(spark,
 
 
 def test_replacing_a_year_can_empty_it(spark, stored):
-    stored.replace(readings(spark), [2021])
+    stored.replace(readings(spark), [NEW])
     assert rows_of(stored.read()) == [("a", OLD, 1)]
 
 
+def test_replacing_a_month_keeps_the_rest_of_its_year_and_pending_batches(spark, stored):
+    june = month("2021-06")
+    stored.upsert_small(readings(spark, ("a", june, 4), ("c", OLD, 5)))
+    stored.replace(readings(spark, ("d", june, 6)), [june])
+    assert rows_of(stored.read(), "figure") == [(1,), (2,), (3,), (5,), (6,)]
+
+
+def test_withdrawn_rows_are_hidden_before_and_after_they_are_folded_in(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path), replace(READINGS, withdrawn="figure = 0"))
+    stored.replace(readings(spark, ("a", OLD, 1), ("b", OLD, None)))
+    stored.upsert_small(readings(spark, ("a", OLD, 0)))
+    assert rows_of(stored.read(), "meter") == [("b",)]
+    stored.upsert(readings(spark, ("c", NEW, 1)))
+    assert rows_of(stored.read(), "meter") == [("b",), ("c",)]
+
+
+def test_a_table_with_folders_named_by_year_is_read_and_converted(spark, stored, tmp_path):
+    readings(spark, ("z", OLD, 9)).write.parquet(str(tmp_path / "data-old" / "year=2020"))
+    stored.publish(store.Version(2, {"2020": "data-old/year=2020"}))
+    assert rows_of(stored.read([OLD])) == [("z", OLD, 9)]
+    stored.upsert(readings(spark, ("z", OLD, 8)))
+    assert rows_of(stored.read()) == [("z", OLD, 8)] and list(stored.version().folders) == [str(OLD)]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, stored):
     before = rows_of(stored.read())
     batch = materialize(readings(spark, ("a", OLD, 7), ("c", NEW, 8)))

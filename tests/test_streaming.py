@@ -1,5 +1,6 @@
 """Streams: any order of arrival, restarts, and batches that are applied twice."""
 
+import shutil
 from functools import partial
 from pathlib import Path
 
@@ -7,16 +8,28 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from barrelbook.analyses.alerts import severity_alerts
+from barrelbook.jobs import DATED_JOBS
 from barrelbook.plans.dashboard import national_shut_in_monthly
 from barrelbook.sources.catalog import API_RESPONSES, FIELD_LINES, QUOTA_LINES, SERIES_LINES, SHUT_IN_TOTALS
+from barrelbook.sources.store import StoredTable
 from barrelbook.streaming import field_reports, runtime, series
-from tests.support import arrow_table, assert_matches_statement, field_row, rows_of
+from tests.support import (
+    arrow_table,
+    assert_matches_statement,
+    field_row,
+    month,
+    months,
+    quota_row,
+    response,
+    rows_of,
+    series_line,
+    settings,
+)
 
 STREAMS = {
     "stream_field_load": (field_reports.follow_field_load, [FIELD_LINES], field_reports.LIVE_FIELDS),
     "stream_shut_in_totals": (field_reports.follow_shut_in_totals, [FIELD_LINES], SHUT_IN_TOTALS),
-    "stream_severity_alerts": (field_reports.follow_severity_alerts, [FIELD_LINES], field_reports.LATEST_REPORTS),
+    "stream_severity_alerts": (field_reports.follow_severity_alerts, [FIELD_LINES], field_reports.LIVE_ALERTS),
     "stream_feed_health": (field_reports.follow_feed_health, [FIELD_LINES], field_reports.FEED_HEALTH),
     "stream_response_ingest": (series.follow_responses, [API_RESPONSES], series.FETCHED_SERIES),
     "stream_series_clean": (series.follow_series_lines, [SERIES_LINES], series.CLEANED_SERIES),
@@ -30,9 +43,11 @@ def deliver(output, feed, rows) -> None:
     pq.write_table(rows, inbox / f"{len(list(inbox.iterdir()))}.parquet")
 
 
-def catch_up(output, follow, feeds) -> None:
+def catch_up(output, follow, feeds):
     streams = [runtime.read_inbox(output.spark, f"{output.path}/inbox/{feed.name}", feed) for feed in feeds]
-    follow(*streams, output, {"availableNow": True}).awaitTermination()
+    query = follow(*streams, output, {"availableNow": True})
+    query.awaitTermination()
+    return query
 
 
 def crash_after_each_batch(patch) -> None:
@@ -66,8 +81,7 @@ def test_order_crashes_and_repeated_batches_change_nothing(spark, awkward_dir, o
         deliver(output, feed, rows[: len(rows) // 2])
     catch_up(output, follow, feeds)
 
-    result = output.table(table).read()
-    assert_matches_statement(severity_alerts(result) if "alerts" in name else result, name, awkward_dir)
+    assert_matches_statement(output.table(table).read(), name, awkward_dir)
     for quarantine in Path(output.path).glob("quarantine/*"):
         ids = [row[0] for row in output.quarantined(quarantine.name).collect()]
         assert ids and len(ids) == len(set(ids))
@@ -117,3 +131,81 @@ def test_a_replay_takes_several_batches_and_is_not_repeated(spark, awkward_dir,
     assert rows_of(field_reports.stream_feed_health(spark, awkward_dir, output.path)) == once
     assert not spark.streams.active
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_second_run_takes_in_the_rows_added_since_the_first(spark, awkward_dir, output, tmp_path, monkeypatch, name):
+    for module in (field_reports, series):
+        monkeypatch.setattr(module, "replay", partial(runtime.replay, deliveries_per_run=[1]))
+    growing = shutil.copytree(awkward_dir, tmp_path / "growing")
+    for share in (0.5, 1):
+        for feed in STREAMS[name][1]:
+            rows = pq.read_table(f"{awkward_dir}/{feed.name}.parquet")
+            pq.write_table(rows[: int(share * len(rows))], growing / f"{feed.name}.parquet")
+        result = DATED_JOBS[name](spark, str(growing), output.path)
+    assert_matches_statement(result, name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", ["stream_shut_in_totals", "stream_severity_alerts", "stream_response_ingest"])
+def test_a_small_batch_neither_reads_nor_rewrites_a_large_state(output, monkeypatch, name):
+    follow, (feed,), table = STREAMS[name]
+
+    def take_in(first_id: int, series_count: int, periods: list[str], figure: str):
+        rows = [
+            response([{"period": period, "value": figure}], series_id=f"S{number}")
+            | field_row(period, "Alder", figure, "100", territory=f"T{number}")
+            for number in range(series_count)
+            for period in periods
+        ]
+        numbered = [row | {"line_id": number, "response_id": number} for number, row in enumerate(rows, first_id)]
+        deliver(output, feed, arrow_table(feed, numbered))
+        return catch_up(output, follow, [feed])
+
+    take_in(0, 100, [f"{when:%Y-%m}" for when in months("2022-01", 20)], "99")
+    before = output.table(table).version()
+    with monkeypatch.context() as patch:
+        patch.setattr(StoredTable, "_read_periods", lambda *_: 1 / 0)
+        progress = take_in(10_000, 1, ["2023-08"], "50").lastProgress
+    after = output.table(table).version()
+    assert (after.folders, after.pending[:-1]) == (before.folders, before.pending)
+    assert pq.read_table(Path(output.path, "tables", table.name, after.pending[-1])).num_rows == 1
+    assert max(state.numRowsUpdated for state in progress.stateOperators) == 1
+    assert max(state.numRowsTotal for state in progress.stateOperators) >= 100
+
+
+def test_the_first_valid_record_of_the_newest_response_wins_and_each_response_counts_once(spark, tables, output):
+    values = ["4.99", "60.005", "61", "62", "63"]
+    newest = response([{"period": "2023-01", "value": value} for value in values], response_id=5)
+    older = response([{"period": "2023-1", "value": 50}, {"period": "2023-02", "value": 250}], response_id=2)
+    broken = response([], response_id=9, http_status=None)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        data_dir = tables(api_responses=[newest, older, newest, broken, broken])
+        assert rows_of(series.stream_response_ingest(spark, data_dir, output.path)) == [
+            ("price", "MARKER", month("2023-01"), 60.01, 5, 2),
+            ("price", "MARKER", month("2023-02"), 250, 2, 1),
+        ]
+    assert rows_of(output.quarantined("streamed_responses"), "response_id", "status") == [(9, "http_error")]
+
+
+def test_the_lowest_valid_line_wins_and_a_line_delivered_twice_counts_once(spark, tables):
+    cells = [(9, "2023-01", "250"), (9, "2023-01", "250"), (1, "2023-01", "4.9"), (7, "2023-01", "5")]
+    cells += [(3, "2023-1", "60.005"), (4, "2023-01-01", "70"), (5, "2023-02", None)]
+    lines = [series_line("price", period, value, line_id=number) for number, period, value in cells]
+    assert rows_of(series.stream_series_clean(spark, tables(series_lines=lines))) == [
+        ("price", "T", month("2023-01"), 3, 60.005, 3, 5, 250)
+    ]
+
+
+def test_the_last_quota_report_meets_the_first_valid_production_figure(spark, tables):
+    reports = [("2023-01", "1", "1"), ("Jan-2023", "800", "800.035"), ("2023-02", "0", "5")]
+    reports += [("2023-03", "9", "9"), ("2023-03", "9", "")]
+    figures = [("2023-01", "99"), ("2023-01", "100.005"), ("2023-01", "200"), ("2023-04", "300")]
+    data_dir = tables(
+        quota_lines=[quota_row(*report) for report in reports],
+        series_lines=[series_line("production", *figure) for figure in figures],
+    )
+    assert rows_of(series.stream_quota_compliance(spark, data_dir)) == [
+        ("T", month("2023-01"), 800, 800.04, 100.01, 0.04, 0.01),
+        ("T", month("2023-02"), 0, 5, None, 5, None),
+        ("T", month("2023-03"), 9, None, None, None, None),
+    ]
