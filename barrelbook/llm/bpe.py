@@ -34,7 +34,7 @@ DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 CHUNK_CHARS, OVERLAP_CHARS = 32_768, 128
 
 # A task remembers this many pieces. Larger slices than usual let more repeats be folded before they are looked up.
-_CACHED_PIECES, _SLICE_BYTES = 2**19, 2**22
+_CACHED_PIECES, _SLICE_BYTES = 2**18, 2**20
 
 
 def read_ranks(path: str | None = None) -> Ranks:

@@ -8,7 +8,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barrelbook.operators.columns import with_column_once
@@ -16,6 +16,10 @@ from barrelbook.operators.columns import with_column_once
 # A kernel's working arrays take a few dozen times the bytes of its texts, and are fastest while they fit the cache.
 SLICE_BYTES = 2**19
 
+# Every function of every task buffers a batch several times over, outside the heap. Spark's own limit of 64 MB is
+# too much for that, so this one is set in a session that has none.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
+
 Kernel = Callable[..., pa.Array]
 
 
@@ -25,14 +29,22 @@ def text_of(column: str) -> Column:
 
 
 def column_function(kernel: Kernel, result_type: str, slice_bytes: int = SLICE_BYTES) -> Callable[..., Column]:
-    """A function of columns, from a kernel that maps Arrow arrays to one of the same length."""
-    return prepared_function(lambda: kernel, result_type, slice_bytes)
+    """A function of columns, from a kernel that maps Arrow arrays to one of the same length.
+
+    The kernel gets slices, which the first column sizes. Such functions share one Python worker within a projection.
+    """
+
+    def run(*columns: pa.Array) -> pa.Array:
+        parts = slices(columns[0], slice_bytes)
+        return pa.concat_arrays([kernel(*[column[part] for column in columns]) for part in parts])
+
+    return _arrow_function(run, result_type)
 
 
 def prepared_function(
     prepare: Callable[[], Kernel], result_type: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[..., Column]:
-    """As ``column_function``, for a kernel that each task builds once. The first column sizes the slices."""
+    """As ``column_function``, for a kernel that each task builds once. It has a Python worker to itself."""
 
     def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         kernel = prepare()
@@ -41,7 +53,7 @@ def prepared_function(
             for part in slices(columns[0], slice_bytes):
                 yield kernel(*[column[part] for column in columns])
 
-    return F.arrow_udf(run, result_type)
+    return _arrow_function(run, result_type)
 
 
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
@@ -76,3 +88,10 @@ def records(**fields: np.ndarray | pa.Array) -> pa.StructArray:
 def lists(bounds: np.ndarray, items: np.ndarray | pa.Array) -> pa.ListArray:
     """An array whose list ``i`` is ``items[bounds[i]:bounds[i + 1]]``."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), items)
+
+
+def _arrow_function(run: Callable, result_type: str) -> Callable[..., Column]:
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    return F.arrow_udf(run, result_type)
