@@ -35,6 +35,9 @@ from barrelbook.sources.workspace import materialize, scratch_space, shuffle_par
 
 _DOCUMENTS_AT_ONCE = 4_096
 
+# Spark's shuffle codec saves little on token ids, and Arrow's default level misses their short repeats.
+_ZSTD_LEVEL = 3
+
 # What one task sends to one shard: fragments of sequences, compressed together, and where in the shard each goes.
 _PARCEL = pa.schema(
     {"shard": pa.int64(), "places": pa.list_(pa.int64()), "sizes": pa.list_(pa.int64()), "tokens": pa.binary()}
@@ -127,7 +130,7 @@ def _pack(layout: Layout, documents: pa.Array, starts: np.ndarray) -> Iterator[d
     (shards, places), sizes = np.divmod(targets[order], layout.shard_sequences * length), sizes[order]
     edges = np.flatnonzero(np.diff(shards, prepend=-1, append=-1))
     for first, end in zip(edges, edges[1:]):
-        tokens = pa.compress(data[bounds[first] : bounds[end]], "zstd", asbytes=True)
+        tokens = pa.Codec("zstd", _ZSTD_LEVEL).compress(data[bounds[first] : bounds[end]], asbytes=True)
         yield {"shard": shards[first], "places": places[first:end], "sizes": sizes[first:end], "tokens": tokens}
 
 
