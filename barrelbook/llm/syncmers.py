@@ -26,18 +26,22 @@ K, S = 32, 6
 _ANCHOR_BYTES, _ANCHOR_CHARACTERS, _HASH_BITS, _STEP_BITS = 6, 8, 40, 8
 
 
-def with_fingerprint(
-    documents: DataFrame, text: str = "text", name: str = "fingerprint", k: int = K, s: int = S
-) -> DataFrame:
-    """Add the fingerprint of each whole text, of any length, as ``name``. Nothing is shuffled.
+def syncmer_fingerprint(text: str = "text", k: int = K, s: int = S) -> Column:
+    """The fingerprint of a whole text, of any length.
 
     Equal texts have equal fingerprints. A k-mer whose lowest hash is tied is an anchor if either end has it.
     A text too short to have an anchor is one itself, and a null or empty text has an empty fingerprint.
     """
     if not 0 < s < k < s + 2**_STEP_BITS:
         raise ValueError(f"s must be at least 1, and k from 1 to {2**_STEP_BITS - 1} more; they are {s} and {k}")
-    fingerprint = column_function(partial(_fingerprints, k, s), "string")
-    return with_fields(documents, F.struct(fingerprint(text_of(text)).alias(name)))
+    return column_function(partial(_fingerprints, k, s), "string")(text_of(text))
+
+
+def with_fingerprint(
+    documents: DataFrame, text: str = "text", name: str = "fingerprint", k: int = K, s: int = S
+) -> DataFrame:
+    """Add each text's ``syncmer_fingerprint`` as ``name``. Nothing is shuffled."""
+    return with_fields(documents, F.struct(syncmer_fingerprint(text, k, s).alias(name)))
 
 
 def anchors(fingerprint: str) -> Column:
