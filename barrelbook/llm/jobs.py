@@ -17,6 +17,7 @@ from barrelbook.llm.samples import Fold, known_labels
 from barrelbook.llm.secret_scan import KINDS, SHAPES, find_secrets
 from barrelbook.llm.shards import read_sequences
 from barrelbook.llm.simhash import group_near_duplicates
+from barrelbook.llm.syncmers import with_fingerprint
 from barrelbook.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from barrelbook.llm.training_order import write_shards
 from barrelbook.llm.url_rules import ALLOW, BLOCK, judge_urls, pattern_rule, site_rule
@@ -111,6 +112,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.expr("lpad(lower(hex(fingerprint)), 16, '0')"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its fingerprint of closed syncmers."""
+    return with_fingerprint(read_corpus_table(spark, data_dir, "documents")).select("doc_id", "fingerprint")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the ``URL_RULES``."""
     judged = judge_urls(read_corpus_table(spark, data_dir, "pages"), URL_RULES)

@@ -80,6 +80,7 @@ def test_the_job_reports_the_digests_of_tiktoken_ids(spark, tokenizer, sample_di
     expected = []
     for number, text in rows:
         ids = np.array(tokenizer.encode_ordinary(text or ""), "<u4")
-        expected.append((number, len(ids), *[hashlib.sha256(data).hexdigest() for data in (ids, (text or "").encode())]))
+        digests = [hashlib.sha256(data).hexdigest() for data in (ids, (text or "").encode())]
+        expected.append((number, len(ids), *digests))
     assert sorted(token_round_trip(spark, write_corpus(tmp_path / "odd", documents=rows)).collect()) == sorted(expected)
     assert token_round_trip(spark, write_corpus(tmp_path / "empty")).count() == 0
