@@ -92,7 +92,8 @@ def id_bytes(token_ids: Column | str, width: int = 4) -> Column:
 
 def _scan_chunks(texts: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFrame:
     """For each ``key``, the piece starts of its text's chunks, in order."""
-    parts = texts.select("key", F.regexp_extract_all("text", F.lit(f"(?s).{{1,{chunk_chars:d}}}"), 0).alias("parts"))
+    # The repeat is possessive, or Java would recurse wherever the width of the characters changes.
+    parts = texts.select("key", F.regexp_extract_all("text", F.lit(f"(?s).{{1,{chunk_chars:d}}}+"), 0).alias("parts"))
     overlapping = f"transform(parts, (part, i) -> concat_ws('', part, left(get(parts, i + 1), {overlap_chars:d})))"
     # Dropping the chunks of copies is also the shuffle that spreads a text over the cluster.
     chunks = parts.selectExpr("key", f"posexplode({overlapping}) AS (number, chunk)").distinct()

@@ -77,6 +77,7 @@ def test_a_vocabulary_without_all_bytes_is_refused(tmp_path):
 
 def test_the_job_reports_the_digests_of_tiktoken_ids(spark, tokenizer, sample_dir, tmp_path):
     rows = spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text").collect() + ODD_ROWS[:5]
+    rows.append((1_000, "a🙂" * 40_000))
     expected = []
     for number, text in rows:
         ids = np.array(tokenizer.encode_ordinary(text or ""), "<u4")
