@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -35,6 +36,9 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
+# The defaults pass through the session's settings, so queries start one at a time.
+_STARTING = threading.Lock()
+
 
 def read_inbox(spark: SparkSession, path: str, feed: Dataset, max_bytes_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in a folder, or in folders below it, as a stream with the feed's schema."""
@@ -56,7 +60,7 @@ def start_query(
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_batch)
     if trigger:
         writer = writer.trigger(**trigger)
-    with _defaults(output.spark, _STATE_DEFAULTS):
+    with _STARTING, _defaults(output.spark, _STATE_DEFAULTS):
         return writer.option("checkpointLocation", f"{output.path}/progress/{name}").start()
 
 
