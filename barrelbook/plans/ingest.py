@@ -127,7 +127,7 @@ def extract_records(
     """The selected records of the usable responses. The other responses are quarantined under ``name``."""
     records, _ = run_together(
         output.spark,
-        lambda: materialize(series_records(envelopes, selections), space),
+        lambda: materialize(series_records(envelopes, selections, spread=True), space),
         lambda: output.quarantine(name, unusable(envelopes)),
     )
     return records

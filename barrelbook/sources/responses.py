@@ -115,16 +115,19 @@ def series_records(
     envelopes: DataFrame,
     selections: Sequence[SeriesSelection] = (PRICE_SERIES, PRODUCTION_SERIES),
     further: Sequence[str] = (),
+    spread: bool = False,
 ) -> DataFrame:
     """The selected records, as raw series lines.
 
     Returns ``response_id``, ``record_no``, ``feed``, ``series_key``, and ``period``, ``value`` and any
     ``further`` attributes as written. ``record_no`` is the position in the response's array, from 1.
+    With ``spread``, the records of a long response are dealt out before they are parsed, and so lose their order.
     """
     elements = envelopes.selectExpr(
         "response_id", "endpoint", "series_id", "frequency", "posexplode(records) AS (index, element)"
     )
     attributes = set(further).union(*[selection.attributes for selection in selections])
+    elements = elements.hint("rebalance") if spread else elements
     parsed = with_column_once(elements, "record", parse_record("element", attributes))
     record = F.col("record")
     series = F.coalesce(*[selection.series_of(record) for selection in selections])
