@@ -44,4 +44,4 @@ def _jobs_of(module: ModuleType) -> dict[str, Job]:
 JOBS: dict[str, Job] = {name: job for module in _MODULES for name, job in _jobs_of(module).items()}
 
 # The same, but on fixed dates where a job would read the clock.
-DATED_JOBS: dict[str, Job] = JOBS | _jobs_of(dated)
+DATED_JOBS: dict[str, Job] = {name: getattr(dated, name, job) for name, job in JOBS.items()}

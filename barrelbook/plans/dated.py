@@ -1,60 +1,43 @@
-"""The jobs whose results depend on the clock, run on the fixed dates that their SQL statements assume.
+"""The jobs that read the clock, with the fixed dates that their SQL statements assume as defaults instead.
 
 These give the same rows on any day, which is what a comparison between two runs or two versions needs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, datetime
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barrelbook.plans import dashboard, load, serve
+from barrelbook.plans import dashboard, load, refresh, serve
 from barrelbook.streaming import field_reports
 
 LOAD_TIME = datetime(2027, 1, 1)
 REPORT_DATE = date(2026, 5, 15)
 
 
-def load_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    return load.load_prices(spark, data_dir, output_dir, loaded_at=LOAD_TIME)
+def _with_defaults(job: Callable[..., DataFrame], **dates: date) -> Callable[..., DataFrame]:
+    @wraps(job)
+    def run(spark: SparkSession, data_dir: str, *more: str, **options: object) -> DataFrame:
+        return job(spark, data_dir, *more, **(dates | options))
 
+    return run
 
-def load_national_production(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    return load.load_national_production(spark, data_dir, output_dir, loaded_at=LOAD_TIME)
 
+load_prices = _with_defaults(load.load_prices, loaded_at=LOAD_TIME)
+load_national_production = _with_defaults(load.load_national_production, loaded_at=LOAD_TIME)
+load_quotas = _with_defaults(load.load_quotas, loaded_at=LOAD_TIME)
+load_field_production = _with_defaults(load.load_field_production, loaded_at=LOAD_TIME)
+resume_stopped_load = _with_defaults(load.resume_stopped_load, loaded_at=LOAD_TIME)
+refresh_database = _with_defaults(refresh.refresh_database, loaded_at=LOAD_TIME)
+load_series_with_fallback = _with_defaults(refresh.load_series_with_fallback, loaded_at=LOAD_TIME)
+refresh_shut_in_totals = _with_defaults(refresh.refresh_shut_in_totals, loaded_at=LOAD_TIME)
+stream_field_load = _with_defaults(field_reports.stream_field_load, loaded_at=LOAD_TIME)
 
-def load_quotas(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    return load.load_quotas(spark, data_dir, output_dir, loaded_at=LOAD_TIME)
-
-
-def load_field_production(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    return load.load_field_production(spark, data_dir, output_dir, loaded_at=LOAD_TIME)
-
-
-def resume_stopped_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    return load.resume_stopped_load(spark, data_dir, output_dir, loaded_at=LOAD_TIME)
-
-
-def stream_field_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    return field_reports.stream_field_load(spark, data_dir, output_dir, loaded_at=LOAD_TIME)
-
-
-def serve_live_database(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    return serve.serve_live_database(spark, data_dir, output_dir, as_of=REPORT_DATE)
-
-
-def top_fields_recent(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.top_fields_recent(spark, data_dir, as_of=REPORT_DATE)
-
-
-def top_ten_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.top_ten_fields(spark, data_dir, as_of=REPORT_DATE)
-
-
-def shut_in_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.shut_in_leaderboard(spark, data_dir, as_of=REPORT_DATE)
-
-
-def publish_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.publish_dashboard(spark, data_dir, as_of=REPORT_DATE)
+top_fields_recent = _with_defaults(dashboard.top_fields_recent, as_of=REPORT_DATE)
+top_ten_fields = _with_defaults(dashboard.top_ten_fields, as_of=REPORT_DATE)
+shut_in_leaderboard = _with_defaults(dashboard.shut_in_leaderboard, as_of=REPORT_DATE)
+publish_dashboard = _with_defaults(dashboard.publish_dashboard, as_of=REPORT_DATE)
+serve_live_database = _with_defaults(serve.serve_live_database, as_of=REPORT_DATE)
