@@ -6,7 +6,8 @@ from random import Random
 
 import pytest
 
-from barrelbook.plans import dashboard, fields, territories
+from barrelbook.plans import dashboard, dated, fields, territories
+from barrelbook.sources.catalog import STORED_TABLES
 from tests.support import field_row, month, months, national_row, price_row, quota_row, rows_of
 
 JANUARY = month("2023-01")
@@ -95,10 +96,11 @@ def test_headline_figures_never_borrow_an_earlier_price(spark, tables):
 
 
 def test_publishing_again_replaces_the_views_and_narrower_years_change_no_value(spark, awkward_dir, tables):
-    whole = dashboard.publish_dashboard(spark, awkward_dir)
-    narrow = dashboard.publish_dashboard(spark, awkward_dir, years=(2024, 2024))
+    whole = dated.publish_dashboard(spark, awkward_dir)
+    narrow = dated.publish_dashboard(spark, awkward_dir, years=(2024, 2024))
     assert rows_of(narrow) == rows_of(whole.where("year(month) = 2024"))
     names = [view.name for view in spark.catalog.listTables() if view.isTemporary]
+    names = set(names) - {table.name for table in STORED_TABLES}
     assert len(names) == 6 and not any(spark.table(name).isEmpty() for name in names)
     dashboard.publish_views(spark, tables())
     assert all(spark.table(name).isEmpty() for name in names)

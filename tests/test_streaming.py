@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from barrelbook.jobs import DATED_JOBS
 from barrelbook.plans.dashboard import national_shut_in_monthly
+from barrelbook.plans.dated import LOAD_TIME
 from barrelbook.sources.catalog import API_RESPONSES, FIELD_LINES, QUOTA_LINES, SERIES_LINES, SHUT_IN_TOTALS
 from barrelbook.sources.store import StoredTable
 from barrelbook.streaming import field_reports, runtime, series
@@ -69,7 +70,7 @@ def crash_after_each_batch(patch) -> None:
 def test_order_crashes_and_repeated_batches_change_nothing(spark, awkward_dir, output, monkeypatch, name):
     follow, feeds, table = STREAMS[name]
     if table == field_reports.LIVE_FIELDS:
-        follow = partial(follow, history_dir=awkward_dir)
+        follow = partial(follow, history_dir=awkward_dir, loaded_at=LOAD_TIME)
     archives = [pq.read_table(f"{awkward_dir}/{feed.name}.parquet") for feed in feeds]
 
     for feed, rows in zip(feeds, archives):
