@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 
 from barrelbook.operators.keyed import attach
 from barrelbook.shipping import ship_with_tasks
-from barrelbook.sources.workspace import materialize
+from barrelbook.sources.workspace import materialize, scratch_space
 
 ship_with_tasks(__name__)
 
 # Arrow batches hold 10,000 rows by default, so a task collapses up to a million edges at a time.
-BATCHES_AT_ONCE = 100
+BATCHES_AT_ONCE, _BATCH_ROWS = 100, 10_000
 
 
 def connected_components(edges: DataFrame, batches_at_once: int = BATCHES_AT_ONCE) -> DataFrame:
@@ -34,7 +34,11 @@ def connected_components(edges: DataFrame, batches_at_once: int = BATCHES_AT_ONC
     steps = []
     for step in count():
         collapse = partial(_collapse, salt=step, batches_at_once=batches_at_once)
-        hubs = materialize(edges.select("a", "b").distinct().mapInPandas(collapse, schema))
+        with scratch_space(edges.sparkSession) as space:
+            distinct = materialize(edges.select("a", "b").distinct(), space)
+            # The fuller a task is, the more of its edges touch, so thinly spread edges would take many more steps.
+            tasks = distinct.count() // (batches_at_once * _BATCH_ROWS) + 1
+            hubs = materialize(distinct.coalesce(tasks).mapInPandas(collapse, schema))
         chosen = hubs.groupBy("node").agg(F.min("hub").alias("component"), F.max("hub").alias("last_hub"))
         steps.append(chosen.drop("last_hub"))
         split = chosen.where("component <> last_hub")
