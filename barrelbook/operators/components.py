@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from barrelbook.operators.keyed import attach
 from barrelbook.shipping import ship_with_tasks
+from barrelbook.sources.filesystem import Folder
 from barrelbook.sources.workspace import materialize, scratch_space
 
 ship_with_tasks(__name__)
@@ -27,31 +28,40 @@ ship_with_tasks(__name__)
 BATCHES_AT_ONCE, _BATCH_ROWS = 100, 10_000
 
 
-def connected_components(edges: DataFrame, batches_at_once: int = BATCHES_AT_ONCE) -> DataFrame:
-    """For each ``node`` of the undirected edges ``(a, b)``, its ``component``, named by one of that one's nodes."""
+def connected_components(
+    edges: DataFrame, space: Folder | None = None, batches_at_once: int = BATCHES_AT_ONCE
+) -> DataFrame:
+    """For each ``node`` of the undirected edges ``(a, b)``, its ``component``, named by one of that one's nodes.
+
+    The result is kept in ``space``, as by ``materialize``, and the steps on the way to it are removed.
+    """
+    with scratch_space(edges.sparkSession) as working:
+        *steps, components = _contract(edges, working, batches_at_once)
+        for earlier in reversed(steps):
+            later = materialize(components, working).toDF("component", "merged_into")
+            merged = earlier.join(later, "component", "left")
+            components = merged.selectExpr("node", "coalesce(merged_into, component) AS component")
+        return materialize(components, space)
+
+
+def _contract(edges: DataFrame, space: Folder, batches_at_once: int) -> Iterator[DataFrame]:
+    """For each step, every ``node`` that is left and the hub that stands for it from then on, as ``component``."""
     node_type = edges.schema["a"].dataType.simpleString()
     schema = f"node {node_type}, hub {node_type}"
-    steps = []
     for step in count():
         collapse = partial(_collapse, salt=step, batches_at_once=batches_at_once)
-        with scratch_space(edges.sparkSession) as space:
-            distinct = materialize(edges.select("a", "b").distinct(), space)
+        with space.temporary_folder() as of_step:
+            distinct = materialize(edges.select("a", "b").distinct(), of_step)
             # The fuller a task is, the more of its edges touch, so thinly spread edges would take many more steps.
             tasks = distinct.count() // (batches_at_once * _BATCH_ROWS) + 1
-            hubs = materialize(distinct.coalesce(tasks).mapInPandas(collapse, schema))
+            hubs = materialize(distinct.coalesce(tasks).mapInPandas(collapse, schema), space)
         chosen = hubs.groupBy("node").agg(F.min("hub").alias("component"), F.max("hub").alias("last_hub"))
-        steps.append(chosen.drop("last_hub"))
+        yield chosen.drop("last_hub")
         split = chosen.where("component <> last_hub")
         if split.isEmpty():
-            break
+            return
         edges = attach(hubs, split, ["node"]).where("hub <> component").selectExpr("hub AS a", "component AS b")
 
-    components = steps.pop()
-    for earlier in reversed(steps):
-        merged = attach(earlier, components.toDF("component", "merged_into"), ["component"], "left")
-        components = materialize(merged.selectExpr("node", "coalesce(merged_into, component) AS component"))
-    return components
-
 
 def _collapse(batches: Iterator[pd.DataFrame], salt: int, batches_at_once: int) -> Iterator[pd.DataFrame]:
     while chunk := list(islice(batches, batches_at_once)):

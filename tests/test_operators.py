@@ -231,3 +231,12 @@ def test_connected_components(spark, node_type, label, edges_at_once):
     assert set(map(frozenset, members.values())) == components_of(edges)
     assert all(component in nodes for component, nodes in members.items())
     assert len(found) == sum(map(len, members.values()))
+
+
+def test_components_leave_only_their_result_in_the_shared_folder(spark, tmp_path):
+    chain = spark.range(60).selectExpr("id AS a", "id + 1 AS b")
+    small_steps = {"spark.checkpoint.dir": str(tmp_path), "spark.sql.execution.arrow.maxRecordsPerBatch": "40"}
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}), settings(spark, small_steps):
+        found = connected_components(chain, batches_at_once=1)
+    assert len(list(tmp_path.iterdir())) == 1
+    assert rows_of(found.groupBy("component").count(), "count") == [(61,)]
