@@ -11,6 +11,7 @@ import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -78,6 +79,7 @@ _LEAST_SCRIPT_SHARE, _UNSEEN_SHARE = 0.02, 0.01
 
 # The texts of a slice advance through the Viterbi steps together, so slices are as large as their scores allow.
 _SLICE_BYTES_TIMES_LANGUAGES = 2**24
+_BLOCK_WORDS = 1_024
 
 _RESULT = "lang_pred string, score double, spans array<struct<start: bigint, end: bigint, lang: string>>"
 
@@ -139,30 +141,57 @@ def identify_languages(
     return with_fields(documents, identify(text_of(text)))
 
 
-def best_paths(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarray:
+def best_paths(scores: np.ndarray, bounds: np.ndarray, penalty: float, block_words: int = _BLOCK_WORDS) -> np.ndarray:
     """The state of each word that gives its text the highest sum of ``scores[state, word]``, less the penalties.
 
-    Words are rearranged by their position in their text, longest texts first, so one step serves all texts.
+    The way back takes one step for each span: a state lasts until it lags by more than a switch costs.
     """
-    lengths, texts = np.diff(bounds), owners(bounds)
-    positions = np.arange(len(texts)) - bounds[texts]
+    lags = _lags(scores, bounds, penalty, block_words)
+    breaks = lags < -penalty
+    breaks[:, bounds[bounds > 0] - 1] = True
+    breaks_of, states = [row.tobytes() for row in breaks], lags.argmax(axis=0)
+    last = len(states) - 1
+    while last >= 0:
+        before = breaks_of[states[last]].rfind(1, 0, last)
+        states[before + 1 : last] = states[last]
+        last = before
+    return states
+
+
+def _lags(scores: np.ndarray, bounds: np.ndarray, penalty: float, block_words: int) -> np.ndarray:
+    """For each word, how far the best path that ends in each state lags behind the best of all.
+
+    Texts are cut into blocks that advance side by side, and a block is done again whenever the one before it ends
+    otherwise than it assumed. That is exact, and mostly takes two passes because paths soon forget where they began
+    (Maleki, Musuvathi and Mytkowicz, 2014).
+    """
+    words = np.arange(bounds[-1])
+    starts = words[(words - bounds[owners(bounds)]) % block_words == 0]
+    ends, continues = np.append(starts[1:], len(words)), ~np.isin(starts, bounds)
+    lags, assumed = np.empty_like(scores), np.zeros((len(scores), len(starts)), scores.dtype)
+    stale = np.arange(len(starts))
+    while len(stale):
+        chosen = gather(words, starts[stale], ends[stale])
+        lags[:, chosen.values] = _advance(scores[:, chosen.values], chosen.bounds, assumed[:, stale], penalty)
+        actual = np.where(continues, np.fmax(lags[:, starts - 1], -penalty), 0)
+        stale, assumed = np.flatnonzero((actual != assumed).any(axis=0)), actual
+    return lags
+
+
+def _advance(scores: np.ndarray, bounds: np.ndarray, lags_before: np.ndarray, penalty: float) -> np.ndarray:
+    """The lags within blocks. Words are rearranged by position, longest blocks first, so one step serves all blocks."""
+    blocks, longest_first = owners(bounds), np.argsort(-np.diff(bounds))
+    positions = np.arange(len(blocks)) - bounds[blocks]
     steps = bounds_of(np.bincount(positions))
-    places = steps[positions] + np.argsort(np.argsort(-lengths))[texts]
-    moves = list(zip(steps[:-2].tolist(), steps[1:-1].tolist(), np.diff(steps)[1:].tolist()))
-
-    # How far the best path that ends in each state lags behind the best of all.
-    lag = np.empty_like(scores, order="C")
-    lag[:, places] = scores
-    for before, now, width in moves:
-        earlier = lag[:, before : before + width]
-        earlier -= earlier.max(axis=0)
-        lag[:, now : now + width] += np.maximum(earlier, -penalty)
-
-    states, stays, columns = lag.argmax(axis=0), lag >= -penalty, np.arange(len(texts))
-    for before, now, width in reversed(moves):
-        later, earlier = states[now : now + width], slice(before, before + width)
-        np.copyto(states[earlier], later, where=stays[later, columns[earlier]])
-    return states[places]
+    places = steps[positions] + np.argsort(longest_first)[blocks]
+    lags, earlier = np.empty_like(scores, order="C"), lags_before[:, longest_first]
+    lags[:, places] = scores
+    for start, end in pairwise(steps.tolist()):
+        now = lags[:, start:end]
+        now += np.maximum(earlier[:, : end - start], -penalty)
+        now -= now.max(axis=0)
+        earlier = now
+    return lags.take(places, axis=1)
 
 
 def _identify(model: LanguageModel, penalty: float, texts: pa.Array) -> pa.Array:

@@ -35,12 +35,13 @@ def test_only_labels_with_letters_are_learned(model):
     assert model.languages == sorted(LANGUAGES)
 
 
+@pytest.mark.parametrize("block_words", [1, 3, 1_024])
 @pytest.mark.parametrize("penalty", [0.0, 0.7, 2.0, 100.0])
-def test_paths_equal_brute_force(penalty):
+def test_paths_equal_brute_force(penalty, block_words):
     bounds = bounds_of(np.array([3, 0, 7, 1, 5, 7, 2, 0]))
     scores = np.random.default_rng(3).normal(size=(3, bounds[-1]))
     scores[0, ::4] = -np.inf
-    states = best_paths(scores, bounds, penalty)
+    states = best_paths(scores, bounds, penalty, block_words)
     for first, end in zip(bounds, bounds[1:]):
         totals = {
             path: scores[list(path), range(first, end)].sum() - penalty * np.count_nonzero(np.diff(path))
@@ -49,6 +50,20 @@ def test_paths_equal_brute_force(penalty):
         assert tuple(states[first:end]) == max(totals, key=totals.get)
 
 
+@pytest.mark.parametrize("evidence", [0.0, 0.01, 3.0])
+def test_blocks_change_no_path_however_slowly_the_start_is_forgotten(evidence):
+    bounds = bounds_of(np.array([0, 2_000, 64, 700]))
+    scores = np.random.default_rng(4).normal(0, evidence, (4, bounds[-1])).astype(np.float32)
+    scores[2, 0] += 1
+    assert (best_paths(scores, bounds, 12.0, 32) == best_paths(scores, bounds, 12.0, 2_000)).all()
+
+
+def test_a_text_of_a_million_words_switches_where_its_evidence_does():
+    expected = np.arange(1_000_000) // 77_777 % 3
+    scores = (np.arange(3)[:, None] == expected).astype(np.float32)
+    assert (best_paths(scores, np.array([0, len(expected)]), 12.0) == expected).all()
+
+
 def test_mixed_text_is_cut_into_spans(spark, model):
     parts = [(language, written_in(language, "mixed", size)) for language, size in zip(LANGUAGES, (90, 15, 15, 15))]
     text = "🙂 " + ". ".join(part for _, part in parts)
