@@ -10,6 +10,7 @@ and takes a third of the states and steps that the word's letters would.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
 from math import isqrt
@@ -94,15 +95,18 @@ class _Scanner:
         spaced, words = spaced_words(items["text"].combine_chunks(), _SEPARATORS)
         self._least_percent = least_percent
         self._vocabulary = binaries(*spaced).unique()
-        self._automaton = ahocorasick.Automaton()
         symbols, bounds = self._spell(binaries(*spaced)), words.bounds.tolist()
+        items_of = defaultdict(list)
         for item, first, end in zip(items["id"].to_pylist(), bounds, bounds[1:]):
             width = min(window_words, end - first)
             for start in range(first, end - width + 1) if width else ():
-                window = symbols[2 * start : 2 * (start + width)]
-                if window not in self._automaton:
-                    self._automaton.add_word(window, (width, set()))
-                self._automaton.get(window)[1].add(item)
+                items_of[symbols[2 * start : 2 * (start + width)]].append(item)
+        # Windows of the same width and items share one value.
+        self._automaton, values = ahocorasick.Automaton(), {}
+        while items_of:
+            window, owners = items_of.popitem()
+            value = len(window) // 2, frozenset(owners)
+            self._automaton.add_word(window, values.setdefault(value, value))
         self._automaton.make_automaton()
 
     def __call__(self, texts: pa.Array, earlier_hits: pa.Array) -> pa.Array:
@@ -131,13 +135,16 @@ class _Scanner:
         )
 
     def _mark(self, symbols: str, is_hit: np.ndarray) -> set[str | None]:
-        """Flag the words of one text that lie in a window, and return the items of those windows."""
-        items = set()
+        """Flag the words of one text that lie in a window, and return the items of those windows.
+
+        A template's window belongs to thousands of items, so they are gathered once however often it occurs.
+        """
+        found = set()
         for last, (width, owners) in self._automaton.iter(symbols) if len(self._automaton) else ():
             end = (last + 1) // 2
             is_hit[end - width : end] = True
-            items |= owners
-        return items
+            found.add(owners)
+        return set().union(*found)
 
     def _spell(self, words: pa.Array) -> str:
         """Two symbols for each word: an odd one and an even one, so that no match can start within a word."""

@@ -98,3 +98,10 @@ def test_the_job_matches_its_statement(spark, sample_dir, tmp_path):
     )
     for data_dir in (sample_dir, odd):
         assert_matches_statement(benchmark_overlap, spark, data_dir)
+
+
+def test_a_template_of_many_items_repeated_through_a_long_text(spark):
+    items = benchmark(spark, [(number, f"{QUESTION} {number}") for number in range(5_000)])
+    row = find_contamination(documents(spark, [(1, f"{QUESTION} " * 20_000)]), items).drop("text").first()
+    assert row.n_hit == row.n_words == 20_000 * len(QUESTION.split())
+    assert row.item_ids == sorted(map(str, range(5_000)))
