@@ -6,6 +6,7 @@ searched, the ``gray_index`` links the close ones, and a group is all that links
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 from itertools import repeat
 
@@ -21,6 +22,7 @@ from barrelbook.llm.kernels import column_function, text_of
 from barrelbook.llm.ragged import binaries, bounds_of, owners, spaced_words
 from barrelbook.operators.components import connected_components
 from barrelbook.operators.keyed import attach, first_per_key
+from barrelbook.sources.filesystem import Folder
 from barrelbook.sources.workspace import materialize, scratch_space
 
 SHINGLE_WORDS = 3
@@ -32,6 +34,9 @@ _WHITE_SPACE = b" \t\n\v\f\r"
 # Votes for eight bits are added up in the eight bytes of one number, each of which can count this far.
 _VOTES_AT_ONCE = 255
 
+# A shingle takes about 200 bytes while it is hashed, so those of a long text take turns.
+_SHINGLES_AT_ONCE = 2**15
+
 
 def simhash(text: str = "text", shingle_words: int = SHINGLE_WORDS) -> Column:
     """The fingerprint of a whole text: the bits that are set in the XXH64 hashes of more than half its shingles.
@@ -59,10 +64,11 @@ def group_near_duplicates(
     """
     fingerprint = simhash(text, shingle_words).alias("fingerprint")
     prints = materialize(documents.select(F.col(id_column).alias("member"), fingerprint))
-    classes = _grouped_classes(prints, max_distance, page_size)
-    lowest = classes.groupBy("component").agg(F.min("member").alias("component_id"))
-    named = attach(classes, lowest, ["component"]).select("fingerprint", "component_id")
-    members = attach(prints, named, ["fingerprint"])
+    with scratch_space(documents.sparkSession) as space:
+        classes = _grouped_classes(prints, max_distance, page_size, space)
+        lowest = classes.groupBy("component").agg(F.min("member").alias("component_id"))
+        named = materialize(attach(classes, lowest, ["component"]).select("fingerprint", "component_id"))
+    members = prints.join(named, "fingerprint")
     return members.select(F.col("member").alias(id_column), "fingerprint", "component_id")
 
 
@@ -85,41 +91,51 @@ def drop_near_duplicates(
         F.col(id_column).alias("id"),
         *[value.alias(name) for name, value in key.items()],
     )
-    prints = materialize(documents.select(member.alias("member"), simhash(text, shingle_words).alias("fingerprint")))
-    first = _grouped_classes(prints, max_distance, page_size).groupBy("component").agg(F.min("member").alias("member"))
+    fingerprinted = documents.select(member.alias("member"), simhash(text, shingle_words).alias("fingerprint"))
+    with scratch_space(documents.sparkSession) as space:
+        classes = _grouped_classes(materialize(fingerprinted, space), max_distance, page_size, space)
+        first = materialize(classes.groupBy("component").agg(F.min("member").alias("member")).select("member.*"))
     rows = documents.select(*[value.alias(name) for name, value in key.items()], F.struct("*").alias("row"))
     distinct = first_per_key(rows, list(key), F.xxhash64(F.col("row").cast("string")))
-    return distinct.join(first.select("member.*"), list(key), "left_semi").select("row.*")
+    return distinct.join(first, list(key), "left_semi").select("row.*")
 
 
-def _grouped_classes(prints: DataFrame, max_distance: int, page_size: int) -> DataFrame:
+def _grouped_classes(prints: DataFrame, max_distance: int, page_size: int, space: Folder) -> DataFrame:
     """Each distinct ``fingerprint`` with its lowest ``member`` and its ``component``."""
-    with scratch_space(prints.sparkSession) as space:
-        components = connected_components(spanning_links(build_pages(prints, page_size, space), max_distance))
+    components = connected_components(spanning_links(build_pages(prints, page_size, space), max_distance), space)
     classes = prints.groupBy("fingerprint").agg(F.min("member").alias("member"))
     linked = classes.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     return linked.withColumn("component", F.coalesce("component", "fingerprint"))
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
-    shingles, bounds = _shingles(texts, shingle_words)
+    votes, counts = np.zeros((len(texts), 64), np.int64), np.zeros(len(texts), np.int64)
+    for shingles, bounds in _shingles(texts, shingle_words):
+        votes += _votes(shingles, bounds)
+        counts += np.diff(bounds)
+    return pa.array(np.packbits(2 * votes > counts[:, None]).view(np.int64))
+
+
+def _votes(shingles: pa.Array, bounds: np.ndarray) -> np.ndarray:
+    """For each text and bit, the number of shingles whose hash has it."""
     hashes = map(xxhash.xxh64_intdigest, shingles.to_numpy(zero_copy_only=False), repeat(HASH_SEED))
     bits = np.unpackbits(np.fromiter(hashes, np.uint64, len(shingles)).view(np.uint8))
     blocks = np.union1d(np.arange(0, bounds[-1], _VOTES_AT_ONCE), bounds)
     block_votes = np.add.reduceat(bits.view(np.uint64).reshape(-1, 8), blocks[:-1]).view(np.uint8)
     votes_before = np.vstack([np.zeros(64, np.int64), np.cumsum(block_votes, axis=0, dtype=np.int64)])
-    votes = np.diff(votes_before[np.searchsorted(blocks, bounds)], axis=0)
-    return pa.array(np.packbits(2 * votes > np.diff(bounds)[:, None]).view(np.int64))
+    return np.diff(votes_before[np.searchsorted(blocks, bounds)], axis=0)
 
 
-def _shingles(texts: pa.Array, shingle_words: int) -> tuple[pa.Array, np.ndarray]:
-    """All shingles in UTF-8, and the bounds of each text's."""
+def _shingles(texts: pa.Array, shingle_words: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """All shingles in UTF-8, a portion at a time, with the bounds of each text's within the portion."""
     spaced, words = spaced_words(texts, _WHITE_SPACE)
     counts = np.diff(words.bounds)
     bounds = bounds_of(np.minimum(counts, np.maximum(counts - shingle_words + 1, 1)))
-    rows = owners(bounds)
-    firsts, limits = np.arange(len(rows)) - bounds[rows] + words.bounds[rows], words.bounds[rows + 1]
     # One more word, which is empty, fills up the shingles of short texts.
     pieces = binaries(spaced.values, np.append(spaced.bounds, spaced.bounds[-1]))
-    places = [np.where(firsts + step < limits, firsts + step, len(pieces) - 1) for step in range(shingle_words)]
-    return pc.binary_slice(pc.binary_join_element_wise(*map(pieces.take, places), b""), 0, -1), bounds
+    for start in range(0, bounds[-1], _SHINGLES_AT_ONCE):
+        portion = np.clip(bounds - start, 0, _SHINGLES_AT_ONCE)
+        rows = owners(portion)
+        firsts, limits = start + np.arange(len(rows)) - bounds[rows] + words.bounds[rows], words.bounds[rows + 1]
+        places = [np.where(firsts + step < limits, firsts + step, len(pieces) - 1) for step in range(shingle_words)]
+        yield pc.binary_slice(pc.binary_join_element_wise(*map(pieces.take, places), b""), 0, -1), portion
