@@ -6,6 +6,8 @@ from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -36,6 +38,14 @@ def report_changes(reports: DataFrame, newest_months: int | None = None) -> Data
     return changes.select("sign", F.inline(F.array(F.from_json("report", reports.schema))))
 
 
+def without_copies(rows: DataFrame, id_column: str) -> DataFrame:
+    """Each id's row once in the whole stream, where rows with the same id are copies.
+
+    A stream's ``dropDuplicates`` shuffles every copy to the one task that knows the id, so tasks thin them out first.
+    """
+    return rows.mapInArrow(partial(_first_copies, id_column), rows.schema).dropDuplicates([id_column])
+
+
 def first_of_each_response(records: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each response's first record of every key, without state. The records must still be in their exploded order."""
     return records.mapInPandas(partial(_first_records, ["response_id", *key]), records.schema)
@@ -63,6 +73,12 @@ def _revise(
         yield pd.DataFrame(changes, columns=["sign", "report"])
 
 
+def _first_copies(id_column: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids = batch[id_column]
+        yield batch.take(pc.index_in(ids.unique(), ids))
+
+
 def _first_records(key: list[str], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     unfinished: list[pd.DataFrame] = []
     for records in filter(len, batches):

@@ -15,15 +15,9 @@ from barrelbook.operators.columns import stack
 from barrelbook.operators.constraints import loadable_quota_lines, loadable_series_lines
 from barrelbook.sources.catalog import API_RESPONSES, PRODUCTION_FEED, QUOTA_LINES, SERIES_LINES, Table
 from barrelbook.sources.outputs import OutputFolder
-from barrelbook.sources.responses import (
-    distinct_envelopes,
-    distinct_responses,
-    open_envelopes,
-    series_records,
-    unusable,
-)
+from barrelbook.sources.responses import open_envelopes, series_records, unusable
 from barrelbook.sources.workspace import cached
-from barrelbook.streaming.revisions import first_of_each_response
+from barrelbook.streaming.revisions import first_of_each_response, without_copies
 from barrelbook.streaming.runtime import Trigger, keep_table_current, replay, start_query
 
 _SERIES_MONTH = {"feed": "string", "series_key": "string", "period": "date"}
@@ -91,22 +85,25 @@ def follow_responses(responses: DataFrame, output: OutputFolder, trigger: Trigge
 
     State is the responses' ids and one row for each series and month.
     """
-    valid = kept(loadable_series_lines(series_records(distinct_envelopes(responses))))
+    envelopes = open_envelopes(without_copies(responses, "response_id"))
+    valid = kept(loadable_series_lines(series_records(envelopes)))
     fetches = first_of_each_response(valid.select("response_id", *SERIES_KEY, "value"), SERIES_KEY)
     months = fetches.groupBy(*SERIES_KEY).agg(
         F.max_by("value", "response_id").alias("value"),
         F.max("response_id").alias("response_id"),
         F.count("*").alias("fetch_count"),
     )
-    set_aside = distinct_responses(unusable(open_envelopes(responses))).select(F.struct("*").alias("unusable"))
+    failed = without_copies(unusable(open_envelopes(responses)), "response_id")
+    set_aside = failed.select(F.struct("*").alias("unusable"))
     apply_batch = partial(apply_responses, output)
     return start_query(stack([months, set_aside]), output, FETCHED_SERIES.name, apply_batch, trigger, "update")
 
 
 def follow_series_lines(lines: DataFrame, output: OutputFolder, trigger: Trigger = None) -> StreamingQuery:
     """Keep each month's first valid line, with the number and the range of all its distinct valid lines."""
-    valid = kept(screen_series_lines(lines)).select(*SERIES_KEY, "line_id", "value").dropDuplicates(["line_id"])
-    months = valid.groupBy(*SERIES_KEY).agg(
+    valid = kept(screen_series_lines(lines)).select(*SERIES_KEY, "line_id", "value")
+    distinct = without_copies(valid, "line_id")
+    months = distinct.groupBy(*SERIES_KEY).agg(
         F.min("line_id").alias("line_id"),
         F.min_by("value", "line_id").alias("value"),
         F.count("*").alias("line_count"),

@@ -210,3 +210,14 @@ def test_the_last_quota_report_meets_the_first_valid_production_figure(spark, ta
         ("T", month("2023-02"), 0, 5, None, 5, None),
         ("T", month("2023-03"), 9, None, None, None, None),
     ]
+
+
+def test_copies_of_one_line_are_thinned_out_before_they_reach_its_state(output):
+    lines = [series_line("price", "2023-01", "60", line_id=1)] * 5_000
+    lines.append(series_line("price", "2023-01", "70", line_id=2))
+    for _ in range(2):
+        deliver(output, SERIES_LINES, arrow_table(SERIES_LINES, lines))
+    query = catch_up(output, series.follow_series_lines, [SERIES_LINES])
+    [dedupe] = [state for state in query.recentProgress[0].stateOperators if state.operatorName == "dedupe"]
+    assert dedupe.customMetrics["numDroppedDuplicateRows"] <= 2
+    assert rows_of(output.table(series.CLEANED_SERIES).read(), "line_id", "line_count", "max_value") == [(1, 2, 70)]
