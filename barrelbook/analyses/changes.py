@@ -55,7 +55,7 @@ def pending_changes(winners: DataFrame, fields: DataFrame) -> DataFrame:
 def revisions(accepted: DataFrame) -> DataFrame:
     """The field months whose production changed from one accepted line to the next: how often, and by how much."""
     key = PRODUCTION_BY_FIELD.key
-    lines = materialize(accepted.select(*key, "line_id", "production_kbd"))
+    lines = accepted.select(*key, "line_id", "production_kbd")
     steps = with_previous(lines, key, ["line_id"], "production_kbd").selectExpr(
         "*", "CAST(production_kbd - previous_production_kbd AS decimal(10,3)) AS step"
     )
