@@ -49,15 +49,19 @@ def scratch_space(spark: SparkSession) -> AbstractContextManager[Folder]:
     return shared_folder(spark).temporary_folder()
 
 
-def materialize(frame: DataFrame, space: Folder | None = None, compression: str | None = None) -> DataFrame:
+def materialize(
+    frame: DataFrame, space: Folder | None = None, compression: str | None = None, row_group_bytes: int | None = None
+) -> DataFrame:
     """Compute the frame once into scratch Parquet and read it back.
 
     This cuts the lineage, lets several outputs share expensive work, and survives the loss of executors.
-    The files last as long as the given ``scratch_space``, or else as long as the application.
+    The files last as long as the given ``scratch_space``, or else as long as the application. A row group is what
+    a writer or reader holds in memory, and the least that a task can read.
     """
     spark = frame.sparkSession
     path = (space or shared_folder(spark)).make_scratch_folder()
-    frame.write.mode("append").parquet(path, compression=compression)
+    options = {"parquet.block.size": row_group_bytes} if row_group_bytes else {}
+    frame.write.mode("append").options(**options).parquet(path, compression=compression)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -151,3 +151,10 @@ def test_scratch_space_is_released_even_after_an_error(spark):
         assert len(space.names()) == 1
         raise ZeroDivisionError
     assert not space.has("")
+
+
+def test_scratch_with_small_row_groups_is_shared_out_among_tasks(spark):
+    one_file = spark.range(20_000, numPartitions=1).selectExpr("sha2(string(id), 512) AS text")
+    rows = materialize(one_file, row_group_bytes=2**16)
+    assert len(rows.inputFiles()) == 1 and rows.count() == 20_000
+    assert rows.selectExpr("spark_partition_id()").distinct().count() > 1
