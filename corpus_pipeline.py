@@ -19,6 +19,9 @@ from barrelbook.llm.simhash import drop_near_duplicates
 from barrelbook.llm.toxicity import drop_toxic
 from barrelbook.sources.workspace import materialize, scratch_space
 
+# Text is nearly all of a row, so small row groups cost little to read and let a stage split the files of the last.
+ROW_GROUP_BYTES = 2**21
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier learned from the folder's labelled documents rejects. Null and empty texts stay."""
@@ -66,5 +69,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *filters, (_, last) = STAGES
     with scratch_space(spark) as space:
         for _, stage in filters:
-            docs = materialize(stage(spark, docs, sf_dir), space)
-        return materialize(last(spark, docs, sf_dir))
+            docs = materialize(stage(spark, docs, sf_dir), space, row_group_bytes=ROW_GROUP_BYTES)
+        return materialize(last(spark, docs, sf_dir), row_group_bytes=ROW_GROUP_BYTES)
