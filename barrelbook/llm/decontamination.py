@@ -22,8 +22,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barrelbook.llm.kernels import lists, prepared_function, records, spare_name, text_of, with_fields
-from barrelbook.llm.ragged import binaries, bounds_of, raw_bytes, runs, spaced_words
+from barrelbook.llm.kernels import column_function, lists, prepared_function, records, spare_name, text_of, with_fields
+from barrelbook.llm.ragged import Ragged, binaries, bounds_of, hash_spans, raw_bytes, runs, spaced_words
+from barrelbook.llm.window_screen import WindowScreen
 from barrelbook.operators.columns import stack
 from barrelbook.operators.keyed import attach
 from barrelbook.sources.workspace import materialize
@@ -55,31 +56,39 @@ def find_contamination(
     counts once, one without an id hits words but isn't listed, and an empty benchmark hits nothing.
 
     The benchmark is measured before it is sent to the tasks. An automaton takes about 250 times the bytes of its
-    text, so a benchmark of more than ``automaton_bytes`` is dealt into parts of about that size, with a scan each.
+    text, so a benchmark of more than ``automaton_bytes`` is dealt into parts of about that size. Only the documents
+    that a ``WindowScreen`` can't clear then meet each part, so the corpus is read twice however many there are.
     """
     texts = F.explode(F.array(*map(text_of, fields)))
     items = benchmark.select(F.col(item_id).cast("string").alias("id"), texts.alias("text")).distinct()
-    parts = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // automaton_bytes + 1
+    benchmark_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = benchmark_bytes // automaton_bytes + 1
 
-    def scan(part: int, earlier_hits: Column) -> Column:
-        dealt = items.where(f"text <> '' AND pmod(xxhash64(id, text), {parts}) = {part}").toArrow()
+    def deal(part: int) -> pa.Table:
+        return items.where(f"text <> '' AND pmod(xxhash64(id, text), {parts}) = {part}").toArrow()
+
+    def scan(dealt: pa.Table, earlier_hits: Column) -> Column:
         prepare = partial(_Scanner, dealt, window_words, least_percent)
         result = f"n_words bigint, n_hit bigint, contaminated boolean, {_HITS}"
         return prepared_function(prepare, result)(text_of(text), earlier_hits)
 
-    none = F.lit(None).cast(f"struct<{_HITS}>")
+    first, none = deal(0), F.lit(None).cast(f"struct<{_HITS}>")
     if parts == 1:
-        return with_fields(documents, scan(0, none))
+        return with_fields(documents, scan(first, none))
+
+    screen = WindowScreen(window_words, benchmark_bytes)
+    for part in range(parts):
+        screen.add(_word_hashes(deal(part)["text"].combine_chunks()))
+    is_suspect = column_function(partial(_suspects, screen), "boolean")(text_of(text))
+    cleared = with_fields(documents.where(~is_suspect), scan(first.schema.empty_table(), none))
 
     key, earlier = spare_name(documents, "digest"), spare_name(documents, "hits")
-    keyed = documents.withColumn(key, F.sha2(text_of(text), 256))
-    found = stack(
-        materialize(with_fields(keyed, scan(part, none)).where("n_hit > 0").select(key, "item_ids", "spans").distinct())
-        for part in range(1, parts)
-    )
+    suspects = materialize(documents.where(is_suspect).withColumn(key, F.sha2(text_of(text), 256)))
+    scans = (with_fields(suspects, scan(deal(part), none)) for part in range(1, parts))
+    found = stack(materialize(rows.where("n_hit > 0").select(key, "item_ids", "spans").distinct()) for rows in scans)
     together = F.struct(*[F.flatten(F.collect_list(name)).alias(name) for name in ("item_ids", "spans")])
-    informed = attach(keyed, found.groupBy(key).agg(together.alias(earlier)), [key], "left")
-    return with_fields(informed, scan(0, F.col(earlier))).drop(key, earlier)
+    informed = attach(suspects, found.groupBy(key).agg(together.alias(earlier)), [key], "left")
+    return with_fields(informed, scan(first, F.col(earlier))).drop(key, earlier).unionByName(cleared)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:
@@ -153,6 +162,15 @@ class _Scanner:
         return np.column_stack([2 * high + 1, 2 * low + 2]).astype("<u2").tobytes().decode("utf-16-le")
 
 
+def _word_hashes(texts: pa.Array) -> Ragged:
+    spaced, words = spaced_words(texts, _SEPARATORS)
+    return Ragged(hash_spans(spaced.values, spaced.bounds[:-1], spaced.bounds[1:]), words.bounds)
+
+
+def _suspects(screen: WindowScreen, texts: pa.Array) -> pa.Array:
+    return pa.array(screen.suspects(_word_hashes(texts)))
+
+
 def _in_code_points(texts: pa.Array, bounds: np.ndarray, *byte_offsets: np.ndarray) -> list[np.ndarray]:
     """Offsets into the texts' ``raw_bytes``, of which ``bounds`` tells the text, as code points into that text."""
     data, text_bounds = raw_bytes(texts)

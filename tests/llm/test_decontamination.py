@@ -3,10 +3,13 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from barrelbook.llm.decontamination import drop_contaminated, find_contamination
 from barrelbook.llm.jobs import benchmark_overlap
+from barrelbook.llm.ragged import Ragged, bounds_of
+from barrelbook.llm.window_screen import WindowScreen
 from tests.llm.support import (
     LONG_TEXT,
     ODD_ROWS,
@@ -63,6 +66,42 @@ def test_hits_equal_brute_force_with_one_automaton_and_with_several(spark, autom
         assert (row.n_words, row.n_hit, row.item_ids, row.spans) == brute_force(row.text, items, 3)
 
 
+def test_a_benchmark_of_many_parts_reads_the_corpus_twice(spark):
+    rows = [(number, prose(number, 50)) for number in range(200)] + [(200, f"Quiz: {QUESTION}")] + ODD_ROWS
+    corpus, rows_read = documents(spark, rows), spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    items = benchmark(spark, [(number, f"{QUESTION} {number}") for number in range(8)])
+    found = find_contamination(corpus.mapInArrow(count_rows, corpus.schema), items, automaton_bytes=200).collect()
+    assert (len(found), rows_read.value) == (len(rows), 2 * len(rows))
+    assert [(row.doc_id, row.n_hit, len(row.item_ids)) for row in found if row.n_hit] == [(200, 16, 8)]
+    assert all(row.n_words == len(words_of(row.text)[0]) for row in found)
+    assert drop_contaminated(documents(spark, []), items, automaton_bytes=400).count() == 0
+
+
+@pytest.mark.parametrize(("text_bytes", "most_false_alarms"), [(60_000, 5), (0, 500)])
+def test_the_screen_misses_no_window_however_full_it_is(text_bytes, most_false_alarms):
+    chance = np.random.default_rng(3)
+
+    def words(count: int) -> np.ndarray:
+        return chance.integers(2**64, size=count, dtype=np.uint64)
+
+    def ragged(texts: list[np.ndarray]) -> Ragged:
+        return Ragged(np.concatenate(texts), bounds_of(list(map(len, texts))))
+
+    items = [words(1 + number % 40) for number in range(500)]
+    screen = WindowScreen(13, text_bytes)
+    screen.add(ragged([words(0), *items]))
+    for window in (slice(13), slice(-13, None)):
+        quoting = [np.concatenate([words(len(item) % 3), item[window], words(len(item) % 2)]) for item in items]
+        assert screen.suspects(ragged(quoting)).all()
+    assert screen.suspects(ragged([words(0), *[words(300) for _ in range(500)]])).sum() <= most_false_alarms
+
+
 def test_questions_and_answers_are_found_at_their_place_in_the_original(spark):
     items = frame(spark, [(1, QUESTION, "The Limmat")], item_id="bigint", question="string", answer="string")
     disguised = QUESTION.replace(" ", " --\n").replace("seven", "SEVEN").rstrip("?")
