@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barrelbook.operators.columns import stack
+from barrelbook.operators.tasks import Shuffle
 
 
 def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
@@ -26,7 +27,13 @@ def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) ->
 
 
 def merge(
-    stored: DataFrame, batch: DataFrame, key: Sequence[str], *, keep: Sequence[str] = (), newest_by: str | None = None
+    stored: DataFrame,
+    batch: DataFrame,
+    key: Sequence[str],
+    *,
+    keep: Sequence[str] = (),
+    newest_by: str | None = None,
+    shuffle: Shuffle | None = None,
 ) -> DataFrame:
     """Upsert: add the batch's new keys, overwrite its known ones, nulls included, and delete nothing.
 
@@ -34,7 +41,11 @@ def merge(
     If ``newest_by`` names a column, a stored row with a higher value there beats the batch.
 
     The stored rows meet only the batch's keys, so they aren't shuffled where those are small enough to broadcast.
+    Where they have to move anyway, give a ``shuffle`` that keeps each key together, and it is the only one. The
+    columns that it adds must follow from the key. They stay in the result, and each task is sorted by them and the key.
     """
+    if shuffle:
+        return _merge_in_shuffle(stored, batch, key, keep, newest_by, shuffle)
     stored_wins = f"stored.{newest_by} > batch.{newest_by}" if newest_by else "false"
 
     def choose(name: str) -> str:
@@ -74,3 +85,29 @@ def attach(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "
     made for the join. Rebalancing the aggregate, which is the small side, makes it so.
     """
     return rows.join(per_key.hint("rebalance"), list(key), how)
+
+
+def _merge_in_shuffle(
+    stored: DataFrame,
+    batch: DataFrame,
+    key: Sequence[str],
+    keep: Sequence[str],
+    newest_by: str | None,
+    shuffle: Shuffle,
+) -> DataFrame:
+    """A key's batch row hands its values to the stored row after it. As in a join, a null key matches nothing."""
+    both = shuffle(stored.withColumn("_stored", F.lit(True)).unionByName(batch.withColumn("_stored", F.lit(False))))
+    added = [name for name in both.columns if name not in (*stored.columns, "_stored")]
+    values = [name for name in stored.columns if name not in (*key, *keep)]
+    batch_first = Window.partitionBy(*added, *key).orderBy("_stored")
+    has_key = " AND ".join(f"{name} IS NOT NULL" for name in key)
+    offer = F.expr(f"IF(NOT _stored AND {has_key}, struct({', '.join(values)}), NULL)")
+    met = both.withColumns(
+        {
+            "_new": F.first(offer).over(batch_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "_known": F.lead("_stored", default=False).over(batch_first),
+        }
+    )
+    stays = f"_new IS NULL OR {newest_by} > _new.{newest_by}" if newest_by else "_new IS NULL"
+    chosen = [f"IF({stays}, {name}, _new.{name}) AS {name}" if name in values else name for name in stored.columns]
+    return met.where("_stored OR _new IS NULL OR NOT _known").selectExpr(*chosen, *added)

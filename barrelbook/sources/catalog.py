@@ -65,6 +65,11 @@ class Table(Dataset):
         """The column that names a price series or a territory."""
         return self.key[0]
 
+    @property
+    def series_key(self) -> tuple[str, ...]:
+        """The key without its month, if that leaves any. The calendar bounds the rows that share it."""
+        return tuple(name for name in self.key if name != self.month) or self.key
+
     def ranked_by(self, id_column: str) -> Table:
         """This table with a column for the id of the line behind each row, of which the highest wins."""
         return replace(self, columns={**self.columns, id_column: "bigint"}, newest_by=id_column)
@@ -73,10 +78,10 @@ class Table(Dataset):
         """Compute the derived columns anew."""
         return rows.withColumns({name: formula() for name, formula in self.derived.items()}) if self.derived else rows
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Exactly this table's columns, derived ones included, in its order and types."""
+    def conform(self, rows: DataFrame, *more: str) -> DataFrame:
+        """Exactly this table's columns, derived ones included, in its order and types, and then any ``more``."""
         casts = [f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in self.columns.items()]
-        return self.derive(rows).selectExpr(*casts)
+        return self.derive(rows).selectExpr(*casts, *more)
 
 
 API_RESPONSES = Dataset(

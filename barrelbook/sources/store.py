@@ -12,7 +12,8 @@ folder holds each period::
 
 Readers follow the newest such file, so they see a write wholly or not at all. A load rewrites only the periods it
 touches. A stream's batches are too small to be worth even that: they are written as they are, readers merge them
-in, and every so often they are folded into the periods.
+in, and every so often they are folded into the periods. Until then the history that a stream started from is a
+plain copy.
 
 Nothing is ever deleted; ``unused_folders`` tells a retention job what may go. A table takes one writer at a time.
 """
@@ -24,18 +25,25 @@ import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barrelbook.operators.keyed import first_per_key, merge, net_changes
+from barrelbook.operators.tasks import Shuffle, spread, yearly_shuffle
 from barrelbook.sources.catalog import Table
 from barrelbook.sources.filesystem import Folder
 
 # The most batches that a reader has to merge in.
 MAX_PENDING = 32
 
+# Pending rows that come to this share of the others are a backlog, which readers don't try to broadcast.
+BACKLOG_SHARE = 0.05
+
 _VERSIONS = "_versions"
+_ALL_PERIODS = "all"
+_COMPRESSION = "zstd"
 
 
 @dataclass(frozen=True)
@@ -78,9 +86,10 @@ class StoredTable:
         """Make ``rows`` the whole content of the table, or of the given months."""
         base, new = self.version(), self.table.conform(rows)
         if months is None:
-            staged = self._write(base, new, None)
+            staged = self._write(base, self._to_writers([new])(new), None)
         else:
-            staged = self._rewrite(base, months, lambda old: old.where(~self._falls_in(months)).union(new))
+            others = ~self._falls_in(months)
+            staged = self._rewrite(base, months, [new], lambda old, shuffle: shuffle(old.where(others).union(new)))
         self.publish(staged, label)
 
     def upsert(self, rows: DataFrame, prefer: Sequence[Column | str] = ()) -> None:
@@ -95,10 +104,11 @@ class StoredTable:
         base = self.version()
         write = f"changes-{uuid.uuid4().hex}"
         batch = self._batch(rows, prefer).withColumn("written_in", F.lit(base.number + 1))
-        batch.write.parquet(self._folder.child(write))
-        pending = {"folders": base.folders, "pending": [*base.pending, write], "newest_by": self.table.newest_by}
-        if self._is_seed(base) or len(base.pending) >= MAX_PENDING:
-            self.publish(self._rewrite(Version(base.number, **pending), (), lambda folded: folded))
+        batch.write.parquet(self._folder.child(write), compression=_COMPRESSION)
+        folders = self._copy_seed() if self._is_seed(base) else base.folders
+        pending = {"folders": folders, "pending": [*base.pending, write], "newest_by": self.table.newest_by}
+        if len(base.pending) >= MAX_PENDING:
+            self.publish(self._rewrite(Version(base.number, **pending), (), [], lambda old, shuffle: shuffle(old)))
         else:
             self.publish(Version(base.number + 1, **pending))
 
@@ -106,7 +116,7 @@ class StoredTable:
         """Write the files for ``upsert``. Readers don't see them until the result is published."""
         base = self.version()
         months = months_of(rows, self.table.month) if base.number else None
-        return self._rewrite(base, months, lambda old: merge(old, self._batch(rows, prefer), **self._merge_rules))
+        return self._rewrite(base, months, [rows], partial(self._merge, self._batch(rows, prefer)))
 
     def publish(self, staged: Version, label: str | None = None) -> None:
         """Show a staged write to readers. Fails if another write was published since it began."""
@@ -141,8 +151,9 @@ class StoredTable:
         return F.trunc(self.table.month, period).isin(list(firsts))
 
     def _periods_of(self, months: Collection[date] | None, version: Version) -> set[date] | None:
-        """The periods that hold the months, or none for all. Folders that are named by a bare year are taken whole."""
-        if months is None or self._is_seed(version) or any(name.isdigit() for name in version.folders):
+        """The periods that hold the months, or none for all. A copied seed or a bare year is taken whole."""
+        undivided = any(name == _ALL_PERIODS or name.isdigit() for name in version.folders)
+        if months is None or self._is_seed(version) or undivided:
             return None
         return {month.replace(month=1) if self.table.period == "year" else month for month in months}
 
@@ -154,9 +165,22 @@ class StoredTable:
         if version.pending:
             pending = self._pending_rows(version)
             pending = pending if periods is None else pending.where(self._falls_in(periods, self.table.period))
-            rows = merge(rows, net_changes(pending, "written_in", **self._merge_rules), **self._merge_rules)
+            rows = self._with_pending(rows, pending, rows.count() if version.folders else 0)
         return rows.where(f"({self.table.withdrawn}) IS NOT TRUE") if self.table.withdrawn else rows
 
+    def _with_pending(self, settled: DataFrame, pending: DataFrame, settled_count: int) -> DataFrame:
+        shuffle = None
+        if settled_count and (backlog := pending.count()) >= BACKLOG_SHARE * settled_count:
+            pending = spread(pending, self.table.series_key, backlog)
+            shuffle = partial(spread, key=self.table.series_key, row_count=settled_count + backlog)
+        changes = net_changes(pending, "written_in", **self._merge_rules)
+        return self.table.conform(self._merge(changes, settled, shuffle))
+
+    def _merge(self, batch: DataFrame, stored: DataFrame, shuffle: Shuffle | None) -> DataFrame:
+        """Derived columns are left out: they are cheaper to compute again than to shuffle."""
+        derived = self.table.derived
+        return merge(stored.drop(*derived), batch.drop(*derived), shuffle=shuffle, **self._merge_rules)
+
     def _settled_rows(self, version: Version, periods: Collection[date] | None) -> DataFrame:
         if self._is_seed(version):
             return self.table.conform(self._seed)
@@ -173,19 +197,38 @@ class StoredTable:
         return self.table.conform(first_per_key(rows, self.table.key, *prefer) if prefer else rows)
 
     def _rewrite(
-        self, base: Version, months: Collection[date] | None, change: Callable[[DataFrame], DataFrame]
+        self,
+        base: Version,
+        months: Collection[date] | None,
+        arriving: Sequence[DataFrame],
+        change: Callable[[DataFrame, Shuffle], DataFrame],
     ) -> Version:
-        """Write a change to the periods of these months, and fold the pending batches in on the way."""
-        if months is not None and base.pending:
-            months = {*months, *months_of(self._pending_rows(base), self.table.month)}
+        """Write a change to the periods of these months, and fold the pending batches in on the way.
+
+        ``change`` gets their rows, and the shuffle that takes those and the ``arriving`` ones to the writers.
+        """
+        pending = [self._pending_rows(base)] if base.pending else []
+        if months is not None and pending:
+            months = {*months, *months_of(pending[0], self.table.month)}
         periods = self._periods_of(months, base)
-        return self._write(base, change(self._read_periods(base, periods)), periods)
+        shuffle = self._to_writers([self._settled_rows(base, periods), *pending, *arriving])
+        return self._write(base, change(self._read_periods(base, periods), shuffle), periods)
+
+    def _to_writers(self, frames: Sequence[DataFrame]) -> Shuffle:
+        by_year = yearly_shuffle(frames, self.table.month, self.table.series_key)
+        starting = F.trunc(self.table.month, self.table.period).alias("starting")
+        return lambda rows: by_year(rows.drop(*self.table.derived)).select(starting, "*")
+
+    def _copy_seed(self) -> dict[str, str]:
+        name = f"data-{uuid.uuid4().hex}/starting={_ALL_PERIODS}"
+        self.table.conform(self._seed).write.parquet(self._folder.child(name), compression=_COMPRESSION)
+        return {_ALL_PERIODS: name}
 
-    def _write(self, base: Version, rows: DataFrame, periods: Collection[date] | None) -> Version:
+    def _write(self, base: Version, shuffled: DataFrame, periods: Collection[date] | None) -> Version:
         write = f"data-{uuid.uuid4().hex}"
-        dated = self.table.conform(rows).withColumn("starting", F.trunc(self.table.month, self.table.period))
-        in_order = dated.hint("rebalance", "starting").sortWithinPartitions("starting", *self.table.key)
-        in_order.write.partitionBy("starting").parquet(self._folder.child(write))
+        # A merge leaves its rows in this order, so they aren't sorted again.
+        in_order = self.table.conform(shuffled.sortWithinPartitions("starting", "_task", *self.table.key), "starting")
+        in_order.write.partitionBy("starting").parquet(self._folder.child(write), compression=_COMPRESSION)
         replaced = _folders_of(base, periods)
         carried = {period: name for period, name in base.folders.items() if period not in replaced}
         return Version(base.number + 1, carried | self._period_folders(write))
