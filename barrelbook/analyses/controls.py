@@ -7,9 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barrelbook.operators.columns import row_hash
+from barrelbook.operators.columns import row_hash, stack
 from barrelbook.operators.keyed import side_by_side
 from barrelbook.operators.series import in_month_order
+from barrelbook.operators.tasks import spread
 from barrelbook.sources.catalog import SHUT_IN_TOTALS, Table
 
 
@@ -57,10 +58,19 @@ def load_balance(before: DataFrame, accepted: DataFrame, after: DataFrame, table
     The keys are looked up in the earlier table, apart from the merge, so the figures add up only if that was right.
     """
     key = list(table.key)
-    looked_up = accepted.select(*key).distinct().join(before.selectExpr(*key, "true AS known"), key, "left")
+    keys = [
+        accepted.select(*key).distinct().withColumn("stored", F.lit(False)),
+        before.select(*key).dropna().withColumn("stored", F.lit(True)),
+    ]
+    looked_up = (
+        spread(stack(keys), table.series_key, accepted.count() + before.count())
+        .groupBy(*key)
+        .agg(F.expr("count_if(stored) AS known"), F.expr("bool_or(NOT stored) AS in_batch"))
+        .where("in_batch")
+    )
     counts = [
         before.selectExpr("count(*) AS rows_before"),
-        looked_up.selectExpr("count(*) - count(known) AS keys_inserted", "count(known) AS keys_matched"),
+        looked_up.selectExpr("count_if(known = 0) AS keys_inserted", "coalesce(sum(known), 0) AS keys_matched"),
         after.selectExpr("count(*) AS rows_after", _measure_total(table)),
     ]
     return side_by_side(counts, []).selectExpr(f"'{table.name}' AS table_name", "*")

@@ -8,10 +8,23 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from barrelbook.analyses.controls import load_balance
 from barrelbook.jobs import DATED_JOBS
 from barrelbook.operators import tasks
 from barrelbook.operators.keyed import merge
-from tests.support import assert_matches_statement, frame, physical_plan, rows_of
+from barrelbook.sources.catalog import PRODUCTION_BY_FIELD
+from barrelbook.sources.inputs import Tables
+from tests.support import (
+    assert_matches_statement,
+    field_row,
+    frame,
+    months,
+    national_row,
+    physical_plan,
+    price_row,
+    quota_row,
+    rows_of,
+)
 
 
 @pytest.fixture
@@ -28,10 +41,33 @@ def field_table_writes(monkeypatch) -> list[str]:
     return plans
 
 
+@pytest.fixture
+def twenty_tasks_of_rows(tables, monkeypatch) -> str:
+    """An input folder whose field and national tables each fill twenty tasks."""
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 30)
+    calendar, territories = months("2022-01", 20), [f"T{number}" for number in range(30)]
+    cells = [(when, 100 + 7 * step % 11, name) for name in territories for step, when in enumerate(calendar)]
+    return tables(
+        production_by_field=[
+            field_row(when, "Alder", kbd, 120 if kbd % 2 else None, territory=name) for when, kbd, name in cells
+        ],
+        national_production=[national_row(when, kbd, territory=name) for when, kbd, name in cells],
+        production_quotas=[quota_row(when, 100, 90, territory="T0") for when in calendar],
+        spot_prices=[price_row(when, 50 + when.month) for when in calendar],
+        field_lines=[field_row("2022-01", name, "5", "9", territory="T0") for name in ("Alder", "Birch")],
+    )
+
+
 def shuffles(plan: str) -> list[str]:
     return re.findall(r"\bExchange .*", plan)
 
 
+def fewest_tasks(result, *key: str) -> int:
+    """The least number of tasks that any shuffle of the result by exactly this key goes to."""
+    columns = "".join(rf"{name}#\d+, " for name in key)
+    return min(map(int, re.findall(rf"Exchange hashpartitioning\({columns}(\d+)\)", physical_plan(result))))
+
+
 @pytest.mark.parametrize("row_count", [0, 10**6, 10**8, 10**11])
 def test_the_rows_of_a_task_are_bounded(spark, row_count):
     assert row_count / tasks.tasks_for(spark, row_count) <= tasks.MAX_ROWS_PER_TASK
@@ -63,3 +99,12 @@ def test_a_streamed_load_shuffles_its_history_only_once_for_the_reader(spark, sa
     plan = physical_plan(DATED_JOBS["stream_field_load"](spark, sample_dir))
     assert [shuffles(write) for write in field_table_writes] == [[]]
     assert plan.count("FileScan") == 2 and "Join" not in plan
+
+
+def test_the_balance_of_a_load_looks_keys_up_in_tasks_of_bounded_size(spark, twenty_tasks_of_rows):
+    before = Tables(spark, twenty_tasks_of_rows).fields
+    known = before.where("territory = 'T0'")
+    new = known.where("year(production_month) = 2022").withColumn("field_name", F.lit("Birch"))
+    balance = load_balance(before, known.union(known).union(new), before.union(new), PRODUCTION_BY_FIELD)
+    assert fewest_tasks(balance, "territory", "field_name") >= 20
+    assert rows_of(balance, "rows_before", "keys_inserted", "keys_matched", "rows_after") == [(600, 12, 20, 612)]
