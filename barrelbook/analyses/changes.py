@@ -13,6 +13,7 @@ from barrelbook.operators.columns import stack
 from barrelbook.operators.constraints import limit_rules, with_rounded_figures
 from barrelbook.operators.keyed import side_by_side, top_per_key
 from barrelbook.operators.ordered import with_previous
+from barrelbook.operators.tasks import spread
 from barrelbook.sources.catalog import PRODUCTION_BY_FIELD, Table
 from barrelbook.sources.workspace import materialize
 
@@ -79,10 +80,13 @@ def totals_as_of(accepted: DataFrame, fields: DataFrame, days: Sequence[date]) -
         f"DATE '{day}', max_by(production_kbd, line_id) FILTER (WHERE to_date(received_at) < DATE '{day}')"
         for day in days
     ]
+    # In scratch space the winners can be counted without cleaning the lines twice.
+    reported = materialize(accepted.groupBy(*key).agg(F.expr(f"map({', '.join(winners)}) AS winners")))
+    known = fields.selectExpr(*key, "production_kbd AS stored_kbd", "true AS is_stored")
+    row_count = fields.count() + reported.count() * len(days)
     changes = (
-        accepted.groupBy(*key)
-        .agg(F.expr(f"map({', '.join(winners)}) AS winners"))
-        .join(fields.selectExpr(*key, "production_kbd AS stored_kbd", "true AS is_stored"), key, "left")
+        spread(reported, key, row_count)
+        .join(spread(known, key, row_count), key, "left")
         .selectExpr("*", "explode(winners) AS (as_of, reported_kbd)")
         .where("reported_kbd IS NOT NULL")
         .selectExpr("*", "IF(is_stored, 0, 1) AS fields", "1 AS reported", "reported_kbd - coalesce(stored_kbd, 0) kbd")

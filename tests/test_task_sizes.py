@@ -108,3 +108,9 @@ def test_the_balance_of_a_load_looks_keys_up_in_tasks_of_bounded_size(spark, twe
     balance = load_balance(before, known.union(known).union(new), before.union(new), PRODUCTION_BY_FIELD)
     assert fewest_tasks(balance, "territory", "field_name") >= 20
     assert rows_of(balance, "rows_before", "keys_inserted", "keys_matched", "rows_after") == [(600, 12, 20, 612)]
+
+
+def test_earlier_totals_meet_the_stored_rows_in_tasks_of_bounded_size(spark, twenty_tasks_of_rows):
+    result = DATED_JOBS["field_totals_as_of"](spark, twenty_tasks_of_rows)
+    assert fewest_tasks(result, "territory", "production_month", "field_name") >= 20
+    assert assert_matches_statement(result, "field_totals_as_of", twenty_tasks_of_rows)
