@@ -28,9 +28,17 @@ def within_years(rows: DataFrame, years: Years, month: str = "production_month")
 
 
 def chart_series(
-    trend: DataFrame, compliance: DataFrame, shut_in: DataFrame, correlation: DataFrame, years: Years = DEFAULT_YEARS
+    trend: DataFrame,
+    compliance: DataFrame,
+    shut_in: DataFrame,
+    correlation: DataFrame,
+    years: Years = DEFAULT_YEARS,
+    row_count: int | None = None,
 ) -> DataFrame:
-    """The plotted columns of four analyses, on one row for each territory and month that any of them has."""
+    """The plotted columns of four analyses, on one row for each territory and month that any of them has.
+
+    ``row_count``, about how many rows the four have in all, affects only the size of tasks.
+    """
     charts = [
         (trend, "production_month", ["production_kbd", "brent_price_usd", "yoy_change_pct"]),
         (compliance, "quota_month", ["quota_kbd", "actual_kbd"]),
@@ -41,7 +49,7 @@ def chart_series(
         within_years(rows, years, month).selectExpr("territory", f"{month} AS month", *plotted)
         for rows, month, plotted in charts
     ]
-    return side_by_side(series, ["territory", "month"])
+    return side_by_side(series, ["territory", "month"], row_count)
 
 
 def latest_with(rows: DataFrame, required: str, month: str, columns: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barrelbook.operators.columns import stack
-from barrelbook.operators.tasks import Shuffle
+from barrelbook.operators.tasks import Shuffle, spread
 
 
 def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
@@ -71,9 +71,13 @@ def net_changes(
     return ranked.where("position = 1").drop("position", sequence)
 
 
-def side_by_side(frames: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """The full outer join, in a single shuffle, of frames that have one row per key and no other column in common."""
-    stacked = stack(frames)
+def side_by_side(frames: Sequence[DataFrame], key: Sequence[str], row_count: int | None = None) -> DataFrame:
+    """The full outer join, in a single shuffle, of frames that have one row per key and no other column in common.
+
+    For large frames, say about how many rows they have in all. Those are then spread over enough tasks and grouped
+    only there, since grouping them before the shuffle holds them all in memory and combines none.
+    """
+    stacked = stack(frames) if row_count is None else spread(stack(frames), key, row_count)
     values = [F.expr(f"max({name}) AS {name}") for name in stacked.columns if name not in key]
     return stacked.groupBy(*key).agg(*values)
 

@@ -11,6 +11,7 @@ from barrelbook.analyses.core import BENCHMARK
 from barrelbook.analyses.dashboard import DEFAULT_YEARS, Years
 from barrelbook.concurrency import run_together
 from barrelbook.operators.columns import stack
+from barrelbook.operators.tasks import spread
 from barrelbook.sources.inputs import Tables
 
 
@@ -54,13 +55,18 @@ def publish_views(spark: SparkSession, data_dir: str, *, as_of: date | None = No
 
 def publish_analyses(tables: Tables, as_of: date | None = None, benchmark: str = BENCHMARK) -> list[str]:
     """Define the six views over these tables, without running any of them, and return their names."""
+    production_count = tables.production.count()
+    joined_count = production_count + tables.quotas.count()
+    series = spread(tables.production, ["territory"], production_count)
+    quotas = spread(tables.quotas, ["territory", "quota_month"], joined_count)
+    independent = spread(tables.production, ["territory", "production_month"], joined_count)
     views = {
-        "monthly_production_price": lambda: core.production_trend(tables.production, tables.prices, benchmark),
-        "quota_compliance": lambda: core.compliance(tables.quotas, tables.production),
+        "monthly_production_price": lambda: core.production_trend(series, tables.prices, benchmark),
+        "quota_compliance": lambda: core.compliance(quotas, independent),
         "top_fields_recent": lambda: core.ranked_fields(tables.fields, as_of, lazy=True),
         "shut_in_detail": lambda: core.offline_capacity(tables.fields, lazy=True),
         "national_shut_in_monthly": lambda: core.monthly_shut_in(tables.fields),
-        "price_production_rolling": lambda: core.rolling_price_correlation(tables.production, tables.prices, benchmark),
+        "price_production_rolling": lambda: core.rolling_price_correlation(series, tables.prices, benchmark),
     }
     for name, analysis in zip(views, run_together(tables.spark, *views.values())):
         analysis.createOrReplaceTempView(name)
@@ -77,12 +83,16 @@ def publish_dashboard(
 ) -> DataFrame:
     """Publish the six analyses as views, and read the monthly chart series for a range of years from them."""
     publish_views(spark, data_dir, as_of=as_of, benchmark=benchmark)
+    tables = Tables(spark, data_dir)
+    # No view has more rows than the table behind it, and those are quick to count.
+    most_rows = 2 * tables.production.count() + tables.quotas.count() + tables.fields.count()
     return dashboard.chart_series(
         spark.table("monthly_production_price"),
         spark.table("quota_compliance"),
         spark.table("national_shut_in_monthly"),
         spark.table("price_production_rolling"),
         years,
+        most_rows,
     )
 
 

@@ -114,3 +114,11 @@ def test_earlier_totals_meet_the_stored_rows_in_tasks_of_bounded_size(spark, twe
     result = DATED_JOBS["field_totals_as_of"](spark, twenty_tasks_of_rows)
     assert fewest_tasks(result, "territory", "production_month", "field_name") >= 20
     assert assert_matches_statement(result, "field_totals_as_of", twenty_tasks_of_rows)
+
+
+def test_chart_series_are_computed_and_combined_in_tasks_of_bounded_size(spark, twenty_tasks_of_rows):
+    result = DATED_JOBS["publish_dashboard"](spark, twenty_tasks_of_rows)
+    assert fewest_tasks(result, "territory") >= 20
+    assert fewest_tasks(result, "territory", "quota_month") >= 20
+    assert fewest_tasks(result, "territory", "month") >= 20
+    assert assert_matches_statement(result, "publish_dashboard", twenty_tasks_of_rows)
