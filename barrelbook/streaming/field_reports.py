@@ -17,11 +17,16 @@ from barrelbook.operators.batches import stamp
 from barrelbook.operators.cleaning import forget_kept_text, kept, rejected, screen_field_lines
 from barrelbook.operators.constraints import loadable_field_lines
 from barrelbook.sources.catalog import FIELD_LINES, PRODUCTION_BY_FIELD, SHUT_IN_TOTALS, Table
+from barrelbook.sources.inputs import read_feed
 from barrelbook.sources.outputs import OutputFolder
 from barrelbook.sources.store import StoredTable
 from barrelbook.sources.workspace import cached
-from barrelbook.streaming.revisions import report_changes
-from barrelbook.streaming.runtime import Trigger, keep_table_current, replay, start_query
+from barrelbook.streaming.revisions import STATE_GROUPS, report_changes
+from barrelbook.streaming.runtime import Trigger, as_first_started, keep_table_current, replay, start_query
+
+# A replay gets a group of state for every so many archived lines, and a small archive gets room to grow.
+LINES_PER_STATE_GROUP = 5_000
+MIN_STATE_GROUPS = 2**10
 
 # Rows remember their line, so that one which arrives late cannot undo a newer one.
 LIVE_FIELDS = PRODUCTION_BY_FIELD.ranked_by("line_id")
@@ -69,7 +74,7 @@ def stream_field_load(
 def stream_shut_in_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Live monthly production and shut-in totals of arriving field reports; a revision replaces what it revises."""
     output = OutputFolder(spark, output_dir)
-    replay(data_dir, [FIELD_LINES], output, follow_shut_in_totals)
+    replay(data_dir, [FIELD_LINES], output, partial(follow_shut_in_totals, groups=_state_groups(spark, data_dir)))
     return output.table(SHUT_IN_TOTALS).read()
 
 
@@ -103,10 +108,16 @@ def follow_field_load(
     return start_query(forget_kept_text(loadable_field_lines(lines)), output, LIVE_FIELDS.name, apply_batch, trigger)
 
 
-def follow_shut_in_totals(lines: DataFrame, output: OutputFolder, trigger: Trigger = None) -> StreamingQuery:
-    """Keep the monthly totals of each field's current report, by taking a revised report out and its revision in."""
+def follow_shut_in_totals(
+    lines: DataFrame, output: OutputFolder, trigger: Trigger = None, *, groups: int = STATE_GROUPS
+) -> StreamingQuery:
+    """Keep the monthly totals of each field's current report, by taking a revised report out and its revision in.
+
+    The reports are held in as many ``groups`` of fields as the query first started with.
+    """
+    groups = as_first_started(output, f"{SHUT_IN_TOTALS.name}.groups", groups)
     reports = kept(loadable_field_lines(lines)).select(*LIVE_FIELDS.key, "line_id", "production_kbd", "nameplate_kbd")
-    totals = monthly_shut_in(LIVE_FIELDS.derive(report_changes(reports)), sign="sign")
+    totals = monthly_shut_in(LIVE_FIELDS.derive(report_changes(reports, groups=groups)), sign="sign")
     return keep_table_current(totals, output, SHUT_IN_TOTALS, trigger)
 
 
@@ -147,3 +158,7 @@ def update_alerts(output: OutputFolder, reports: DataFrame, batch_id: int) -> No
     written = output.spark.read.schema(changes.schema).parquet(path)
     marked = written.withColumn("severity", F.expr("IF(change = 'raised', severity, NULL)"))
     output.table(LIVE_ALERTS).upsert_small(marked, prefer=[F.isnull("severity")])
+
+
+def _state_groups(spark: SparkSession, data_dir: str) -> int:
+    return max(MIN_STATE_GROUPS, read_feed(spark, data_dir, FIELD_LINES).count() // LINES_PER_STATE_GROUP)

@@ -1,7 +1,10 @@
-"""Stream steps for input in which a later row revises an earlier one. A batch costs only the keys that it touches."""
+"""Stream steps for input in which a later row revises an earlier one. A batch reads only the state it touches."""
 
 from __future__ import annotations
 
+import json
+import zlib
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
@@ -17,25 +20,39 @@ from barrelbook.sources.catalog import FIELD
 
 ship_with_tasks(__name__)
 
-_STATE = "months array<int>, line_ids array<bigint>, reports array<string>"
+# Calling Python for a row of state costs as much as revising hundreds of reports, so fields share these rows.
+STATE_GROUPS = 2**14
 
+_ENTRY = (*FIELD, "month", "line_id", "figures")
+_CHANGE = "sign int, territory string, field_name string, month int, line_id bigint, figures string"
+_STATE = "entries binary"
 
-def report_changes(reports: DataFrame, newest_months: int | None = None) -> DataFrame:
+
+def report_changes(reports: DataFrame, newest_months: int | None = None, groups: int = STATE_GROUPS) -> DataFrame:
     """A stream of field reports as changes: ``sign`` is 1 for a report that becomes current, -1 for one it replaces.
 
     The highest ``line_id`` of a field and month is current. The state store holds a field's current reports, which the
     calendar bounds. With ``newest_months`` it holds only that many, and a change to any of them withdraws and states
     them all, so that they can be compared with each other.
+
+    Fields are hashed to so many ``groups``, each one row of state. That number must not change when a query resumes.
     """
-    # Reports pass through Python as JSON, which keeps their decimals exact and the state a flat list.
+    figures = reports.drop(*FIELD, "production_month", "line_id").schema
     packed = reports.select(
-        *FIELD, F.unix_date("production_month").alias("month"), "line_id", F.to_json(F.struct("*")).alias("report")
+        F.pmod(F.xxhash64(*FIELD), F.lit(groups)).alias("state_group"),
+        *FIELD,
+        F.unix_date("production_month").alias("month"),
+        "line_id",
+        # Figures pass through Python as JSON, which keeps their decimals exact and the state a flat list.
+        F.to_json(F.struct(*figures.names)).alias("figures"),
     )
-    by_field = packed.mapInPandas(_last_lines, packed.schema).groupBy(*FIELD)
-    changes = by_field.applyInPandasWithState(
-        partial(_revise, newest_months), "sign int, report string", _STATE, "append", GroupStateTimeout.NoTimeout
+    grouped = packed.mapInPandas(_last_lines, packed.schema).groupBy("state_group")
+    changes = grouped.applyInPandasWithState(
+        partial(_revise, newest_months), _CHANGE, _STATE, "append", GroupStateTimeout.NoTimeout
     )
-    return changes.select("sign", F.inline(F.array(F.from_json("report", reports.schema))))
+    month = F.date_from_unix_date("month").alias("production_month")
+    unpacked = changes.select("sign", *FIELD, month, "line_id", F.inline(F.array(F.from_json("figures", figures))))
+    return unpacked.select("sign", *reports.columns)
 
 
 def without_copies(rows: DataFrame, id_column: str) -> DataFrame:
@@ -58,19 +75,28 @@ def _last_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _revise(
-    newest_months: int | None, _field: tuple, batches: Iterable[pd.DataFrame], state: GroupState
+    newest_months: int | None, _group: tuple, batches: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    before = set(zip(*state.get)) if state.exists else set()
-    current = {entry[0]: entry for entry in before}
+    held = defaultdict(set)
+    for entry in map(tuple, json.loads(zlib.decompress(state.get[0])) if state.exists else ()):
+        held[entry[:2]].add(entry)
+    touched = {}
     for lines in batches:
-        for entry in zip(*[lines[name].tolist() for name in ("month", "line_id", "report")]):
-            current[entry[0]] = max(entry, current.get(entry[0], entry))
-    after = set(sorted(current.values(), reverse=True)[:newest_months])
-    if after != before:
-        state.update(tuple(map(list, zip(*after))))
-        unchanged = set() if newest_months else before & after
-        changes = [(sign, report) for sign, side in ((-1, before), (1, after)) for *_, report in side - unchanged]
-        yield pd.DataFrame(changes, columns=["sign", "report"])
+        for entry in zip(*[lines[name].tolist() for name in _ENTRY]):
+            field, month = entry[:2], entry[2]
+            if (current := touched.get(field)) is None:
+                current = touched[field] = {known[2]: known for known in held[field]}
+            current[month] = max(entry, current.get(month, entry))
+    changes = []
+    for field, current in touched.items():
+        before, after = held[field], set(sorted(current.values(), reverse=True)[:newest_months])
+        if after != before:
+            held[field], unchanged = after, set() if newest_months else before & after
+            changes += [(sign, *entry) for sign, side in ((-1, before), (1, after)) for entry in side - unchanged]
+    if changes:
+        entries = [entry for of_field in held.values() for entry in of_field]
+        state.update((zlib.compress(json.dumps(entries).encode(), 1),))
+        yield pd.DataFrame(changes, columns=["sign", *_ENTRY])
 
 
 def _first_copies(id_column: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

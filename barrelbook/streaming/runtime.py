@@ -70,6 +70,14 @@ def keep_table_current(aggregate: DataFrame, output: OutputFolder, table: Table,
     return start_query(aggregate, output, table.name, lambda rows, _: target.upsert_small(rows), trigger, "update")
 
 
+def as_first_started(output: OutputFolder, name: str, number: int) -> int:
+    """A number that a query's state depends on. The first one given is saved beside its progress and holds."""
+    progress = Folder(output.spark, f"{output.path}/progress")
+    if not progress.has(name):
+        progress.publish_text(name, str(number))
+    return int(progress.read_text(name))
+
+
 def replay(
     data_dir: str,
     feeds: Sequence[Dataset],

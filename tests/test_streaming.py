@@ -221,3 +221,12 @@ def test_copies_of_one_line_are_thinned_out_before_they_reach_its_state(output):
     [dedupe] = [state for state in query.recentProgress[0].stateOperators if state.operatorName == "dedupe"]
     assert dedupe.customMetrics["numDroppedDuplicateRows"] <= 2
     assert rows_of(output.table(series.CLEANED_SERIES).read(), "line_id", "line_count", "max_value") == [(1, 2, 70)]
+
+
+def test_fields_share_rows_of_state_whose_number_outlasts_a_restart(output):
+    for first_id, count, production, groups, shut_in in [(100, 50, "70", 3, 1500), (200, 10, "90", 7, 1300)]:
+        lines = [field_row("2023-03", f"Well {n}", production, "100", line_id=first_id + n) for n in range(count)]
+        deliver(output, FIELD_LINES, arrow_table(FIELD_LINES, lines))
+        query = catch_up(output, partial(field_reports.follow_shut_in_totals, groups=groups), [FIELD_LINES])
+        assert max(state.numRowsTotal for state in query.lastProgress.stateOperators) == 3
+        assert rows_of(output.table(SHUT_IN_TOTALS).read(), "total_shutin_kbd", "fields_reporting") == [(shut_in, 50)]
