@@ -81,7 +81,7 @@ def stream_shut_in_totals(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_severity_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a live list of the fields whose shut-in severity worsened in their newest reported month."""
     output = OutputFolder(spark, output_dir)
-    replay(data_dir, [FIELD_LINES], output, follow_severity_alerts)
+    replay(data_dir, [FIELD_LINES], output, partial(follow_severity_alerts, groups=_state_groups(spark, data_dir)))
     return output.table(LIVE_ALERTS).read()
 
 
@@ -121,10 +121,16 @@ def follow_shut_in_totals(
     return keep_table_current(totals, output, SHUT_IN_TOTALS, trigger)
 
 
-def follow_severity_alerts(lines: DataFrame, output: OutputFolder, trigger: Trigger = None) -> StreamingQuery:
-    """Keep the list of alerts, and write those that each batch raises or withdraws. State is two months a field."""
+def follow_severity_alerts(
+    lines: DataFrame, output: OutputFolder, trigger: Trigger = None, *, groups: int = STATE_GROUPS
+) -> StreamingQuery:
+    """Keep the list of alerts, and write those that each batch raises or withdraws.
+
+    State is two months a field, in as many ``groups`` of fields as the query first started with.
+    """
+    groups = as_first_started(output, f"{LIVE_ALERTS.name}.groups", groups)
     reports = with_shut_in_pct(kept(loadable_field_lines(lines))).select(*LIVE_ALERTS.key, "line_id", "shut_in_pct")
-    changes = report_changes(reports, newest_months=2)
+    changes = report_changes(reports, newest_months=2, groups=groups)
     return start_query(changes, output, LIVE_ALERTS.name, partial(update_alerts, output), trigger)
 
 

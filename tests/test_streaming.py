@@ -230,3 +230,15 @@ def test_fields_share_rows_of_state_whose_number_outlasts_a_restart(output):
         query = catch_up(output, partial(field_reports.follow_shut_in_totals, groups=groups), [FIELD_LINES])
         assert max(state.numRowsTotal for state in query.lastProgress.stateOperators) == 3
         assert rows_of(output.table(SHUT_IN_TOTALS).read(), "total_shutin_kbd", "fields_reporting") == [(shut_in, 50)]
+
+
+def test_fields_that_share_a_row_of_state_keep_their_own_newest_months(spark, output):
+    first = [("2020-01", "Alder", "95"), ("2020-02", "Alder", "70"), ("2023-01", "Birch", "95")]
+    second = [("2019-01", "Alder", "10"), ("2023-02", "Birch", "80")]
+    for number, cells in enumerate([first, second]):
+        lines = [field_row(*cell, "100", line_id=line_id) for line_id, cell in enumerate(cells, 10 * number)]
+        deliver(output, FIELD_LINES, arrow_table(FIELD_LINES, lines))
+        query = catch_up(output, partial(field_reports.follow_severity_alerts, groups=1), [FIELD_LINES])
+        assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1]
+    changes = rows_of(spark.read.parquet(f"{output.path}/alerts"), "batch", "change", "field_name", "severity")
+    assert changes == [(0, "raised", "Alder", "high"), (1, "raised", "Birch", "medium")]
