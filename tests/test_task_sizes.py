@@ -122,3 +122,11 @@ def test_chart_series_are_computed_and_combined_in_tasks_of_bounded_size(spark,
     assert fewest_tasks(result, "territory", "quota_month") >= 20
     assert fewest_tasks(result, "territory", "month") >= 20
     assert assert_matches_statement(result, "publish_dashboard", twenty_tasks_of_rows)
+
+
+def test_a_load_shuffles_and_sorts_the_stored_rows_once(spark, twenty_tasks_of_rows, field_table_writes):
+    result = DATED_JOBS["load_field_production"](spark, twenty_tasks_of_rows)
+    [plan] = field_table_writes
+    merged, _ = plan.split("Union")
+    assert (plan.count("FileScan"), len(shuffles(merged)), merged.count("Sort ")) == (2, 1, 1)
+    assert assert_matches_statement(result, "load_field_production", twenty_tasks_of_rows)
