@@ -15,6 +15,8 @@ from barrelbook.operators.cleaning import (
     screen_quota_lines,
     screen_series_lines,
 )
+from barrelbook.operators.keyed import side_by_side
+from barrelbook.operators.tasks import spread
 from barrelbook.sources.catalog import PRODUCTION_BY_FIELD, PRODUCTION_QUOTAS, SERIES_FEEDS, SeriesFeed, Table
 
 
@@ -70,29 +72,30 @@ def refuse_misfits(loadable: DataFrame, table: Table) -> None:
 
 def violations(rows: DataFrame, table: Table) -> DataFrame:
     """For each ``rule`` on the table's nulls, keys, lengths and dates, how many of the rows break it."""
-    rules = _key_rules(table) | {"mid_month_date": f"count_if(day({table.month}) > 1)"}
+    nulls = _null_rules(table)
+    rules = {"mid_month_date": f"count_if(day({table.month}) > 1)"}
     rules |= {f"{name}_length": f"count_if(length({name}) > {limit})" for name, limit in table.max_lengths.items()}
     return (
-        _sum_over_keys(rows, table, rules | {"row_count": "count(*)"})
-        .unpivot("row_count", list(rules), "rule", "violation_count")
+        _count_violations(rows, table, nulls | rules)
+        .unpivot("row_count", [*nulls, "repeated_key", *rules], "rule", "violation_count")
         .selectExpr(f"'{table.name}' AS table_name", "rule", "row_count", "violation_count")
     )
 
 
 def refuse_null_or_repeated(rows: DataFrame, table: Table) -> None:
     """Raise ``ConstraintError`` if a key is repeated, or a column that allows no nulls has one."""
-    _refuse(table, _sum_over_keys(rows, table, _key_rules(table)).first().asDict())
+    _refuse(table, _count_violations(rows, table, _null_rules(table)).drop("row_count").first().asDict())
 
 
-def _key_rules(table: Table) -> dict[str, str]:
-    nulls = {f"null_{name}": f"count_if({name} IS NULL)" for name in (*table.key, *table.not_null)}
-    return nulls | {"repeated_key": "count(*) - 1"}
+def _null_rules(table: Table) -> dict[str, str]:
+    return {f"null_{name}": f"count_if({name} IS NULL)" for name in (*table.key, *table.not_null)}
 
 
-def _sum_over_keys(rows: DataFrame, table: Table, counts: dict[str, str]) -> DataFrame:
-    """One row with the totals of SQL aggregates that are taken per key."""
-    per_key = rows.groupBy(*table.key).agg(*[F.expr(f"{count} AS {name}") for name, count in counts.items()])
-    return per_key.selectExpr(*[f"coalesce(sum({name}), 0) AS {name}" for name in counts])
+def _count_violations(rows: DataFrame, table: Table, counts: dict[str, str]) -> DataFrame:
+    """One row with these SQL aggregates, ``row_count`` and ``repeated_key``. Only the last needs keys together."""
+    totals = rows.selectExpr("count(*) AS row_count", *[f"{count} AS {name}" for name, count in counts.items()])
+    keys = spread(rows.select(*table.key), table.key).distinct().selectExpr("count(*) AS keys")
+    return side_by_side([totals, keys], []).selectExpr(*totals.columns, "row_count - keys AS repeated_key")
 
 
 def _refuse(table: Table, counts: dict[str, int]) -> None:

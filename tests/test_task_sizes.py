@@ -130,3 +130,9 @@ def test_a_load_shuffles_and_sorts_the_stored_rows_once(spark, twenty_tasks_of_r
     merged, _ = plan.split("Union")
     assert (plan.count("FileScan"), len(shuffles(merged)), merged.count("Sort ")) == (2, 1, 1)
     assert assert_matches_statement(result, "load_field_production", twenty_tasks_of_rows)
+
+
+def test_stored_keys_are_checked_in_tasks_of_bounded_size(spark, twenty_tasks_of_rows):
+    result = DATED_JOBS["check_stored_tables"](spark, twenty_tasks_of_rows)
+    assert fewest_tasks(result, "territory", "production_month", "field_name") >= 20
+    assert assert_matches_statement(result, "check_stored_tables", twenty_tasks_of_rows)
