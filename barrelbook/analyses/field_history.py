@@ -20,6 +20,7 @@ from barrelbook.operators.series import (
     with_rolling_correlation,
     with_year_on_year,
 )
+from barrelbook.operators.tasks import spread
 from barrelbook.sources.catalog import FIELD
 
 # A month is an outlier when it lies more than this many median absolute deviations from its year's median,
@@ -102,7 +103,7 @@ def year_on_year(fields: DataFrame) -> DataFrame:
 
 def price_correlation(fields: DataFrame, prices: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
     """Each field's rolling correlation with the benchmark price, and the window that each figure rests on."""
-    pairs = with_price(fields.select(*FIELD, "production_month", "production_kbd"), prices, benchmark)
+    pairs = with_price(spread(fields.select(*FIELD, "production_month", "production_kbd"), FIELD), prices, benchmark)
     history = in_month_order(FIELD)
     window_start = F.coalesce(
         F.lag("production_month", ROLLING_PAIRS - 1).over(history), F.min("production_month").over(so_far(FIELD))

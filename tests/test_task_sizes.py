@@ -136,3 +136,9 @@ def test_stored_keys_are_checked_in_tasks_of_bounded_size(spark, twenty_tasks_of
     result = DATED_JOBS["check_stored_tables"](spark, twenty_tasks_of_rows)
     assert fewest_tasks(result, "territory", "production_month", "field_name") >= 20
     assert assert_matches_statement(result, "check_stored_tables", twenty_tasks_of_rows)
+
+
+def test_fields_are_correlated_with_the_price_in_tasks_of_bounded_size(spark, twenty_tasks_of_rows):
+    result = DATED_JOBS["field_price_rolling"](spark, twenty_tasks_of_rows)
+    assert fewest_tasks(result, "territory", "field_name") >= 20
+    assert assert_matches_statement(result, "field_price_rolling", twenty_tasks_of_rows)
