@@ -62,7 +62,7 @@ def complete_panel(fields: DataFrame) -> DataFrame:
     history = in_month_order(FIELD)
     holes = F.lead("month_no").over(history) - F.col("month_no") - 1
     panel = (
-        with_month_no(fields)
+        with_month_no(spread(fields, FIELD))
         .withColumn("holes", holes)
         .selectExpr("*", "explode(sequence(0, coalesce(holes, 0))) AS later")
         .selectExpr(

@@ -142,3 +142,9 @@ def test_fields_are_correlated_with_the_price_in_tasks_of_bounded_size(spark, tw
     result = DATED_JOBS["field_price_rolling"](spark, twenty_tasks_of_rows)
     assert fewest_tasks(result, "territory", "field_name") >= 20
     assert assert_matches_statement(result, "field_price_rolling", twenty_tasks_of_rows)
+
+
+def test_the_field_panel_is_completed_in_tasks_of_bounded_size(spark, twenty_tasks_of_rows):
+    result = DATED_JOBS["complete_field_panel"](spark, twenty_tasks_of_rows)
+    assert fewest_tasks(result, "territory", "field_name") >= 20
+    assert assert_matches_statement(result, "complete_field_panel", twenty_tasks_of_rows)
