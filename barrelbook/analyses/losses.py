@@ -10,6 +10,7 @@ from barrelbook.functions.capacity import is_high, monthly_volume, stated_cause
 from barrelbook.functions.numbers import percent_of
 from barrelbook.operators.keyed import attach
 from barrelbook.operators.series import consecutive_months, in_month_order, run_extent, with_month_no
+from barrelbook.operators.tasks import spread
 from barrelbook.sources.catalog import FIELD
 
 _FIRST_REASON = "min_by(shut_in_reason, production_month) FILTER (WHERE shut_in_reason IS NOT NULL) AS first_reason"
@@ -85,7 +86,7 @@ def unrated_output(fields: DataFrame) -> DataFrame:
     An unrated field's capacity is taken to be its greatest production in the twelve calendar months up to then.
     """
     past_year = in_month_order(FIELD, "month_no").rangeBetween(-11, Window.currentRow)
-    producing = with_month_no(fields.where("production_kbd IS NOT NULL"))
+    producing = with_month_no(spread(fields, FIELD).where("production_kbd IS NOT NULL"))
     shown = producing.withColumn("shown_kbd", F.max("production_kbd").over(past_year))
     unrated = "FILTER (WHERE nameplate_kbd IS NULL)"
     rated_kbd = F.expr("sum(IF(nameplate_kbd IS NULL, 0, production_kbd))")

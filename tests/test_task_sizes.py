@@ -148,3 +148,9 @@ def test_the_field_panel_is_completed_in_tasks_of_bounded_size(spark, twenty_tas
     result = DATED_JOBS["complete_field_panel"](spark, twenty_tasks_of_rows)
     assert fewest_tasks(result, "territory", "field_name") >= 20
     assert assert_matches_statement(result, "complete_field_panel", twenty_tasks_of_rows)
+
+
+def test_unrated_capacity_is_estimated_in_tasks_of_bounded_size(spark, twenty_tasks_of_rows):
+    result = DATED_JOBS["estimate_unrated_shut_in"](spark, twenty_tasks_of_rows)
+    assert fewest_tasks(result, "territory", "field_name") >= 20
+    assert assert_matches_statement(result, "estimate_unrated_shut_in", twenty_tasks_of_rows)
