@@ -169,19 +169,26 @@ def load_all_feeds(
     """Load prices, national production, quotas and fields, in that order, going on from where a run stopped.
 
     Each table records a signature of the lines that it last took in, and is skipped only if they are still the same.
+    Files that a stopped run wrote in full are published as they are if their lines, table and load time are the same.
     To rehearse a failure, ``stop_in`` raises ``LoadStopped`` at the worst moment: with that table's files written,
     but not yet published.
     """
     output, loaded_at = OutputFolder(spark, output_dir), loaded_at or clock.now()
 
+    def write_files(load: LineLoad, target: StoredTable) -> Version:
+        with scratch_space(spark) as space:
+            return load.stage(load.screened(spark, data_dir, space), target, output, loaded_at)
+
     def stage(load: LineLoad) -> tuple[Version, str] | None:
         signature = content_signature(read_feed(spark, data_dir, load.lines))
         target = output.table(load.table, data_dir)
-        if target.version().label == signature:
+        base = target.version()
+        if base.label == signature:
             log.info("%s already has these lines", load.table.name)
             return None
-        with scratch_space(spark) as space:
-            return load.stage(load.screened(spark, data_dir, space), target, output, loaded_at), signature
+        history = f"version {base.number}" if base.number else content_signature(target.read())
+        inputs = f"{signature} onto {history} at {loaded_at.isoformat()}"
+        return target.stage_once(inputs, partial(write_files, load, target)), signature
 
     with started_together(spark, *[partial(stage, load) for load in ALL_LOADS]) as writes:
         for load, write in zip(ALL_LOADS, writes):

@@ -23,6 +23,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import partial
@@ -42,6 +43,7 @@ MAX_PENDING = 32
 BACKLOG_SHARE = 0.05
 
 _VERSIONS = "_versions"
+_STAGED = "_staged.json"
 _ALL_PERIODS = "all"
 _COMPRESSION = "zstd"
 
@@ -118,6 +120,22 @@ class StoredTable:
         months = months_of(rows, self.table.month) if base.number else None
         return self._rewrite(base, months, [rows], partial(self._merge, self._batch(rows, prefer)))
 
+    def stage_once(self, inputs: str, stage: Callable[[], Version]) -> Version:
+        """Stage a write, unless a run that stopped before publishing it has left all of its files.
+
+        ``inputs`` must tell apart everything that the write depends on, besides the published version.
+        """
+        if self._folder.has(_STAGED):
+            # A run may stop while it writes this record.
+            with suppress(json.JSONDecodeError):
+                left = json.loads(self._folder.read_text(_STAGED))
+                staged = Version(**left["version"])
+                if staged.number == self._newest_number() + 1 and left == self._staging_record(staged, inputs):
+                    return staged
+        staged = stage()
+        self._folder.write_text(_STAGED, json.dumps(self._staging_record(staged, inputs), indent=1))
+        return staged
+
     def publish(self, staged: Version, label: str | None = None) -> None:
         """Show a staged write to readers. Fails if another write was published since it began."""
         state = {**asdict(staged), "label": label}
@@ -144,6 +162,10 @@ class StoredTable:
                 step //= 2
         return number
 
+    def _staging_record(self, staged: Version, inputs: str) -> dict[str, object]:
+        files = sum(len(self._folder.names(name)) for name in staged.folders.values())
+        return {"inputs": inputs, "version": asdict(staged), "files": files}
+
     def _is_seed(self, version: Version) -> bool:
         return not version.number and self._seed is not None
 
