@@ -154,3 +154,11 @@ def test_unrated_capacity_is_estimated_in_tasks_of_bounded_size(spark, twenty_ta
     result = DATED_JOBS["estimate_unrated_shut_in"](spark, twenty_tasks_of_rows)
     assert fewest_tasks(result, "territory", "field_name") >= 20
     assert assert_matches_statement(result, "estimate_unrated_shut_in", twenty_tasks_of_rows)
+
+
+def test_restating_totals_rewrites_the_field_table_in_one_pass(spark, twenty_tasks_of_rows, field_table_writes):
+    result = DATED_JOBS["refresh_shut_in_totals"](spark, twenty_tasks_of_rows)
+    [plan] = field_table_writes
+    merged, _ = plan.split("Union")
+    assert (plan.count("FileScan"), len(shuffles(merged)), merged.count("Sort ")) == (2, 1, 1)
+    assert assert_matches_statement(result, "refresh_shut_in_totals", twenty_tasks_of_rows)
