@@ -56,11 +56,13 @@ def load_balance(before: DataFrame, accepted: DataFrame, after: DataFrame, table
     """One row with the table's size before and after a load, and the batch's keys split into new and known.
 
     The keys are looked up in the earlier table, apart from the merge, so the figures add up only if that was right.
+    Only the stored keys of the batch's months can match, so the others aren't shuffled.
     """
     key = list(table.key)
+    months = F.broadcast(accepted.select(table.month).distinct())
     keys = [
         accepted.select(*key).distinct().withColumn("stored", F.lit(False)),
-        before.select(*key).dropna().withColumn("stored", F.lit(True)),
+        before.select(*key).dropna().join(months, table.month, "semi").withColumn("stored", F.lit(True)),
     ]
     looked_up = (
         spread(stack(keys), table.series_key, accepted.count() + before.count())

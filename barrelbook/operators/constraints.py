@@ -16,6 +16,7 @@ from barrelbook.operators.cleaning import (
     screen_series_lines,
 )
 from barrelbook.operators.keyed import side_by_side
+from barrelbook.operators.series import count_months
 from barrelbook.operators.tasks import spread
 from barrelbook.sources.catalog import PRODUCTION_BY_FIELD, PRODUCTION_QUOTAS, SERIES_FEEDS, SeriesFeed, Table
 
@@ -75,8 +76,9 @@ def violations(rows: DataFrame, table: Table) -> DataFrame:
     nulls = _null_rules(table)
     rules = {"mid_month_date": f"count_if(day({table.month}) > 1)"}
     rules |= {f"{name}_length": f"count_if(length({name}) > {limit})" for name, limit in table.max_lengths.items()}
+    keys = spread(rows.select(*table.key), table.key).distinct().selectExpr("count(*) AS keys")
     return (
-        _count_violations(rows, table, nulls | rules)
+        _count_violations(rows, keys, nulls | rules)
         .unpivot("row_count", [*nulls, "repeated_key", *rules], "rule", "violation_count")
         .selectExpr(f"'{table.name}' AS table_name", "rule", "row_count", "violation_count")
     )
@@ -84,17 +86,17 @@ def violations(rows: DataFrame, table: Table) -> DataFrame:
 
 def refuse_null_or_repeated(rows: DataFrame, table: Table) -> None:
     """Raise ``ConstraintError`` if a key is repeated, or a column that allows no nulls has one."""
-    _refuse(table, _count_violations(rows, table, _null_rules(table)).drop("row_count").first().asDict())
+    keys = count_months(rows, table.series_key, table.month, "keys")
+    _refuse(table, _count_violations(rows, keys, _null_rules(table)).drop("row_count").first().asDict())
 
 
 def _null_rules(table: Table) -> dict[str, str]:
     return {f"null_{name}": f"count_if({name} IS NULL)" for name in (*table.key, *table.not_null)}
 
 
-def _count_violations(rows: DataFrame, table: Table, counts: dict[str, str]) -> DataFrame:
-    """One row with these SQL aggregates, ``row_count`` and ``repeated_key``. Only the last needs keys together."""
+def _count_violations(rows: DataFrame, keys: DataFrame, counts: dict[str, str]) -> DataFrame:
+    """One row with these SQL aggregates, ``row_count`` and ``repeated_key``, given the number of distinct ``keys``."""
     totals = rows.selectExpr("count(*) AS row_count", *[f"{count} AS {name}" for name, count in counts.items()])
-    keys = spread(rows.select(*table.key), table.key).distinct().selectExpr("count(*) AS keys")
     return side_by_side([totals, keys], []).selectExpr(*totals.columns, "row_count - keys AS repeated_key")
 
 

@@ -8,6 +8,7 @@ Where the cuts fall affects only the size of tasks: every row is kept and every
 The plan is the same at every size. The frame is computed once, into scratch space, and shuffled once. Groups get
 cuts in proportion to their counted rows, so that a slice is a fraction of what one shuffle task has to take anyway.
 A view must not run anything when it is defined, so it asks for a ``lazy`` plan, which reads the frame at each step.
+Spark leaves those steps out for a query of the view that doesn't use their result.
 
 ``order`` is always ascending with nulls first, so negate a figure to put the largest first. It must tell the
 rows of a group apart, and the group columns must not be null. Without group columns, all rows are one group.
@@ -102,7 +103,8 @@ class Slices:
         group = list(group) or ["_whole"]
         most_cuts = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
         cuts = once(_choose_cuts(keyed.select(*group, "_order"), group, most_cuts))
-        self.rows = with_slice_number(keyed.join(F.broadcast(cuts), group, "left"), most_cuts)
+        numbered = _with_prunable_slice_number if lazy else with_slice_number
+        self.rows = numbered(keyed.join(F.broadcast(cuts), group, "left"), most_cuts)
         self._key = [*group, "_slice"]
         self.within = Window.partitionBy(*self._key).orderBy(*order)
         self.across = Window.partitionBy(*group).orderBy("_slice")
@@ -140,6 +142,13 @@ def with_slice_number(rows: DataFrame, most_cuts: int) -> DataFrame:
     return with_column_once(rows, "_slice", F.col("_slice"))
 
 
+def _with_prunable_slice_number(rows: DataFrame, most_cuts: int) -> DataFrame:
+    """The same search as one expression. It isn't compiled, but Spark drops it and the cuts if nothing reads it."""
+    steps = ", ".join(str(2**bit) for bit in reversed(range(most_cuts.bit_length())))
+    advance = "(passed, step) -> IF(get(_cuts, passed + step - 1) <= _order, passed + step, passed)"
+    return rows.withColumn("_slice", F.expr(f"IF(_cuts IS NULL, 0, aggregate(array({steps}), 0, {advance}))"))
+
+
 def _choose_cuts(keys: DataFrame, group: Sequence[str], most_cuts: int) -> DataFrame:
     """For each large group, the sorted keys at which a new slice starts: its share of ``most_cuts``, rounded down.
 
@@ -149,7 +158,8 @@ def _choose_cuts(keys: DataFrame, group: Sequence[str], most_cuts: int) -> DataF
     sizes = keys.groupBy(*group).agg(F.count("*").alias("_rows"))
     large = sizes.withColumn("_wanted", F.call_function("div", F.col("_rows") - 1, slice_rows)).where("_wanted > 0")
     drawn = keys.where(F.pmod(F.xxhash64(*keys.columns), slice_rows) < _CANDIDATES_PER_SLICE)
-    candidates = drawn.join(F.broadcast(large), list(group)).groupBy(*group, "_wanted")
-    return candidates.agg(F.expr("sort_array(collect_list(_order)) AS _drawn")).selectExpr(
+    candidates = drawn.join(F.broadcast(large), list(group)).groupBy(*group)
+    in_order = candidates.agg(F.expr("sort_array(collect_list(_order)) AS _drawn"), F.expr("max(_wanted) AS _wanted"))
+    return in_order.selectExpr(
         *group, "transform(sequence(1L, _wanted), cut -> _drawn[int(cut * size(_drawn) div (_wanted + 1))]) AS _cuts"
     )

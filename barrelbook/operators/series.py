@@ -94,6 +94,17 @@ def run_extent(month: str = "production_month") -> list[Column]:
     return [F.min(month).alias("start_month"), F.max(month).alias("end_month"), F.expr("int(count(*)) AS months")]
 
 
+def count_months(rows: DataFrame, series: Sequence[str], month: str, name: str) -> DataFrame:
+    """One row with the exact number of distinct pairs of series and date in ``name``. Nulls equal each other.
+
+    Each date sets one bit in a word for 64 months, so a task sends on a few words per series instead of its keys.
+    """
+    dated = rows.select(*series, F.dayofmonth(month).alias("_day"), month_number(month).alias("_number"))
+    words = dated.groupBy(*series, "_day", F.shiftright("_number", 6))
+    seen = words.agg(F.expr("bit_or(shiftleft(1L, coalesce(_number, 0) & 63)) AS _seen"))
+    return seen.selectExpr(f"coalesce(sum(bit_count(_seen)), 0) AS {name}")
+
+
 def histories(rows: DataFrame, series: Sequence[str], month: str = "production_month") -> DataFrame:
     """One row per series, with its other columns in ``history``, an array of structs in month order."""
     others = [name for name in rows.columns if name not in (*series, month)]

@@ -22,6 +22,9 @@ ROWS_PER_TASK = 250_000
 UNSORTED_TASKS = 200
 MAX_ROWS_PER_TASK = 2_000_000
 
+# How many consecutive elements of an array are dealt out together.
+RUN_LENGTH = 256
+
 
 def tasks_for(spark: SparkSession, row_count: int) -> int:
     """How many tasks it takes to sort or group so many rows in memory; at least one for each core."""
@@ -38,6 +41,19 @@ def spread(rows: DataFrame, key: Sequence[str], row_count: int | None = None) ->
     return rows.repartition(tasks_for(rows.sparkSession, rows.count() if row_count is None else row_count), *key)
 
 
+def deal_out(rows: DataFrame, array: str, index: str, element: str) -> DataFrame:
+    """``posexplode`` an array column, sharing a long one among tasks. The other columns should tell the rows apart.
+
+    Elements travel in runs, so the other columns move once for each run, and similar neighbours compress.
+    """
+    others = [name for name in rows.columns if name != array]
+    starts = f"sequence(1, nullif(array_size({array}), 0), {RUN_LENGTH})"
+    cut = F.expr(f"transform({starts}, start -> slice({array}, start, {RUN_LENGTH}))")
+    runs = rows.select(*others, F.posexplode_outer(cut).alias("_run_no", "_run")).hint("rebalance", *others, "_run_no")
+    elements = runs.select(*others, "_run_no", F.posexplode("_run").alias(index, element))
+    return elements.withColumn(index, F.col("_run_no") * RUN_LENGTH + F.col(index)).drop("_run_no")
+
+
 def yearly_shuffle(frames: Sequence[DataFrame], month: str, series: Sequence[str]) -> Shuffle:
     """A shuffle for the rows of these frames that fills tasks evenly, year after year, and adds their ``_task``.
 

@@ -35,7 +35,7 @@ from barrelbook.sources.catalog import (
 from barrelbook.sources.filesystem import Folder
 from barrelbook.sources.inputs import read_feed
 from barrelbook.sources.outputs import OutputFolder
-from barrelbook.sources.workspace import materialize
+from barrelbook.sources.workspace import TEXT_COMPRESSION, materialize
 
 CLEAN_FIELD_COLUMNS = ("territory", *FIELD_CELLS, *OPTIONAL_FIELD_CELLS, "shut_in_kbd")
 CLEAN_QUOTA_COLUMNS = ("territory", *QUOTA_CELLS)
@@ -100,7 +100,7 @@ def rejected_field_lines(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def settle(screened: DataFrame, space: Folder | None = None) -> DataFrame:
     """Compute screened lines once, for the several outputs that follow from them."""
-    return materialize(forget_kept_text(screened), space)
+    return materialize(forget_kept_text(screened), space, TEXT_COMPRESSION)
 
 
 def save_screened(

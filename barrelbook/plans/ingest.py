@@ -39,7 +39,7 @@ from barrelbook.sources.responses import (
     series_records,
     unusable,
 )
-from barrelbook.sources.workspace import materialize, scratch_space
+from barrelbook.sources.workspace import TEXT_COMPRESSION, materialize, scratch_space
 
 FILE_RECORD = ("file_id", "record_no")
 
@@ -111,7 +111,7 @@ def ingest_quota_files(
 def open_responses(responses: DataFrame, space: Folder, strict: bool = False) -> DataFrame:
     """Open each response once, keeping the body only if it is unusable. If ``strict``, the first such one fails."""
     opened = distinct_envelopes(responses).withColumn("body", F.expr("IF(status = 'ok', NULL, body)"))
-    envelopes = materialize(opened, space)
+    envelopes = materialize(opened, space, TEXT_COMPRESSION)
     if strict and (first := unusable(envelopes).orderBy("response_id").select("response_id", "status").first()):
         raise UnusableDeliveryError(f"Response {first.response_id} is unusable: {first.status}")
     return envelopes
@@ -127,7 +127,7 @@ def extract_records(
     """The selected records of the usable responses. The other responses are quarantined under ``name``."""
     records, _ = run_together(
         output.spark,
-        lambda: materialize(series_records(envelopes, selections, spread=True), space),
+        lambda: materialize(series_records(envelopes, selections, spread=True), space, TEXT_COMPRESSION),
         lambda: output.quarantine(name, unusable(envelopes)),
     )
     return records

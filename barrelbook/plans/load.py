@@ -109,7 +109,7 @@ def create_tables(spark: SparkSession, data_dir: str, output_dir: str | None = N
     output = OutputFolder(spark, output_dir)
     tables = [(output.table(table), read_table(spark, data_dir, table)) for table in STORED_TABLES]
     run_together(spark, *[partial(refuse_null_or_repeated, history, target.table) for target, history in tables])
-    run_together(spark, *[partial(target.replace, history) for target, history in tables])
+    run_together(spark, *[partial(target.fill, history) for target, history in tables])
     Tables(spark, output.path).publish()
     return stack(table_extent(target.read(), target.table) for target, _ in tables)
 

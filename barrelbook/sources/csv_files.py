@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from barrelbook.functions.text import header_name
 from barrelbook.operators.cleaning import FIELD_CELLS, OPTIONAL_FIELD_CELLS, QUOTA_CELLS, SERIES_CELLS
 from barrelbook.operators.columns import with_column_once
+from barrelbook.operators.tasks import deal_out
 
 # Cells that spreadsheets and data frames write for a missing value.
 MISSING_VALUE_CELLS = ("NA", "N/A", "n/a", "#N/A", "NULL", "null", "None", "NaN", "nan")
@@ -91,10 +92,10 @@ def read_records(files: DataFrame, template: Template) -> DataFrame:
         .withColumn("header", template.names_in("header_cells"))
         .selectExpr(*files.columns, "array_size(header) AS width", f"struct({places}) AS place")
     )
-    lines = F.posexplode_outer(F.regexp_extract_all("content", F.lit(_RECORD), 1)).alias("record_no", "line")
-    records = laid_out.select(*carried, "width", "place", lines).where("record_no > 0")
+    lines = F.regexp_extract_all("content", F.lit(_RECORD), 1).alias("lines")
     # The records of one very long file are dealt out before the costly work on their cells.
-    split = records.hint("rebalance").withColumn("cells", _split_cells(F.col("line")))
+    records = deal_out(laid_out.select(*carried, "width", "place", lines), "lines", "record_no", "line")
+    split = records.where("record_no > 0").withColumn("cells", _split_cells(F.col("line")))
     picked = split.selectExpr(
         *carried,
         "record_no",

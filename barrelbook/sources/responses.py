@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barrelbook.operators.columns import with_column_once
+from barrelbook.operators.tasks import deal_out
 from barrelbook.sources.catalog import PRICE_FEED, PRODUCTION_FEED
 
 FIRST_PERIOD = "2010-01"
@@ -123,11 +124,12 @@ def series_records(
     ``further`` attributes as written. ``record_no`` is the position in the response's array, from 1.
     With ``spread``, the records of a long response are dealt out before they are parsed, and so lose their order.
     """
-    elements = envelopes.selectExpr(
-        "response_id", "endpoint", "series_id", "frequency", "posexplode(records) AS (index, element)"
-    )
+    arrays = envelopes.select("response_id", "endpoint", "series_id", "frequency", "records")
+    if spread:
+        elements = deal_out(arrays, "records", "index", "element")
+    else:
+        elements = arrays.selectExpr("* EXCEPT (records)", "posexplode(records) AS (index, element)")
     attributes = set(further).union(*[selection.attributes for selection in selections])
-    elements = elements.hint("rebalance") if spread else elements
     parsed = with_column_once(elements, "record", parse_record("element", attributes))
     record = F.col("record")
     series = F.coalesce(*[selection.series_of(record) for selection in selections])

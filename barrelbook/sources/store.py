@@ -8,6 +8,7 @@ folder holds each period::
         _versions/00000003.json
         data-5f0c.../starting=2026-05-01/part-....parquet
         data-9ab1.../starting=2026-06-01/part-....parquet
+        data-03e4.../starting=all/part-....parquet
         changes-77d2.../part-....parquet
 
 Readers follow the newest such file, so they see a write wholly or not at all. A load rewrites only the periods it
@@ -15,6 +16,9 @@ touches. A stream's batches are too small to be worth even that: they are writte
 in, and every so often they are folded into the periods. Until then the history that a stream started from is a
 plain copy.
 
+A table can also be filled with such a copy, which all of its periods then share. A period gets a folder of its own
+when a load first touches it, and from then on readers skip its rows in the copy.
+
 Nothing is ever deleted; ``unused_folders`` tells a retention job what may go. A table takes one writer at a time.
 """
 
@@ -22,6 +26,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field
@@ -31,6 +36,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barrelbook.operators.columns import stack
 from barrelbook.operators.keyed import first_per_key, merge, net_changes
 from barrelbook.operators.tasks import Shuffle, spread, yearly_shuffle
 from barrelbook.sources.catalog import Table
@@ -94,6 +100,15 @@ class StoredTable:
             staged = self._rewrite(base, months, [new], lambda old, shuffle: shuffle(old.where(others).union(new)))
         self.publish(staged, label)
 
+    def fill(self, rows: DataFrame) -> None:
+        """The same as ``replace`` to a reader, but the rows are copied as they lie, without a shuffle or a sort."""
+        base, copy = self.version(), self._copy(rows)
+        firsts = self._scan([copy]).select(F.trunc(self.table.month, self.table.period).cast("string")).distinct()
+        periods = [first for (first,) in firsts.collect()]
+        # A row without a month is in no period, so such a copy can only be taken whole.
+        sharing = [_ALL_PERIODS] if None in periods else sorted(periods)
+        self.publish(Version(base.number + 1, dict.fromkeys(sharing, copy)))
+
     def upsert(self, rows: DataFrame, prefer: Sequence[Column | str] = ()) -> None:
         """Merge rows in by the table's rules, rewriting the periods that they fall in. They are read several times.
 
@@ -107,7 +122,7 @@ class StoredTable:
         write = f"changes-{uuid.uuid4().hex}"
         batch = self._batch(rows, prefer).withColumn("written_in", F.lit(base.number + 1))
         batch.write.parquet(self._folder.child(write), compression=_COMPRESSION)
-        folders = self._copy_seed() if self._is_seed(base) else base.folders
+        folders = {_ALL_PERIODS: self._copy(self._seed)} if self._is_seed(base) else base.folders
         pending = {"folders": folders, "pending": [*base.pending, write], "newest_by": self.table.newest_by}
         if len(base.pending) >= MAX_PENDING:
             self.publish(self._rewrite(Version(base.number, **pending), (), [], lambda old, shuffle: shuffle(old)))
@@ -163,7 +178,7 @@ class StoredTable:
         return number
 
     def _staging_record(self, staged: Version, inputs: str) -> dict[str, object]:
-        files = sum(len(self._folder.names(name)) for name in staged.folders.values())
+        files = sum(len(self._folder.names(name)) for name in set(staged.folders.values()))
         return {"inputs": inputs, "version": asdict(staged), "files": files}
 
     def _is_seed(self, version: Version) -> bool:
@@ -206,11 +221,26 @@ class StoredTable:
     def _settled_rows(self, version: Version, periods: Collection[date] | None) -> DataFrame:
         if self._is_seed(version):
             return self.table.conform(self._seed)
-        if wanted := _folders_of(version, periods).values():
-            return self._spark.read.schema(self.table.schema).parquet(*map(self._folder.child, wanted))
+        if wanted := _folders_of(version, periods):
+            return self._rows_in(wanted)
         nulls = [f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in self.table.columns.items()]
         return self._spark.range(0).selectExpr(*nulls).limit(0)
 
+    def _rows_in(self, folders: dict[str, str]) -> DataFrame:
+        """The rows of these periods. A shared copy gives only those of the periods that are still found in it."""
+        own, shared = [], defaultdict(list)
+        for period, name in folders.items():
+            if period != _ALL_PERIODS and name.endswith(f"={_ALL_PERIODS}"):
+                shared[name].append(f"DATE '{period}'")
+            else:
+                own.append(name)
+        starting = f"trunc({self.table.month}, '{self.table.period}')"
+        copied = [self._scan([name]).where(f"{starting} IN ({', '.join(firsts)})") for name, firsts in shared.items()]
+        return stack([self._scan(own), *copied] if own else copied)
+
+    def _scan(self, names: Sequence[str]) -> DataFrame:
+        return self._spark.read.schema(self.table.schema).parquet(*map(self._folder.child, names))
+
     def _pending_rows(self, version: Version) -> DataFrame:
         reader = self._spark.read.schema(f"{self.table.schema}, written_in int")
         return reader.parquet(*map(self._folder.child, version.pending))
@@ -241,10 +271,10 @@ class StoredTable:
         starting = F.trunc(self.table.month, self.table.period).alias("starting")
         return lambda rows: by_year(rows.drop(*self.table.derived)).select(starting, "*")
 
-    def _copy_seed(self) -> dict[str, str]:
+    def _copy(self, rows: DataFrame) -> str:
         name = f"data-{uuid.uuid4().hex}/starting={_ALL_PERIODS}"
-        self.table.conform(self._seed).write.parquet(self._folder.child(name), compression=_COMPRESSION)
-        return {_ALL_PERIODS: name}
+        self.table.conform(rows).write.parquet(self._folder.child(name), compression=_COMPRESSION)
+        return name
 
     def _write(self, base: Version, shuffled: DataFrame, periods: Collection[date] | None) -> Version:
         write = f"data-{uuid.uuid4().hex}"

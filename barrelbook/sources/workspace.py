@@ -13,6 +13,9 @@ from barrelbook.sources.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# For scratch that is mostly names and figures as text, which Parquet's default codec packs poorly.
+TEXT_COMPRESSION = "zstd"
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on this machine."""
