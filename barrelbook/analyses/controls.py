@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barrelbook.operators.columns import row_hash, stack
 from barrelbook.operators.keyed import side_by_side
-from barrelbook.operators.series import in_month_order
+from barrelbook.operators.series import count_months, in_month_order
 from barrelbook.operators.tasks import spread
 from barrelbook.sources.catalog import SHUT_IN_TOTALS, Table
 
@@ -103,7 +103,7 @@ def restatements(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def _batch_rows(accepted: DataFrame, table: Table) -> DataFrame:
-    return accepted.selectExpr(f"count(DISTINCT {', '.join(table.key)}) AS batch_rows")
+    return count_months(accepted.dropna(subset=list(table.key)), table.series_key, table.month, "batch_rows")
 
 
 def _measure_total(table: Table) -> str:

@@ -34,18 +34,22 @@ def merge(
     keep: Sequence[str] = (),
     newest_by: str | None = None,
     shuffle: Shuffle | None = None,
+    prefer: Sequence[Column | str] = (),
 ) -> DataFrame:
     """Upsert: add the batch's new keys, overwrite its known ones, nulls included, and delete nothing.
 
     Both frames have the same columns and one row per key. A stored row holds on to its ``keep`` columns.
     If ``newest_by`` names a column, a stored row with a higher value there beats the batch.
+    With ``prefer``, the batch may repeat keys and have further columns, and a key's first row in that order counts.
 
     The stored rows meet only the batch's keys, so they aren't shuffled where those are small enough to broadcast.
     Where they have to move anyway, give a ``shuffle`` that keeps each key together, and it is the only one. The
     columns that it adds must follow from the key. They stay in the result, and each task is sorted by them and the key.
     """
     if shuffle:
-        return _merge_in_shuffle(stored, batch, key, keep, newest_by, shuffle)
+        return _merge_in_shuffle(stored, batch, key, keep, newest_by, shuffle, prefer)
+    if prefer:
+        batch = first_per_key(batch, key, *prefer).select(*stored.columns)
     stored_wins = f"stored.{newest_by} > batch.{newest_by}" if newest_by else "false"
 
     def choose(name: str) -> str:
@@ -98,20 +102,24 @@ def _merge_in_shuffle(
     keep: Sequence[str],
     newest_by: str | None,
     shuffle: Shuffle,
+    prefer: Sequence[Column | str],
 ) -> DataFrame:
-    """A key's batch row hands its values to the stored row after it. As in a join, a null key matches nothing."""
-    both = shuffle(stored.withColumn("_stored", F.lit(True)).unionByName(batch.withColumn("_stored", F.lit(False))))
-    added = [name for name in both.columns if name not in (*stored.columns, "_stored")]
+    """A key's first batch row hands its values to the stored row. As in a join, a null key matches nothing."""
+    old, new = stored.withColumn("_stored", F.lit(True)), batch.withColumn("_stored", F.lit(False))
+    both = shuffle(old.unionByName(new, allowMissingColumns=bool(prefer)))
+    added = [name for name in both.columns if name not in (*old.columns, *new.columns)]
     values = [name for name in stored.columns if name not in (*key, *keep)]
-    batch_first = Window.partitionBy(*added, *key).orderBy("_stored")
+    batch_first = Window.partitionBy(*added, *key).orderBy("_stored", *prefer)
+    whole_key = batch_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     has_key = " AND ".join(f"{name} IS NOT NULL" for name in key)
     offer = F.expr(f"IF(NOT _stored AND {has_key}, struct({', '.join(values)}), NULL)")
     met = both.withColumns(
         {
-            "_new": F.first(offer).over(batch_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-            "_known": F.lead("_stored", default=False).over(batch_first),
+            "_new": F.first(offer).over(whole_key),
+            "_known": F.max("_stored").over(whole_key),
+            "_wins": F.row_number().over(batch_first) == 1 if prefer else F.lit(True),
         }
     )
     stays = f"_new IS NULL OR {newest_by} > _new.{newest_by}" if newest_by else "_new IS NULL"
     chosen = [f"IF({stays}, {name}, _new.{name}) AS {name}" if name in values else name for name in stored.columns]
-    return met.where("_stored OR _new IS NULL OR NOT _known").selectExpr(*chosen, *added)
+    return met.where("_stored OR (_wins AND (_new IS NULL OR NOT _known))").selectExpr(*chosen, *added)

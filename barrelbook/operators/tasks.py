@@ -41,6 +41,11 @@ def spread(rows: DataFrame, key: Sequence[str], row_count: int | None = None) ->
     return rows.repartition(tasks_for(rows.sparkSession, rows.count() if row_count is None else row_count), *key)
 
 
+def has_hot_key(rows: DataFrame, key: Sequence[str]) -> bool:
+    """Whether any one key has more rows than a task should get."""
+    return not rows.groupBy(*key).count().where(f"count > {ROWS_PER_TASK}").isEmpty()
+
+
 def deal_out(rows: DataFrame, array: str, index: str, element: str) -> DataFrame:
     """``posexplode`` an array column, sharing a long one among tasks. The other columns should tell the rows apart.
 

@@ -82,7 +82,7 @@ class LineLoad:
         self, screened: DataFrame, target: StoredTable, output: OutputFolder, loaded_at: datetime | None
     ) -> Version:
         """Do all of the load but publish it: write the merged table, quarantine rejected lines, report counts."""
-        rows = stamp(self.accepted(screened), self.table, loaded_at)
+        rows = self.table.conform(stamp(self.accepted(screened), self.table, loaded_at), "line_id")
         winner_first = F.asc("line_id") if self.first_line_wins else F.desc("line_id")
         staged, _, _ = run_together(
             output.spark,

@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 
 from barrelbook.operators.columns import stack
 from barrelbook.operators.keyed import first_per_key, merge, net_changes
-from barrelbook.operators.tasks import Shuffle, spread, yearly_shuffle
+from barrelbook.operators.tasks import Shuffle, has_hot_key, spread, yearly_shuffle
 from barrelbook.sources.catalog import Table
 from barrelbook.sources.filesystem import Folder
 
@@ -130,10 +130,18 @@ class StoredTable:
             self.publish(Version(base.number + 1, **pending))
 
     def stage_upsert(self, rows: DataFrame, prefer: Sequence[Column | str] = ()) -> Version:
-        """Write the files for ``upsert``. Readers don't see them until the result is published."""
+        """Write the files for ``upsert``. Readers don't see them until the result is published.
+
+        The merge picks each key's winner in its own shuffle, unless repeats of one series would swamp a task there.
+        """
         base = self.version()
         months = months_of(rows, self.table.month) if base.number else None
-        return self._rewrite(base, months, [rows], partial(self._merge, self._batch(rows, prefer)))
+        if prefer and not has_hot_key(rows, self.table.series_key):
+            further = [f"`{name}`" for name in rows.columns if name not in self.table.columns]
+            change = partial(self._merge, self.table.conform(rows, *further), prefer=prefer)
+        else:
+            change = partial(self._merge, self._batch(rows, prefer))
+        return self._rewrite(base, months, [rows], change)
 
     def stage_once(self, inputs: str, stage: Callable[[], Version]) -> Version:
         """Stage a write, unless a run that stopped before publishing it has left all of its files.
@@ -213,10 +221,12 @@ class StoredTable:
         changes = net_changes(pending, "written_in", **self._merge_rules)
         return self.table.conform(self._merge(changes, settled, shuffle))
 
-    def _merge(self, batch: DataFrame, stored: DataFrame, shuffle: Shuffle | None) -> DataFrame:
+    def _merge(
+        self, batch: DataFrame, stored: DataFrame, shuffle: Shuffle | None, prefer: Sequence[Column | str] = ()
+    ) -> DataFrame:
         """Derived columns are left out: they are cheaper to compute again than to shuffle."""
         derived = self.table.derived
-        return merge(stored.drop(*derived), batch.drop(*derived), shuffle=shuffle, **self._merge_rules)
+        return merge(stored.drop(*derived), batch.drop(*derived), shuffle=shuffle, prefer=prefer, **self._merge_rules)
 
     def _settled_rows(self, version: Version, periods: Collection[date] | None) -> DataFrame:
         if self._is_seed(version):

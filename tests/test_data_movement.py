@@ -1,6 +1,5 @@
 """Loads and views shuffle and write no more than their result needs. The deliveries are made up for the tests."""
 
-import re
 from datetime import date
 
 import pytest

@@ -162,3 +162,34 @@ def test_restating_totals_rewrites_the_field_table_in_one_pass(spark, twenty_tas
     merged, _ = plan.split("Union")
     assert (plan.count("FileScan"), len(shuffles(merged)), merged.count("Sort ")) == (2, 1, 1)
     assert assert_matches_statement(result, "refresh_shut_in_totals", twenty_tasks_of_rows)
+
+
+def test_a_load_picks_its_winners_in_the_shuffle_of_the_merge(spark, twenty_tasks_of_rows, field_table_writes):
+    DATED_JOBS["load_field_production"](spark, twenty_tasks_of_rows)
+    [plan] = field_table_writes
+    assert (len(shuffles(plan)), plan.count("Sort ")) == (1, 1)
+
+
+def test_the_lines_of_a_hot_key_are_narrowed_down_before_the_merge(spark, tables, monkeypatch, field_table_writes):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 30)
+    lines = [field_row("2022-01", "Alder", str(kbd)) for kbd in range(40)]
+    assert rows_of(DATED_JOBS["load_field_production"](spark, tables(field_lines=lines)), "production_kbd") == [(39,)]
+    [plan] = field_table_writes
+    assert re.search(r"WindowGroupLimit .* Partial", plan)
+
+
+@pytest.mark.parametrize("shuffle", [None, partial(tasks.spread, key=["key"])])
+def test_a_merge_takes_the_whole_preferred_row_of_each_key(spark, shuffle):
+    columns = {"key": "string", "figure": "int", "created": "int"}
+    old = [("a", 1, None), ("b", 2, 0), ("b", 3, 1), ("c", 4, 0), (None, 5, 0)]
+    new = [(key, figure, line, line) for key in ("a", "b", "d", None) for figure, line in [(6, 8), (None, 9), (7, 7)]]
+    frames = frame(spark, old, **columns), frame(spark, new, **columns, line="int")
+    assert rows_of(merge(*frames, ["key"], keep=["created"], shuffle=shuffle, prefer=[F.desc("line")])) == [
+        (None, None, 9),
+        (None, 5, 0),
+        ("a", None, None),
+        ("b", None, 0),
+        ("b", None, 1),
+        ("c", 4, 0),
+        ("d", None, 9),
+    ]
