@@ -22,6 +22,9 @@ ROWS_PER_TASK = 250_000
 UNSORTED_TASKS = 200
 MAX_ROWS_PER_TASK = 2_000_000
 
+# A group of series stays together as long as it fills at most this share of a task.
+GROUP_SHARE = 0.1
+
 # How many consecutive elements of an array are dealt out together.
 RUN_LENGTH = 256
 
@@ -64,9 +67,18 @@ def yearly_shuffle(frames: Sequence[DataFrame], month: str, series: Sequence[str
 
     A small year stays in one task, and a large one is divided by series. So a task writes few files, and a series'
     months travel together, which compresses their repeated names.
+
+    Series that differ only in their last column, like a territory's fields, are a group. Only a large group is
+    divided, so a later total per group and month is mostly complete within the task that reads its file.
     """
-    years = stack(rows.select(F.year(month).alias("year")) for rows in frames)
-    sizes = dict(years.dropna().groupBy("year").count().collect()) or {0: 0}
+    group = f"xxhash64({', '.join(series[:-1]) or 0})"
+    years = stack(rows.selectExpr(f"year({month}) AS year", f"{group} AS group_id") for rows in frames)
+    large_groups = F.expr(f"collect_list(IF(count > {GROUP_SHARE * ROWS_PER_TASK}, group_id, NULL))")
+    per_group = years.dropna().groupBy("year", "group_id").count()
+    per_year = per_group.groupBy("year").agg(F.sum("count"), large_groups).collect()
+    sizes = {year: size for year, size, _ in per_year} or {0: 0}
+    large = ", ".join(sorted({f"{group_id}L" for _, _, group_ids in per_year for group_id in group_ids}))
+    together = f"IF({group} IN ({large or 'NULL'}), xxhash64({', '.join(series)}), {group})"
     starts, spans, total = [], [], 0
     for year, size in sorted(sizes.items()):
         span = size if size > ROWS_PER_TASK else 1
@@ -75,6 +87,6 @@ def yearly_shuffle(frames: Sequence[DataFrame], month: str, series: Sequence[str
         total += size
     tasks = tasks_for(years.sparkSession, total)
     start_of_year, span_of_year = (f"try_element_at(map({', '.join(by)}), year({month}))" for by in (starts, spans))
-    place = f"{start_of_year} + pmod(xxhash64({', '.join(series)}), {span_of_year})"
+    place = f"{start_of_year} + pmod({together}, {span_of_year})"
     task = F.expr(f"int(coalesce({place}, 0) div {total // tasks + 1})")
     return lambda rows: rows.withColumn("_task", task).repartitionById(tasks, F.col("_task"))

@@ -132,7 +132,7 @@ def refresh_shut_in_totals(
 
     def catch_up() -> None:
         if totals.version().label != field_version():
-            totals.replace(monthly_shut_in(fields.read()), label=field_version())
+            totals.fill(monthly_shut_in(fields.read()), label=field_version())
 
     with scratch_space(spark) as space:
         screened, _ = run_together(spark, lambda: FIELD_LOAD.screened(spark, data_dir, space), catch_up)

@@ -100,14 +100,14 @@ class StoredTable:
             staged = self._rewrite(base, months, [new], lambda old, shuffle: shuffle(old.where(others).union(new)))
         self.publish(staged, label)
 
-    def fill(self, rows: DataFrame) -> None:
+    def fill(self, rows: DataFrame, label: str | None = None) -> None:
         """The same as ``replace`` to a reader, but the rows are copied as they lie, without a shuffle or a sort."""
         base, copy = self.version(), self._copy(rows)
         firsts = self._scan([copy]).select(F.trunc(self.table.month, self.table.period).cast("string")).distinct()
         periods = [first for (first,) in firsts.collect()]
         # A row without a month is in no period, so such a copy can only be taken whole.
         sharing = [_ALL_PERIODS] if None in periods else sorted(periods)
-        self.publish(Version(base.number + 1, dict.fromkeys(sharing, copy)))
+        self.publish(Version(base.number + 1, dict.fromkeys(sharing, copy)), label)
 
     def upsert(self, rows: DataFrame, prefer: Sequence[Column | str] = ()) -> None:
         """Merge rows in by the table's rules, rewriting the periods that they fall in. They are read several times.

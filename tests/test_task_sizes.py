@@ -193,3 +193,27 @@ def test_a_merge_takes_the_whole_preferred_row_of_each_key(spark, shuffle):
         ("c", 4, 0),
         ("d", None, 9),
     ]
+
+
+def test_only_a_large_territory_is_divided_among_the_writers_of_a_year(spark, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 1_000)
+    territory = "IF(id < 10000, id div 20, -1) AS territory"
+    rows = spark.range(20_000).selectExpr(territory, "id AS field", "DATE '2021-01-01' AS month")
+    placed = tasks.yearly_shuffle([rows], "month", ["territory", "field"])(rows)
+    writers = placed.groupBy("territory").agg(F.count_distinct("_task").alias("writers"))
+    assert rows_of(writers.where("writers > 1"), "territory") == [(-1,)]
+    sizes = [size for (size,) in rows_of(placed.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(sizes) == 20_000 and max(sizes) < 1_500
+
+
+def test_the_totals_before_a_load_are_summed_and_saved_in_one_shuffle(spark, twenty_tasks_of_rows, monkeypatch):
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def record(writer, path, **options):
+        if "/shut_in_totals/data-" in path:
+            plans.append(physical_plan(writer._df))
+        parquet(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    DATED_JOBS["refresh_shut_in_totals"](spark, twenty_tasks_of_rows)
+    assert len(shuffles(plans[0])) == 1
