@@ -38,7 +38,7 @@ from barrelbook.sources.outputs import OutputFolder
 from barrelbook.sources.responses import PRICE_SERIES, PRODUCTION_SERIES
 from barrelbook.sources.series_files import choose_series_files, screen_series_files, skipped_series
 from barrelbook.sources.store import StoredTable, Version, months_of
-from barrelbook.sources.workspace import materialize, scratch_space
+from barrelbook.sources.workspace import TEXT_COMPRESSION, materialize, scratch_space
 
 
 class _StagedLoad(NamedTuple):
@@ -148,7 +148,7 @@ def _prepare_series(envelopes: DataFrame, output: OutputFolder, space: Folder) -
     screened = loadable_series_lines(records)
     series, *_ = run_together(
         output.spark,
-        lambda: materialize(newest_fetches(kept(screened)), space),
+        lambda: materialize(newest_fetches(kept(screened)), space, TEXT_COMPRESSION),
         lambda: output.quarantine("series_records", rejected(screened)),
         *[partial(save_raw_series, output, records, feed) for feed in SERIES_FEEDS],
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barrelbook.operators.columns import with_column_once
-from barrelbook.operators.tasks import deal_out
+from barrelbook.operators.tasks import RUN_LENGTH, deal_out
 from barrelbook.sources.catalog import PRICE_FEED, PRODUCTION_FEED
 
 FIRST_PERIOD = "2010-01"
@@ -125,10 +125,11 @@ def series_records(
     With ``spread``, the records of a long response are dealt out before they are parsed, and so lose their order.
     """
     arrays = envelopes.select("response_id", "endpoint", "series_id", "frequency", "records")
+    is_long = F.array_size("records") > RUN_LENGTH
+    staying = arrays.where(~is_long) if spread else arrays
+    elements = staying.selectExpr("* EXCEPT (records)", "posexplode(records) AS (index, element)")
     if spread:
-        elements = deal_out(arrays, "records", "index", "element")
-    else:
-        elements = arrays.selectExpr("* EXCEPT (records)", "posexplode(records) AS (index, element)")
+        elements = elements.unionByName(deal_out(arrays.where(is_long), "records", "index", "element"))
     attributes = set(further).union(*[selection.attributes for selection in selections])
     parsed = with_column_once(elements, "record", parse_record("element", attributes))
     record = F.col("record")

@@ -14,8 +14,9 @@ from barrelbook.plans.load import create_tables
 from barrelbook.sources.catalog import PRODUCTION_BY_FIELD, Table
 from barrelbook.sources.csv_files import SERIES_FILE, read_records
 from barrelbook.sources.inputs import Tables
+from barrelbook.sources.responses import open_envelopes, series_records
 from barrelbook.sources.store import StoredTable
-from tests.support import field_row, frame, month, months, physical_plan, rows_of, settings
+from tests.support import field_row, frame, month, months, physical_plan, response, rows_of, settings
 
 READINGS = Table("readings", {"meter": "string", "month": "date", "figure": "int"}, ("meter", "month"), "month")
 OLD, NEW = month("2020-01"), month("2021-01")
@@ -111,6 +112,17 @@ def test_the_records_of_a_long_file_are_dealt_out_in_runs(spark):
     assert shuffled_rows(records) == 4
 
 
+def test_only_the_records_of_a_long_response_are_dealt_out(spark, tables):
+    lengths = (0, 3, tasks.RUN_LENGTH, tasks.RUN_LENGTH + 1)
+    bodies = [response([{"period": "2020-01", "value": place + 1} for place in range(length)]) for length in lengths]
+    envelopes = open_envelopes(spark.read.parquet(f"{tables(api_responses=bodies)}/api_responses.parquet"))
+    records = series_records(envelopes, spread=True)
+    assert rows_of(records, "response_id", "record_no", "value") == [
+        (number, place + 1, str(place + 1)) for number, length in enumerate(lengths, 1) for place in range(length)
+    ]
+    assert shuffled_rows(records) == 2
+
+
 def test_dealing_out_gives_the_rows_of_posexplode(spark, monkeypatch):
     monkeypatch.setattr(tasks, "RUN_LENGTH", 2)
     rows = spark.range(7).selectExpr("id", "IF(id < 6, slice(array('a', NULL, 'c', 'd', 'e'), 1, id), NULL) AS items")
